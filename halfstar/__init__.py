@@ -1,3 +1,11 @@
 """Rating analytics on Spark: load, profile, split, model and score user-movie ratings."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few NumPy functions that run inside tasks travel with them, so executors need no copy of
+# this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -94,6 +94,11 @@ class BiasModel:
             return scored.withColumn("prediction", F.when(all_seen, F.col("prediction")))
         raise ValueError(f"unknown policy for unseen levels: {unseen!r}")
 
+    def pair_residuals(self, ratings: DataFrame, movies: DataFrame | None = None) -> DataFrame:
+        """The mean `residual`, rating minus prediction, of every user and movie in `ratings`."""
+        residual = F.avg(F.col("rating") - F.col("prediction")).alias("residual")
+        return self.predict(ratings, movies).groupBy("user_id", "movie_id").agg(residual)
+
     def save(self, path: str) -> None:
         """Publish mu, the lambdas and all level tables as one version."""
         spark = self.effects[0].levels.sparkSession

@@ -1,0 +1,234 @@
+"""Fitting mixed-type clusters by KAMILA (Foss, Markatou, Ray and Heching, 2016).
+
+The rows are packed once into blocks of bounded size. In every iteration each block receives the
+cluster counts of the levels it contains, labels its rows for all random starts at once, and
+returns its own counts, which Spark adds up per level. Levels such as user ids grow with the data,
+so their table stays distributed; only centroids and a histogram of distances are collected.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from halfstar.models.clusters import ClusterModel
+from halfstar.operators.joins import HotKeys, lookup
+from halfstar.session import run_together
+from halfstar.sources.scratch import materialize, materialize_with
+
+ROWS_PER_BLOCK = 250_000
+DENSITY_POINTS = 256
+
+# Dividing by the sphere's surface makes the density explode at the centroid. Distances below this
+# share of the data's diameter count as that long.
+MIN_RADIUS_SHARE = 0.05
+
+# A block's counts per level `key`, and its other sums as numbered `line`s without a key.
+TALLY_SCHEMA = "key bigint, line bigint, sums array<double>"
+
+
+@dataclass(frozen=True)
+class KamilaSettings:
+    """Iteration ends once no start changes by `tolerance`, in log-likelihood per row or in a
+    centroid's position relative to the spread of the data.
+
+    `bandwidth` is the share of a count that smoothing gives to the other clusters and levels.
+    Unless `standardise` is set, the continuous feature with the widest spread decides distances.
+    """
+
+    n_clusters: int = 3
+    n_starts: int = 10
+    max_iterations: int = 25
+    tolerance: float = 0.01
+    bandwidth: float = 0.025
+    standardise: bool = False
+    seed: int = 52
+
+
+@dataclass(frozen=True)
+class _Starts:
+    """The parameters of all starts, indexed by start and then by cluster or by distance step."""
+
+    centres: np.ndarray
+    step: float
+    log_density: np.ndarray
+    sizes: np.ndarray
+    likelihood: np.ndarray
+
+
+def fit_kamila(
+    rows: DataFrame, continuous: Sequence[str], categorical: Sequence[str], settings: KamilaSettings = KamilaSettings()
+) -> ClusterModel:
+    """The likeliest of several random starts on `rows`, whose continuous features are not null.
+
+    Rows are blocked by the first categorical feature, which should be the one with most levels.
+    """
+    values = [F.col(name).cast("double") for name in continuous]
+    measures = {"mean": F.avg, "spread": F.stddev_pop, "low": F.min, "high": F.max}
+    summaries = {name: F.array(*map(measure, values)) for name, measure in measures.items()}
+    rows, found = materialize_with(rows.select(*continuous, *categorical), n_rows=F.count("*"), **summaries)
+    if not found.get("n_rows"):
+        raise ValueError("there are no complete rows to cluster")
+    scales = np.array([spread if settings.standardise and spread else 1.0 for spread in found["spread"]])
+    mean, spread, low, high = (np.array(found[name]) / scales for name in measures)
+
+    n_blocks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(found["n_rows"] / ROWS_PER_BLOCK))
+    point = F.array(*(value / scale for value, scale in zip(values, scales.tolist())))
+    blocks, *levels = run_together(
+        rows.sparkSession,
+        partial(_Blocks, rows, point, categorical, n_blocks),
+        *(partial(materialize_with, rows.select(feature).distinct(), count=F.count("*")) for feature in categorical),
+    )
+    n_levels = [counted["count"] for _, counted in levels]
+
+    random = np.random.default_rng(settings.seed)
+    starts = _random_starts(random, np.maximum(low, mean - 2 * spread), np.minimum(high, mean + 2 * spread), settings)
+    starts = replace(starts, step=float(np.linalg.norm(high - low) or 1.0) / (DENSITY_POINTS - 1))
+    counts = None
+    for _ in range(settings.max_iterations):
+        counts, totals = blocks.tally(counts, partial(_label_block, starts, n_levels, settings.bandwidth), starts.sizes.size)
+        previous, starts = starts, _refit(starts, totals, random.normal(size=starts.centres.shape) * spread / 10)
+        shift = np.linalg.norm(starts.centres - previous.centres, axis=2).max() / (np.linalg.norm(spread) or 1.0)
+        if max(shift, np.abs(starts.likelihood - previous.likelihood).max()) <= settings.tolerance:
+            break
+
+    # Rounding lets the first of several starts with the same outcome win, whatever the order of summing.
+    best = max(range(settings.n_starts), key=lambda s: (np.count_nonzero(starts.sizes[s]), starts.likelihood[s].round(5)))
+    order = np.argsort(starts.centres[best, :, 0], kind="stable")
+    of_level = [F.get("sums", best * settings.n_clusters + cluster) for cluster in order.tolist()]
+    sizes = starts.sizes[best, order].tolist()
+    tables = {
+        feature: table.join(counts, _level_key(feature) == F.col("key")).select(
+            feature, F.array(*_level_probabilities(of_level, sizes, count, settings.bandwidth)).alias("probabilities")
+        )
+        for feature, (table, _), count in zip(categorical, levels, n_levels)
+    }
+    centres = starts.centres[best, order] * scales
+    return ClusterModel(tuple(continuous), scales, centres, starts.step, starts.log_density[best], tables)
+
+
+class _Blocks:
+    """The packed rows, and which block needs the counts of which level."""
+
+    def __init__(self, rows: DataFrame, point: Column, categorical: Sequence[str], n_blocks: int):
+        self.n_blocks = n_blocks
+        block = F.pmod(F.hash(categorical[0], "_salt"), F.lit(n_blocks))
+        placed = HotKeys(rows).salted(rows, categorical[0]).select(
+            block.alias("block"), point.alias("point"), F.array(*map(_level_key, categorical)).alias("keys")
+        )
+        schema = "block int, points binary, codes binary, keys array<bigint>"
+        self.packed = materialize(self._by_block(placed).applyInArrow(_pack_block, schema))
+        self.routes = self.packed.select(F.col("block").alias("block"), F.explode("keys").alias("key"))
+        self.hot = HotKeys(self.routes)
+
+    def tally(self, counts: DataFrame | None, label, width: int) -> tuple[DataFrame, np.ndarray]:
+        """Run `label` on every block. Returns the summed `(key, sums)` and the summed other lines."""
+        known = self.routes if counts is None else lookup(self.routes, "key", counts, hot=self.hot)
+        met = self._by_block(self.packed.drop("keys")).cogroup(self._by_block(known))
+        tallies = met.applyInArrow(lambda block, levels: label(block, levels), TALLY_SCHEMA)
+        sums = F.expr(f"array({', '.join(f'sum(get(sums, {index}))' for index in range(width))}) AS sums")
+        lines = F.collect_list(F.when(F.isnull("key"), F.struct("line", "sums")))
+        summed, found = materialize_with(tallies.groupBy("key", "line").agg(sums), lines=lines)
+        return summed.where(F.isnotnull("key")).drop("line"), np.array([sums for _, sums in sorted(found["lines"])])
+
+    def _by_block(self, table: DataFrame):
+        return table.repartitionById(self.n_blocks, F.col("block")).groupBy("block")
+
+
+def _level_key(feature: str) -> Column:
+    return F.xxhash64(F.lit(feature), feature)
+
+
+def _random_starts(random: np.random.Generator, low: np.ndarray, high: np.ndarray, settings: KamilaSettings) -> _Starts:
+    """Centroids in different random slices of each axis. At first a row simply joins the nearest."""
+    shape = (settings.n_starts, settings.n_clusters, len(low))
+    slices = random.random(shape).argsort(axis=1) + random.random(shape)
+    falling = np.tile(-np.arange(DENSITY_POINTS, dtype=float), (settings.n_starts, 1))
+    centres = low + (high - low) * slices / settings.n_clusters
+    return _Starts(centres, 1.0, falling, np.zeros(shape[:2]), np.full(settings.n_starts, -np.inf))
+
+
+def _refit(starts: _Starts, totals: np.ndarray, jitter: np.ndarray) -> _Starts:
+    """New centroids and densities. An empty cluster starts again next to the largest one."""
+    n_axes = starts.centres.shape[2]
+    (sizes, scores), sums, distances = np.split(totals.reshape(-1, *starts.sizes.shape), [2, 2 + n_axes])
+    centres = np.moveaxis(sums / np.maximum(sizes, 1), 0, 2)
+    largest = np.take_along_axis(centres, sizes.argmax(axis=1)[:, None, None], axis=1)
+    centres = np.where(sizes[..., None] > 0, centres, largest + jitter)
+    log_density = np.array([_radial_log_density(histogram, n_axes) for histogram in distances.sum(axis=2).T])
+    return _Starts(centres, starts.step, log_density, sizes, scores.sum(axis=1) / sizes.sum(axis=1))
+
+
+def _radial_log_density(histogram: np.ndarray, n_axes: int) -> np.ndarray:
+    """A Gaussian kernel density of the distances to the nearest centroid, spread over their spheres."""
+    radii, shares = np.arange(DENSITY_POINTS), histogram / histogram.sum()
+    deviation = np.sqrt(shares @ (radii - shares @ radii) ** 2)
+    bandwidth = max(0.9 * deviation * histogram.sum() ** -0.2, 1.0)
+    filled = np.flatnonzero(shares)
+    kernels = np.log(shares[filled] / bandwidth) - ((radii[:, None] - filled) / bandwidth) ** 2 / 2
+    surface = (n_axes - 1) * np.log(np.maximum(radii, MIN_RADIUS_SHARE * DENSITY_POINTS))
+    return np.logaddexp.reduce(kernels, axis=1) - surface
+
+
+def _level_probabilities(counts: Sequence, sizes: Sequence[float], n_levels, bandwidth: float) -> list:
+    """Each cluster's chance of a level, from its counts smoothed across clusters and then across levels.
+
+    It is plain arithmetic, and serves both Spark columns and NumPy arrays.
+    """
+
+    def smoothed(part, whole, n_parts):
+        return (1 - bandwidth) * part + (whole - part) * (bandwidth / np.maximum(n_parts - 1, 1))
+
+    own = [smoothed(count, sum(counts), len(sizes)) for count in counts]
+    totals = [smoothed(size, sum(sizes), len(sizes)) for size in sizes]
+    return [smoothed(count, total, n_levels) / total for count, total in zip(own, totals)]
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    """Equally long lists as the columns of a matrix."""
+    return np.ascontiguousarray(lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1).T)
+
+
+def _pack_block(rows: pa.Table) -> pa.Table:
+    """A block's points, its sorted level keys, and each row's levels as positions among those keys."""
+    keys, codes = np.unique(_matrix(rows["keys"]), return_inverse=True)
+    packed = {"points": _matrix(rows["point"]).tobytes(), "codes": codes.astype(np.int32).tobytes(), "keys": keys}
+    return pa.table({"block": rows["block"][:1], **{name: [value] for name, value in packed.items()}})
+
+
+def _label_block(starts: _Starts, n_levels: Sequence[int], bandwidth: float, block: pa.Table, levels: pa.Table) -> pa.Table:
+    """Put every row of a block into its likeliest cluster in each start, and tally the outcome."""
+    n_starts, k, n_axes = starts.centres.shape
+    points = np.frombuffer(block["points"][0].as_buffer()).reshape(n_axes, -1)
+    codes = np.frombuffer(block["codes"][0].as_buffer(), np.int32).reshape(len(n_levels), -1).astype(np.intp)
+    levels = levels.sort_by("key")
+    counts = _matrix(levels["sums"]).reshape(n_starts, k, -1) if "sums" in levels.column_names else None
+    n_peers = np.empty(len(levels))
+    n_peers[codes] = np.array(n_levels)[:, None]
+    in_steps = ((points.T - points[:, 0]) / starts.step).T.astype(np.float32)
+
+    tallies = []
+    for start, centres in enumerate(((starts.centres - points[:, 0]) / starts.step).astype(np.float32)):
+        distances = np.sqrt(sum(np.square(axis - centre[:, None]) for axis, centre in zip(in_steps, centres.T)))
+        steps = np.minimum(distances, DENSITY_POINTS - 1).astype(np.intp)
+        slopes = np.append(np.diff(starts.log_density[start]), -1.0)
+        scores = (starts.log_density[start] - slopes * np.arange(DENSITY_POINTS))[steps] + slopes[steps] * distances
+        if counts is not None:
+            evidence = np.log(_level_probabilities(counts[start], starts.sizes[start], n_peers, bandwidth))
+            for of_feature in codes:
+                scores += evidence.take(of_feature, axis=1)
+        labels = scores.argmax(axis=0)
+        by_level = np.bincount((codes * k + labels).ravel(), minlength=len(levels) * k)
+        sums = (np.bincount(labels, weights, k) for weights in (None, scores.max(axis=0), *points))
+        by_distance = np.bincount(steps.min(axis=0) * k + labels, minlength=DENSITY_POINTS * k)
+        tallies.append(np.concatenate([by_level, *sums, by_distance]).reshape(-1, k))
+
+    lines = np.arange(len(tallies[0])) - len(levels)
+    keys = pa.array(np.resize(levels["key"].to_numpy(), len(lines)), mask=lines >= 0)
+    sums = pa.ListArray.from_arrays(np.arange(len(lines) + 1) * n_starts * k, np.hstack(tallies).ravel())
+    return pa.table({"key": keys, "line": np.maximum(lines, -1), "sums": sums})

@@ -3,7 +3,7 @@
 import math
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, IntegralType, StructField, StructType
 
@@ -41,11 +41,22 @@ class HotKeys:
         """The number of rows of each hot value of `key`."""
         return {value: size for value, size, _ in self._count(key)}
 
-    def salts(self, key: str) -> DataFrame:
-        """Each hot value of `key` with `_salts`, the number of slices its rows fill."""
-        salts = [(value, math.ceil(size / per_slice)) for value, size, per_slice in self._count(key)]
-        schema = StructType([self._rows.schema[key], StructField("_salts", IntegerType())])
-        return small_table(self._rows.sparkSession, salts, schema)
+    def salted(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add `_salt`, which deals the rows of a hot value into as many groups as they fill slices."""
+        # The task number separates identical rows. Unlike a random number it stays the same when
+        # a lost task is run again, as do whole-number columns.
+        stable = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+        return self._with_salt(rows, key, F.pmod(F.hash(F.spark_partition_id(), *stable), "_n_salts"))
+
+    def copied(self, table: DataFrame, key: str) -> DataFrame:
+        """Repeat the rows of each hot value once for every `_salt` that `salted` gives it."""
+        return self._with_salt(table, key, F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1)))
+
+    def _with_salt(self, rows: DataFrame, key: str, salt: Column) -> DataFrame:
+        hot = [(value, math.ceil(size / per_slice)) for value, size, per_slice in self._count(key)]
+        schema = StructType([self._rows.schema[key], StructField("_n_salts", IntegerType())])
+        marked = _left_join(rows, F.broadcast(small_table(rows.sparkSession, hot, schema)), [key], True)
+        return marked.fillna(1, "_n_salts").withColumn("_salt", salt).drop("_n_salts")
 
     def _count(self, key: str) -> list:
         if key not in self._counted:
@@ -73,17 +84,10 @@ def lookup(
         else:
             large.append(table)
     if large:
-        salts = F.broadcast((hot or HotKeys(rows)).salts(key))
-        n_salts = F.coalesce("_salts", F.lit(1))
-        # The task number separates identical rows. Unlike a random number it stays the same when
-        # a lost task is run again, as do whole-number columns.
-        stable = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
-        one_salt = F.pmod(F.hash(F.spark_partition_id(), *stable), n_salts)
-        every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-        joined = _left_join(joined, salts, [key], True).withColumn("_salt", one_salt).drop("_salts")
+        hot = hot or HotKeys(rows)
+        joined = hot.salted(joined, key)
         for table in large:
-            copies = _left_join(table, salts, [key], True).withColumn("_salt", every_salt)
-            joined = _left_join(joined, copies.drop("_salts"), [key, "_salt"], match_nulls)
+            joined = _left_join(joined, hot.copied(table, key), [key, "_salt"], match_nulls)
     return joined.select(*rows.columns, *added)
 
 

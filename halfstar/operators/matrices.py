@@ -1,0 +1,43 @@
+"""Numeric rows packed into matrices, for learners that make many NumPy passes over them."""
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Small enough for a block and the arrays derived from it to stay in the processor's cache.
+ROWS_PER_BLOCK = 1_024
+
+
+def pack_rows(vectors: DataFrame) -> DataFrame:
+    """Pack one column of equally long `array<float>` into blocks: matrices with a column per row."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = batch["vector"].flatten().to_numpy().reshape(len(batch), -1).T
+            blocks = [matrix[:, at : at + ROWS_PER_BLOCK].tobytes() for at in range(0, len(batch), ROWS_PER_BLOCK)]
+            yield pa.record_batch({"height": [len(matrix)] * len(blocks), "cells": blocks})
+
+    return vectors.toDF("vector").mapInArrow(pack, "height bigint, cells binary")
+
+
+def sum_over_blocks(blocks: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum, flattened, of `measure` over all blocks of `pack_rows`.
+
+    Every task adds up its own blocks and Spark adds up the tasks, so one array comes back
+    however many tasks there are.
+    """
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for height, cells in zip(batch["height"].to_pylist(), batch["cells"]):
+                measured = measure(np.frombuffer(cells.as_buffer(), np.float32).reshape(height, -1))
+                total = measured.astype(np.float64) if total is None else total + measured
+        if total is not None:
+            yield pa.record_batch({"slot": np.arange(total.size), "value": total.ravel()})
+
+    sums = blocks.mapInArrow(add_up, "slot bigint, value double").groupBy("slot").agg(F.sum("value").alias("value"))
+    return sums.toArrow().sort_by("slot")["value"].to_numpy()

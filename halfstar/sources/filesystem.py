@@ -25,6 +25,19 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to an unused path on the same file system."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a new, uniquely named folder in `parent` that lasts as long as the application."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"

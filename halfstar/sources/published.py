@@ -6,7 +6,7 @@ output readable, and a job may read the table that it is about to replace.
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from uuid import uuid4
@@ -41,10 +41,18 @@ def current_version(spark: SparkSession, path: str) -> str:
     raise FileNotFoundError(f"nothing has been published at {path}")
 
 
-def publish(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Make `table` the current Parquet table at `path`, and return it as written."""
+def publish(
+    table: DataFrame, path: str, partition_by: str | None = None, check: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """Make `table` the current Parquet table at `path`, and return it as written.
+
+    `check` sees the written table first and can keep it from becoming current by raising.
+    """
     with new_version(table.sparkSession, path) as folder:
-        return _write(table, folder, partition_by)
+        written = _write(table, folder, partition_by)
+        if check:
+            check(written)
+    return written
 
 
 def publish_together(tables: Mapping[str, DataFrame], path: str) -> dict[str, DataFrame]:

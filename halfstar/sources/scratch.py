@@ -1,7 +1,6 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -11,6 +10,8 @@ from halfstar.sources.filesystem import make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -24,9 +25,19 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let Spark's own iterative learners cut their lineage in the shared folder."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own part of the shared folder."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+    owner = (spark.sparkContext.applicationId, shared_folder(spark))
+    if owner not in _application_folders:
+        _application_folders[owner] = make_temporary_folder(spark, owner[1], "halfstar")
+    return f"{_application_folders[owner]}/{label}-{uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -50,6 +61,7 @@ def materialize_with(table: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return written, observation.get
 
 
-@cache
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    return make_temporary_folder(spark, parent, "halfstar")
+def spread(stored: DataFrame) -> DataFrame:
+    """Rewrite a materialized table that has fewer files than there are cores, ahead of heavy passes."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if len(stored.inputFiles()) >= cores else materialize(stored.repartition(cores))

@@ -4,11 +4,14 @@ A delivered file is either a plain file or, so that no one task has to write a l
 folder `file=<name>` of parts.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from halfstar.sources.filesystem import exists
-from halfstar.sources.scratch import scratch_path
+from halfstar.sources.filesystem import child_names, exists, make_folder, rename
+from halfstar.sources.scratch import materialize, scratch_path
 from halfstar.sources.tables import read_table
 
 PARTS_COLUMN = "file"
@@ -26,6 +29,32 @@ def delivered_files(spark: SparkSession, data_dir: str, kind: str) -> str:
     return lay_out_files(read_table(spark, data_dir, f"{kind}_lines"), scratch_path(spark, f"{kind}-files"))
 
 
+def arriving_files(spark: SparkSession, data_dir: str, kind: str, inbox: str) -> str:
+    """Like `delivered_files`, for a stream that has to find the same files again after a restart.
+
+    A table is unpacked into `inbox`. Only the files that are not there yet are added, all at once.
+    """
+    folder = f"{data_dir}/{kind}_files"
+    if exists(spark, folder):
+        return folder
+    lines = read_table(spark, data_dir, f"{kind}_lines")
+    make_folder(spark, inbox)
+    if child_names(spark, inbox):
+        present = _list_files(spark, [inbox]).select(_delivered_name().alias("file_name")).distinct()
+        lines = lines.join(materialize(present), "file_name", "left_anti")
+    name = uuid4().hex
+    rename(spark, lay_out_files(lines, f"{inbox}-{name}"), f"{inbox}/{name}")
+    return inbox
+
+
+def delivery_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A name that changes whenever a rating or movie file of the delivery is added, removed or rewritten."""
+    candidates = [f"{data_dir}/{kind}_{form}" for kind in ("rating", "movie") for form in ("files", "lines.parquet")]
+    files = _list_files(spark, [path for path in candidates if exists(spark, path)])
+    digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return f"delivery-{(digest or 0) % 2**64:016x}"
+
+
 def lay_out_files(lines: DataFrame, folder: str) -> str:
     """Unpack a table of `(file_name, raw_line)` into text files in a new `folder`; returns it."""
     line = F.col("raw_line")
@@ -53,7 +82,11 @@ def stream_lines(spark: SparkSession, folder: str, max_batch_bytes: int) -> Data
     return _lines(spark.readStream.option("maxBytesPerTrigger", max_batch_bytes), folder)
 
 
-def _lines(reader, path: str) -> DataFrame:
+def _list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+
+
+def _lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     text = reader.schema("raw_line string").option("recursiveFileLookup", True).text(path)
     return text.select(_delivered_name().alias("file_name"), "raw_line")
 
