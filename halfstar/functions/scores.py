@@ -17,6 +17,11 @@ def rmse(actual: str, predicted: Column | float) -> Column:
     return F.when(F.count(error) == F.count("*"), F.sqrt(F.avg(error * error)))
 
 
+def ranking_key(score: str) -> Column:
+    """A score in whole units of its last ranked decimal, so that rounding noise cannot order two scores."""
+    return F.floor(F.col(score) * 10.0**RANKING_DECIMALS + 0.5)
+
+
 def best_first(score: str) -> Column:
-    """Descending order in which scores that differ only by rounding noise are tied."""
-    return F.round(score, RANKING_DECIMALS).desc()
+    """Descending order of the score's `ranking_key`."""
+    return ranking_key(score).desc()

@@ -19,7 +19,7 @@ from halfstar.functions.literals import double_array
 from halfstar.functions.scores import rmse
 from halfstar.operators.sampling import deal_folds
 from halfstar.sources.published import publish, read_published
-from halfstar.sources.scratch import materialize, spread
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 
 SPAN = 0.5
@@ -70,7 +70,7 @@ class AdditiveModel:
 
 def fit_additive(rows: DataFrame, label: str, predictors: Sequence[str], span: float = SPAN) -> AdditiveModel:
     """Fit on all `rows`, which have no nulls. Each local regression uses the nearest `span` of them."""
-    rows = spread(materialize(rows.select(label, *predictors, F.lit(1).alias("fold"))))
+    rows = materialize(rows.select(label, *predictors)).withColumn("fold", F.lit(1))
     knots = _knots(rows, predictors)
     return _backfit(knots, *(table[0] for table in _interval_tables(rows, label, knots, 1)), span)
 

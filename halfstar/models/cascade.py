@@ -5,22 +5,24 @@ equal genres, release year and age, and the remaining stages read only those cel
 passes depends neither on the size of the grids nor on the number of catalogue factors.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year, years_since
 from halfstar.models.bias import CATALOGUE_FACTORS, ID_FACTORS, BiasModel, Effect
 from halfstar.models.moments import (
+    GridScores,
     centred_moments,
-    error_curve,
     lambda_grid,
     level_moments,
-    mark_best,
     merge_moments,
+    score_grid,
     shrunken_effect,
     stack,
     subtract_effect,
@@ -29,9 +31,13 @@ from halfstar.operators.enrich import catalogue
 from halfstar.operators.joins import HotKeys, lookup
 from halfstar.session import run_together
 from halfstar.sources.published import publish
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, materialize_with
 from halfstar.sources.tables import RATING_COLUMNS, small_table
 
+logger = logging.getLogger(__name__)
+
+CURVE_SCHEMA = "idx int, lam double, rmse double, is_best boolean"
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -54,37 +60,56 @@ MOVIE_SHRINKAGE = 1.5
 USER_SHRINKAGE = 5.0
 
 
+class Candidate(NamedTuple):
+    """A shrinkage and its validation error, which is None if it cannot be scored."""
+
+    idx: int
+    lam: float
+    rmse: float | None
+    is_best: bool
+
+
 @dataclass(frozen=True)
 class TunedStage:
-    """A stage with the moments of its levels, after all earlier effects."""
+    """A stage with the stored moments of its levels, after all earlier effects."""
 
     factor: str
     grid: tuple[float, ...]
     moments: DataFrame
 
     @cached_property
-    def curve(self) -> DataFrame:
-        """`(idx, lam, rmse, is_best)`: the validation error of every candidate."""
-        return mark_best(error_curve(self.moments, self.grid)).select("idx", "lam", "rmse", "is_best")
+    def scores(self) -> GridScores:
+        """How the grid fares on the validation rows."""
+        return score_grid(self.moments, self.grid)
 
     @cached_property
-    def candidates(self) -> list[Row]:
-        """The rows of `curve`, in grid order."""
-        return sorted(self.curve.collect(), key=lambda candidate: candidate["idx"])
+    def candidates(self) -> list[Candidate]:
+        """All shrinkages in grid order. The best has the least error of those that zero no denominator."""
+        errors = self.scores.rmse
+        if not errors:
+            raise ValueError(f"every shrinkage of {self.factor} cancels the count of some level")
+        best = min(errors, key=lambda idx: errors[idx] or 0.0)
+        logger.info("%s: lambda %g has validation RMSE %s", self.factor, self.grid[best], errors[best])
+        return [Candidate(idx, lam, errors.get(idx), idx == best) for idx, lam in enumerate(self.grid)]
 
     @property
-    def best(self) -> Row:
+    def best(self) -> Candidate:
         """The kept candidate."""
-        return next(candidate for candidate in self.candidates if candidate["is_best"])
+        return next(candidate for candidate in self.candidates if candidate.is_best)
+
+    @property
+    def curve(self) -> DataFrame:
+        """The `candidates` as a table."""
+        return small_table(self.moments.sparkSession, self.candidates, CURVE_SCHEMA)
 
     @cached_property
     def effect(self) -> Effect:
         """The factor's effect at the kept shrinkage."""
-        return self.effect_at(self.best["lam"] if len(self.grid) > 1 else self.grid[0])
+        return self.effect_at(self.best.lam if len(self.grid) > 1 else self.grid[0])
 
     def effect_at(self, lam: float) -> Effect:
         """The factor's effect at any shrinkage."""
-        seen = self.moments.where(F.col("n") > 0)
+        seen = self.moments.where("n > 0")
         return Effect(self.factor, lam, seen.select(self.factor, "n", "sums", shrunken_effect(lam).alias("effect")))
 
 
@@ -100,6 +125,15 @@ class Cascade:
         """The model made of every stage's kept effect."""
         return BiasModel(self.mu, tuple(stage.effect for stage in self.stages))
 
+    def summary(self) -> DataFrame:
+        """One row per stage: its kept shrinkage, its number of levels and the validation error after it."""
+        rows = [
+            (number, stage.factor, self.mu, stage.best.lam, stage.scores.n_levels, stage.best.rmse)
+            for number, stage in enumerate(self.stages, start=1)
+        ]
+        schema = "stage int, factor string, mu double, lam double, n_levels bigint, rmse double"
+        return small_table(self._spark, rows, schema)
+
     def curves(self) -> DataFrame:
         """The tuning curves of all stages in one table."""
         rows = [
@@ -107,18 +141,20 @@ class Cascade:
             for number, stage in enumerate(self.stages, start=1)
             for candidate in stage.candidates
         ]
-        schema = "stage int, factor string, idx int, lam double, rmse double, is_best boolean"
-        return small_table(self.stages[0].moments.sparkSession, rows, schema)
+        return small_table(self._spark, rows, f"stage int, factor string, {CURVE_SCHEMA}")
 
     def save(self, output_dir: str) -> None:
         """Publish the model as `bias_model` and the curves behind it as `tuning_curves`."""
-        curves = self.curves()
         run_together(
-            curves.sparkSession,
+            self._spark,
             partial(self.model.save, f"{output_dir}/bias_model"),
-            partial(publish, curves, f"{output_dir}/tuning_curves"),
+            partial(publish, self.curves(), f"{output_dir}/tuning_curves"),
         )
 
+    @property
+    def _spark(self) -> SparkSession:
+        return self.stages[0].moments.sparkSession
+
 
 def tune(
     training: DataFrame,
@@ -145,16 +181,14 @@ def tune(
         moments = level_moments(_residuals(rows, tuned, hot), stage.factor)
         tuned.append(TunedStage(stage.factor, stage.grid, materialize(moments)))
     if by_catalogue:
-        cells = materialize(_cells(rows, tuned, hot, movies, [stage.factor for stage in by_catalogue]))
-        hot = HotKeys(cells)
-        for stage in by_catalogue:
-            if stage is not by_catalogue[0]:
-                cells = _less_effect(lookup(cells, tuned[-1].factor, _effects(tuned[-1]), match_nulls=True, hot=hot))
-            tuned.append(TunedStage(stage.factor, stage.grid, materialize(merge_moments(cells, stage.factor))))
+        cells = _cells(rows, tuned, hot, movies, [stage.factor for stage in by_catalogue])
+        tuned += _tune_on_cells(materialize(cells), by_catalogue)
     return Cascade(mu, tuple(tuned))
 
 
-def fit_baseline(training: DataFrame, movie_lam: float = MOVIE_SHRINKAGE, user_lam: float = USER_SHRINKAGE) -> BiasModel:
+def fit_baseline(
+    training: DataFrame, movie_lam: float = MOVIE_SHRINKAGE, user_lam: float = USER_SHRINKAGE
+) -> BiasModel:
     """The movie effect and then the user effect, at fixed shrinkages."""
     return tune(training, None, stages=(Stage("movie_id", (movie_lam,)), Stage("user_id", (user_lam,)))).model
 
@@ -174,7 +208,9 @@ def _residuals(rows: DataFrame, stages: Sequence[TunedStage], hot: HotKeys) -> D
     return rows
 
 
-def _cells(rows: DataFrame, stages: Sequence[TunedStage], hot: HotKeys, movies: DataFrame, factors: list[str]) -> DataFrame:
+def _cells(
+    rows: DataFrame, stages: Sequence[TunedStage], hot: HotKeys, movies: DataFrame, factors: Sequence[str]
+) -> DataFrame:
     """The moments left by the id stages, per combination of the catalogue `factors`.
 
     Everything keyed by movie is joined after the ratings have shrunk to one row per movie and year.
@@ -187,3 +223,12 @@ def _cells(rows: DataFrame, stages: Sequence[TunedStage], hot: HotKeys, movies:
     described = yearly.join(catalogue(movies, *CATALOGUE_FACTORS), "movie_id", "left")
     aged = described.withColumn("years_since", years_since(F.col("year"), F.col("release_year")))
     return merge_moments(aged, *factors)
+
+
+def _tune_on_cells(cells: DataFrame, stages: Sequence[Stage]) -> list[TunedStage]:
+    hot, tuned = HotKeys(cells), []
+    for stage in stages:
+        if tuned:
+            cells = _less_effect(lookup(cells, tuned[-1].factor, _effects(tuned[-1]), match_nulls=True, hot=hot))
+        tuned.append(TunedStage(stage.factor, stage.grid, materialize(merge_moments(cells, stage.factor))))
+    return tuned

@@ -2,27 +2,36 @@
 
 An exact kernel machine needs all pairs of rows. Random features (Rahimi and Recht, 2007) turn it
 into a linear problem, whose epsilon-insensitive loss and gradient are sums that Spark takes over
-all rows. Every cost and every bootstrap resample is fitted in the same few passes.
+all rows. Every cost and every sample is fitted in the same few passes. Sample 0 is the table
+itself, and the others are its bootstrap resamples.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.matrices import pack_rows, sum_over_blocks
-from halfstar.operators.sampling import bootstrap_weight, with_tickets
+from halfstar.models.resampling import ResampleScores, Trials
+from halfstar.operators.blocks import Block, NumericBlocks
+from halfstar.operators.sampling import bootstrap_weight_matrix, issue_tickets, with_tickets
 from halfstar.sources.published import publish, read_published
-from halfstar.sources.scratch import materialize, spread
 from halfstar.sources.tables import small_table
 
+logger = logging.getLogger(__name__)
+
 # Feature combinations with less than this share of the largest variance are numerical noise.
 MIN_VARIANCE_SHARE = 1e-6
 
+# The kernel's width is read off the distances between about this many random rows.
+WIDTH_PROBES = 500
+
 MODEL_SCHEMA = (
     "columns array<string>, means array<double>, scales array<double>,"
     " frequencies array<array<double>>, cost double, weights array<double>"
@@ -33,8 +42,8 @@ MODEL_SCHEMA = (
 class KernelSettings:
     """`gamma` is the kernel's `exp(-gamma * distance^2)` on standardised predictors.
 
-    It defaults to one over their mean squared distance. Fitting ends when no model's next step
-    promises to lower its mean loss by `tolerance`.
+    By default it is estimated from the distances between rows. Fitting ends when no model's next
+    step promises to lower its mean loss by `tolerance`.
     """
 
     epsilon: float = 0.1
@@ -46,47 +55,69 @@ class KernelSettings:
 
 
 @dataclass(frozen=True)
-class KernelModel:
-    """A fitted model. `columns`, `means` and `scales` describe the label and then the predictors."""
+class FeatureMap:
+    """How rows become features. `columns`, `means` and `scales` describe the label and then the predictors."""
 
     columns: tuple[str, ...]
     means: np.ndarray
     scales: np.ndarray
     frequencies: np.ndarray
+
+    @property
+    def size(self) -> int:
+        """The number of features: a cosine and a sine per frequency, and a constant."""
+        return 2 * len(self.frequencies) + 1
+
+    def apply(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """A block's standardised labels and its features, with one column per row."""
+        values = np.stack([block[name] for name in self.columns])
+        standard = ((values - self.means[:, None]) / self.scales[:, None]).astype(np.float32)
+        return standard[:1], _waves(self.frequencies.astype(np.float32) @ standard[1:])
+
+
+@dataclass(frozen=True)
+class KernelModel:
+    """A fitted model: one weight per feature."""
+
+    features: FeatureMap
     cost: float
     weights: np.ndarray
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the unclipped `prediction` to rows whose predictors are not null."""
-        frequencies, weights = self.frequencies, self.weights
+        frequencies, weights = self.features.frequencies, self.weights
 
         @F.arrow_udf("double")
         def standard_prediction(*predictors: pa.Array) -> pa.Array:
             # Term by term instead of by matrix products, whose rounding varies with the batch.
             angles = sum(np.outer(axis, values.to_numpy()) for axis, values in zip(frequencies.T, predictors))
-            return pa.array(sum(weight * feature for weight, feature in zip(weights, _features(angles))))
+            return pa.array(sum(weight * wave for weight, wave in zip(weights, _waves(angles))))
 
-        _, *predictors = _standardised(self.columns, self.means, self.scales)
-        prediction = standard_prediction(*predictors) * float(self.scales[0]) + float(self.means[0])
-        return rows.withColumn("prediction", prediction)
+        described = zip(self.features.columns, self.features.means.tolist(), self.features.scales.tolist())
+        (_, label_mean, label_scale), *predictors = described
+        standard = [(F.col(name) - mean) / scale for name, mean, scale in predictors]
+        return rows.withColumn("prediction", standard_prediction(*standard) * label_scale + label_mean)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the model as a table of one row."""
-        publish(small_table(spark, [[np.asarray(value).tolist() for value in vars(self).values()]], MODEL_SCHEMA), path)
+        features = self.features
+        row = (features.columns, features.means, features.scales, list(features.frequencies), self.cost, self.weights)
+        publish(small_table(spark, [row], MODEL_SCHEMA), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KernelModel":
         """The model last saved at `path`."""
         columns, means, scales, frequencies, cost, weights = read_published(spark, path).first()
-        return cls(tuple(columns), np.array(means), np.array(scales), np.array(frequencies), cost, np.array(weights))
+        features = FeatureMap(tuple(columns), np.array(means), np.array(scales), np.array(frequencies))
+        return cls(features, cost, np.array(weights))
 
 
 @dataclass(frozen=True)
 class KernelFits:
-    """One model per cost, fitted on all rows, and `(resample, idx, cost, n_scored, rmse)`."""
+    """One model per cost, fitted on all rows, and how the costs fared on the resamples."""
 
     models: tuple[KernelModel, ...]
-    errors: DataFrame
+    trials: Trials
 
 
 def fit_kernel(
@@ -101,73 +132,96 @@ def fit_kernel(
 
     A resample is scored, in the label's unit, on the rows that it missed.
     """
-    columns = (label, *predictors)
-    rows = rows.select(*columns)
-    summary = rows.agg(*map(F.avg, columns), *map(F.stddev, columns)).first()
-    if summary[0] is None:
+    blocks, features = _prepare(rows.select(label, *predictors), n_resamples > 0, settings)
+    weights, n_missed, squares = _minimise(blocks, features, np.array(costs), n_resamples, settings)
+    models = tuple(KernelModel(features, float(cost), fitted) for cost, fitted in zip(costs, weights[0]))
+    rmse = features.scales[0] * np.sqrt(squares / np.maximum(n_missed, 1)[:, None])
+    scored = np.flatnonzero(n_missed).tolist()
+    scores = [ResampleScores(resample, int(n_missed[resample]), rmse[resample].tolist()) for resample in scored]
+    return KernelFits(models, Trials("cost", costs, scores))
+
+
+def _prepare(rows: DataFrame, resampled: bool, settings: KernelSettings) -> tuple[NumericBlocks, FeatureMap]:
+    """Pack the label and the predictors, and derive the features from what they look like."""
+    columns = tuple(rows.columns)
+    # Only resampling has to tell the copies of a row apart, which takes a shuffle.
+    ticketed = with_tickets(rows, settings.seed) if resampled else issue_tickets(rows, settings.seed)
+    numbers = ticketed.select(*(F.col(name).cast("double") for name in columns), "ticket")
+    seen = Observation()
+    measures = [F.array(*map(F.avg, columns)).alias("means"), F.array(*map(F.stddev, columns)).alias("scales")]
+    blocks = NumericBlocks(numbers.observe(seen, F.count("*").alias("n_rows"), *measures))
+    found = seen.get
+    if not found["n_rows"]:
         raise ValueError("there are no complete rows to fit on")
-    means, scales = np.array(summary[: len(columns)]), np.array([scale or 1.0 for scale in summary[len(columns) :]])
 
-    weights = [F.lit(1), *(bootstrap_weight(F.lit(number)) for number in range(1, n_resamples + 1))]
-    numeric = (with_tickets(rows, settings.seed) if n_resamples else rows).select(
-        F.array(*_standardised(columns, means, scales), *weights).cast("array<float>")
-    )
-    blocks = spread(materialize(pack_rows(numeric)))
+    scales = np.array([scale or 1.0 for scale in found["scales"]])
+    gamma = settings.gamma or _estimate_gamma(blocks, found["n_rows"], columns[1:], scales[1:])
+    frequencies = np.sqrt(2 * gamma) * _stratified_normals(settings.n_frequencies, len(columns) - 1, settings.seed)
+    return blocks, FeatureMap(columns, np.array(found["means"]), scales, frequencies)
+
+
+def _estimate_gamma(blocks: NumericBlocks, n_rows: int, predictors: Sequence[str], scales: np.ndarray) -> float:
+    """Midway between the inverse first and last decile of squared distances (Caputo et al., 2002)."""
+    share = WIDTH_PROBES / n_rows
+    probes = blocks.where(lambda block: block["ticket"].view(np.uint64) / 2.0**64 < share)
+    points = np.array(probes.select(*predictors).distinct().collect()).reshape(-1, len(predictors)) / scales
+    distances = np.square(points[:, None] - points).sum(axis=2)
+    return float(np.mean(1 / np.quantile(distances[distances > 0], [0.1, 0.9]))) if distances.any() else 1.0
+
 
-    gamma = settings.gamma or 1 / (2 * len(predictors))
-    shape = (settings.n_frequencies, len(predictors))
-    frequencies = np.random.default_rng(settings.seed).normal(0, np.sqrt(2 * gamma), shape)
-    fitted, missed, squares = _minimise(blocks, frequencies, np.array(costs), settings)
+def _stratified_normals(count: int, n_axes: int, seed: int) -> np.ndarray:
+    """Normal vectors whose sizes cover every axis evenly, which approximates a kernel better than free draws."""
+    random = np.random.default_rng(seed)
+    sizes = [[NormalDist().inv_cdf(0.5 + (index + 0.5) / (2 * count))] * n_axes for index in range(count)]
+    return random.permuted(sizes, axis=0) * random.choice([-1, 1], (count, n_axes))
 
-    models = [KernelModel(columns, means, scales, frequencies, float(cost), w) for cost, w in zip(costs, fitted[0])]
-    errors = [
-        (resample, idx, float(cost), int(missed[resample]), scales[0] * np.sqrt(squares[resample, idx] / missed[resample]))
-        for resample in np.flatnonzero(missed).tolist()
-        for idx, cost in enumerate(costs)
-    ]
-    schema = "resample int, idx int, cost double, n_scored bigint, rmse double"
-    return KernelFits(tuple(models), small_table(rows.sparkSession, errors, schema))
 
+class _Trial(NamedTuple):
+    """A point for every model and what a pass measures there. All are indexed by sample and cost."""
 
-def _standardised(columns: Sequence[str], means: np.ndarray, scales: np.ndarray) -> list:
-    return [(F.col(name) - mean) / scale for name, mean, scale in zip(columns, means.tolist(), scales.tolist())]
+    point: np.ndarray
+    objective: np.ndarray
+    gradient: np.ndarray
+    missed_squares: np.ndarray
 
 
 def _minimise(
-    blocks: DataFrame, frequencies: np.ndarray, costs: np.ndarray, settings: KernelSettings
+    blocks: NumericBlocks, features: FeatureMap, costs: np.ndarray, n_resamples: int, settings: KernelSettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Weights per sample and cost, each sample's missed rows, and the squared error on those.
 
     It works along the principal axes of the features. There a Newton step is a division, once a
     single curvature of the loss is known for each model, and that is estimated from its last step.
     """
-    size = 2 * len(frequencies) + 1
-    moments = sum_over_blocks(blocks, partial(_block_moments, frequencies))
-    gram, per_sample = moments[: size * size].reshape(size, size), moments[size * size :].reshape(-1, size + 2)
-    axes, variances = _principal_axes(gram)
-    drawn, missed = np.maximum(per_sample[:, -2], 1)[:, None, None], per_sample[:, -1]
-    penalty = np.append(np.ones(len(variances) - 1), 0.0) / (costs[:, None] * drawn)
-
-    def evaluate(point: np.ndarray) -> tuple[np.ndarray, ...]:
-        sums = sum_over_blocks(blocks, partial(_block_losses, frequencies, point @ axes.T, settings.epsilon))
+    size = features.size
+    gram, per_sample = np.split(blocks.total(partial(_block_moments, features, n_resamples)), [size * size])
+    label_sums, n_drawn, n_missed = np.split(per_sample.reshape(-1, 1, size + 2), [size, size + 1], axis=2)
+    n_drawn = np.maximum(n_drawn, 1)
+    axes, variances = _principal_axes(gram.reshape(size, size))
+    penalty = np.append(np.ones(len(variances) - 1), 0.0) / (costs[:, None] * n_drawn)
+
+    def evaluate(point: np.ndarray) -> _Trial:
+        sums = blocks.total(partial(_block_losses, features, point @ axes.T, settings.epsilon))
         pull, loss, squares = np.split(sums.reshape(*point.shape[:2], size + 2), [size, size + 1], axis=2)
-        objective = loss / drawn + _dot(penalty * point, point) / 2
-        return point, objective, penalty * point - pull @ axes / drawn, squares
+        objective = loss / n_drawn + _dot(penalty * point, point) / 2
+        return _Trial(point, objective, penalty * point - pull @ axes / n_drawn, squares)
 
-    least_squares = per_sample[:, None, :size] @ axes / drawn / (variances + penalty)
+    least_squares = label_sums @ axes / n_drawn / (variances + penalty)
     best = evaluate(least_squares)
-    curvature = np.ones_like(best[1])
-    for _ in range(settings.max_passes - 1):
-        point, objective, gradient, _ = best
-        step = -gradient / (curvature * variances + penalty)
-        if np.max(-_dot(gradient, step)) / 2 < settings.tolerance:
+    curvature = np.ones_like(best.objective)
+    for n_passes in range(1, settings.max_passes):
+        step = -best.gradient / (curvature * variances + penalty)
+        promised = np.max(-_dot(best.gradient, step)) / 2
+        logger.info("pass %d: the next step promises to lower the loss by %.2g", n_passes, promised)
+        if promised < settings.tolerance:
             break
-        trial = evaluate(point + step)
-        improved = trial[1] <= objective
-        observed = _dot(trial[2] - gradient - penalty * step, step) / np.maximum(_dot(variances * step, step), 1e-30)
+        trial = evaluate(best.point + step)
+        improved = trial.objective <= best.objective
+        bend = _dot(trial.gradient - best.gradient - penalty * step, step)
+        observed = bend / np.maximum(_dot(variances * step, step), 1e-30)
         curvature = np.maximum(observed, curvature * np.where(improved, 0.5, 2.0))
-        best = tuple(np.where(improved, new, old) for new, old in zip(trial, best))
-    return best[0] @ axes.T, missed, best[3][..., 0]
+        best = _Trial(*(np.where(improved, new, old) for new, old in zip(trial, best)))
+    return best.point @ axes.T, n_missed.ravel(), best.missed_squares[..., 0]
 
 
 def _principal_axes(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -183,30 +237,34 @@ def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sum(left * right, axis=-1, keepdims=True)
 
 
-def _features(angles: np.ndarray) -> np.ndarray:
+def _waves(angles: np.ndarray) -> np.ndarray:
     """Features whose dot product approximates the kernel, and a constant; one column per row."""
     waves = np.concatenate([np.cos(angles), np.sin(angles)]) * len(angles) ** -0.5
     return np.concatenate([waves, np.ones_like(angles[:1])])
 
 
-def _unpack(frequencies: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    labels, predictors, counts = np.split(block, [1, 1 + frequencies.shape[1]])
-    return labels, _features(frequencies.astype(np.float32) @ predictors), counts
+def _draws(block: Block, n_resamples: int, n_rows: int) -> np.ndarray:
+    """How often each row of a block counts in each sample."""
+    once = np.ones((1, n_rows), np.float32)
+    return np.vstack([once, bootstrap_weight_matrix(block["ticket"], n_resamples)]) if n_resamples else once
 
 
-def _block_moments(frequencies: np.ndarray, block: np.ndarray) -> np.ndarray:
-    labels, features, counts = (part.astype(np.float64) for part in _unpack(frequencies, block))
-    per_sample = np.column_stack([(counts * labels) @ features.T, counts.sum(axis=1), (counts == 0).sum(axis=1)])
-    return np.concatenate([(features @ features.T).ravel(), per_sample.ravel()])
+def _block_moments(features: FeatureMap, n_resamples: int, block: Block) -> np.ndarray:
+    """The features' products, then per sample their products with the label and the rows drawn and missed."""
+    labels, waves = (part.astype(np.float64) for part in features.apply(block))
+    draws = _draws(block, n_resamples, labels.size)
+    per_sample = np.column_stack([(draws * labels) @ waves.T, draws.sum(axis=1), (draws == 0).sum(axis=1)])
+    return np.concatenate([(waves @ waves.T).ravel(), per_sample.ravel()])
 
 
-def _block_losses(frequencies: np.ndarray, weights: np.ndarray, epsilon: float, block: np.ndarray) -> np.ndarray:
+def _block_losses(features: FeatureMap, weights: np.ndarray, epsilon: float, block: Block) -> np.ndarray:
     """Per sample and cost: minus the loss gradient, the loss, and the squared error on missed rows."""
-    labels, features, counts = _unpack(frequencies, block)
-    flat = weights.reshape(-1, len(features)).astype(np.float32)
-    errors = (labels - flat @ features).reshape(*weights.shape[:2], -1)
+    labels, waves = features.apply(block)
+    draws = _draws(block, len(weights) - 1, labels.size)
+    flat = weights.reshape(-1, features.size).astype(np.float32)
+    errors = (labels - flat @ waves).reshape(*weights.shape[:2], -1)
     excess = errors - np.clip(errors, -epsilon, epsilon)
-    pulls = (np.sign(excess) * counts[:, None, :]).reshape(len(flat), -1)
-    losses = np.abs(excess) @ counts[:, :, None]
-    squares = np.square(errors) @ (counts == 0).astype(np.float32)[:, :, None]
-    return np.column_stack([pulls @ features.T, losses.ravel(), squares.ravel()])
+    pulls = (np.sign(excess) * draws[:, None, :]).reshape(len(flat), -1)
+    losses = np.abs(excess) @ draws[:, :, None]
+    squares = np.square(errors) @ (draws == 0).astype(np.float32)[:, :, None]
+    return np.column_stack([pulls @ waves.T, losses.ravel(), squares.ravel()])

@@ -6,9 +6,12 @@ changes the level's withheld squared error by `held_n * b^2 - 2 * held_sums * b`
 of candidates is scored without going back to the ratings.
 """
 
+import math
 from collections.abc import Sequence
+from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from halfstar.functions.literals import double_array
@@ -23,6 +26,18 @@ MOMENTS = {
 }
 
 
+class GridScores(NamedTuple):
+    """The levels fitted, the withheld rows scored, and the RMSE by position in the grid.
+
+    A negative shrinkage that zeroes any level's denominator has no entry in `rmse`. If nothing is
+    withheld, the entries are None.
+    """
+
+    n_levels: int
+    n_scored: int
+    rmse: dict[int, float | None]
+
+
 def lambda_grid(start: float, stop: float, step: float) -> tuple[float, ...]:
     """Evenly spaced shrinkage candidates, both ends included."""
     return tuple(start + index * float(step) for index in range(int((stop - start) / step + 1e-9) + 1))
@@ -33,7 +48,7 @@ def stack(training: DataFrame, withheld: DataFrame | None = None) -> DataFrame:
     rows = training.withColumn("held", F.lit(False))
     if withheld is not None:
         rows = rows.unionByName(withheld.withColumn("held", F.lit(True)))
-    return rows.where(F.col("rating").isNotNull()).withColumnRenamed("rating", "residual")
+    return rows.where(F.isnotnull("rating")).withColumnRenamed("rating", "residual")
 
 
 def level_moments(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -49,7 +64,7 @@ def merge_moments(moments: DataFrame, *keys: Column | str) -> DataFrame:
 def centred_moments(rows: DataFrame, factor: str) -> tuple[DataFrame, float]:
     """The stored moments of `rating - mu` per level, and the training mean mu, from one pass."""
     moments, totals = materialize_with(level_moments(rows, factor), n=F.sum("n"), sums=F.sum("sums"))
-    if not totals.get("n"):
+    if not totals["n"]:
         raise ValueError("there are no ratings to fit on")
     mu = totals["sums"] / totals["n"]
     return subtract_effect(moments, F.lit(mu)), mu
@@ -57,18 +72,17 @@ def centred_moments(rows: DataFrame, factor: str) -> tuple[DataFrame, float]:
 
 def subtract_effect(moments: DataFrame, effect: Column) -> DataFrame:
     """The moments that result when `effect` is taken off every residual of its level."""
-    return moments.withColumns(
-        {
-            "sums": F.col("sums") - F.col("n") * effect,
-            "held_sums": F.col("held_sums") - F.col("held_n") * effect,
-            "held_squares": F.col("held_squares") + _error_change(effect),
-        }
-    )
+    shifted = {
+        "sums": F.expr("sums - n * _b"),
+        "held_sums": F.expr("held_sums - held_n * _b"),
+        "held_squares": F.expr("held_squares + _b * (held_n * _b - 2 * held_sums)"),
+    }
+    return moments.withColumn("_b", effect).withColumns(shifted).drop("_b")
 
 
-def shrunken_effect(lam: Column | float) -> Column:
+def shrunken_effect(lam: float) -> Column:
     """`sums / (n + lam)`; 0 for a level without training rows, null if the denominator is zero."""
-    return F.when(F.col("n") > 0, F.try_divide("sums", F.col("n") + lam)).otherwise(0.0)
+    return F.expr(f"if(n > 0, try_divide(sums, n + {float(lam)!r}D), 0)")
 
 
 def withheld_error(moments: DataFrame, effect: Column, *extras: Column) -> DataFrame:
@@ -76,39 +90,46 @@ def withheld_error(moments: DataFrame, effect: Column, *extras: Column) -> DataF
 
     The withheld ratings of a level with a null effect are not scored.
     """
-    squares = F.sum(F.col("held_squares") + _error_change(effect))
-    n_scored = F.zeroifnull(F.sum(F.when(effect.isNotNull(), F.col("held_n"))))
-    return moments.agg(*extras, n_scored.alias("n_scored"), _root_mean(squares, n_scored).alias("rmse"))
-
-
-def error_curve(moments: DataFrame, grid: Sequence[float], *by: str) -> DataFrame:
-    """`(idx, lam, n_scored, usable, rmse)` for every candidate, and for every value of `by`.
-
-    A negative candidate that zeroes any level's denominator is not `usable` and has no `rmse`.
-    """
-    candidates = moments.select("*", F.posexplode(double_array(grid)).alias("idx", "lam"))
-    scored = candidates.withColumn("effect", shrunken_effect(F.col("lam")))
-    totals = scored.groupBy(*by, "idx", "lam").agg(
-        F.sum("held_n").alias("n_scored"),
-        F.bool_and(F.col("effect").isNotNull()).alias("usable"),
-        F.sum("held_squares").alias("before"),
-        F.sum(_error_change(F.col("effect"))).alias("change"),
+    n_scored = "sum(nvl2(held_squares, held_n, 0))"
+    return subtract_effect(moments, effect).agg(
+        *extras,
+        F.expr(f"zeroifnull({n_scored}) AS n_scored"),
+        F.expr(f"sqrt(try_divide(greatest(sum(held_squares), 0), {n_scored})) AS rmse"),
     )
-    # All candidates start from one and the same total, so that its rounding cannot break a tie.
-    squares = F.max("before").over(Window.partitionBy(*by)) + F.col("change")
-    error = F.when(F.col("usable"), _root_mean(squares, F.col("n_scored")))
-    return totals.select(*by, "idx", "lam", "n_scored", "usable", error.alias("rmse"))
 
 
-def mark_best(curve: DataFrame) -> DataFrame:
-    """Add `is_best` to one row per candidate: true for the least `rmse`, the first on ties."""
-    order = [F.asc_nulls_last("rmse"), *([F.desc("usable")] if "usable" in curve.columns else []), "idx"]
-    return curve.withColumn("is_best", F.row_number().over(Window.orderBy(*order)) == 1)
+def score_grid(moments: DataFrame, grid: Sequence[float]) -> GridScores:
+    """Score every shrinkage in `grid` on the withheld rows of one fit."""
+    return score_grid_by(moments.withColumn("fit", F.lit(0)), grid, "fit")[0]
 
 
-def _error_change(effect: Column) -> Column:
-    return effect * (F.col("held_n") * effect - 2 * F.col("held_sums"))
+def score_grid_by(moments: DataFrame, grid: Sequence[float], fit: str) -> dict[int, GridScores]:
+    """Like `score_grid`, for a few fits that are numbered in the column `fit`.
+
+    Levels with equally many training rows are shrunk alike, so they are added up before the
+    candidates multiply the work.
+    """
+    by_count = moments.groupBy(fit, "n").agg(
+        F.expr("count_if(n > 0) AS n_levels"),
+        F.expr("sum(held_n) AS n_scored"),
+        F.expr("sum(held_squares) AS squares"),
+        F.expr("sum(held_sums * sums) AS linear"),
+        F.expr("sum(held_n * sums * sums) AS quadratic"),
+    )
+    candidates = by_count.select("*", F.posexplode(double_array(grid)).alias("idx", "lam"))
+    change = F.expr("if(n > 0, try_divide(try_divide(quadratic, n + lam) - 2 * linear, n + lam), 0)")
+    totals = [F.expr(f"sum({name}) AS {name}") for name in ("n_levels", "n_scored", "squares", "change")]
+    usable = F.expr("count(change) = count(*) AS usable")
+    rows = candidates.withColumn("change", change).groupBy(fit, "idx").agg(*totals, usable).collect()
+    return {number: _grid_scores(list(own)) for number, own in groupby(sorted(rows), key=lambda row: row[fit])}
 
 
-def _root_mean(squares: Column, count: Column) -> Column:
-    return F.sqrt(F.try_divide(F.greatest(squares, F.lit(0.0)), count))
+def _grid_scores(candidates: list[Row]) -> GridScores:
+    # All candidates start from one and the same total, so that its rounding cannot break a tie.
+    n_levels, n_scored, squares = (candidates[0][name] for name in ("n_levels", "n_scored", "squares"))
+    rmse = {
+        row["idx"]: math.sqrt(max(squares + row["change"], 0) / n_scored) if n_scored else None
+        for row in candidates
+        if row["usable"]
+    }
+    return GridScores(n_levels, n_scored, rmse)

@@ -1,19 +1,28 @@
-"""Choosing an effect's shrinkage from the training log alone, by folds or by the bootstrap.
-
-All resamples are fitted and scored in one pass, as moments per resample and level. Ratings of a
-level with equal stars are interchangeable, so the log shrinks to their counts before it is shuffled.
-"""
+"""Choosing a model's parameter from the training log alone, by folds or by the bootstrap."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from statistics import fmean, stdev
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.literals import double_array
-from halfstar.models.moments import error_curve, mark_best, subtract_effect
-from halfstar.operators.sampling import bootstrap_weight, fold_of_ticket, with_tickets
+from halfstar.models.moments import score_grid_by, subtract_effect
+from halfstar.operators.copies import deal_copies
+from halfstar.operators.sampling import bootstrap_weight, fold_of_ticket, issue_tickets
 from halfstar.sources.scratch import materialize
+from halfstar.sources.tables import small_table
+
+# A row is fitted as often as its `weight` says, and scored if that is 0.
+WEIGHTED_MOMENTS = (
+    "sum(weight) AS n",
+    "sum(weight * rating) AS sums",
+    "count_if(weight = 0) AS held_n",
+    "sum(if(weight = 0, rating, 0)) AS held_sums",
+    "sum(if(weight = 0, rating * rating, 0)) AS held_squares",
+)
 
 
 @dataclass(frozen=True)
@@ -40,33 +49,69 @@ class Bootstrap:
         return bootstrap_weight(resample)
 
 
-def resampled_errors(ratings: DataFrame, factor: str, grid: Sequence[float], scheme: Folds | Bootstrap) -> DataFrame:
-    """`(resample, idx, lam, n_scored, rmse)` of the model `mu + effect`, resamples counting from 1."""
-    rows = with_tickets(ratings.select(factor, "rating"), scheme.seed)
+class ResampleScores(NamedTuple):
+    """A resample's number from 1, the rows it was scored on, and the RMSE of every candidate."""
+
+    resample: int
+    n_scored: int
+    rmse: Sequence[float | None]
+
+
+@dataclass(frozen=True)
+class Trials:
+    """How the `candidates` for the parameter called `name` fared on each resample."""
+
+    name: str
+    candidates: Sequence[float]
+    scores: Sequence[ResampleScores]
+
+    @property
+    def best(self) -> int:
+        """The position of the candidate with the least mean error, the first on ties."""
+        scored = [idx for idx in range(len(self.candidates)) if self._errors_of(idx)]
+        return min(scored, key=lambda idx: fmean(self._errors_of(idx)), default=0)
+
+    def errors(self, spark: SparkSession) -> DataFrame:
+        """One row per resample and candidate."""
+        rows = [
+            (resample, idx, candidate, n_scored, rmse[idx])
+            for resample, n_scored, rmse in self.scores
+            for idx, candidate in enumerate(self.candidates)
+        ]
+        return small_table(spark, rows, f"resample int, idx int, {self.name} double, n_scored bigint, rmse double")
+
+    def summary(self, spark: SparkSession) -> DataFrame:
+        """One row per candidate: all rows scored, the mean `rmse`, its spread `rmse_sd`, and `is_best`."""
+        n_scored, best = sum(scores.n_scored for scores in self.scores), self.best
+        rows = []
+        for idx, candidate in enumerate(self.candidates):
+            errors = self._errors_of(idx)
+            spread = stdev(errors) if len(errors) > 1 else None
+            rows.append((idx, candidate, n_scored, fmean(errors) if errors else None, spread, idx == best))
+        schema = f"idx int, {self.name} double, n_scored bigint, rmse double, rmse_sd double, is_best boolean"
+        return small_table(spark, rows, schema)
+
+    def _errors_of(self, idx: int) -> list[float]:
+        return [scores.rmse[idx] for scores in self.scores if scores.rmse[idx] is not None]
+
+
+def try_shrinkages(ratings: DataFrame, factor: str, grid: Sequence[float], scheme: Folds | Bootstrap) -> Trials:
+    """Score the model `mu + effect` of one factor at every shrinkage in `grid`, on every resample.
+
+    All resamples are fitted and scored in one pass, as moments per resample and level. Ratings of
+    a level with equal stars are interchangeable, so only their counts are shuffled.
+    """
+    counts = ratings.groupBy(factor, "rating").count()
+    rows = issue_tickets(deal_copies(counts, "count", "copy", together=[factor]), scheme.seed)
     drawn = rows.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(scheme.count))))
-    moments = materialize(
-        drawn.withColumn("weight", scheme.weight(F.col("resample")))
-        .groupBy(factor, "resample")
-        .agg(
-            F.expr("sum(weight) AS n"),
-            F.expr("sum(weight * rating) AS sums"),
-            F.expr("count_if(weight = 0) AS held_n"),
-            F.expr("sum(if(weight = 0, rating, 0)) AS held_sums"),
-            F.expr("sum(if(weight = 0, rating * rating, 0)) AS held_squares"),
-        )
-    )
+    weighted = drawn.withColumn("weight", scheme.weight(F.col("resample")))
+    moments = materialize(weighted.groupBy(factor, "resample").agg(*map(F.expr, WEIGHTED_MOMENTS)))
+
     means = dict(moments.groupBy("resample").agg(F.try_divide(F.sum("sums"), F.sum("n"))).dropna().collect())
-    mu = F.element_at(double_array(means.get(number, 0) for number in range(1, scheme.count + 1)), F.col("resample"))
-    fitted = subtract_effect(moments.where(F.col("resample").isin(list(means))), mu)
-    return error_curve(fitted, grid, "resample").drop("usable")
-
-
-def summarise_resamples(errors: DataFrame, parameter: str) -> DataFrame:
-    """Per candidate: all rows scored, the mean `rmse`, its spread `rmse_sd`, and `is_best`."""
-    # Adding the few errors up in a fixed order keeps tied candidates exactly tied.
-    ordered = F.sort_array(F.collect_list("rmse"))
-    mean = F.try_divide(F.aggregate(ordered, F.lit(0.0), lambda total, error: total + error), F.count("rmse"))
-    summary = errors.groupBy("idx", parameter).agg(
-        F.sum("n_scored").alias("n_scored"), mean.alias("rmse"), F.stddev("rmse").alias("rmse_sd")
-    )
-    return mark_best(summary)
+    mu = double_array(means.get(number, 0) for number in range(scheme.count + 1))[F.col("resample")]
+    centred = subtract_effect(moments.where(F.col("resample").isin(list(means))), mu)
+    scores = [
+        ResampleScores(resample, found.n_scored, [found.rmse.get(idx) for idx in range(len(grid))])
+        for resample, found in score_grid_by(centred, grid, "resample").items()
+    ]
+    return Trials("lam", grid, scores)

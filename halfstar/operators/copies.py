@@ -1,9 +1,12 @@
 """Work on exactly repeated rows, however many copies one row has."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.session import shuffle_partitions
+from halfstar.sources.scratch import materialize_with
 
 COPIES_PER_CHUNK = 10_000
 
@@ -11,17 +14,29 @@ COPIES_PER_CHUNK = 10_000
 def repeat_rows(table: DataFrame, count: str, index: str) -> DataFrame:
     """Give every row `count` times, with `index` running from 0 in place of that column.
 
-    Rows with few copies are repeated where they are. The others are cut into chunks first and
-    dealt out, so no task has to produce a large group alone.
+    `table` is stored first, so the result is cheap to read again. Rows with few copies are
+    repeated where they are read, and only the others are dealt out.
+    """
+    stored, found = materialize_with(table.where(F.col(count) > 0), most=F.max(count))
+    has_many = F.col(count) > COPIES_PER_CHUNK
+    few = stored.where(~has_many).withColumn(index, F.explode(F.sequence(F.lit(0), F.col(count) - 1))).drop(count)
+    if (found["most"] or 0) <= COPIES_PER_CHUNK:
+        return few
+    return few.unionByName(deal_copies(stored.where(has_many), count, index, together=table.columns))
+
+
+def deal_copies(table: DataFrame, count: str, index: str, together: Sequence[str]) -> DataFrame:
+    """Like `repeat_rows`, but all copies are made after a shuffle, in chunks spread over the tasks.
+
+    The first chunks of rows that agree in the columns `together` stay in one task.
     """
-    columns = [column for column in table.columns if column != count]
     last = F.col(count) - 1
-    few = table.where(F.col(count).between(1, COPIES_PER_CHUNK)).withColumn("_first", F.lit(0).cast("bigint"))
-    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_CHUNK)))
-    many = table.where(F.col(count) > COPIES_PER_CHUNK).withColumn("_first", firsts)
-    chunks = few.unionByName(many.repartition(shuffle_partitions(table.sparkSession), "_first", *columns))
-    indexes = F.sequence("_first", F.least(F.col("_first") + (COPIES_PER_CHUNK - 1), last))
-    return chunks.select(*columns, F.explode(indexes).alias(index))
+    # Growing with the root of the count keeps both the chunks and the list of chunks short.
+    chunk_size = F.greatest(F.ceil(F.sqrt(count)), F.lit(COPIES_PER_CHUNK))
+    chunks = table.withColumn("_first", F.explode(F.sequence(F.lit(0), last, chunk_size)))
+    dealt = chunks.repartition(shuffle_partitions(table.sparkSession), "_first", *together)
+    indexes = F.sequence("_first", F.least(F.col("_first") + chunk_size - 1, last))
+    return dealt.withColumn(index, F.explode(indexes)).drop(count, "_first")
 
 
 def number_copies(table: DataFrame, index: str) -> DataFrame:

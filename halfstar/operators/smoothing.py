@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.quantiles import exact_quantiles
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize_with
 
 GRID_POINTS = 80
 SPLINE_DEGREE = 3
@@ -37,18 +37,7 @@ def loess_trend(points: DataFrame, x: str, y: str, span_percents: Sequence[int])
     reached = ranked.withColumn("reach", F.max(F.when(in_span, F.col("distance"))).over(position))
     offset = F.when(F.col("distance") < F.col("reach"), (F.col("at") - F.col("x")) / F.col("reach"))
     weighted = reached.withColumn("u", offset).withColumn("w", (1 - F.abs("u") ** 3) ** 3)
-    sums = weighted.groupBy("span_percent", "idx", "x").agg(
-        F.count("u").alias("n_weighted"),
-        *(F.expr(f"sum(w * pow(u, {power})) AS s{power}") for power in range(5)),
-        *(F.expr(f"sum(w * y * pow(u, {power})) AS t{power}") for power in range(3)),
-    )
-    # The quadratic is centred on the grid position, so its value there is its intercept, which
-    # Cramer's rule gives from the three normal equations.
-    cofactors = [F.expr(minor) for minor in ("s2 * s4 - s3 * s3", "s2 * s3 - s1 * s4", "s1 * s3 - s2 * s2")]
-    intercept = F.try_divide(
-        *(sum(F.col(f"{sums_of}{power}") * minor for power, minor in enumerate(cofactors)) for sums_of in "ts")
-    )
-    return sums.select("span_percent", "idx", "x", F.when(F.col("n_weighted") >= 3, intercept).alias("fitted"))
+    return _quadratic_at_zero(weighted, ["span_percent", "idx"])
 
 
 def spline_trend(points: DataFrame, x: Column, y: str, inner_knots: int = 2) -> DataFrame:
@@ -57,14 +46,14 @@ def spline_trend(points: DataFrame, x: Column, y: str, inner_knots: int = 2) ->
     The knots lie at evenly spaced quantiles of `x`. Spark sums the normal equations, and only
     those are solved locally. `fitted` is null if there are fewer points than coefficients.
     """
-    points = materialize(points.select(x.alias("x"), F.col(y).alias("y")))
+    points, found = materialize_with(points.select(x.alias("x"), F.col(y).alias("y")), n_points=F.count("*"))
     shares = [Fraction(index, inner_knots + 1) for index in range(inner_knots + 2)]
-    knots = [float(knot) for knot in exact_quantiles(points, "x", shares)]
+    knots = [float(knot.value) for knot in exact_quantiles(points, "x", shares)]
     indexes = points.sparkSession.range(0, GRID_POINTS if knots else 0, numPartitions=1)
     low, high = (F.lit(knots[end] if knots else 0.0) for end in (0, -1))
     grid = indexes.select(F.col("id").cast("int").alias("idx")).withColumn("x", _grid_position(low, high))
     size = inner_knots + SPLINE_DEGREE + 1
-    if points.count() < size:
+    if found["n_points"] < size:
         return grid.withColumn("fitted", F.lit(None).cast("double"))
 
     terms = [f"b{index}" for index in range(size)] + ["y"]
@@ -81,6 +70,35 @@ def _grid_position(low: Column, high: Column) -> Column:
     return low + (high - low) * F.col("idx") / (GRID_POINTS - 1)
 
 
+def _quadratic_at_zero(points: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group: its `x`, and as `fitted` the value at u = 0 of the quadratic through `(u, y)` weighted by `w`.
+
+    The mean, the line and the parabola are fitted in turn, each made orthogonal to the earlier
+    ones. Unlike the normal equations, this stays accurate far from the points.
+    """
+
+    def mean(term: str) -> Column:
+        group = Window.partitionBy(*keys)
+        return F.try_divide(F.expr(f"sum(w * {term})").over(group), F.sum("w").over(group))
+
+    levelled = points.withColumns({"middle": mean("u"), "level": mean("y")})
+    centred = levelled.withColumns({"v": F.expr("u - middle"), "rest": F.expr("y - level")})
+    variance = mean("v * v")
+    sloped = centred.withColumns(
+        {
+            "variance": variance,
+            "skew": F.try_divide(mean("v * v * v"), variance),
+            "slope": F.try_divide(mean("v * rest"), variance),
+        }
+    ).withColumn("parabola", F.expr("v * (v - skew) - variance"))
+    fits = sloped.groupBy(*keys, "x", "middle", "level", "variance", "skew", "slope").agg(
+        F.count("w").alias("n_weighted"),
+        F.expr("try_divide(sum(w * parabola * (rest - slope * v)), sum(w * parabola * parabola)) AS bend"),
+    )
+    fitted = F.expr("level - slope * middle + bend * (middle * (middle + skew) - variance)")
+    return fits.select(*keys, "x", F.when(F.col("n_weighted") >= 3, fitted).alias("fitted"))
+
+
 def _with_spline_basis(table: DataFrame, knots: Sequence[float]) -> DataFrame:
     """Add the cubic B-splines `b0`, `b1`, ... at `x`, raising their degree one step at a time."""
     x = F.col("x")

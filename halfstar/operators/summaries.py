@@ -13,6 +13,7 @@ from halfstar.functions.dates import utc_year, years_since
 from halfstar.functions.scores import best_first
 from halfstar.operators.enrich import catalogue
 from halfstar.operators.ranking import top_rows
+from halfstar.sources.scratch import materialize_with
 
 # Ages with no more ratings than this are too noisy to report.
 MIN_AGE_GROUP = 1_000
@@ -74,20 +75,21 @@ def histogram(table: DataFrame, column: str, bins: int, limits: tuple[float, flo
     Bins are centred on multiples of their width and closed on the right. With `limits` they span
     that closed range instead, and values outside it are left out.
     """
-    value = F.col(column)
+    values = table.select(F.col(column).cast("double").alias("x")).dropna()
     if limits:
-        table = table.where(value.between(*limits))
-        low, high = map(F.lit, limits)
-        width = _bin_width(low, high, bins)
-        extent = [width, _bin_of(low, width), _bin_of(high, width)]
+        values = values.where(F.col("x").between(*limits))
     else:
-        width = table.agg(_bin_width(F.min(value), F.max(value), bins)).scalar()
-        extent = [F.max("width"), F.min("bin"), F.max("bin")]
-    counts = table.withColumn("width", width).groupBy("width", _bin_of(value, F.col("width")).alias("bin")).count()
-    filled = counts.where(F.col("bin").isNotNull()).agg(_as_map("bin"), *extent).toDF("counts", "width", "first", "last")
-    return filled.withColumn("bin", F.explode(F.sequence("first", "last"))).select(
-        "bin", (F.col("bin") * F.col("width")).alias("centre"), _count_of("bin")
-    )
+        values, found = materialize_with(values, low=F.min("x"), high=F.max("x"))
+        limits = (found["low"], found["high"])
+    low, high = (F.lit(limit).cast("double") for limit in limits)
+    width = F.when(high > low, (high - low) / (bins - 1)).otherwise(1.0)
+
+    def bin_of(value: Column) -> Column:
+        return F.ceil(value / width - BIN_OFFSET)
+
+    counts = values.groupBy(bin_of(F.col("x")).alias("bin")).count().agg(_as_map("bin").alias("counts"))
+    every_bin = counts.withColumn("bin", F.explode(F.sequence(bin_of(low), bin_of(high))))
+    return every_bin.select("bin", (F.col("bin") * width).alias("centre"), _count_of("bin"))
 
 
 def contingency_table(table: DataFrame, row: str, column: str, values: Sequence | None = None) -> DataFrame:
@@ -96,7 +98,11 @@ def contingency_table(table: DataFrame, row: str, column: str, values: Sequence
     `column` should have few values, as for a pivot. They default to those that occur.
     """
     counts = table.dropna(subset=[row, column]).groupBy(row, column).count()
-    headings = F.lit(list(values)) if values else counts.agg(F.collect_set(F.when(F.col("count") > 0, F.col(column)))).scalar()
+    if values:
+        headings = F.lit(list(values))
+    else:
+        # Using the count keeps this aggregate the same as the main one, so Spark scans only once.
+        headings = counts.agg(F.collect_set(F.when(F.col("count") > 0, F.col(column)))).scalar()
     lines = counts.groupBy(row).agg(_as_map(column).alias("counts")).withColumn("headings", headings)
     return lines.withColumn(column, F.explode("headings")).select(row, column, _count_of(column))
 
@@ -105,14 +111,6 @@ def _with_mean(totals: DataFrame) -> DataFrame:
     return totals.withColumn("mean_rating", F.col("rating_sum") / F.col("n_ratings"))
 
 
-def _bin_width(low: Column, high: Column, bins: int) -> Column:
-    return F.when(high > low, (high - low) / (bins - 1)).otherwise(1.0)
-
-
-def _bin_of(value: Column, width: Column) -> Column:
-    return F.ceil(value / width - BIN_OFFSET)
-
-
 def _as_map(key: str) -> Column:
     return F.map_from_entries(F.collect_list(F.struct(key, "count")))
 

@@ -25,8 +25,8 @@ from halfstar.sources.tables import read_rated, read_table
 def mean_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the model that predicts the training mean for everything."""
     totals = level_moments(stack(*_training_and_validation(spark, data_dir)))
-    mu = F.try_divide("sums", "n")
-    return withheld_error(totals, mu, F.first(mu).alias("mu"), F.first("n").alias("n_train"))
+    fitted = totals.withColumn("mu", F.try_divide("sums", "n"))
+    return withheld_error(fitted, F.col("mu"), F.first("mu").alias("mu"), F.first("n").alias("n_train"))
 
 
 def group_effects(spark: SparkSession, data_dir: str) -> DataFrame:

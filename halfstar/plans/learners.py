@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from halfstar.models.additive import cross_validate_additive, fit_additive
 from halfstar.models.evaluation import prediction_error
 from halfstar.models.kernel import fit_kernel
-from halfstar.models.resampling import Bootstrap, summarise_resamples
+from halfstar.models.resampling import Bootstrap
 from halfstar.operators.encoding import PREDICTORS
 from halfstar.operators.enrich import enrich
 from halfstar.operators.ranking import top_rows
@@ -20,7 +20,7 @@ from halfstar.operators.unions import labelled
 from halfstar.plans.tuning import tuned_cascade
 from halfstar.session import run_together
 from halfstar.sources.published import publish
-from halfstar.sources.scratch import materialize_with, output_folder
+from halfstar.sources.scratch import output_folder
 from halfstar.sources.tables import RATING_COLUMNS, read_rated, read_table
 
 KERNEL_COSTS = tuple(2.0**power / 4 for power in range(10))
@@ -39,12 +39,12 @@ def tune_kernel_cost(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     output = f"{output_folder(spark, output_dir)}/kernel_regression"
     fits = fit_kernel(_complete_rows(spark, data_dir), "rating", PREDICTORS, KERNEL_COSTS, Bootstrap.count)
-    summary = summarise_resamples(publish(fits.errors, f"{output}/errors"), "cost")
-    curve, best = materialize_with(summary, idx=F.max_by("idx", "is_best"))
-    model = fits.models[best["idx"]]
+    model = fits.models[fits.trials.best]
+    publish(fits.trials.errors(spark), f"{output}/errors")
     model.save(spark, f"{output}/model")
     error = prediction_error(model.predict(_complete_rows(spark, data_dir, "validation_ratings"))).select("rmse")
-    return curve.select("idx", "cost", "rmse", "is_best", F.when(F.col("is_best"), error.scalar()).alias("validation_rmse"))
+    validation_rmse = F.when(F.col("is_best"), error.scalar()).alias("validation_rmse")
+    return fits.trials.summary(spark).select("idx", "cost", "rmse", "is_best", validation_rmse)
 
 
 def additive_loess(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from halfstar.models.cascade import DEFAULT_STAGES, Cascade, Stage, tune
 from halfstar.models.converged import fit_converged
-from halfstar.models.resampling import Bootstrap, Folds, resampled_errors, summarise_resamples
+from halfstar.models.resampling import Bootstrap, Folds, try_shrinkages
 from halfstar.operators.unions import labelled
 from halfstar.sources.published import publish
-from halfstar.sources.scratch import materialize_with, output_folder
+from halfstar.sources.scratch import output_folder
 from halfstar.sources.tables import read_rated, read_table
 
 
@@ -57,17 +57,7 @@ def fit_bias_model(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     cascade = tuned_cascade(spark, data_dir)
     cascade.save(output_folder(spark, output_dir))
-    summaries = {
-        number: stage.effect.levels.agg(
-            F.lit(stage.factor).alias("factor"),
-            F.lit(cascade.mu).alias("mu"),
-            F.lit(stage.best["lam"]).alias("lam"),
-            F.count("*").alias("n_levels"),
-            F.lit(stage.best["rmse"]).cast("double").alias("rmse"),
-        )
-        for number, stage in enumerate(cascade.stages, start=1)
-    }
-    return labelled("stage", summaries)
+    return cascade.summary()
 
 
 def shrunken_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +97,8 @@ def bootstrap_movie_effect(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _resample_and_refit(ratings: DataFrame, scheme: Folds | Bootstrap, output: str) -> DataFrame:
-    stage = DEFAULT_STAGES[0]
-    errors = publish(resampled_errors(ratings, stage.factor, stage.grid, scheme), f"{output}/errors")
-    curve, best = materialize_with(summarise_resamples(errors, "lam"), lam=F.max_by("lam", "is_best"))
-    tune(ratings, None, stages=[Stage(stage.factor, (best["lam"],))]).model.save(f"{output}/model")
-    return curve
+    spark, stage = ratings.sparkSession, DEFAULT_STAGES[0]
+    trials = try_shrinkages(ratings, stage.factor, stage.grid, scheme)
+    publish(trials.errors(spark), f"{output}/errors")
+    tune(ratings, None, stages=[Stage(stage.factor, (stage.grid[trials.best],))]).model.save(f"{output}/model")
+    return trials.summary(spark)

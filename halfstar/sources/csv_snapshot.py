@@ -7,8 +7,15 @@ from pyspark.sql.types import StructType
 
 from halfstar.sources.published import current_version, new_version
 
-# RFC 4180 quoting: quotes are doubled and backslashes are data.
-DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "lineSep": "\n"}
+# RFC 4180 quoting: quotes are doubled, and no other character escapes anything.
+DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "quote": '"',
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+}
 
 # Quoted text may span lines, so a file cannot be split between readers and has to stay small.
 ROWS_PER_FILE = 1_000_000

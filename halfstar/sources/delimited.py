@@ -37,12 +37,12 @@ class LineFormat:
             text = F.get("parts", position)
             value = text.try_cast(field.type) if field.pattern else F.nullif(text, F.lit(""))
             values.append(value.alias(field.name))
-        return _cut(lines).where(self._reason().isNull()).select(*keep, *values)
+        return _cut(lines.where(self._is_valid())).select(*keep, *values)
 
     def rejected(self, lines: DataFrame) -> DataFrame:
         """Every invalid line with its `reason`: `blank`, `field_count` or the first bad field."""
-        judged = _cut(lines).select(*lines.columns, self._reason().alias("reason"))
-        return judged.where(F.col("reason").isNotNull())
+        reason = self._reason(F.col("parts"))
+        return _cut(lines.where(~self._is_valid())).select(*lines.columns, reason.alias("reason"))
 
     def cast_leniently(self, lines: DataFrame, *keep: str) -> DataFrame:
         """Every line with `n_fields` and its fields, unpadded; unreadable ones become null."""
@@ -54,12 +54,18 @@ class LineFormat:
             values.append(text.try_cast(field.type).alias(field.name))
         return _cut(lines).select(*keep, F.size("parts").alias("n_fields"), *values)
 
-    def _reason(self) -> Column:
+    def _is_valid(self) -> Column:
+        # Without free text, one pattern judges a line, and most lines never need a reason.
+        if all(field.pattern for field in self.fields):
+            return _matches(F.col("raw_line"), SEPARATOR.join(f"(?:{field.pattern})" for field in self.fields))
+        return self._reason(_parts()).isNull()
+
+    def _reason(self, parts: Column) -> Column:
         reason = F.when(F.trim("raw_line") == "", "blank")
-        reason = reason.when(F.size("parts") != len(self.fields), "field_count")
+        reason = reason.when(F.size(parts) != len(self.fields), "field_count")
         for position, field in enumerate(self.fields):
             if field.pattern:
-                reason = reason.when(~_matches(F.get("parts", position), field.pattern), field.name)
+                reason = reason.when(~_matches(F.get(parts, position), field.pattern), field.name)
         return reason
 
 
@@ -84,9 +90,12 @@ def parse_movies(lines: DataFrame) -> DataFrame:
 
 
 def _cut(lines: DataFrame) -> DataFrame:
-    # As the output of a generator the split runs once per line. As a plain column it would be
-    # repeated for each of its uses in a filter.
-    return lines.withColumn("parts", F.explode(F.array(F.split("raw_line", SEPARATOR))))
+    return lines.withColumn("parts", _parts())
+
+
+def _parts() -> Column:
+    # Splitting at a single character, here one that no line holds, avoids compiling a pattern per line.
+    return F.split(F.replace("raw_line", F.lit(SEPARATOR), F.lit("\n")), "\n")
 
 
 def _matches(text: Column, pattern: str) -> Column:

@@ -10,6 +10,9 @@ from halfstar.sources.filesystem import make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Readers can only divide a file between its row groups, and the next pass is often the heavier one.
+ROW_GROUP_BYTES = 4 * 2**20
+
 _application_folders: dict[tuple[str, str], str] = {}
 
 
@@ -34,9 +37,10 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own part of the shared folder."""
-    owner = (spark.sparkContext.applicationId, shared_folder(spark))
+    folder = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, folder)
     if owner not in _application_folders:
-        _application_folders[owner] = make_temporary_folder(spark, owner[1], "halfstar")
+        _application_folders[owner] = make_temporary_folder(spark, folder, "halfstar")
     return f"{_application_folders[owner]}/{label}-{uuid4().hex}"
 
 
@@ -49,19 +53,16 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once and read it back, which cuts its lineage and tells Spark its size."""
     spark = table.sparkSession
     path = scratch_path(spark, "table")
-    table.write.parquet(path)
+    table.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 
 def materialize_with(table: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, and evaluate whole-table aggregates in the same pass."""
+    """Like `materialize`, and evaluate whole-table aggregates in the same pass.
+
+    They are taken in the writing stage, where Spark counts a task once however often it runs.
+    """
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     written = materialize(table.observe(observation, *named))
     return written, observation.get
-
-
-def spread(stored: DataFrame) -> DataFrame:
-    """Rewrite a materialized table that has fewer files than there are cores, ahead of heavy passes."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored if len(stored.inputFiles()) >= cores else materialize(stored.repartition(cores))

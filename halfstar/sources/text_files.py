@@ -61,9 +61,9 @@ def lay_out_files(lines: DataFrame, folder: str) -> str:
     marked = line.startswith(BYTE_ORDER_MARK)
     named = lines.select(F.url_encode("file_name").alias(PARTS_COLUMN), line)
     seen = Observation()
-    plain = named.observe(seen, F.bool_or(marked).alias("any_marked")).where(~marked)
-    plain.hint("rebalance", PARTS_COLUMN).write.partitionBy(PARTS_COLUMN).text(folder)
-    if seen.get.get("any_marked", True):
+    by_file = named.hint("rebalance", PARTS_COLUMN).observe(seen, F.bool_or(marked).alias("any_marked"))
+    by_file.where(~marked).write.partitionBy(PARTS_COLUMN).text(folder)
+    if seen.get["any_marked"]:
         # Readers swallow one mark at the start of a file. A line that starts with a mark of its
         # own gets a part to itself and a spare mark, so that it is read back unchanged.
         guarded = named.where(marked).withColumn("raw_line", F.concat(F.lit(BYTE_ORDER_MARK), line))

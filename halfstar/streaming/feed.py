@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.sources.tables import EVENT_SCHEMA
+from halfstar.sources.tables import EVENT_SCHEMA, RATING_COLUMNS
 
 MAX_BATCH_BYTES = 8 * 2**30
 
@@ -16,13 +16,16 @@ DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 def rating_feed(spark: SparkSession, data_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The events of `rating_events` that have a rating, each once.
 
-    Events can be years late and none may be lost, so there is no watermark and every id seen is
-    remembered.
+    Events can be years late and none may be lost, so there is no watermark and every event seen is
+    remembered. An aggregation does that in place of `dropDuplicates`, which in a stream sends all
+    copies of an event to one task. An event is new as long as only one batch has touched it.
     """
     reader = spark.readStream.schema(EVENT_SCHEMA).option("maxBytesPerTrigger", max_batch_bytes)
     # Written as a glob, the path may be a single file as well as a folder.
-    events = reader.parquet(f"{data_dir}/{{rating_events.parquet}}")
-    return events.where(F.col("rating").isNotNull()).drop("received_at").dropDuplicates(["event_id"])
+    events = reader.parquet(f"{data_dir}/{{rating_events.parquet}}").where(F.isnotnull("rating"))
+    stamped = events.withColumn("batch_time", F.current_timestamp())
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return stamped.groupBy("event_id", *RATING_COLUMNS).agg(is_new.alias("is_new")).where("is_new").drop("is_new")
 
 
 def catch_up(stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None]) -> None:
@@ -32,7 +35,7 @@ def catch_up(stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, i
     Unless the session chooses otherwise, state is kept on disk, where it may outgrow memory.
     """
     settings = stream.sparkSession.conf
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
     chosen = STATE_STORE_SETTING in settings.getAll
     if not chosen:
         settings.set(STATE_STORE_SETTING, DISK_STATE_STORE)

@@ -9,11 +9,8 @@ from tests import made_up
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.log.level": "ERROR",
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
+        # The tables are so small that Java's optimising compiler would cost more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

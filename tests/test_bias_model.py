@@ -32,18 +32,19 @@ def test_the_default_grids_include_both_ends():
 
 def test_a_curve_worked_by_hand(worked):
     stage = movie_stage(worked, 0, 1, 2, 3)
-    assert [row["rmse"] for row in stage.candidates] == pytest.approx([0.433013, 0.395285, 0.409268, 0.433013], abs=1e-6)
+    assert [row.rmse for row in stage.candidates] == pytest.approx([0.433013, 0.395285, 0.409268, 0.433013], abs=1e-6)
     assert sorted(stage.effect.levels.collect()) == [(10, 3, 3, 0.75), (20, 3, -3, -0.75), (30, 1, 0, 0)]
 
 
 def test_the_first_of_tied_candidates_is_kept(worked):
-    assert movie_stage(worked, 0, 3).best["lam"] == 0
+    assert movie_stage(worked, 0, 3).best.lam == 0
 
 
 def test_a_zero_denominator_rules_a_candidate_out_even_for_a_level_that_is_not_scored(worked):
     training, validation = worked
     stage = movie_stage([training, validation.where("movie_id <> 30")], -3, -2, -1)
-    assert [(row["rmse"] is None, row["is_best"]) for row in stage.candidates] == [(True, False), (False, True), (True, False)]
+    assert [row.rmse is None for row in stage.candidates] == [True, False, True]
+    assert [row.is_best for row in stage.candidates] == [False, True, False]
 
 
 def test_without_validation_rows_the_first_usable_candidate_is_kept(worked):

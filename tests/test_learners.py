@@ -47,7 +47,7 @@ def test_kernel_regression_is_close_to_the_exact_kernel_machine(spark):
     exact = kernel @ dual * y.std(ddof=1) + y.mean()
 
     rows = small_table(spark, zip(y, x, exact), "y double, x double, exact double")
-    (model,) = fit_kernel(rows, "y", ["x"], settings=KernelSettings(tolerance=1e-5)).models
+    (model,) = fit_kernel(rows, "y", ["x"], settings=KernelSettings(gamma=0.5, tolerance=1e-5)).models
     scored = frame(model.predict(rows))
     assert rmse(scored.prediction - scored.exact) < 0.06 < 0.4 < y.mean() - exact.mean()
 

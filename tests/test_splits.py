@@ -7,13 +7,27 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from halfstar.operators import splits as operators
-from halfstar.operators.sampling import bootstrap_weight, deal_folds, draw_from_strata, draw_per_group, with_tickets
+from halfstar.operators.sampling import (
+    bootstrap_weight,
+    bootstrap_weight_matrix,
+    deal_folds,
+    draw_per_group,
+    lowest_tickets,
+    with_tickets,
+)
 from halfstar.plans import splits
 from halfstar.sources.tables import RATING_COLUMNS, read_rated, small_table
 from tests.comparing import assert_same_rows, frame
 from tests.expectations import assert_cold_rows_stay, assert_exact_draw, quartile_bands
 
 
+def draw_from_strata(rows, stratum, share, seed):
+    ticketed = with_tickets(rows, seed)
+    sizes = np.bincount(frame(rows.select(stratum.alias("stratum"))).stratum).tolist()
+    (is_drawn,) = lowest_tickets(ticketed, stratum, sizes, [share])
+    return ticketed.select(*rows.columns, is_drawn.alias("drawn"))
+
+
 def test_the_holdout_is_a_tenth_of_each_band_without_cold_rows(spark, data_dir):
     result = splits.stratified_holdout_split(spark, data_dir)
     assert_same_rows(result.select(*RATING_COLUMNS), read_rated(spark, data_dir))
@@ -52,20 +66,31 @@ def test_a_split_depends_on_the_seed_but_not_on_order_or_partitioning(spark, awk
 def test_both_ways_of_drawing_take_the_lowest_tickets(spark, share):
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, floor(sqrt(id))) AS key", "id % 50 AS value")
     within = Window.partitionBy("key")
-    is_low = (F.row_number().over(within.orderBy("ticket")) - 1) * share.denominator < F.count("*").over(within) * share.numerator
+    n_below = F.row_number().over(within.orderBy("ticket")) - 1
+    is_low = n_below * share.denominator < F.count("*").over(within) * share.numerator
     expected = with_tickets(rows, 3).select("key", "value", is_low.alias("drawn"))
     assert_same_rows(draw_per_group(rows, "key", share, 3).drop("group_size"), expected)
-    assert_same_rows(draw_from_strata(rows, F.col("key"), "stratum", share, 3).drop("stratum"), expected)
+    assert_same_rows(draw_from_strata(rows, F.col("key"), share, 3), expected)
 
 
 def test_copies_of_a_row_are_drawn_independently(spark):
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id) AS value")
-    drawn = frame(draw_from_strata(rows, F.lit(1), "stratum", Fraction(1, 10), 1))
+    drawn = frame(draw_from_strata(rows, F.lit(1), Fraction(1, 10), 1))
     assert drawn[drawn.value == -1].drawn.mean() == pytest.approx(0.1, abs=0.006)
     by_decile = drawn.groupby(pd.cut(drawn.value, np.linspace(0, 90_000, 11)), observed=True).drawn.mean()
     assert by_decile.to_numpy() == pytest.approx(0.1, abs=0.016)
 
 
+def test_rows_that_differ_only_in_where_their_nulls_are_can_be_told_apart(spark):
+    rows = small_table(spark, [(1, None), (None, 1)], "a bigint, b bigint")
+    assert frame(draw_from_strata(rows, F.lit(0), Fraction(1, 2), 1)).drawn.sum() == 1
+
+
+@pytest.mark.parametrize("split", [operators.holdout_split, operators.per_user_split, operators.id_band_split])
+def test_an_empty_log_splits_into_nothing(spark, awkward_dir, split):
+    assert split(read_rated(spark, awkward_dir).where("rating > 5")).isEmpty()
+
+
 def test_small_accounts_round_their_draw_up(spark):
     rows = small_table(spark, [(size,) for size in (1, 5, 6, 15) for _ in range(size)], "user_id bigint")
     drawn = draw_per_group(rows, "user_id", Fraction(1, 5), 1).where("drawn")
@@ -79,6 +104,9 @@ def test_folds_differ_by_at_most_one_row(spark):
 
 def test_bootstrap_weights_are_independent_poisson_counts(spark):
     copies = with_tickets(spark.range(100_000).select(F.lit(1).alias("value")), 1)
-    weights = frame(copies.select(*(bootstrap_weight(F.lit(number)).alias(f"w{number}") for number in (1, 2))))
-    assert np.bincount(weights.w1)[:4] / len(weights) == pytest.approx(np.exp(-1) / np.array([1, 1, 2, 6]), abs=0.006)
-    assert abs(weights.w1.corr(weights.w2)) < 0.015
+    in_spark = frame(copies.select(*(bootstrap_weight(F.lit(number)).alias(f"w{number}") for number in (1, 2))))
+    for weights in (in_spark.to_numpy().T, bootstrap_weight_matrix(frame(copies).ticket.to_numpy(), 25)):
+        for resample in weights:
+            shares = np.bincount(resample)[:4] / len(resample)
+            assert shares == pytest.approx(np.exp(-1) / np.array([1, 1, 2, 6]), abs=0.006)
+        assert np.abs(np.corrcoef(weights) - np.eye(len(weights))).max() < 0.015

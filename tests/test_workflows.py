@@ -19,7 +19,10 @@ from tests.expectations import assert_cold_rows_stay, assert_exact_draw, quartil
 
 def test_prepared_sets_hold_every_valid_line_with_its_movie(spark, data_dir, output_dir):
     result = workflows.prepare_rating_sets(spark, data_dir, output_dir)
-    expected = f"SELECT * FROM ({LOADED_RATINGS_SQL}) LEFT JOIN ({LOADED_MOVIES_SQL}) USING (movie_id)"
+    # DuckDB 2.0 finds no matches if it may inline the two statements.
+    expected = f"""
+        WITH r AS MATERIALIZED ({LOADED_RATINGS_SQL}), m AS MATERIALIZED ({LOADED_MOVIES_SQL})
+        SELECT * FROM r LEFT JOIN m USING (movie_id)"""
     assert_same_rows(result.drop("band", "drawn", "split"), run_sql(data_dir, expected))
     assert_same_rows(read_published(spark, f"{output_dir}/rating_sets"), result)
     rows = frame(result)
