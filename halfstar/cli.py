@@ -24,7 +24,7 @@ from halfstar.plans import (
     workflows,
 )
 from halfstar.session import build_session
-from halfstar.sources.published import publish
+from halfstar.sources.published import current_version, is_published, publish
 from halfstar.streaming import jobs as streams
 
 JOB_MODULES = (
@@ -67,7 +67,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         prog="halfstar", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
     parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
-    parser.add_argument("--input", required=True, help="folder that holds the input tables")
+    parser.add_argument("--input", required=True, help="folder that holds the inputs, or published model_tables")
     parser.add_argument("--output", help="folder for the result and whatever else the job writes")
     parser.add_argument("--model", help="saved model to use, for jobs that would otherwise fit one")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -79,7 +79,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{options.job} does not use a saved model")
     given = {"output_dir": options.output, "model_path": options.model}
     spark = build_session(f"halfstar {options.job}", options.master)
-    result = job(spark, options.input, **{name: value for name, value in given.items() if name in accepted})
+    data_dir = current_version(spark, options.input) if is_published(spark, options.input) else options.input
+    result = job(spark, data_dir, **{name: value for name, value in given.items() if name in accepted})
     if options.output:
         publish(result, f"{options.output}/results/{options.job}")
     else:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MIN_STARS = 0.0
+MAX_STARS = 5.0
 RANKING_DECIMALS = 9
 
 

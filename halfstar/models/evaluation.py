@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.scores import rmse
+from halfstar.functions.scores import MAX_STARS, MIN_STARS, rmse
 from halfstar.models.bias import BiasModel
 from halfstar.models.cascade import MOVIE_SHRINKAGE, USER_SHRINKAGE, Cascade, Stage, tune
 from halfstar.models.moments import centred_moments, shrunken_effect, stack, withheld_error
@@ -47,6 +47,21 @@ def error_by_policy(scored: DataFrame) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame) -> DataFrame:
+    """Predictions beside the ratings that were given, grouped by the nearest half star predicted.
+
+    `rmse_clipped` is the error once predictions are forced onto the scale.
+    """
+    clipped = F.least(F.greatest("prediction", F.lit(MIN_STARS)), F.lit(MAX_STARS))
+    return scored.groupBy((F.floor(F.col("prediction") * 2 + 0.5) / 2).alias("predicted_stars")).agg(
+        F.count("*").alias("n_scored"),
+        F.avg("prediction").alias("mean_prediction"),
+        F.avg("rating").alias("mean_rating"),
+        rmse("rating", F.col("prediction")).alias("rmse"),
+        rmse("rating", clipped).alias("rmse_clipped"),
+    )
+
+
 def leaderboard(
     cascade: Cascade, training: DataFrame, validation: DataFrame, holdout: DataFrame, movies: DataFrame
 ) -> DataFrame:

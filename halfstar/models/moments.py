@@ -85,13 +85,13 @@ def shrunken_effect(lam: float) -> Column:
     return F.expr(f"if(n > 0, try_divide(sums, n + {float(lam)!r}D), 0)")
 
 
-def withheld_error(moments: DataFrame, effect: Column, *extras: Column) -> DataFrame:
-    """One row: any further aggregates, then `n_scored` and `rmse` once `effect` is taken off.
+def withheld_error(moments: DataFrame, effect: Column, *extras: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Overall or per group: any further aggregates, then `n_scored` and `rmse` once `effect` is taken off.
 
     The withheld ratings of a level with a null effect are not scored.
     """
     n_scored = "sum(nvl2(held_squares, held_n, 0))"
-    return subtract_effect(moments, effect).agg(
+    return subtract_effect(moments, effect).groupBy(*by).agg(
         *extras,
         F.expr(f"zeroifnull({n_scored}) AS n_scored"),
         F.expr(f"sqrt(try_divide(greatest(sum(held_squares), 0), {n_scored})) AS rmse"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import release_year
 from halfstar.functions.dates import utc_year, years_since
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import HotKeys, lookup
 
 MOVIE_COLUMNS = ("title", "genres", "release_year", "years_since")
 
@@ -24,8 +24,8 @@ def with_age(ratings: DataFrame) -> DataFrame:
     return ratings.withColumn("years_since", years_since(utc_year("rated_at"), F.col("release_year")))
 
 
-def enrich(ratings: DataFrame, movies: DataFrame, *columns: str) -> DataFrame:
+def enrich(ratings: DataFrame, movies: DataFrame, *columns: str, hot: HotKeys | None = None) -> DataFrame:
     """Add the named `MOVIE_COLUMNS`, by default all, to every rating; null for unlisted movies."""
     columns = columns or MOVIE_COLUMNS
-    joined = lookup(ratings, "movie_id", catalogue(movies, *columns))
+    joined = lookup(ratings, "movie_id", catalogue(movies, *columns), hot=hot)
     return (with_age(joined) if "years_since" in columns else joined).select(*ratings.columns, *columns)

@@ -83,11 +83,13 @@ def lookup(
             joined = _left_join(joined, F.broadcast(table), [key], match_nulls)
         else:
             large.append(table)
-    if large:
-        hot = hot or HotKeys(rows)
-        joined = hot.salted(joined, key)
-        for table in large:
-            joined = _left_join(joined, hot.copied(table, key), [key, "_salt"], match_nulls)
+    hot = hot or HotKeys(rows)
+    if large and hot.sizes(key):
+        joined, large, keys = hot.salted(joined, key), [hot.copied(table, key) for table in large], [key, "_salt"]
+    else:
+        keys = [key]
+    for table in large:
+        joined = _left_join(joined, table, keys, match_nulls)
     return joined.select(*rows.columns, *added)
 
 

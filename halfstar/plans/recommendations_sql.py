@@ -13,6 +13,13 @@ SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(effe
 FROM unrated QUALIFY rank <= 10
 """
 
+RECOMMENDATION_OUTCOMES_SQL = f"""
+WITH verdicts AS (SELECT user_id, movie_id, avg(rating) AS verdict FROM {rated("holdout_ratings")} GROUP BY ALL)
+SELECT rank, count(*) AS n_recommended, count(verdict) AS n_rated, count(*) FILTER (verdict >= 4) AS n_liked,
+       avg(verdict) AS mean_rating, avg(prediction) FILTER (verdict IS NOT NULL) AS mean_prediction
+FROM ({RECOMMENDED_MOVIES_SQL}) LEFT JOIN verdicts USING (user_id, movie_id) GROUP BY rank
+"""
+
 SIMILAR_MOVIES_SQL = f"""
 WITH v AS (SELECT user_id, movie_id, max(rating) AS value FROM {rated()} GROUP BY ALL),
 pairs AS (

@@ -1,7 +1,7 @@
 """What the scoring jobs return, in SQL."""
 
 from halfstar.plans import baselines_sql
-from halfstar.plans.common_sql import MU, cascade, fixed_effects, rated, rmse, scored
+from halfstar.plans.common_sql import MU, cascade, fixed_effects, rated, rmse, scored, utc_time
 
 _SCORED_HOLDOUT = scored(rated("holdout_ratings"))
 _ERROR = rmse("rating - prediction")
@@ -47,3 +47,29 @@ LEFT JOIN movie_effects m USING (movie_id) LEFT JOIN raw_movie_effects rm USING
 LEFT JOIN user_effects u USING (user_id) LEFT JOIN raw_user_effects ru USING (user_id)
 GROUP BY 1, 2
 """
+
+PREDICTION_CALIBRATION_SQL = f"""
+WITH {cascade()}
+SELECT floor(prediction * 2 + 0.5) / 2 AS predicted_stars, count(*) AS n_scored,
+       avg(prediction) AS mean_prediction, avg(rating) AS mean_rating, {_ERROR} AS rmse,
+       {rmse("rating - least(greatest(prediction, 0), 5)")} AS rmse_clipped
+FROM {_SCORED_HOLDOUT} GROUP BY 1
+"""
+
+YEARLY_BACKTEST_SQL = f"""
+WITH dated AS (SELECT *, CAST(year({utc_time()}) AS INTEGER) AS year FROM {rated()} WHERE rated_at IS NOT NULL),
+past AS (
+    SELECT later.year, user_id, movie_id, rating, avg(rating) OVER (PARTITION BY later.year) AS mu
+    FROM dated JOIN (SELECT DISTINCT year FROM dated) later ON dated.year < later.year),
+fits AS (SELECT year, count(*) AS n_train, avg(rating) AS mu FROM past GROUP BY ALL),
+movie_effects AS (SELECT year, movie_id, sum(rating - mu) / (count(*) + 1.5) AS b_movie FROM past GROUP BY ALL),
+user_effects AS (
+    SELECT year, user_id, sum(rating - mu - b_movie) / (count(*) + 5) AS b_user
+    FROM past JOIN movie_effects USING (year, movie_id) GROUP BY ALL)
+SELECT year, n_train, count(*) AS n_scored,
+       count(*) - count(b_movie) AS n_new_movie, count(*) - count(b_user) AS n_new_user,
+       {rmse("rating - mu")} AS rmse_mean, {rmse("rating - mu - coalesce(b_movie, 0) - coalesce(b_user, 0)")} AS rmse
+FROM dated JOIN fits USING (year)
+LEFT JOIN movie_effects USING (year, movie_id) LEFT JOIN user_effects USING (year, user_id)
+GROUP BY year, n_train
+"""

@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.scores import rmse
-from halfstar.models.cascade import tune
 from halfstar.operators.enrich import enrich
+from halfstar.operators.joins import HotKeys
 from halfstar.operators.splits import holdout_split, per_user_split
+from halfstar.operators.unions import labelled
 from halfstar.plans.ingest import load_movie_files, load_rating_files
+from halfstar.plans.tuning import tuned_cascade
 from halfstar.session import run_together
-from halfstar.sources.published import is_published, publish, read_published
+from halfstar.sources.filesystem import exists, touch
+from halfstar.sources.published import current_version, is_published, new_version, publish, write_together
 from halfstar.sources.scratch import materialize, output_folder
-from halfstar.sources.tables import RATING_COLUMNS
+from halfstar.sources.tables import RATING_COLUMNS, RATING_SCHEMA, read_table
 from halfstar.sources.text_files import delivery_fingerprint
 
+TABLE_OF_SPLIT = {"training": "ratings", "testing": "validation_ratings", "holdout": "holdout_ratings"}
+
 
 def prepare_rating_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load both deliveries and set aside a 10% hold-out whose users and movies all occur in the working set.
@@ -25,7 +30,7 @@ def prepare_rating_sets(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     output = output_folder(spark, output_dir)
     ratings, movies = _load(spark, data_dir, output)
-    sets = enrich(holdout_split(ratings), movies, "title", "genres")
+    sets = enrich(holdout_split(ratings), movies, "title", "genres", hot=HotKeys(ratings))
     ordered = sets.select(*RATING_COLUMNS, "title", "genres", "band", "drawn", "split")
     return publish(ordered, f"{output}/rating_sets", partition_by="split", check=partial(check_holdout, ratings))
 
@@ -52,35 +57,64 @@ def check_holdout(ratings: DataFrame, sets: DataFrame) -> None:
         raise ValueError(f"{users} users and {movies} movies occur only in the hold-out")
 
 
+def prepare_model_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn both deliveries into the catalogue and the three rating tables that the other jobs read.
+
+    Beside the loading jobs' tables it writes `model_tables`, and returns the size of each rating table.
+    """
+    folder = _model_tables(spark, data_dir, output_folder(spark, output_dir))
+    tables = labelled("dataset", {name: read_table(spark, folder, name) for name in TABLE_OF_SPLIT.values()})
+    return tables.groupBy("dataset").agg(
+        F.count("*").alias("n_ratings"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.count_distinct("movie_id").alias("n_movies"),
+        F.avg("rating").alias("mean_rating"),
+    )
+
+
 def train_and_score_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load both deliveries, split them three ways, tune and fit the bias model, and predict every row.
 
-    The model is fitted on `training` and tuned on `testing`, and never sees `holdout`. Beside the
-    loading jobs' tables it writes `model_sets`, `bias_model`, `tuning_curves`, `scored_ratings` and
-    `errors`. If `output_dir` already has the sets of these very deliveries, the run resumes from them.
+    The model is fitted on `training` and tuned on `testing`, and never sees `holdout`. It writes
+    what `prepare_model_tables` does, and `bias_model`, `tuning_curves`, `scored_ratings` and `errors`.
+    If `output_dir` already has the tables of these very deliveries, the run resumes from them.
     """
     output = output_folder(spark, output_dir)
-    sets_path = f"{output}/model_sets/{delivery_fingerprint(spark, data_dir)}"
-    if is_published(spark, sets_path):
-        sets = read_published(spark, sets_path)
-    else:
-        ratings, movies = _load(spark, data_dir, output)
-        sets = publish(enrich(_three_way_split(ratings), movies), sets_path, partition_by="split")
-
-    split = F.col("split")
-    movies = sets.select("movie_id", "title", "genres").distinct()
-    cascade = tune(sets.where(split == "training"), sets.where(split == "testing"), movies)
-    predictions = cascade.model.predict(sets).select(*RATING_COLUMNS, "user_drawn", "split", "prediction")
-    scored, _ = run_together(spark, partial(publish, predictions, f"{output}/scored_ratings"), partial(cascade.save, output))
-    errors = scored.where(split != "training").groupBy("split").agg(
-        F.count("*").alias("n_scored"), rmse("rating", F.col("prediction")).alias("rmse")
+    folder = _model_tables(spark, data_dir, output)
+    cascade = tuned_cascade(spark, folder)
+
+    reader = spark.read.schema(f"{RATING_SCHEMA}, user_drawn boolean")
+    sets = {split: reader.parquet(f"{folder}/{name}.parquet") for split, name in TABLE_OF_SPLIT.items()}
+    predicted = cascade.model.predict(labelled("split", sets), read_table(spark, folder, "movies"))
+    predictions = predicted.select(*RATING_COLUMNS, "user_drawn", "split", "prediction")
+    scored, _ = run_together(
+        spark, partial(publish, predictions, f"{output}/scored_ratings"), partial(cascade.save, output)
     )
+    withheld = scored.where(F.col("split") != "training").groupBy("split")
+    errors = withheld.agg(F.count("*").alias("n_scored"), rmse("rating", F.col("prediction")).alias("rmse"))
     publish(errors, f"{output}/errors")
     return scored
 
 
 def _load(spark: SparkSession, data_dir: str, output: str) -> list[DataFrame]:
-    return run_together(spark, *(partial(job, spark, data_dir, output) for job in (load_rating_files, load_movie_files)))
+    loads = (partial(job, spark, data_dir, output) for job in (load_rating_files, load_movie_files))
+    return run_together(spark, *loads)
+
+
+def _model_tables(spark: SparkSession, data_dir: str, output: str) -> str:
+    """The folder of the current `model_tables`, which are made anew unless they stem from this delivery."""
+    path, receipt = f"{output}/model_tables", f"_{delivery_fingerprint(spark, data_dir)}"
+    if not (is_published(spark, path) and exists(spark, f"{current_version(spark, path)}/{receipt}")):
+        ratings, movies = _load(spark, data_dir, output)
+        sets, hot = _three_way_split(ratings), HotKeys(ratings)
+        tables = {"movies.parquet": movies}
+        for split, name in TABLE_OF_SPLIT.items():
+            rows = sets.where(F.col("split") == split).drop("split")
+            tables[f"{name}.parquet"] = enrich(rows, movies, "release_year", "years_since", hot=hot)
+        with new_version(spark, path) as folder:
+            write_together(tables, folder)
+            touch(spark, f"{folder}/{receipt}")
+    return current_version(spark, path)
 
 
 def _three_way_split(ratings: DataFrame) -> DataFrame:

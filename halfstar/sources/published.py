@@ -57,10 +57,14 @@ def publish(
 
 def publish_together(tables: Mapping[str, DataFrame], path: str) -> dict[str, DataFrame]:
     """Publish named tables as one version, so that readers never mix the tables of two runs."""
-    spark = next(iter(tables.values())).sparkSession
-    with new_version(spark, path) as folder:
-        writes = [partial(_write, table, f"{folder}/{name}") for name, table in tables.items()]
-        return dict(zip(tables, run_together(spark, *writes), strict=True))
+    with new_version(_session_of(tables), path) as folder:
+        return write_together(tables, folder)
+
+
+def write_together(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write named tables side by side into the folder of a `new_version`, and return them as written."""
+    writes = [partial(_write, table, f"{folder}/{name}") for name, table in tables.items()]
+    return dict(zip(tables, run_together(_session_of(tables), *writes), strict=True))
 
 
 def read_published(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
@@ -69,6 +73,10 @@ def read_published(spark: SparkSession, path: str, name: str | None = None) -> D
     return spark.read.parquet(f"{folder}/{name}" if name else folder)
 
 
+def _session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
+    return next(iter(tables.values())).sparkSession
+
+
 def _write(table: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     table.write.parquet(folder, partitionBy=partition_by)
     written = table.sparkSession.read.schema(table.schema).parquet(folder)

@@ -19,20 +19,22 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def delivered_files(spark: SparkSession, data_dir: str, kind: str) -> str:
-    """The folder with the `rating` or the `movie` files of a delivery.
+    """Where the `rating` or the `movie` lines of a delivery are.
 
-    That is `<kind>_files` if it exists. Otherwise the table `<kind>_lines` is unpacked into one.
+    That is the folder `<kind>_files` or the file `<kind>s.dat`. If neither exists, the table
+    `<kind>_lines` is unpacked into a folder.
     """
-    folder = f"{data_dir}/{kind}_files"
-    if exists(spark, folder):
-        return folder
+    for path in _text_paths(data_dir, kind):
+        if exists(spark, path):
+            return path
     return lay_out_files(read_table(spark, data_dir, f"{kind}_lines"), scratch_path(spark, f"{kind}-files"))
 
 
 def arriving_files(spark: SparkSession, data_dir: str, kind: str, inbox: str) -> str:
-    """Like `delivered_files`, for a stream that has to find the same files again after a restart.
+    """The folder in which a stream finds the `rating` or the `movie` files, also after a restart.
 
-    A table is unpacked into `inbox`. Only the files that are not there yet are added, all at once.
+    That is `<kind>_files` if it exists. Otherwise the table `<kind>_lines` is unpacked into `inbox`.
+    Only the files that are not there yet are added, all at once.
     """
     folder = f"{data_dir}/{kind}_files"
     if exists(spark, folder):
@@ -49,7 +51,9 @@ def arriving_files(spark: SparkSession, data_dir: str, kind: str, inbox: str) ->
 
 def delivery_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """A name that changes whenever a rating or movie file of the delivery is added, removed or rewritten."""
-    candidates = [f"{data_dir}/{kind}_{form}" for kind in ("rating", "movie") for form in ("files", "lines.parquet")]
+    candidates = []
+    for kind in ("rating", "movie"):
+        candidates += [*_text_paths(data_dir, kind), f"{data_dir}/{kind}_lines.parquet"]
     files = _list_files(spark, [path for path in candidates if exists(spark, path)])
     digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
     return f"delivery-{(digest or 0) % 2**64:016x}"
@@ -82,6 +86,10 @@ def stream_lines(spark: SparkSession, folder: str, max_batch_bytes: int) -> Data
     return _lines(spark.readStream.option("maxBytesPerTrigger", max_batch_bytes), folder)
 
 
+def _text_paths(data_dir: str, kind: str) -> tuple[str, str]:
+    return f"{data_dir}/{kind}_files", f"{data_dir}/{kind}s.dat"
+
+
 def _list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
 

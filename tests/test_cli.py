@@ -1,7 +1,10 @@
 import pytest
 
 from halfstar.cli import available_jobs, main
+from halfstar.plans.ingest_sql import LOADED_RATINGS_SQL
 from halfstar.sources.published import is_published, read_published
+from tests import made_up
+from tests.comparing import run_sql
 
 
 def test_the_help_describes_every_job(capsys):
@@ -18,6 +21,22 @@ def test_a_job_writes_its_result_beside_its_other_tables(spark, small_dir, outpu
     assert is_published(spark, f"{output_dir}/movie_quarantine")
 
 
+def test_two_plain_files_become_the_input_of_the_other_jobs(spark, awkward_dir, tmp_path, output_dir):
+    tables = made_up.awkward_tables()
+    for kind in ("rating", "movie"):
+        (tmp_path / f"{kind}s.dat").write_text("".join(f"{line}\n" for *_, line in tables[f"{kind}_lines"]), "utf-8")
+    main(["prepare_model_tables", "--input", str(tmp_path), "--output", output_dir])
+    main(["mean_model_rmse", "--input", f"{output_dir}/model_tables", "--output", output_dir])
+
+    sizes = read_published(spark, f"{output_dir}/results/prepare_model_tables")
+    n_ratings = dict(sizes.select("dataset", "n_ratings").collect())
+    assert sum(n_ratings.values()) == run_sql(awkward_dir, LOADED_RATINGS_SQL).num_rows
+    scored = read_published(spark, f"{output_dir}/results/mean_model_rmse").first()
+    assert (scored["n_train"], scored["n_scored"]) == (n_ratings["ratings"], n_ratings["validation_ratings"])
+    holdout = read_published(spark, f"{output_dir}/model_tables", "holdout_ratings.parquet")
+    assert holdout.columns[-2:] == ["release_year", "years_since"]
+
+
 def test_without_an_output_folder_the_result_is_shown(spark, small_dir, capsys):
     main(["rating_frequencies", "--input", small_dir])
     assert "is_whole" in capsys.readouterr().out

@@ -78,7 +78,7 @@ def test_the_modelling_run_resumes_only_from_sets_of_the_same_delivery(spark, tm
     data_dir = made_up.write_tables(tmp_path, rating_lines=tables["rating_lines"], movie_lines=tables["movie_lines"])
     uninterrupted = workflows.train_and_score_from_files(spark, data_dir)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(workflows, "tune", stop)
+        patch.setattr(workflows, "tuned_cascade", stop)
         workflows.train_and_score_from_files(spark, data_dir, output_dir)
 
     monkeypatch.setattr(workflows, "load_rating_files", stop)
