@@ -50,10 +50,9 @@ class AdditiveModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `intercept`, the curves' `terms` and their sum `prediction` to rows without nulls."""
         binned = _with_intervals(rows, {curve.predictor: curve.knots for curve in self.curves})
-        terms = _terms([self], F.lit(0))
-        intercept = F.lit(self.intercept)
-        added = [intercept.alias("intercept"), F.array(*terms).alias("terms"), sum(terms, intercept).alias("prediction")]
-        return binned.select(*rows.columns, *added)
+        intercept, terms = F.lit(self.intercept), _terms([self], F.lit(0))
+        added = {"intercept": intercept, "terms": F.array(*terms), "prediction": sum(terms, intercept)}
+        return binned.withColumns(added).select(*rows.columns, *added)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the model as a table with one row per curve."""

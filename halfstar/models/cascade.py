@@ -31,7 +31,7 @@ from halfstar.operators.enrich import catalogue
 from halfstar.operators.joins import HotKeys, lookup
 from halfstar.session import run_together
 from halfstar.sources.published import publish
-from halfstar.sources.scratch import materialize, materialize_with
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import RATING_COLUMNS, small_table
 
 logger = logging.getLogger(__name__)
@@ -173,15 +173,14 @@ def tune(
         raise ValueError(f"stages must be some of {list(ID_FACTORS)}, then any of {list(CATALOGUE_FACTORS)}, each once")
 
     rows = stack(*(table.select(*RATING_COLUMNS) for table in (training, validation) if table is not None))
-    hot = HotKeys(rows)
     moments, mu = centred_moments(rows, by_id[0].factor)
     tuned = [TunedStage(by_id[0].factor, by_id[0].grid, moments)]
     rows = rows.withColumn("residual", F.col("residual") - mu)
     for stage in by_id[1:]:
-        moments = level_moments(_residuals(rows, tuned, hot), stage.factor)
+        moments = level_moments(_residuals(rows, tuned), stage.factor)
         tuned.append(TunedStage(stage.factor, stage.grid, materialize(moments)))
     if by_catalogue:
-        cells = _cells(rows, tuned, hot, movies, [stage.factor for stage in by_catalogue])
+        cells = _cells(rows, tuned, movies, [stage.factor for stage in by_catalogue])
         tuned += _tune_on_cells(materialize(cells), by_catalogue)
     return Cascade(mu, tuple(tuned))
 
@@ -201,22 +200,20 @@ def _less_effect(moments: DataFrame) -> DataFrame:
     return subtract_effect(moments, F.zeroifnull("effect")).drop("effect")
 
 
-def _residuals(rows: DataFrame, stages: Sequence[TunedStage], hot: HotKeys) -> DataFrame:
+def _residuals(rows: DataFrame, stages: Sequence[TunedStage]) -> DataFrame:
     for stage in stages:
-        rows = lookup(rows, stage.factor, _effects(stage), hot=hot)
+        rows = lookup(rows, stage.factor, _effects(stage), hot=HotKeys(stage.moments, F.expr("n + held_n")))
         rows = rows.withColumn("residual", F.col("residual") - F.zeroifnull("effect")).drop("effect")
     return rows
 
 
-def _cells(
-    rows: DataFrame, stages: Sequence[TunedStage], hot: HotKeys, movies: DataFrame, factors: Sequence[str]
-) -> DataFrame:
+def _cells(rows: DataFrame, stages: Sequence[TunedStage], movies: DataFrame, factors: Sequence[str]) -> DataFrame:
     """The moments left by the id stages, per combination of the catalogue `factors`.
 
     Everything keyed by movie is joined after the ratings have shrunk to one row per movie and year.
     """
     by_user = [stage for stage in stages if stage.factor == "user_id"]
-    yearly = level_moments(_residuals(rows, by_user, hot), "movie_id", utc_year("rated_at").alias("year"))
+    yearly = level_moments(_residuals(rows, by_user), "movie_id", utc_year("rated_at").alias("year"))
     for stage in stages:
         if stage.factor == "movie_id":
             yearly = _less_effect(yearly.join(_effects(stage), "movie_id", "left"))

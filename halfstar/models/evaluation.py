@@ -100,7 +100,7 @@ def error_by_support(
         shrunken_effect(0).alias("movie_raw"),
         shrunken_effect(movie_lam).alias("movie_shrunken"),
     )
-    rated = lookup(training, "movie_id", movies.drop("movie_support"))
+    rated = lookup(training, "movie_id", movies.drop("movie_support"), hot=HotKeys(moments, F.col("n")))
     users = rated.groupBy("user_id").agg(
         F.count("*").alias("n"),
         F.avg(F.col("rating") - mu - F.col("movie_raw")).alias("user_raw"),

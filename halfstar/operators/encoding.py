@@ -28,7 +28,8 @@ def genre_vocabulary(movies: DataFrame) -> tuple[DataFrame, int]:
 def genre_indicators(movies: DataFrame, vocabulary: DataFrame, width: int) -> DataFrame:
     """`(movie_id, genres, indicators)`, with one 0/1 entry for each name of the vocabulary."""
     names = movies.select("movie_id", "genres", F.explode_outer(genre_names("genres")).alias("genre"))
-    ones = lookup(names, "genre", vocabulary).groupBy("movie_id", "genres").agg(F.collect_list("position").alias("ones"))
+    placed = lookup(names, "genre", vocabulary)
+    ones = placed.groupBy("movie_id", "genres").agg(F.collect_list("position").alias("ones"))
     indicators = F.transform(F.array_repeat(F.lit(0), width), lambda _, at: F.array_contains("ones", at).cast("int"))
     return ones.select("movie_id", "genres", indicators.alias("indicators"))
 

@@ -1,9 +1,8 @@
 """Joins from a rating-sized table to tables with one row per key, safe against hot keys."""
 
-import math
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, IntegralType, StructField, StructType
 
@@ -28,14 +27,15 @@ def fits_broadcast(table: DataFrame) -> bool:
 class HotKeys:
     """The values that hold too many of a table's rows for one task, counted on first use.
 
-    A value is hot above one slice of the table, so there are fewer hot values than slices
-    however large the table grows.
+    A value is hot above one slice of the table, so there are fewer hot values than slices however
+    large the table grows. Totals that are already at hand can stand in for the table: `weight`
+    then says how many rows each of them stands for.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, weight: Column | None = None):
         self._rows = rows
-        self._slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        self._counted: dict[str, list] = {}
+        self._weight = weight
+        self._counted: dict[str, list[Row]] = {}
 
     def sizes(self, key: str) -> dict:
         """The number of rows of each hot value of `key`."""
@@ -53,17 +53,19 @@ class HotKeys:
         return self._with_salt(table, key, F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1)))
 
     def _with_salt(self, rows: DataFrame, key: str, salt: Column) -> DataFrame:
-        hot = [(value, math.ceil(size / per_slice)) for value, size, per_slice in self._count(key)]
         schema = StructType([self._rows.schema[key], StructField("_n_salts", IntegerType())])
-        marked = _left_join(rows, F.broadcast(small_table(rows.sparkSession, hot, schema)), [key], True)
+        hot = small_table(rows.sparkSession, [(value, n_slices) for value, _, n_slices in self._count(key)], schema)
+        marked = _left_join(rows, F.broadcast(hot), [key], match_nulls=None in self.sizes(key))
         return marked.fillna(1, "_n_salts").withColumn("_salt", salt).drop("_n_salts")
 
-    def _count(self, key: str) -> list:
+    def _count(self, key: str) -> list[Row]:
+        """Each hot value with its rows and the slices they fill."""
         if key not in self._counted:
-            sizes = self._rows.groupBy(key).agg(F.count("*").alias("_size"))
-            per_slice = sizes.agg(F.sum("_size") / self._slices).scalar()
-            hot = sizes.withColumn("_slice", per_slice).where(F.col("_size") > F.col("_slice"))
-            self._counted[key] = hot.collect()
+            size = F.count("*") if self._weight is None else F.sum(self._weight)
+            sizes = self._rows.groupBy(key).agg(size.alias("_size"))
+            n_slices = SLICES_PER_TASK * shuffle_partitions(sizes.sparkSession)
+            per_slice = sizes.agg(F.sum("_size") / n_slices).scalar()
+            self._counted[key] = sizes.withColumn("_n", F.ceil(F.col("_size") / per_slice)).where("_n > 1").collect()
         return self._counted[key]
 
 

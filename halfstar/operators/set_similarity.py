@@ -58,7 +58,10 @@ def _prefixes(sets: DataFrame, hot: HotKeys, min_jaccard: Fraction, min_size: in
     popular_first = Window.partitionBy("user_id").orderBy(F.desc("count"), "movie_id")
     whole_set = popular_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     listed = ordinary.select(
-        "user_id", "movie_id", F.count("*").over(whole_set).alias("size"), F.row_number().over(popular_first).alias("left")
+        "user_id",
+        "movie_id",
+        F.count("*").over(whole_set).alias("size"),
+        F.row_number().over(popular_first).alias("left"),
     )
     # A set too large to sort in one task takes part whole, which can only add candidates.
     sizes = small_table(sets.sparkSession, giants.items(), "user_id bigint, size bigint")

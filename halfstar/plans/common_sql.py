@@ -90,7 +90,8 @@ def cascade(n_stages: int = len(STAGES)) -> str:
             SELECT *, sums / (n + (SELECT lam FROM curve{i} WHERE is_best)) AS effect FROM levels{i})""")
         parts += [
             f"""{side}{i} AS MATERIALIZED (
-            SELECT r.* REPLACE (x - coalesce(effect, 0) AS x) FROM {side}{i - 1} r LEFT JOIN effects{i} ON {same_level})"""
+            SELECT r.* REPLACE (x - coalesce(effect, 0) AS x)
+            FROM {side}{i - 1} r LEFT JOIN effects{i} ON {same_level})"""
             for side in ("training", "validation")
         ]
     return ",\n".join(parts)
@@ -103,4 +104,5 @@ def scored(rows: str) -> str:
     total = " + ".join(f"coalesce(e{i}.effect, 0)" for i, _ in stages)
     unseen = " + ".join(f"CAST(e{i}.effect IS NULL AS INTEGER)" for i, _ in stages)
     joins = " ".join(f"LEFT JOIN effects{i} e{i} ON {factor} IS NOT DISTINCT FROM e{i}.level" for i, factor in stages)
-    return f"(SELECT r.*, {effects}, {MU} + {total} AS prediction, {unseen} AS n_unseen FROM {enriched(rows)} r {joins})"
+    columns = f"r.*, {effects}, {MU} + {total} AS prediction, {unseen} AS n_unseen"
+    return f"(SELECT {columns} FROM {enriched(rows)} r {joins})"

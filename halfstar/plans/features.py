@@ -21,7 +21,8 @@ def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the learners' input: the rating as label, five numeric predictors, and title and genres."""
-    return encoding.assemble_features(enrich_ratings(spark, data_dir), "rating", encoding.PREDICTORS, ["title", "genres"])
+    enriched = enrich_ratings(spark, data_dir)
+    return encoding.assemble_features(enriched, "rating", encoding.PREDICTORS, ["title", "genres"])
 
 
 def genre_indicators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

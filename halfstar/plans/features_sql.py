@@ -20,7 +20,8 @@ FROM {enriched("ratings")} WHERE rating IS NOT NULL AND years_since IS NOT NULL
 GENRE_INDICATORS_SQL = f"""
 WITH names AS (SELECT * FROM {MOVIE_GENRES} SEMI JOIN ratings USING (movie_id)),
 vectors AS (
-    SELECT movie_id, list(CAST((movie_id, genre) IN (SELECT (movie_id, genre) FROM names) AS INTEGER) ORDER BY genre) AS v
+    SELECT movie_id,
+           list(CAST((movie_id, genre) IN (SELECT (movie_id, genre) FROM names) AS INTEGER) ORDER BY genre) AS v
     FROM (SELECT DISTINCT movie_id FROM ratings), (SELECT DISTINCT genre FROM names) GROUP BY movie_id)
 SELECT r.*, genres, coalesce(v, []) AS indicators
 FROM ratings r LEFT JOIN movies USING (movie_id) LEFT JOIN vectors USING (movie_id)

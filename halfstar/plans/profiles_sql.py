@@ -53,7 +53,8 @@ SELECT rating, rating_year, count(user_id) AS n_ratings FROM cells LEFT JOIN r U
 """
 
 POPULARITY_CURVE_SQL = f"""
-SELECT n_ratings, count(*) AS n_movies, avg(mean_rating) AS mean_rating FROM ({MOVIE_RATING_STATS_SQL}) GROUP BY n_ratings
+SELECT n_ratings, count(*) AS n_movies, avg(mean_rating) AS mean_rating
+FROM ({MOVIE_RATING_STATS_SQL}) GROUP BY n_ratings
 """
 
 MEAN_RATING_BY_AGE_SQL = f"""

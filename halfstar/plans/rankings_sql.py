@@ -24,7 +24,8 @@ FROM {_TITLED} GROUP BY title QUALIFY rank <= 4
 TOP_TITLES_REGULARIZED_SQL = f"""
 WITH {cascade(1)},
 titles AS (
-    SELECT title, min(movie_id) AS level, avg(rating) AS mean_rating, count(*) AS n_ratings FROM {_TITLED} GROUP BY title)
+    SELECT title, min(movie_id) AS level, avg(rating) AS mean_rating, count(*) AS n_ratings
+    FROM {_TITLED} GROUP BY title)
 SELECT CAST(row_number() OVER (ORDER BY round(effect, 9) DESC, title) AS INTEGER) AS rank,
        title, effect, mean_rating, n_ratings
 FROM titles JOIN effects1 USING (level) QUALIFY rank <= 4
@@ -34,6 +35,7 @@ TOP_MOVIES_PER_GENRE_SQL = f"""
 WITH {fixed_effects()}
 SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY round(score, 9) DESC, movie_id) AS INTEGER) AS rank,
        movie_id, title, n AS n_ratings, score
-FROM (SELECT *, {MU} + effect AS score FROM movie_effects) JOIN movies USING (movie_id) JOIN {MOVIE_GENRES} USING (movie_id)
+FROM (SELECT *, {MU} + effect AS score FROM movie_effects)
+JOIN movies USING (movie_id) JOIN {MOVIE_GENRES} USING (movie_id)
 QUALIFY rank <= 4
 """

@@ -8,7 +8,8 @@ unrated AS (
     SELECT user_id, movie_id, m.effect, {MU} + m.effect + u.effect AS prediction
     FROM user_effects u, (SELECT * FROM movie_effects SEMI JOIN movies USING (movie_id)) m
     WHERE NOT EXISTS (SELECT 1 FROM {rated()} r WHERE r.user_id = u.user_id AND r.movie_id = m.movie_id))
-SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(effect, 9) DESC, movie_id) AS INTEGER) AS rank,
+SELECT user_id,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(effect, 9) DESC, movie_id) AS INTEGER) AS rank,
        movie_id, prediction
 FROM unrated QUALIFY rank <= 10
 """
@@ -27,7 +28,7 @@ pairs AS (
            covar_pop(a.value, b.value) / nullif(stddev_pop(a.value) * stddev_pop(b.value), 0) AS similarity
     FROM v a JOIN v b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL)
 SELECT movie_id,
-       CAST(row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, similar_id) AS INTEGER) AS rank,
+       CAST(row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, similar_id) AS INT) AS rank,
        similar_id, n_common, similarity
 FROM pairs WHERE n_common >= 10 AND round(similarity, 9) > 0 QUALIFY rank <= 10
 """
@@ -36,7 +37,8 @@ SIMILAR_USERS_SQL = f"""
 WITH sets AS (
     SELECT *, count(*) OVER (PARTITION BY user_id) AS size
     FROM (SELECT DISTINCT user_id, movie_id FROM {rated()}) QUALIFY size >= 10)
-SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS n_common, count(*) / (a.size + b.size - count(*)) AS jaccard
+SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS n_common,
+       count(*) / (a.size + b.size - count(*)) AS jaccard
 FROM sets a JOIN sets b ON a.movie_id = b.movie_id AND a.user_id < b.user_id
 GROUP BY a.user_id, b.user_id, a.size, b.size HAVING jaccard >= 0.5
 """

@@ -26,7 +26,8 @@ def id_band_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move hold-out ratings whose user or movie the training log lacks into the working set."""
-    both = labelled("withheld", {False: read_rated(spark, data_dir), True: read_rated(spark, data_dir, "holdout_ratings")})
+    training, holdout = read_rated(spark, data_dir), read_rated(spark, data_dir, "holdout_ratings")
+    both = labelled("withheld", {False: training, True: holdout})
     flagged = splits.flag_cold_starts(both, "withheld", ["user_id", "movie_id"])
     split = F.when(F.col("withheld") & ~F.col("cold"), "holdout").otherwise("working")
     return flagged.select(*RATING_COLUMNS, split.alias("split"), F.col("cold").alias("moved"))

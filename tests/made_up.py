@@ -8,7 +8,12 @@ import pyarrow.parquet as pq
 
 from halfstar.sources.tables import TABLE_SCHEMAS
 
-ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 GUEST = 7
 HUGE_ID = 2**59 + 1
@@ -118,7 +123,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
     chance.shuffle(ratings)
     validation, holdout = ([rating([42, 61, 77]) for _ in range(300)] + ratings[:40] for _ in range(2))
 
-    events = [(at, *row[:3], row[3] or 0, at) for at, row in enumerate([rating([77]) for _ in range(300)] + ratings[:30])]
+    feed = [rating([77]) for _ in range(300)] + ratings[:30]
+    events = [(at, *row[:3], row[3] or 0, at) for at, row in enumerate(feed)]
     good_lines = [f"{u:03d}::{m}::{stars:g}::{at}" for u, m, stars, at in ratings[:900] if stars is not None]
     names = ["a.dat", "_b c+%41.dat", ".é=1.dat", "007"]
     lines = [(chance.choice(names), line) for line in good_lines + BAD_RATING_LINES * 2 + ["1::2::5.0::9999999999"]]

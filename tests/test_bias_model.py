@@ -27,7 +27,8 @@ def movie_stage(worked, *grid):
 
 
 def test_the_default_grids_include_both_ends():
-    assert [(len(stage.grid), stage.grid[-1]) for stage in DEFAULT_STAGES] == [(61, 3), (17, 7), (17, 28), (17, -14), (13, 102)]
+    extents = [(len(stage.grid), stage.grid[-1]) for stage in DEFAULT_STAGES]
+    assert extents == [(61, 3), (17, 7), (17, 28), (17, -14), (13, 102)]
 
 
 def test_a_curve_worked_by_hand(worked):
@@ -53,7 +54,11 @@ def test_without_validation_rows_the_first_usable_candidate_is_kept(worked):
 
 @pytest.mark.parametrize(
     "policy, predictions, error",
-    [("zero", [3.75, 3.5, 4.25, 2.75], 0.330719), ("drop", [3.75, 3.5], 0.395285), ("null", [3.75, 3.5, None, None], None)],
+    [
+        ("zero", [3.75, 3.5, 4.25, 2.75], 0.330719),
+        ("drop", [3.75, 3.5], 0.395285),
+        ("null", [3.75, 3.5, None, None], None),
+    ],
 )
 def test_policies_for_unseen_levels(worked, policy, predictions, error):
     model = tune(worked[0], None, stages=[Stage("movie_id", (1.0,)), Stage("user_id", (2.0,))]).model
@@ -86,14 +91,17 @@ def test_another_run_scores_with_the_saved_model(spark, small_dir, output_dir):
     curves = frame(read_published(spark, f"{output_dir}/tuning_curves")).sort_values("stage")
     assert len(curves) == 125 and curves[curves.is_best].lam.tolist() == stages.lam.tolist()
     scoring.predict_ratings(spark, small_dir, output_dir, model_path=f"{output_dir}/bias_model")
-    assert_same_rows(read_published(spark, f"{output_dir}/predictions"), run_sql(small_dir, scoring_sql.PREDICTED_RATINGS_SQL))
+    written = read_published(spark, f"{output_dir}/predictions")
+    assert_same_rows(written, run_sql(small_dir, scoring_sql.PREDICTED_RATINGS_SQL))
 
 
 def test_converged_effects_satisfy_both_sets_of_equations(spark, data_dir):
     ratings = frame(read_rated(spark, data_dir))
-    fitted = {factor: table.set_index("id") for factor, table in frame(tuning.converged_bias_model(spark, data_dir)).groupby("factor")}
+    effects = frame(tuning.converged_bias_model(spark, data_dir))
+    fitted = {factor: table.set_index("id") for factor, table in effects.groupby("factor")}
     for factor, other, lam in [("movie_id", "user_id", 1.5), ("user_id", "movie_id", 5)]:
-        left_over = (ratings.rating - ratings.rating.mean() - ratings[other].map(fitted[other].effect)).groupby(ratings[factor])
+        residuals = ratings.rating - ratings.rating.mean() - ratings[other].map(fitted[other].effect)
+        left_over = residuals.groupby(ratings[factor])
         assert fitted[factor].n.to_dict() == left_over.size().to_dict()
         assert (fitted[factor].effect - left_over.sum() / (left_over.size() + lam)).abs().max() < 0.001
 
@@ -101,8 +109,10 @@ def test_converged_effects_satisfy_both_sets_of_equations(spark, data_dir):
 def test_converged_effects_approach_the_ridge_solution(worked):
     levels = [(1, 10), (1, 20), (1, 30), (0, 1), (0, 2), (0, 3)]
     design = np.array([[row[column] == level for column, level in levels] for row in TRAINING], float)
-    expected = np.linalg.solve(design.T @ design + np.diag([1.5] * 3 + [5] * 3), design.T @ (np.array(TRAINING)[:, 2] - 3.5))
-    found = [row["effect"] for effect in fit_converged(worked[0], tolerance=1e-6).effects for row in sorted(effect.levels.collect())]
+    penalty = np.diag([1.5] * 3 + [5] * 3)
+    expected = np.linalg.solve(design.T @ design + penalty, design.T @ (np.array(TRAINING)[:, 2] - 3.5))
+    model = fit_converged(worked[0], tolerance=1e-6)
+    found = [row["effect"] for effect in model.effects for row in sorted(effect.levels.collect())]
     assert found == pytest.approx(expected, abs=1e-5)
 
 

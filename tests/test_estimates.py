@@ -38,7 +38,8 @@ def test_distinct_counts_are_within_five_percent(spark, log_dir):
 def test_repeating_and_reordering_rows_changes_no_distinct_count(spark, log_dir, tmp_path):
     ratings = read_table(spark, log_dir, "ratings")
     ratings.union(ratings).repartition(1).sortWithinPartitions("rating").write.parquet(f"{tmp_path}/ratings.parquet")
-    assert_same_rows(*(estimates.approx_distinct_counts(spark, folder).drop("n_ratings") for folder in (log_dir, tmp_path)))
+    once, twice = (estimates.approx_distinct_counts(spark, folder) for folder in (log_dir, tmp_path))
+    assert_same_rows(once.drop("n_ratings"), twice.drop("n_ratings"))
 
 
 def test_percentiles_are_within_half_a_percent_in_rank(spark, log_dir):
@@ -48,7 +49,8 @@ def test_percentiles_are_within_half_a_percent_in_rank(spark, log_dir):
     for measure, rows in found.groupby("measure"):
         side, statistic = measure.split("_")
         values = ratings.groupby(f"{side}_id").rating.agg(statistic)
-        assert rows.estimate.is_monotonic_increasing and rows.estimate.isin(values).all() and set(rows.n_values) == {len(values)}
+        assert rows.estimate.is_monotonic_increasing and rows.estimate.isin(values).all()
+        assert set(rows.n_values) == {len(values)}
         for percentile, estimate in zip(rows.percentile, rows.estimate):
             assert 100 * (values < estimate).mean() - 0.5 <= percentile <= 100 * (values <= estimate).mean() + 0.5
 
@@ -57,4 +59,5 @@ def test_all_hits_and_no_minor_movies_are_reported(spark, log_dir):
     counts = frame(read_rated(spark, log_dir)).movie_id.value_counts()
     found, total = frame(estimates.approx_most_rated_movies(spark, log_dir)).set_index("movie_id"), counts.sum()
     assert set(counts.index[counts >= 0.002 * total]) <= set(found.index) <= set(counts.index[counts >= 0.001 * total])
-    assert set(found.n_total) == {total} and (found.n_ratings - counts[found.index]).abs().max() <= max(0.0005 * total, 1)
+    assert set(found.n_total) == {total}
+    assert (found.n_ratings - counts[found.index]).abs().max() <= max(0.0005 * total, 1)

@@ -50,7 +50,11 @@ def test_the_year_turns_at_midnight_utc(spark):
 
 def test_the_week_turns_on_monday(spark):
     monday = NEW_YEAR_2000 + 2 * 86_400
-    expected = {monday - 1: datetime.date(1999, 12, 27), monday: datetime.date(2000, 1, 3), 0: datetime.date(1969, 12, 29)}
+    expected = {
+        monday - 1: datetime.date(1999, 12, 27),
+        monday: datetime.date(2000, 1, 3),
+        0: datetime.date(1969, 12, 29),
+    }
     assert evaluate(spark, "bigint", week_start("x"), expected) == expected
 
 

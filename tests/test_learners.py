@@ -30,7 +30,8 @@ def test_kernel_regression_learns_what_a_line_cannot(spark, output_dir):
     scored = frame(model.predict(planted(spark, 2)))
     assert rmse(scored.y - scored.prediction) < 0.12
     model.save(spark, output_dir)
-    assert_same_rows(KernelModel.load(spark, output_dir).predict(planted(spark, 2)), model.predict(planted(spark, 2)), 0)
+    loaded = KernelModel.load(spark, output_dir)
+    assert_same_rows(loaded.predict(planted(spark, 2)), model.predict(planted(spark, 2)), 0)
 
 
 def test_kernel_regression_is_close_to_the_exact_kernel_machine(spark):
@@ -58,7 +59,8 @@ def test_an_additive_model_recovers_each_curve(spark, output_dir):
     wave, bowl, flat = np.stack(scored.terms).T
     assert np.std(wave - np.sin(scored.a)) < 0.04 and np.std(bowl - scored.b**2) < 0.04 and np.abs(flat).max() < 1e-9
     model.save(spark, output_dir)
-    assert_same_rows(AdditiveModel.load(spark, output_dir).predict(planted(spark, 2)), model.predict(planted(spark, 2)), 0)
+    loaded = AdditiveModel.load(spark, output_dir)
+    assert_same_rows(loaded.predict(planted(spark, 2)), model.predict(planted(spark, 2)), 0)
 
 
 def test_binned_backfitting_is_close_to_backfitting_on_the_rows(spark):
@@ -130,7 +132,8 @@ def test_the_additive_model_beats_the_mean_on_its_folds(spark, data_dir, output_
 
 def test_learners_are_ranked_by_the_error_of_their_written_predictions(spark, small_dir, output_dir):
     table = frame(learners.compare_learners(spark, small_dir, output_dir)).set_index("model")
-    rows = sql_frame(small_dir, f"WITH {cascade()} SELECT x, rating - {MU} AS plain FROM validation5 WHERE years_since IS NOT NULL")
+    errors = f"WITH {cascade()} SELECT x, rating - {MU} AS plain FROM validation5 WHERE years_since IS NOT NULL"
+    rows = sql_frame(small_dir, errors)
     assert table.rmse[["mean", "bias"]].tolist() == pytest.approx([rmse(rows.plain), rmse(rows.x)], abs=1e-9)
     assert set(table.n_scored) == {len(rows)} and (table["rank"] == table.rmse.rank()).all()
     assert (table.rmse[["kernel", "additive"]] < 0.99 * table.rmse["mean"]).all()

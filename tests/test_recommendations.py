@@ -107,9 +107,11 @@ def test_saved_vectors_give_the_predictions_and_beat_the_baseline(spark, small_d
     assert rmse(rows.rating - rows.prediction) < 0.99 * rmse(rows.rating - rows.baseline)
     model, ratings = FactorModel.load(spark, f"{output_dir}/factor_model"), frame(read_rated(spark, small_dir))
     users, movies = frame(model.users), frame(model.movies)
-    assert sorted(users.user_id) == sorted(set(ratings.user_id)) and sorted(movies.movie_id) == sorted(set(ratings.movie_id))
+    assert sorted(users.user_id) == sorted(set(ratings.user_id))
+    assert sorted(movies.movie_id) == sorted(set(ratings.movie_id))
     known = rows.merge(users, on="user_id").merge(movies, on="movie_id")
-    np.testing.assert_allclose(known.prediction, known.baseline + (np.stack(known.vector_x) * np.stack(known.vector_y)).sum(axis=1))
+    dot_products = (np.stack(known.vector_x) * np.stack(known.vector_y)).sum(axis=1)
+    np.testing.assert_allclose(known.prediction, known.baseline + dot_products)
 
 
 def test_an_id_fitted_in_parts_gets_one_useful_vector(spark):

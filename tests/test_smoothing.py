@@ -32,7 +32,8 @@ def test_loess_with_few_tied_or_remote_points(spark, x):
     x = np.array(x, float)
     y = np.random.default_rng(0).uniform(3, 4, len(x))
     trend = frame(loess_trend(points(spark, x, y), "a", "b", [50, 65])).sort_values(["span_percent", "idx"])
-    np.testing.assert_allclose(trend.fitted, np.concatenate([local_quadratic(x, y, span) for span in (50, 65)]), 1e-7, 1e-7)
+    expected = np.concatenate([local_quadratic(x, y, span) for span in (50, 65)])
+    np.testing.assert_allclose(trend.fitted, expected, 1e-7, 1e-7)
 
 
 def test_loess_reproduces_a_quadratic(spark):

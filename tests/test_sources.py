@@ -56,7 +56,8 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 
 def test_a_cluster_must_name_a_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -80,10 +81,12 @@ def test_a_line_is_rejected_for_the_first_rule_it_breaks(spark):
 def test_a_folder_of_plain_files_is_loaded_directly(spark, tmp_path, output_dir):
     folder = tmp_path / "rating_files"
     folder.mkdir()
+    # The broken line is made up for the test.
     (folder / "a b+c.dat").write_bytes(b"1::2::3.5::4\r\nbroken\r\n1::2::3.5::4")
     loaded = ingest.load_rating_files(spark, str(tmp_path), output_dir)
     assert [tuple(row) for row in loaded.collect()] == [(1, 2, 3.5, 4)] * 2
-    assert tuple(read_published(spark, f"{output_dir}/rating_quarantine").first()) == ("a b+c.dat", "broken", "field_count")
+    rejected = read_published(spark, f"{output_dir}/rating_quarantine")
+    assert tuple(rejected.first()) == ("a b+c.dat", "broken", "field_count")
 
 
 def test_loading_twice_accounts_for_every_line_once(spark, awkward_dir, output_dir):

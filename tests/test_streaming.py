@@ -66,8 +66,8 @@ def test_each_file_of_a_growing_delivery_is_loaded_once(spark, awkward_dir, tmp_
     crash_after_writing(monkeypatch, run)
     for _ in range(2):
         assert_same_rows(run(), run_sql(awkward_dir, jobs_sql.FILE_LEDGER_SQL))
-    kept = (RunningTable(spark, f"{output_dir}/arrived_files/{name}", "file_name string") for name in ("ratings", "quarantine"))
-    assert sum(table.read().count() for table in kept) == len(lines)
+    kept = (f"{output_dir}/arrived_files/{name}" for name in ("ratings", "quarantine"))
+    assert sum(RunningTable(spark, path, "file_name string").read().count() for path in kept) == len(lines)
 
 
 def test_plain_files_are_picked_up_as_they_arrive(spark, tmp_path, output_dir):
@@ -79,7 +79,10 @@ def test_plain_files_are_picked_up_as_they_arrive(spark, tmp_path, output_dir):
 
 
 def test_a_running_table_is_compacted_without_counting_a_repeated_batch_twice(spark, output_dir):
-    table = RunningTable(spark, output_dir, "id bigint", lambda rows: rows.agg(F.sum("id").alias("id")), compact_every=2)
+    def add_up(rows):
+        return rows.agg(F.sum("id").alias("id"))
+
+    table = RunningTable(spark, output_dir, "id bigint", add_up, compact_every=2)
     table.start_from(lambda: spark.range(1_000, 1_001))
     for batch_id in (0, 1, 1, 2, 3, 3, 4):
         table.add(spark.range(batch_id + 1), batch_id)

@@ -57,7 +57,11 @@ def test_the_modelling_run_fits_on_its_own_training_rows(spark, data_dir, tmp_pa
     assert_cold_rows_stay(working, working.user_drawn, ["movie_id"], "testing", "training")
 
     pq.write_table(run_sql(data_dir, LOADED_MOVIES_SQL), tmp_path / "movies.parquet")
-    roles = {"ratings": rows[rows.split == "training"], "validation_ratings": rows[rows.split == "testing"], "holdout_ratings": rows}
+    roles = {
+        "ratings": rows[rows.split == "training"],
+        "validation_ratings": rows[rows.split == "testing"],
+        "holdout_ratings": rows,
+    }
     for name, table in roles.items():
         table[list(RATING_COLUMNS)].to_parquet(tmp_path / f"{name}.parquet", index=False)
     statement = f"WITH {cascade()} SELECT {', '.join(RATING_COLUMNS)}, prediction FROM {scored('holdout_ratings')}"
@@ -109,7 +113,8 @@ def test_every_section_of_the_report_repeats_its_job(spark, medium_dir, tmp_path
     }
     points = frame(report.build_rating_report(spark, medium_dir, output_dir)).sort_values("position")
     sections = dict(list(points.groupby("section")))
-    assert all(read_published(spark, f"{output_dir}/report", name).count() == len(rows) for name, rows in sections.items())
+    for name, rows in sections.items():
+        assert read_published(spark, f"{output_dir}/report", name).count() == len(rows)
 
     profile, counts = profiles.profile_ratings(spark, both).first(), sections.pop("profile_ratings")
     assert list(zip(counts.label, counts.y)) == [(name, profile[name]) for name in ("n_movies", "n_users", "n_ratings")]
