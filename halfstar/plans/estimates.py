@@ -63,7 +63,8 @@ def approx_most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = read_rated(spark, data_dir).select("movie_id", group.alias("group")).groupBy("group").agg(
         F.count("*").alias("n_ratings"), F.expr(f"approx_top_k_accumulate(movie_id, {TRACKED_MOVIES}) AS sketch")
     )
-    merged = groups.agg(
+    # Grouped by a constant, an empty log gives no row instead of an unreadable sketch.
+    merged = groups.groupBy(F.lit(True)).agg(
         F.sum("n_ratings").alias("n_total"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_MOVIES}) AS sketch")
     )
     counts = F.expr(f"approx_top_k_estimate(sketch, {TRACKED_MOVIES})")

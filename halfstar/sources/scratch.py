@@ -10,8 +10,12 @@ from halfstar.sources.filesystem import make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Readers can only divide a file between its row groups, and the next pass is often the heavier one.
-ROW_GROUP_BYTES = 4 * 2**20
+PARQUET_OPTIONS = {
+    # Readers can only divide a file between its row groups, and the next pass is often the heavier one.
+    "parquet.block.size": 4 * 2**20,
+    # Ids and times gain little from a dictionary, so the writer should give it up early.
+    "parquet.dictionary.page.size": 64 * 2**10,
+}
 
 _application_folders: dict[tuple[str, str], str] = {}
 
@@ -53,7 +57,7 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once and read it back, which cuts its lineage and tells Spark its size."""
     spark = table.sparkSession
     path = scratch_path(spark, "table")
-    table.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    table.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 

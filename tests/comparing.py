@@ -30,6 +30,11 @@ def frame(table: DataFrame) -> pd.DataFrame:
     return table.toArrow().to_pandas()
 
 
+def plan_of(table: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    return table._jdf.queryExecution().simpleString()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-8) -> None:
     """Same column names, types and multiset of rows; doubles may differ by `tolerance`."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))

@@ -14,7 +14,7 @@ def spark():
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    return build_session("halfstar tests", "local[*]", settings)
+    return build_session("halfstar tests", "local[*, 2]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ import pytest
 
 from halfstar.plans import estimates
 from halfstar.sources.tables import read_rated, read_table
+from tests import made_up
 from tests.comparing import assert_same_rows, frame
 
 
@@ -61,3 +62,7 @@ def test_all_hits_and_no_minor_movies_are_reported(spark, log_dir):
     assert set(counts.index[counts >= 0.002 * total]) <= set(found.index) <= set(counts.index[counts >= 0.001 * total])
     assert set(found.n_total) == {total}
     assert (found.n_ratings - counts[found.index]).abs().max() <= max(0.0005 * total, 1)
+
+
+def test_an_empty_log_has_no_hits(spark, tmp_path):
+    assert estimates.approx_most_rated_movies(spark, made_up.write_tables(tmp_path, ratings=[])).isEmpty()

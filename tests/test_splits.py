@@ -100,6 +100,7 @@ def test_small_accounts_round_their_draw_up(spark):
 def test_folds_differ_by_at_most_one_row(spark):
     folds = deal_folds(spark.range(1_003).selectExpr("id % 2 AS value"), 5, 1)
     assert sorted(size for _, size in folds.groupBy("fold").count().collect()) == [200, 200, 201, 201, 201]
+    assert deal_folds(spark.range(0), 5, 1).isEmpty()
 
 
 def test_bootstrap_weights_are_independent_poisson_counts(spark):
