@@ -2,7 +2,9 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+import logging
+import os
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -27,6 +29,11 @@ from halfstar.session import build_session
 from halfstar.sources.published import current_version, is_published, publish
 from halfstar.streaming import jobs as streams
 
+Job = Callable[..., DataFrame]
+
+# spark-submit sets this for the Python program that it starts.
+SUBMITTED_VARIABLE = "PYSPARK_GATEWAY_PORT"
+
 JOB_MODULES = (
     workflows,
     report,
@@ -47,7 +54,7 @@ JOB_MODULES = (
 )
 
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
+def available_jobs() -> dict[str, Job]:
     """Every public function of the job modules that makes a table from a session and a folder."""
     jobs = {}
     for module in JOB_MODULES:
@@ -62,26 +69,36 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. Its result is published as `results/<job>` in the output folder, or else shown."""
     jobs = available_jobs()
-    listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
-    parser = argparse.ArgumentParser(
-        prog="halfstar", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
-    )
-    parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
-    parser.add_argument("--input", required=True, help="folder that holds the inputs, or published model_tables")
-    parser.add_argument("--output", help="folder for the result and whatever else the job writes")
-    parser.add_argument("--model", help="saved model to use, for jobs that would otherwise fit one")
-    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser = _parser(jobs)
     options = parser.parse_args(arguments)
-
     job = jobs[options.job]
     accepted = inspect.signature(job).parameters
     if options.model and "model_path" not in accepted:
         parser.error(f"{options.job} does not use a saved model")
-    given = {"output_dir": options.output, "model_path": options.model}
+    if options.verbose:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("halfstar").setLevel(logging.INFO)
+
     spark = build_session(f"halfstar {options.job}", options.master)
     data_dir = current_version(spark, options.input) if is_published(spark, options.input) else options.input
+    given = {"output_dir": options.output, "model_path": options.model}
     result = job(spark, data_dir, **{name: value for name, value in given.items() if name in accepted})
     if options.output:
         publish(result, f"{options.output}/results/{options.job}")
     else:
         result.show(truncate=60)
+
+
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
+    parser = argparse.ArgumentParser(
+        prog="halfstar", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
+    )
+    master = None if SUBMITTED_VARIABLE in os.environ else "local[*]"
+    parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
+    parser.add_argument("--input", required=True, help="folder that holds the inputs, or published model_tables")
+    parser.add_argument("--output", help="folder for the result and whatever else the job writes")
+    parser.add_argument("--model", help="saved model to use, for jobs that would otherwise fit one")
+    parser.add_argument("--master", default=master, help="Spark master; by default spark-submit's, or this machine")
+    parser.add_argument("--verbose", action="store_true", help="report the progress of fits")
+    return parser

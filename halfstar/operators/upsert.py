@@ -3,6 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.joins import fits_broadcast
+
+PAIR = ["user_id", "movie_id"]
+
 
 def merge_ratings(stored: DataFrame, events: DataFrame) -> DataFrame:
     """The current rating of every user and movie, from stored rows and rating events.
@@ -10,18 +14,17 @@ def merge_ratings(stored: DataFrame, events: DataFrame) -> DataFrame:
     The latest `rated_at` wins, a missing one being oldest. Then the higher `event_id` wins, and
     last the higher rating. The result keeps the winner's `event_id`, null for a row that no event
     brought, so feeds may be merged in any order, in pieces or twice.
+
+    `stored` is a rating log, or the result of an earlier merge. That has each pair once, so the
+    rows that a small feed does not touch pass through without a shuffle.
     """
     if "event_id" not in stored.columns:
-        stored = stored.withColumn("event_id", F.lit(None).cast("bigint"))
-
-    def versions(rows: DataFrame, is_stored: bool) -> DataFrame:
-        version = F.struct("rated_at", "event_id", "rating", F.lit(is_stored).alias("is_stored"))
-        return rows.where(F.col("rating").isNotNull()).select("user_id", "movie_id", version.alias("version"))
-
-    pairs = versions(stored, True).unionByName(versions(events, False)).groupBy("user_id", "movie_id")
-    merged = pairs.agg(F.max("version").alias("winner"), F.max("version.is_stored").alias("was_stored"))
-    outcome = _outcome(F.col("was_stored"), F.col("winner.is_stored"))
-    return merged.select("user_id", "movie_id", "winner.rating", "winner.rated_at", "winner.event_id", outcome)
+        return _latest_per_pair(stored.withColumn("event_id", F.lit(None).cast("bigint")), events)
+    changed = events.select(PAIR)
+    if not fits_broadcast(changed):
+        return _latest_per_pair(stored, events)
+    touched, untouched = (stored.join(F.broadcast(changed.distinct()), PAIR, how) for how in ("semi", "anti"))
+    return _latest_per_pair(touched, events).unionByName(untouched.withColumn("outcome", F.lit("kept")))
 
 
 def merge_movies(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -36,5 +39,16 @@ def merge_movies(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return merged.select("movie_id", "current.*", outcome)
 
 
+def _latest_per_pair(stored: DataFrame, events: DataFrame) -> DataFrame:
+    def versions(rows: DataFrame, is_stored: bool) -> DataFrame:
+        version = F.struct("rated_at", "event_id", "rating", F.lit(is_stored).alias("is_stored"))
+        return rows.where(F.isnotnull("rating")).select(*PAIR, version.alias("version"))
+
+    pairs = versions(stored, True).unionByName(versions(events, False)).groupBy(PAIR)
+    merged = pairs.agg(F.max("version").alias("winner"), F.max("version.is_stored").alias("was_stored"))
+    outcome = _outcome(F.col("was_stored"), F.col("winner.is_stored"))
+    return merged.select(*PAIR, "winner.rating", "winner.rated_at", "winner.event_id", outcome)
+
+
 def _outcome(was_stored: Column, unchanged: Column) -> Column:
     return F.when(~was_stored, "inserted").when(unchanged, "kept").otherwise("updated").alias("outcome")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.scores import rmse
 from halfstar.operators.enrich import enrich
 from halfstar.operators.joins import HotKeys
-from halfstar.operators.splits import holdout_split, per_user_split
+from halfstar.operators.splits import cold_values, holdout_split, per_user_split
 from halfstar.operators.unions import labelled
 from halfstar.plans.ingest import load_movie_files, load_rating_files
 from halfstar.plans.tuning import tuned_cascade
@@ -41,15 +41,12 @@ def check_holdout(ratings: DataFrame, sets: DataFrame) -> None:
     def contents(rows: DataFrame) -> tuple:
         return rows.agg(F.count("*"), F.sum(F.hash(*RATING_COLUMNS))).first()
 
-    def count_unseen(key: str) -> int:
-        return sets.groupBy(key).agg(F.bool_and(F.col("split") == "holdout").alias("unseen")).where("unseen").count()
-
-    before, after, users, movies = run_together(
+    unseen = cold_values(sets, F.col("split") == "holdout", ["user_id", "movie_id"])
+    before, after, (users, movies) = run_together(
         ratings.sparkSession,
         partial(contents, ratings),
         partial(contents, sets),
-        partial(count_unseen, "user_id"),
-        partial(count_unseen, "movie_id"),
+        unseen.agg(F.count("user_id"), F.count("movie_id")).first,
     )
     if before != after:
         raise ValueError(f"the {after[0]} rows of the sets are not the {before[0]} that were loaded")

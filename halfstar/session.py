@@ -24,7 +24,10 @@ LOCAL_SETTINGS = {
 def build_session(
     app_name: str = "halfstar", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. No result depends on its settings, the time zone included."""
+    """Start or reuse a session, with `LOCAL_SETTINGS` as defaults if `master` is local.
+
+    Any other session serves as well: no job needs a particular setting, not even the time zone.
+    """
     defaults = LOCAL_SETTINGS if master and master.startswith("local") else {}
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from halfstar.operators.upsert import merge_ratings
 from halfstar.plans import ingest
 from halfstar.sources.csv_snapshot import read_snapshot, write_snapshot
 from halfstar.sources.delimited import RATING_LINE
@@ -133,3 +134,11 @@ def test_events_may_be_merged_in_pieces_and_newest_first(spark, awkward_dir, tmp
         data_dir = made_up.write_tables(tmp_path, ratings=tables["ratings"], rating_events=piece)
         merged = ingest.upsert_ratings(spark, data_dir, output_dir)
     assert_same_rows(merged.drop("outcome"), ingest.upsert_ratings(spark, awkward_dir).drop("outcome"))
+
+
+def test_a_later_feed_is_merged_alike_whether_or_not_it_can_be_broadcast(spark, awkward_dir, request):
+    events = read_table(spark, awkward_dir, "rating_events")
+    stored = materialize(merge_ratings(read_table(spark, awkward_dir, "ratings"), events.where("event_id < 150")))
+    with_broadcast = merge_ratings(stored, events).toArrow()
+    request.getfixturevalue("no_broadcast")
+    assert_same_rows(merge_ratings(stored, events), with_broadcast)
