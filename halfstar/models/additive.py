@@ -9,6 +9,7 @@ whose number depends on the knots and not on the rows.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -17,14 +18,13 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.literals import double_array
 from halfstar.functions.scores import rmse
+from halfstar.operators.quantiles import rough_quantiles
 from halfstar.operators.sampling import deal_folds
 from halfstar.sources.published import publish, read_published
-from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 
 SPAN = 0.5
 INTERVALS = 48
-KNOT_ACCURACY = 1_000
 MAX_SWEEPS = 200
 TOLERANCE = 1e-6
 
@@ -56,7 +56,10 @@ class AdditiveModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the model as a table with one row per curve."""
-        rows = [(at, c.predictor, self.intercept, c.knots, c.heights) for at, c in enumerate(self.curves)]
+        rows = [
+            (position, curve.predictor, self.intercept, curve.knots, curve.heights)
+            for position, curve in enumerate(self.curves)
+        ]
         publish(small_table(spark, rows, MODEL_SCHEMA), path)
 
     @classmethod
@@ -67,11 +70,33 @@ class AdditiveModel:
         return cls(rows[0]["intercept"], tuple(curves))
 
 
+class _Tallies(NamedTuple):
+    """All that a fit needs to know of its rows, indexed by predictor and then by interval.
+
+    `meetings[p, q, i, j]` counts the rows in interval i of predictor p and interval j of predictor q.
+    """
+
+    meetings: np.ndarray
+    predictor_sums: np.ndarray
+    label_sums: np.ndarray
+
+    @classmethod
+    def total(cls, parts: Sequence["_Tallies"]) -> "_Tallies":
+        return cls(*map(sum, zip(*parts)))
+
+    @property
+    def n_rows(self) -> int:
+        return int(self.meetings[0, 0].sum())
+
+
 def fit_additive(rows: DataFrame, label: str, predictors: Sequence[str], span: float = SPAN) -> AdditiveModel:
-    """Fit on all `rows`, which have no nulls. Each local regression uses the nearest `span` of them."""
-    rows = materialize(rows.select(label, *predictors)).withColumn("fold", F.lit(1))
+    """Fit on all `rows`, which have no nulls. Each local regression uses the nearest `span` of them.
+
+    `rows` is read twice, so it should be a stored table.
+    """
     knots = _knots(rows, predictors)
-    return _backfit(knots, *(table[0] for table in _interval_tables(rows, label, knots, 1)), span)
+    (tallies,) = _tally_folds(rows.withColumn("fold", F.lit(1)), label, knots, 1)
+    return _backfit(knots, tallies, span)
 
 
 def cross_validate_additive(
@@ -83,29 +108,28 @@ def cross_validate_additive(
     """
     rows = deal_folds(rows.select(label, *predictors), n_folds, seed)
     knots = _knots(rows, predictors)
-    tables = _interval_tables(rows, label, knots, n_folds)
-    totals = [table.sum(axis=0) for table in tables]
-    models = [
-        _backfit(knots, *(total - table[fold] for total, table in zip(totals, tables)), span) for fold in range(n_folds)
-    ]
-    own = F.col("fold") - 1
-    baseline = double_array(model.intercept for model in models)[own]
-    errors = _with_intervals(rows, knots).groupBy("fold").agg(
-        F.lit(int(totals[0][0, 0].sum())).cast("bigint").alias("n_total"),
+    folds = _tally_folds(rows, label, knots, n_folds)
+    everything = _Tallies.total(folds)
+    models = [_backfit(knots, _Tallies.total(folds[:left] + folds[left + 1 :]), span) for left in range(n_folds)]
+
+    own_model = F.col("fold") - 1
+    baseline = double_array(model.intercept for model in models)[own_model]
+    predictions = {"baseline": baseline, "prediction": sum(_terms(models, own_model), baseline)}
+    scored = _with_intervals(rows, knots).withColumns(predictions)
+    errors = scored.groupBy("fold").agg(
+        F.lit(everything.n_rows).cast("bigint").alias("n_total"),
         F.count("*").alias("n_scored"),
-        rmse(label, sum(_terms(models, own), baseline)).alias("rmse"),
-        rmse(label, baseline).alias("baseline_rmse"),
+        rmse(label, F.col("prediction")).alias("rmse"),
+        rmse(label, F.col("baseline")).alias("baseline_rmse"),
     )
-    return errors, _backfit(knots, *totals, span)
+    return errors, _backfit(knots, everything, span)
 
 
 def _knots(rows: DataFrame, predictors: Sequence[str]) -> dict[str, np.ndarray]:
-    shares = double_array(np.linspace(0, 1, INTERVALS + 1))
-    values = (F.col(predictor).cast("double") for predictor in predictors)
-    quantiles = rows.agg(*(F.percentile_approx(value, shares, KNOT_ACCURACY) for value in values)).first()
-    if quantiles[0] is None:
+    quantiles = rough_quantiles(rows, predictors, np.linspace(0, 1, INTERVALS + 1))
+    if not quantiles:
         raise ValueError("there are no complete rows to fit on")
-    return {predictor: np.unique(found) for predictor, found in zip(predictors, quantiles)}
+    return {predictor: np.unique(found) for predictor, found in quantiles.items()}
 
 
 def _with_intervals(rows: DataFrame, knots: dict[str, np.ndarray]) -> DataFrame:
@@ -130,10 +154,8 @@ def _terms(models: Sequence[AdditiveModel], which: Column) -> list[Column]:
     return terms
 
 
-def _interval_tables(
-    rows: DataFrame, label: str, knots: dict[str, np.ndarray], n_folds: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per fold: row counts for every two intervals, and each interval's sums of predictor and label."""
+def _tally_folds(rows: DataFrame, label: str, knots: dict[str, np.ndarray], n_folds: int) -> list[_Tallies]:
+    """The tallies of every fold. A row counts in one numbered cell for every two predictors."""
     names = list(knots)
     size, width = len(names), INTERVALS + 2
     cells = []
@@ -146,21 +168,18 @@ def _interval_tables(
 
     dense = np.zeros((3, n_folds * size * size * width * width))
     dense[:, found["cell"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
-    counts, x_sums, y_sums = dense.reshape(3, n_folds, size, size, width, width)
+    counts, *sums = dense.reshape(3, n_folds, size, size, width, width)
     both_ways = np.maximum(counts, counts.transpose(0, 2, 1, 4, 3))
-    return both_ways, np.einsum("fppii->fpi", x_sums), np.einsum("fppii->fpi", y_sums)
+    return list(map(_Tallies, both_ways, *(np.einsum("fppii->fpi", of_cells) for of_cells in sums)))
 
 
-def _backfit(
-    knots: dict[str, np.ndarray], meetings: np.ndarray, x_sums: np.ndarray, y_sums: np.ndarray, span: float
-) -> AdditiveModel:
+def _backfit(knots: dict[str, np.ndarray], tallies: _Tallies, span: float) -> AdditiveModel:
     """Smooth what the other curves leave over against each predictor in turn, until nothing moves."""
-    counts = np.einsum("ppii->pi", meetings)
-    n_rows = counts[0].sum()
-    if not n_rows:
+    if not tallies.n_rows:
         raise ValueError("there are too few rows to leave a fold out")
-    intercept = y_sums[0].sum() / n_rows
-    centres = x_sums / np.maximum(counts, 1)
+    counts = np.einsum("ppii->pi", tallies.meetings)
+    intercept = tallies.label_sums[0].sum() / tallies.n_rows
+    centres = tallies.predictor_sums / np.maximum(counts, 1)
     smoothers = [_local_linear(centres[p], counts[p], at, span) for p, at in enumerate(knots.values())]
     heights = [np.zeros(len(at)) for at in knots.values()]
     interval_means = np.zeros_like(counts)
@@ -168,9 +187,9 @@ def _backfit(
         before = interval_means.copy()
         for p, at in enumerate(knots.values()):
             interval_means[p] = 0
-            left_over = y_sums[p] - intercept * counts[p] - np.einsum("qij,qj->i", meetings[p], interval_means)
-            smooth = smoothers[p] @ (left_over / np.maximum(counts[p], 1))
-            heights[p] = smooth - np.interp(centres[p], at, smooth) @ counts[p] / n_rows
+            explained = intercept * counts[p] + np.einsum("qij,qj->i", tallies.meetings[p], interval_means)
+            smooth = smoothers[p] @ ((tallies.label_sums[p] - explained) / np.maximum(counts[p], 1))
+            heights[p] = smooth - np.interp(centres[p], at, smooth) @ counts[p] / tallies.n_rows
             interval_means[p] = np.interp(centres[p], at, heights[p])
         if np.abs(interval_means - before).max() < TOLERANCE:
             break

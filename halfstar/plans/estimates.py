@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year
 from halfstar.operators.summaries import rating_totals
-from halfstar.session import shuffle_partitions
 from halfstar.sources.tables import read_rated
 
 # 2^16 registers give a standard error of 0.4%.
@@ -22,11 +21,14 @@ HIT_SHARE = 0.0015
 # With this many counters a count is off by at most 0.022% of all ratings.
 TRACKED_MOVIES = 10_000
 
+MERGE_GROUPS = 256
+
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct users and movies of each UTC year and of the whole log, in one pass."""
     ids = {"n_users": "user_id", "n_movies": "movie_id"}
-    yearly = read_rated(spark, data_dir).groupBy(utc_year("rated_at").alias("year")).agg(
+    groups = _in_merge_groups(read_rated(spark, data_dir)).groupBy(utc_year("rated_at").alias("year"), "group")
+    yearly = groups.agg(
         F.count("*").alias("n_ratings"),
         *(F.hll_sketch_agg(column, DISTINCT_SKETCH_BITS).alias(name) for name, column in ids.items()),
     )
@@ -58,11 +60,8 @@ def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hit movies, with estimated counts: all with 0.2% of the ratings and none below 0.1%."""
-    # The tasks' sketches are merged in groups first, so that no one task has to merge them all.
-    group = F.spark_partition_id() % shuffle_partitions(spark)
-    groups = read_rated(spark, data_dir).select("movie_id", group.alias("group")).groupBy("group").agg(
-        F.count("*").alias("n_ratings"), F.expr(f"approx_top_k_accumulate(movie_id, {TRACKED_MOVIES}) AS sketch")
-    )
+    sketch = F.expr(f"approx_top_k_accumulate(movie_id, {TRACKED_MOVIES}) AS sketch")
+    groups = _in_merge_groups(read_rated(spark, data_dir)).groupBy("group").agg(F.count("*").alias("n_ratings"), sketch)
     # Grouped by a constant, an empty log gives no row instead of an unreadable sketch.
     merged = groups.groupBy(F.lit(True)).agg(
         F.sum("n_ratings").alias("n_total"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_MOVIES}) AS sketch")
@@ -72,6 +71,11 @@ def approx_most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.where(F.col("n_ratings") >= HIT_SHARE * F.col("n_total"))
 
 
+def _in_merge_groups(ratings: DataFrame) -> DataFrame:
+    """Add a `group` for each reading task. Merging sketches by group first, no one task merges them all."""
+    return ratings.withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
+
+
 def _distinct_estimate(sketches: str) -> Column:
     # An unmerged sketch estimates from the order in which it saw its values. Merging it with
     # itself makes the estimate depend on the set of values alone.

@@ -20,7 +20,7 @@ from halfstar.operators.unions import labelled
 from halfstar.plans.tuning import tuned_cascade
 from halfstar.session import run_together
 from halfstar.sources.published import publish
-from halfstar.sources.scratch import output_folder
+from halfstar.sources.scratch import materialize, output_folder
 from halfstar.sources.tables import RATING_COLUMNS, read_rated, read_table
 
 KERNEL_COSTS = tuple(2.0**power / 4 for power in range(10))
@@ -49,7 +49,7 @@ def tune_kernel_cost(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def additive_loess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the validation ratings as the training mean plus one smooth curve per predictor."""
-    model = fit_additive(_complete_rows(spark, data_dir), "rating", PREDICTORS)
+    model = fit_additive(materialize(_complete_rows(spark, data_dir)), "rating", PREDICTORS)
     scored = model.predict(_complete_rows(spark, data_dir, "validation_ratings"))
     return scored.select(*RATING_COLUMNS, "intercept", "terms", "prediction")
 
@@ -71,12 +71,13 @@ def compare_learners(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     output = output_folder(spark, output_dir)
     movies = read_table(spark, data_dir, "movies")
-    validation = _complete_rows(spark, data_dir, "validation_ratings")
+    stores = (partial(materialize, _complete_rows(spark, data_dir, name)) for name in ("ratings", "validation_ratings"))
+    training, validation = run_together(spark, *stores)
     learners = {
         "mean": lambda: validation.withColumn("prediction", read_rated(spark, data_dir).agg(F.avg("rating")).scalar()),
         "bias": lambda: tuned_cascade(spark, data_dir).model.predict(validation, movies),
-        "kernel": partial(kernel_regression, spark, data_dir),
-        "additive": partial(additive_loess, spark, data_dir),
+        "kernel": lambda: fit_kernel(training, "rating", PREDICTORS).models[0].predict(validation),
+        "additive": lambda: fit_additive(training, "rating", PREDICTORS).predict(validation),
     }
 
     def error_of(name: str) -> DataFrame:

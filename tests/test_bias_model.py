@@ -6,6 +6,7 @@ from halfstar.models.bias import BiasModel
 from halfstar.models.cascade import DEFAULT_STAGES, Stage, tune
 from halfstar.models.converged import fit_converged
 from halfstar.models.evaluation import prediction_error
+from halfstar.models.resampling import ResampleScores, Trials
 from halfstar.plans import scoring, scoring_sql, tuning
 from halfstar.sources.published import read_published
 from halfstar.sources.tables import RATING_SCHEMA, read_rated, small_table
@@ -116,6 +117,16 @@ def test_converged_effects_approach_the_ridge_solution(worked):
     assert found == pytest.approx(expected, abs=1e-5)
 
 
+def test_trials_prefer_the_first_of_tied_candidates_and_pass_over_unscored_ones(spark):
+    scores = [ResampleScores(1, 10, [None, 3.0, 1.0, 2.5]), ResampleScores(2, 12, [None, 1.0, 3.0, None])]
+    assert sorted(Trials("lam", [-1.0, 0.0, 1.0, 2.0], scores).summary(spark).collect()) == [
+        (0, -1, 22, None, None, False),
+        (1, 0, 22, 2, 2**0.5, True),
+        (2, 1, 22, 2, 2**0.5, False),
+        (3, 2, 22, 2.5, None, False),
+    ]
+
+
 def leave_one_out_rmse(ratings, lam):
     by_movie = ratings.groupby("movie_id").rating
     mu = (ratings.rating.sum() - ratings.rating) / (len(ratings) - 1)
