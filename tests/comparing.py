@@ -1,6 +1,7 @@
 """Comparing Spark results with SQL statements and with each other, ignoring row order."""
 
 import os
+import re
 
 import duckdb
 import numpy as np
@@ -35,6 +36,11 @@ def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().simpleString()
 
 
+def assert_plan_scales(table: DataFrame) -> None:
+    """No join of all rows with all rows, and no Python function that is called row by row."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(table))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-8) -> None:
     """Same column names, types and multiset of rows; doubles may differ by `tolerance`."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))

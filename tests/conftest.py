@@ -1,9 +1,13 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from halfstar.session import build_session
+from halfstar.sources.scratch import materialize
 from tests import made_up
+from tests.comparing import assert_plan_scales
 
 
 @pytest.fixture(scope="session")
@@ -40,13 +44,37 @@ def no_broadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.fixture(params=["typical", "awkward"])
-def data_dir(request):
+@pytest.fixture(scope="session")
+def job_inputs(spark, small_dir, awkward_dir):
     """Typical tables as they are joined when small, and awkward ones as they are joined when large."""
-    if request.param == "typical":
-        return request.getfixturevalue("small_dir")
-    request.getfixturevalue("no_broadcast")
-    return request.getfixturevalue("awkward_dir")
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return {"typical": (spark.newSession(), small_dir), "awkward": (shuffling, awkward_dir)}
+
+
+@pytest.fixture(scope="module", autouse=True)
+def started_runs(request, job_inputs, tmp_path_factory):
+    """Start every `run` of a module ahead, four at a time: on small tables a job keeps only one core busy."""
+
+    def run_job(job, spark, data_dir, output_dir):
+        writes = "output_dir" in inspect.signature(job).parameters
+        result = job(spark, data_dir, output_dir) if writes else job(spark, data_dir)
+        assert_plan_scales(result)
+        return materialize(result), data_dir, output_dir
+
+    pool, runs = ThreadPoolExecutor(4), {}
+    for item in request.session.items:
+        if item.module is request.module and "run" in item.fixturenames:
+            job, inputs = item.callspec.params["job"], job_inputs[item.callspec.params["run"]]
+            runs[item] = pool.submit(run_job, job, *inputs, str(tmp_path_factory.mktemp("output")))
+    yield runs
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(params=["typical", "awkward"])
+def run(request, started_runs, job):
+    """The result, input folder and output folder of the test's `job`."""
+    return started_runs[request.node].result()
 
 
 @pytest.fixture

@@ -96,9 +96,11 @@ def test_another_run_scores_with_the_saved_model(spark, small_dir, output_dir):
     assert_same_rows(written, run_sql(small_dir, scoring_sql.PREDICTED_RATINGS_SQL))
 
 
-def test_converged_effects_satisfy_both_sets_of_equations(spark, data_dir):
+@pytest.mark.parametrize("job", [tuning.converged_bias_model])
+def test_converged_effects_satisfy_both_sets_of_equations(spark, run):
+    result, data_dir, _ = run
     ratings = frame(read_rated(spark, data_dir))
-    effects = frame(tuning.converged_bias_model(spark, data_dir))
+    effects = frame(result)
     fitted = {factor: table.set_index("id") for factor, table in effects.groupby("factor")}
     for factor, other, lam in [("movie_id", "user_id", 1.5), ("user_id", "movie_id", 5)]:
         residuals = ratings.rating - ratings.rating.mean() - ratings[other].map(fitted[other].effect)
@@ -142,9 +144,10 @@ def leave_one_out_rmse(ratings, lam):
         (tuning.bootstrap_movie_effect, "bootstrapped_movie_effect", 25, 1.03),
     ],
 )
-def test_resampled_errors_are_close_to_leave_one_out(spark, data_dir, output_dir, job, folder, resamples, worst):
+def test_resampled_errors_are_close_to_leave_one_out(spark, run, folder, resamples, worst):
+    result, data_dir, output_dir = run
     ratings = frame(read_rated(spark, data_dir))
-    curve = frame(job(spark, data_dir, output_dir)).sort_values("idx").set_index("idx")
+    curve = frame(result).sort_values("idx").set_index("idx")
     assert curve.lam.tolist() == [idx * 0.05 for idx in range(61)]
     assert (curve.rmse / [leave_one_out_rmse(ratings, lam) for lam in curve.lam]).between(0.995, worst).all()
     assert curve.index[curve.is_best].tolist() == [curve.rmse.idxmin()]

@@ -87,8 +87,8 @@ def test_binned_backfitting_is_close_to_backfitting_on_the_rows(spark):
 
 
 @pytest.mark.parametrize("job", [learners.kernel_regression, learners.additive_loess])
-def test_a_learner_scores_every_complete_row_and_beats_the_mean(spark, data_dir, job):
-    result = job(spark, data_dir)
+def test_a_learner_scores_every_complete_row_and_beats_the_mean(run):
+    result, data_dir, _ = run
     expected = run_sql(data_dir, complete("validation_ratings", ", ".join(RATING_COLUMNS)))
     assert_same_rows(result.select(*RATING_COLUMNS), expected)
     rows, mean = frame(result), sql_frame(data_dir, complete("ratings")).rating.mean()
@@ -105,8 +105,10 @@ def test_each_additive_term_depends_on_its_own_predictor_alone(spark, small_dir)
     np.testing.assert_allclose(rows.intercept, sql_frame(small_dir, complete("ratings")).rating.mean())
 
 
-def test_the_best_cost_is_chosen_by_its_bootstrap_error(spark, data_dir, output_dir):
-    curve = frame(learners.tune_kernel_cost(spark, data_dir, output_dir)).sort_values("idx").set_index("idx")
+@pytest.mark.parametrize("job", [learners.tune_kernel_cost])
+def test_the_best_cost_is_chosen_by_its_bootstrap_error(spark, run):
+    result, data_dir, output_dir = run
+    curve = frame(result).sort_values("idx").set_index("idx")
     training, validation = (sql_frame(data_dir, complete(name)) for name in ("ratings", "validation_ratings"))
     errors = frame(read_published(spark, f"{output_dir}/kernel_regression/errors"))
     assert curve.cost.tolist() == [2**idx / 4 for idx in range(10)] and len(errors) == 250
@@ -120,8 +122,10 @@ def test_the_best_cost_is_chosen_by_its_bootstrap_error(spark, data_dir, output_
     assert KernelModel.load(spark, f"{output_dir}/kernel_regression/model").cost == best.cost
 
 
-def test_the_additive_model_beats_the_mean_on_its_folds(spark, data_dir, output_dir):
-    folds = frame(learners.cross_validate_additive_loess(spark, data_dir, output_dir))
+@pytest.mark.parametrize("job", [learners.cross_validate_additive_loess])
+def test_the_additive_model_beats_the_mean_on_its_folds(spark, run):
+    result, data_dir, output_dir = run
+    folds = frame(result)
     training = sql_frame(data_dir, complete("ratings"))
     assert sorted(folds.fold) == [1, 2, 3, 4, 5] and set(folds.n_total) == {folds.n_scored.sum()} == {len(training)}
     assert folds.n_scored.max() - folds.n_scored.min() <= 1

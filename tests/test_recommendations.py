@@ -74,8 +74,8 @@ def test_no_overlapping_pair_is_missed(spark, giants_dir, threshold, tile_size):
 
 
 @pytest.mark.parametrize("job", [recommendations.neighbour_predictions, recommendations.latent_factor_model])
-def test_corrections_start_from_the_baseline_and_leave_strangers_at_it(spark, data_dir, job):
-    result = job(spark, data_dir)
+def test_corrections_start_from_the_baseline_and_leave_strangers_at_it(spark, run):
+    result, data_dir, _ = run
     assert_same_rows(result.select(*RATING_COLUMNS), read_rated(spark, data_dir, "validation_ratings"))
     rows, ratings = frame(result), frame(read_rated(spark, data_dir))
     np.testing.assert_allclose(rows.baseline, baseline(ratings, rows))

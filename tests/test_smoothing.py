@@ -42,10 +42,12 @@ def test_loess_reproduces_a_quadratic(spark):
     np.testing.assert_allclose(trend.fitted, 1 + trend.x - trend.x**2 / 9, atol=1e-9)
 
 
-def test_the_popularity_trend_equals_a_least_squares_spline(spark, data_dir):
+@pytest.mark.parametrize("job", [profiles.popularity_trend_spline])
+def test_the_popularity_trend_equals_a_least_squares_spline(run):
+    result, data_dir, _ = run
     curve = sql_frame(data_dir, profiles_sql.POPULARITY_CURVE_SQL)
     x = np.log10(curve.n_ratings.to_numpy(float))
-    trend = frame(profiles.popularity_trend_spline(spark, data_dir)).sort_values("idx")
+    trend = frame(result).sort_values("idx")
     np.testing.assert_allclose(trend.x, np.linspace(x.min(), x.max(), 80))
     np.testing.assert_allclose(trend.fitted, cubic_spline(x, curve.mean_rating.to_numpy()), 1e-7, 1e-7)
 

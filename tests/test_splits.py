@@ -28,8 +28,9 @@ def draw_from_strata(rows, stratum, share, seed):
     return ticketed.select(*rows.columns, is_drawn.alias("drawn"))
 
 
-def test_the_holdout_is_a_tenth_of_each_band_without_cold_rows(spark, data_dir):
-    result = splits.stratified_holdout_split(spark, data_dir)
+@pytest.mark.parametrize("job", [splits.stratified_holdout_split])
+def test_the_holdout_is_a_tenth_of_each_band_without_cold_rows(spark, run):
+    result, data_dir, _ = run
     assert_same_rows(result.select(*RATING_COLUMNS), read_rated(spark, data_dir))
     rows = frame(result)
     assert (rows.band == quartile_bands(rows.rating)).all()
@@ -37,8 +38,9 @@ def test_the_holdout_is_a_tenth_of_each_band_without_cold_rows(spark, data_dir):
     assert_cold_rows_stay(rows, rows.drawn, ["user_id", "movie_id"], "holdout", "working")
 
 
-def test_testing_is_a_fifth_of_each_user_without_cold_movies(spark, data_dir):
-    result = splits.per_user_split(spark, data_dir)
+@pytest.mark.parametrize("job", [splits.per_user_split])
+def test_testing_is_a_fifth_of_each_user_without_cold_movies(spark, run):
+    result, data_dir, _ = run
     assert_same_rows(result.select(*RATING_COLUMNS), read_rated(spark, data_dir))
     rows = frame(result)
     assert (rows.user_rows == rows.groupby("user_id").rating.transform("size")).all()
@@ -46,8 +48,9 @@ def test_testing_is_a_fifth_of_each_user_without_cold_movies(spark, data_dir):
     assert_cold_rows_stay(rows, rows.drawn, ["movie_id"], "testing", "training")
 
 
-def test_train_is_seven_tenths_of_each_id_band(spark, data_dir):
-    result = splits.id_band_split(spark, data_dir)
+@pytest.mark.parametrize("job", [splits.id_band_split])
+def test_train_is_seven_tenths_of_each_id_band(spark, run):
+    result, data_dir, _ = run
     assert_same_rows(result.select(*RATING_COLUMNS), read_rated(spark, data_dir))
     rows = frame(result)
     assert (rows.band == quartile_bands(rows.user_id)).all() and set(rows.split) == {"train", "test"}

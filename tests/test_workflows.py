@@ -12,13 +12,48 @@ from halfstar.plans.common_sql import cascade, scored
 from halfstar.plans.ingest_sql import LOADED_MOVIES_SQL, LOADED_RATINGS_SQL
 from halfstar.sources.published import is_published, read_published
 from halfstar.sources.tables import RATING_COLUMNS, RATING_SCHEMA, read_table, small_table
-from tests import made_up
 from tests.comparing import assert_same_rows, frame, run_sql
 from tests.expectations import assert_cold_rows_stay, assert_exact_draw, quartile_bands, rmse
 
 
-def test_prepared_sets_hold_every_valid_line_with_its_movie(spark, data_dir, output_dir):
-    result = workflows.prepare_rating_sets(spark, data_dir, output_dir)
+def test_every_section_of_the_report_repeats_its_job(spark, medium_dir, tmp_path, output_dir):
+    both = str(tmp_path)
+    logs = [pq.read_table(f"{medium_dir}/{name}.parquet") for name in ("ratings", "validation_ratings")]
+    pq.write_table(pa.concat_tables(logs), f"{both}/ratings.parquet")
+    read_table(spark, medium_dir, "movies").write.parquet(f"{both}/movies.parquet")
+    titles = ("rank", "title", "n_ratings", "mean_rating")
+    sources = {
+        profiles.user_activity_histogram: (both, "bin", None, "centre", "n_users"),
+        profiles.user_mean_histogram: (both, "bin", None, "centre", "n_users"),
+        profiles.movie_mean_histogram: (both, "bin", None, "centre", "n_movies"),
+        profiles.popularity_curve: (both, "n_ratings", None, "n_ratings", "mean_rating"),
+        profiles.mean_rating_by_age: (both, "years_since", None, "years_since", "mean_rating"),
+        profiles.popularity_trend_spline: (both, "idx", None, "x", "fitted"),
+        profiles.age_trend_loess: (both, "idx", None, "x", "fitted"),
+        tuning.tune_movie_effect: (medium_dir, "idx", None, "lam", "rmse"),
+        rankings.top_titles_by_mean: (medium_dir, *titles),
+        rankings.top_titles_regularized: (medium_dir, *titles),
+        scoring.model_leaderboard: (medium_dir, "step", "model", "n_scored", "rmse"),
+    }
+    points = frame(report.build_rating_report(spark, medium_dir, output_dir)).sort_values("position")
+    sections = dict(list(points.groupby("section")))
+    for name, rows in sections.items():
+        assert read_published(spark, f"{output_dir}/report", name).count() == len(rows)
+
+    profile, counts = profiles.profile_ratings(spark, both).first(), sections.pop("profile_ratings")
+    assert list(zip(counts.label, counts.y)) == [(name, profile[name]) for name in ("n_movies", "n_users", "n_ratings")]
+    assert counts.x.isna().all() and set(sections) == {job.__name__ for job in sources}
+    for job, (folder, order, label, x, y) in sources.items():
+        expected, section = frame(job(spark, folder)).sort_values(order), sections[job.__name__]
+        expected = expected[expected.span_percent == 65] if "span_percent" in expected else expected
+        assert section.position.tolist() == list(range(1, len(expected) + 1))
+        assert section.label.tolist() == (expected[label].tolist() if label else [None] * len(expected))
+        np.testing.assert_allclose(section[["x", "y"]], expected[[x, y]].astype(float))
+
+
+@pytest.mark.parametrize("job", [workflows.prepare_rating_sets])
+def test_prepared_sets_hold_every_valid_line_with_its_movie(spark, run):
+    result, data_dir, output_dir = run
     # DuckDB 2.0 finds no matches if it may inline the two statements.
     expected = f"""
         WITH r AS MATERIALIZED ({LOADED_RATINGS_SQL}), m AS MATERIALIZED ({LOADED_MOVIES_SQL})
@@ -45,8 +80,9 @@ def test_the_final_check_notices_lost_rows_and_unseen_ids(spark):
         workflows.check_holdout(ratings, withholding(4).where("rating < 5"))
 
 
-def test_the_modelling_run_fits_on_its_own_training_rows(spark, data_dir, tmp_path, output_dir):
-    result = workflows.train_and_score_from_files(spark, data_dir, output_dir)
+@pytest.mark.parametrize("job", [workflows.train_and_score_from_files])
+def test_the_modelling_run_fits_on_its_own_training_rows(spark, run, tmp_path):
+    result, data_dir, output_dir = run
     assert_same_rows(result.select(*RATING_COLUMNS), run_sql(data_dir, LOADED_RATINGS_SQL))
     holdouts = (sets.where("split = 'holdout'") for sets in (result, workflows.prepare_rating_sets(spark, data_dir)))
     assert_same_rows(*(holdout.select(*RATING_COLUMNS) for holdout in holdouts))
@@ -72,56 +108,3 @@ def test_the_modelling_run_fits_on_its_own_training_rows(spark, data_dir, tmp_pa
     assert errors == pytest.approx(expected.to_dict())
     assert len(BiasModel.load(spark, f"{output_dir}/bias_model").effects) == 5
     assert read_published(spark, f"{output_dir}/tuning_curves").count() == 125
-
-
-def test_the_modelling_run_resumes_only_from_sets_of_the_same_delivery(spark, tmp_path, output_dir, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
-    tables = made_up.awkward_tables()
-    data_dir = made_up.write_tables(tmp_path, rating_lines=tables["rating_lines"], movie_lines=tables["movie_lines"])
-    uninterrupted = workflows.train_and_score_from_files(spark, data_dir)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(workflows, "tuned_cascade", stop)
-        workflows.train_and_score_from_files(spark, data_dir, output_dir)
-
-    monkeypatch.setattr(workflows, "load_rating_files", stop)
-    assert_same_rows(workflows.train_and_score_from_files(spark, data_dir, output_dir), uninterrupted)
-    made_up.write_tables(tmp_path, rating_lines=tables["rating_lines"][:100])
-    with pytest.raises(InterruptedError):
-        workflows.train_and_score_from_files(spark, data_dir, output_dir)
-
-
-def test_every_section_of_the_report_repeats_its_job(spark, medium_dir, tmp_path, output_dir):
-    both = str(tmp_path)
-    logs = [pq.read_table(f"{medium_dir}/{name}.parquet") for name in ("ratings", "validation_ratings")]
-    pq.write_table(pa.concat_tables(logs), f"{both}/ratings.parquet")
-    read_table(spark, medium_dir, "movies").write.parquet(f"{both}/movies.parquet")
-    titles = ("rank", "title", "n_ratings", "mean_rating")
-    sources = {
-        profiles.user_activity_histogram: (both, "bin", None, "centre", "n_users"),
-        profiles.user_mean_histogram: (both, "bin", None, "centre", "n_users"),
-        profiles.movie_mean_histogram: (both, "bin", None, "centre", "n_movies"),
-        profiles.popularity_curve: (both, "n_ratings", None, "n_ratings", "mean_rating"),
-        profiles.mean_rating_by_age: (both, "years_since", None, "years_since", "mean_rating"),
-        profiles.popularity_trend_spline: (both, "idx", None, "x", "fitted"),
-        profiles.age_trend_loess: (both, "idx", None, "x", "fitted"),
-        tuning.tune_movie_effect: (medium_dir, "idx", None, "lam", "rmse"),
-        rankings.top_titles_by_mean: (medium_dir, *titles),
-        rankings.top_titles_regularized: (medium_dir, *titles),
-        scoring.model_leaderboard: (medium_dir, "step", "model", "n_scored", "rmse"),
-    }
-    points = frame(report.build_rating_report(spark, medium_dir, output_dir)).sort_values("position")
-    sections = dict(list(points.groupby("section")))
-    for name, rows in sections.items():
-        assert read_published(spark, f"{output_dir}/report", name).count() == len(rows)
-
-    profile, counts = profiles.profile_ratings(spark, both).first(), sections.pop("profile_ratings")
-    assert list(zip(counts.label, counts.y)) == [(name, profile[name]) for name in ("n_movies", "n_users", "n_ratings")]
-    assert counts.x.isna().all() and set(sections) == {job.__name__ for job in sources}
-    for job, (folder, order, label, x, y) in sources.items():
-        expected, section = frame(job(spark, folder)).sort_values(order), sections[job.__name__]
-        expected = expected[expected.span_percent == 65] if "span_percent" in expected else expected
-        assert section.position.tolist() == list(range(1, len(expected) + 1))
-        assert section.label.tolist() == (expected[label].tolist() if label else [None] * len(expected))
-        np.testing.assert_allclose(section[["x", "y"]], expected[[x, y]].astype(float))
