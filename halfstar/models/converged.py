@@ -1,13 +1,23 @@
-"""Movie and user effects that are optimal together: ridge regression by alternating updates."""
+"""Movie and user effects that are optimal together: ridge regression by conjugate gradients.
 
-from pyspark.sql import DataFrame
+Given the movie effects, the best user effects are shrunken means, so only the movies are searched
+for. Refitting the two sides in turn would take hundreds of passes wherever a user and a movie have
+most of their ratings in common. Conjugate directions (Hestenes and Stiefel, 1952) take a few.
+"""
+
+import logging
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models.bias import BiasModel, Effect
 from halfstar.models.cascade import MOVIE_SHRINKAGE, USER_SHRINKAGE
 from halfstar.models.moments import centred_moments, shrunken_effect, stack
 from halfstar.operators.joins import HotKeys, lookup
-from halfstar.sources.scratch import materialize_with
+from halfstar.sources.scratch import materialize, materialize_with
+
+logger = logging.getLogger(__name__)
 
 
 def fit_converged(
@@ -20,34 +30,53 @@ def fit_converged(
     """Minimise the squared error plus `lam` times each side's squared effects, with mu fixed.
 
     The user effects returned are exactly the best for the movie effects returned, and refitting
-    the movies against them would move none by more than `tolerance`.
+    the movies against them would `move` none by more than `tolerance`.
     """
     rows = stack(ratings.select("user_id", "movie_id", "rating"))
     moments, mu = centred_moments(rows, "movie_id")
-    hot = HotKeys(rows)
-
-    def refit(factor: str, lam: float, other: str, against: DataFrame) -> DataFrame:
-        joined = lookup(rows, other, against.select(other, "effect"), hot=hot)
-        left_over = F.col("residual") - mu - F.col("effect")
-        levels = joined.groupBy(factor).agg(F.count("*").alias("n"), F.sum(left_over).alias("sums"))
-        return levels.withColumn("effect", shrunken_effect(lam))
-
-    totals = {"levels": F.count("*"), "total": F.sum("effect")}
-    movies = moments.select("movie_id", "n", "sums", shrunken_effect(movie_lam).alias("effect"))
-    for _ in range(max_iterations):
-        users, of_users = materialize_with(refit("user_id", user_lam, "movie_id", movies), **totals)
-        previous = movies.select("movie_id", F.col("effect").alias("previous"))
-        refitted, of_movies = materialize_with(
-            refit("movie_id", movie_lam, "user_id", users).join(previous, "movie_id"),
-            change=F.max(F.abs(F.col("effect") - F.col("previous"))),
-            **totals,
-        )
-        if of_movies["change"] <= tolerance:
-            return BiasModel(mu, (Effect("movie_id", movie_lam, movies), Effect("user_id", user_lam, users)))
-        # Moving a constant from all users to all movies changes only the penalty. Alternating
-        # updates crawl along that direction, so the best such move is made outright.
-        shift = (user_lam * of_users["total"] - movie_lam * of_movies["total"]) / (
-            user_lam * of_users["levels"] + movie_lam * of_movies["levels"]
-        )
-        movies = refitted.withColumn("effect", F.col("effect") + shift).drop("previous")
+    sides, residual = _Sides(rows, movie_lam, user_lam), F.col("residual") - mu
+    effect, move, direction, weight = F.col("effect"), F.col("move"), F.col("direction"), F.col("n") + movie_lam
+
+    movies = moments.select("movie_id", "n", shrunken_effect(movie_lam).alias("effect"))
+    movies = materialize(sides.refit_movies(movies, effect, residual))
+    movies = movies.withColumns({"move": F.col("refitted") - effect, "direction": F.lit(0.0)})
+    last_size = math.inf
+    for iteration in range(max_iterations):
+        largest_move, size = movies.agg(F.max(F.abs(move)), F.sum(weight * move * move)).first()
+        logger.info("iteration %d: a refit would move a movie by up to %.2g", iteration, largest_move)
+        if largest_move <= tolerance:
+            users = sides.fit_users(movies, effect, residual)
+            levels = movies.select("movie_id", "n", (weight * effect).alias("sums"), "effect")
+            return BiasModel(mu, (Effect("movie_id", movie_lam, levels), Effect("user_id", user_lam, users)))
+
+        movies = movies.withColumn("direction", move + size / last_size * direction).drop("refitted")
+        # Refitting is linear, so without the ratings it tells how much of `move` a unit step uses up.
+        used_up = direction - F.col("refitted")
+        probed = sides.refit_movies(movies, direction, F.lit(0.0))
+        movies, found = materialize_with(probed, curvature=F.sum(weight * direction * used_up))
+        step, last_size = size / found["curvature"], size
+        movies = movies.withColumns({"effect": effect + step * direction, "move": move - step * used_up})
     raise RuntimeError(f"the effects have not settled after {max_iterations} iterations")
+
+
+class _Sides:
+    """Fits the users or the movies to a `target` per rating, less what the other side explains."""
+
+    def __init__(self, rows: DataFrame, movie_lam: float, user_lam: float):
+        self._rows, self._hot = rows, HotKeys(rows)
+        self._lams = {"movie_id": movie_lam, "user_id": user_lam}
+
+    def fit_users(self, movies: DataFrame, movie_effect: Column, target: Column) -> DataFrame:
+        """The stored `(user_id, n, sums, effect)`, from one pass."""
+        return materialize(self._fit("user_id", movies.select("movie_id", movie_effect.alias("effect")), target))
+
+    def refit_movies(self, movies: DataFrame, movie_effect: Column, target: Column) -> DataFrame:
+        """`movies` with their effect `refitted` against `fit_users`, from two passes."""
+        users = self.fit_users(movies, movie_effect, target).select("user_id", "effect")
+        refitted = self._fit("movie_id", users, target).select("movie_id", F.col("effect").alias("refitted"))
+        return movies.join(refitted, "movie_id")
+
+    def _fit(self, factor: str, others: DataFrame, target: Column) -> DataFrame:
+        joined = lookup(self._rows, others.columns[0], others, hot=self._hot)
+        levels = joined.groupBy(factor).agg(F.count("*").alias("n"), F.sum(target - F.col("effect")).alias("sums"))
+        return levels.withColumn("effect", shrunken_effect(self._lams[factor]))

@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,11 +97,7 @@ def test_another_run_scores_with_the_saved_model(spark, small_dir, output_dir):
     assert_same_rows(written, run_sql(small_dir, scoring_sql.PREDICTED_RATINGS_SQL))
 
 
-@pytest.mark.parametrize("job", [tuning.converged_bias_model])
-def test_converged_effects_satisfy_both_sets_of_equations(spark, run):
-    result, data_dir, _ = run
-    ratings = frame(read_rated(spark, data_dir))
-    effects = frame(result)
+def assert_both_sets_of_equations_hold(ratings, effects):
     fitted = {factor: table.set_index("id") for factor, table in effects.groupby("factor")}
     for factor, other, lam in [("movie_id", "user_id", 1.5), ("user_id", "movie_id", 5)]:
         residuals = ratings.rating - ratings.rating.mean() - ratings[other].map(fitted[other].effect)
@@ -109,6 +106,22 @@ def test_converged_effects_satisfy_both_sets_of_equations(spark, run):
         assert (fitted[factor].effect - left_over.sum() / (left_over.size() + lam)).abs().max() < 0.001
 
 
+@pytest.mark.parametrize("job", [tuning.converged_bias_model])
+def test_converged_effects_satisfy_both_sets_of_equations(spark, run):
+    result, data_dir, _ = run
+    assert_both_sets_of_equations_hold(frame(read_rated(spark, data_dir)), frame(result))
+
+
+def test_a_much_repeated_rating_does_not_stall_convergence(spark, small_dir):
+    ratings = read_rated(spark, small_dir)
+    hit = ratings.groupBy("movie_id").count().orderBy(F.desc("count")).first()["movie_id"]
+    ratings = ratings.union(spark.range(5_000).selectExpr("-1L", f"{hit}L", "0.5D", "0L"))
+    model = fit_converged(ratings, max_iterations=15)
+    levels = [frame(effect.levels.toDF("id", "n", "sums", "effect")) for effect in model.effects]
+    effects = pd.concat(table.assign(factor=effect.factor) for table, effect in zip(levels, model.effects))
+    assert_both_sets_of_equations_hold(frame(ratings), effects)
+
+
 def test_converged_effects_approach_the_ridge_solution(worked):
     levels = [(1, 10), (1, 20), (1, 30), (0, 1), (0, 2), (0, 3)]
     design = np.array([[row[column] == level for column, level in levels] for row in TRAINING], float)
