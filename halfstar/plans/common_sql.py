@@ -53,17 +53,17 @@ def fixed_effects(movie_lam: float = 1.5, user_lam: float = 5, prefix: str = "")
         FROM {rated()} JOIN {prefix}movie_effects USING (movie_id) GROUP BY user_id)"""
 
 
-# Factor, first lambda, step and number of candidates of each stage.
+# Each stage's factor, the lambda of its candidate number `idx`, and its number of candidates.
 STAGES = (
-    ("movie_id", 0, 0.05, 61),
-    ("user_id", 3, 0.25, 17),
-    ("genres", 24, 0.25, 17),
-    ("release_year", -18, 0.25, 17),
-    ("years_since", 99, 0.25, 13),
+    ("movie_id", "idx * 0.05::DOUBLE", 61),
+    ("user_id", "3 + idx / 4", 17),
+    ("genres", "24 + idx / 4", 17),
+    ("release_year", "-18 + idx / 4", 17),
+    ("years_since", "99 + idx / 4", 13),
 )
 
 
-def cascade(n_stages: int = len(STAGES)) -> str:
+def cascade(n_stages: int = len(STAGES), stages: tuple[tuple[str, str, int], ...] = STAGES) -> str:
     """Common table expressions `curve<i>`, `effects<i>`, `training<i>` and `validation<i>` per stage.
 
     The last two hold the residual `x` that is left after stage i.
@@ -72,7 +72,7 @@ def cascade(n_stages: int = len(STAGES)) -> str:
         f"training0 AS (SELECT *, rating - {MU} AS x FROM {enriched(rated())})",
         f"validation0 AS (SELECT *, rating - {MU} AS x FROM {enriched(rated('validation_ratings'))})",
     ]
-    for i, (factor, first, step, count) in enumerate(STAGES[:n_stages], start=1):
+    for i, (factor, lam, count) in enumerate(stages[:n_stages], start=1):
         same_level = f"{factor} IS NOT DISTINCT FROM level"
         parts.append(f"""
         levels{i} AS MATERIALIZED (
@@ -82,7 +82,7 @@ def cascade(n_stages: int = len(STAGES)) -> str:
                    CASE WHEN -lam NOT IN (SELECT n FROM levels{i})
                         THEN sqrt(favg(pow(x - coalesce(sums / nullif(n + lam, 0), 0), 2))) END AS rmse
             FROM validation{i - 1} LEFT JOIN levels{i} ON {same_level},
-                 (SELECT idx, {first} + idx * CAST({step} AS DOUBLE) AS lam FROM range({count}) grid(idx))
+                 (SELECT idx, {lam} AS lam FROM range({count}) grid(idx))
             GROUP BY idx, lam),
         curve{i} AS MATERIALIZED (
             SELECT *, row_number() OVER (ORDER BY rmse NULLS LAST, idx) = 1 AS is_best FROM errors{i}),

@@ -3,6 +3,8 @@
 Null ratings are ignored throughout, and repeated rows count.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +16,14 @@ from halfstar.sources.published import publish
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.tables import read_rated, read_table
 
+# From a quarter to 262,144, doubling every two steps.
+WIDE_GRID = tuple(2 ** (step / 2) / 4 for step in range(41))
+
 
 def tuned_cascade(spark: SparkSession, data_dir: str, last_factor: str = DEFAULT_STAGES[-1].factor) -> Cascade:
     """The default stages up to `last_factor`, fitted on the log and tuned on the validation set."""
     count = [stage.factor for stage in DEFAULT_STAGES].index(last_factor) + 1
-    validation = read_rated(spark, data_dir, "validation_ratings")
-    return tune(read_rated(spark, data_dir), validation, read_table(spark, data_dir, "movies"), DEFAULT_STAGES[:count])
+    return _tune_stages(spark, data_dir, DEFAULT_STAGES[:count])
 
 
 def tune_movie_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +64,18 @@ def fit_bias_model(spark: SparkSession, data_dir: str, output_dir: str | None =
     return cascade.summary()
 
 
+def search_shrinkages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tune all five effects over six orders of magnitude, for a log whose best shrinkages are unknown.
+
+    The default grids are narrow, and a best value on their edge means that a better one lies beyond.
+    Returns every stage's curve, and writes `bias_model` and `tuning_curves` under `wide_search`.
+    """
+    stages = [Stage(stage.factor, WIDE_GRID) for stage in DEFAULT_STAGES]
+    cascade = _tune_stages(spark, data_dir, stages)
+    cascade.save(f"{output_folder(spark, output_dir)}/wide_search")
+    return cascade.curves()
+
+
 def shrunken_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the count, residual sum and effect of every level of the tuned model."""
     tables = {
@@ -96,6 +112,11 @@ def bootstrap_movie_effect(spark: SparkSession, data_dir: str, output_dir: str |
     return _resample_and_refit(read_rated(spark, data_dir), Bootstrap(), output).drop("n_scored")
 
 
+def _tune_stages(spark: SparkSession, data_dir: str, stages: Sequence[Stage]) -> Cascade:
+    validation = read_rated(spark, data_dir, "validation_ratings")
+    return tune(read_rated(spark, data_dir), validation, read_table(spark, data_dir, "movies"), stages)
+
+
 def _resample_and_refit(ratings: DataFrame, scheme: Folds | Bootstrap, output: str) -> DataFrame:
     spark, stage = ratings.sparkSession, DEFAULT_STAGES[0]
     trials = try_shrinkages(ratings, stage.factor, stage.grid, scheme)

@@ -1,5 +1,6 @@
 """Session set-up, and running independent Spark actions side by side."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -38,6 +39,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """Tasks for a shuffle that Spark cannot resize: enough for the rows and the cores, up to the session's number."""
+    wanted = max(math.ceil(n_rows / rows_per_task), spark.sparkContext.defaultParallelism)
+    return min(wanted, shuffle_partitions(spark))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so small jobs fill the slots that large ones leave idle.
 
