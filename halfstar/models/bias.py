@@ -54,17 +54,22 @@ class BiasModel:
             effect.factor: effect.levels.select(effect.factor, F.col("effect").alias(EFFECT_COLUMNS[effect.factor]))
             for effect in self.effects
         }
-        derived = [factor for factor in tables if factor not in rows.columns]
         by_movie = [tables.pop("movie_id")] if "movie_id" in tables else []
         by_user = [tables.pop("user_id")] if "user_id" in tables else []
-        explained = lookup(rows, "movie_id", *by_movie, *([catalogue(movies, *derived)] if derived else []))
-        if "years_since" in derived:
+        missing = [factor for factor in tables if factor not in rows.columns]
+        if missing:
+            if movies is None:
+                raise ValueError(f"the movies are needed to derive {missing}")
+            by_movie.append(catalogue(movies, *missing).drop(*(set(rows.columns) - {"movie_id"})))
+
+        hot_ids = HotKeys(rows)
+        explained = lookup(rows, "movie_id", *by_movie, hot=hot_ids)
+        if "years_since" in missing:
             explained = with_age(explained)
-        hot = HotKeys(explained)
+        hot_levels = HotKeys(explained)
         for factor, table in tables.items():
-            explained = lookup(explained, factor, table, match_nulls=True, hot=hot)
-        explained = lookup(explained, "user_id", *by_user, hot=HotKeys(rows))
-        return explained.select(*rows.columns, *self._columns)
+            explained = lookup(explained, factor, table, match_nulls=True, hot=hot_levels)
+        return lookup(explained, "user_id", *by_user, hot=hot_ids).select(*rows.columns, *self._columns)
 
     @property
     def prediction(self) -> Column:

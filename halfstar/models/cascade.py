@@ -171,6 +171,8 @@ def tune(
     by_catalogue = [stage for stage in stages if stage.factor in CATALOGUE_FACTORS]
     if not by_id or by_id + by_catalogue != list(stages) or len({stage.factor for stage in stages}) < len(stages):
         raise ValueError(f"stages must be some of {list(ID_FACTORS)}, then any of {list(CATALOGUE_FACTORS)}, each once")
+    if by_catalogue and movies is None:
+        raise ValueError("the movies are needed to fit catalogue factors")
 
     rows = stack(*(table.select(*RATING_COLUMNS) for table in (training, validation) if table is not None))
     moments, mu = centred_moments(rows, by_id[0].factor)

@@ -27,11 +27,11 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_indicators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every rating one 0/1 indicator per single genre. Writes their order as `genre_vocabulary`."""
-    ratings = read_table(spark, data_dir, "ratings")
-    movies = materialize(_rated_movies(spark, data_dir))
+    movies = _rated_movies(spark, data_dir)
     vocabulary, width = encoding.genre_vocabulary(movies)
     vocabulary = publish(vocabulary, f"{output_folder(spark, output_dir)}/genre_vocabulary")
-    return lookup(ratings, "movie_id", materialize(encoding.genre_indicators(movies, vocabulary, width)))
+    by_movie = materialize(encoding.genre_indicators(movies, vocabulary, width))
+    return lookup(read_table(spark, data_dir, "ratings"), "movie_id", by_movie, hot=HotKeys(movies, F.col("count")))
 
 
 def one_hot_genres(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,11 +39,11 @@ def one_hot_genres(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes the positions as `genre_combinations`.
     """
-    movies = materialize(_rated_movies(spark, data_dir))
+    movies = _rated_movies(spark, data_dir)
     positions, width = encoding.sorted_levels(movies, "genres", "hot_index", start=0)
     positions = publish(positions, f"{output_folder(spark, output_dir)}/genre_combinations")
     by_movie = materialize(lookup(movies, "genres", positions).drop("genres"))
-    coded = lookup(read_table(spark, data_dir, "ratings"), "movie_id", by_movie)
+    coded = lookup(read_table(spark, data_dir, "ratings"), "movie_id", by_movie, hot=HotKeys(movies, F.col("count")))
     return coded.select(*RATING_COLUMNS, F.lit(width).alias("width"), F.col("hot_index").cast("int"))
 
 
@@ -52,7 +52,7 @@ def encode_categories(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Writes `levels`, with one table for each of the three columns.
     """
-    rated_movies = materialize(_rated_movies(spark, data_dir))
+    rated_movies = _rated_movies(spark, data_dir)
     numbered = run_together(
         spark,
         partial(encoding.sorted_levels, read_table(spark, data_dir, "ratings"), "user_id", "user_code"),
@@ -71,6 +71,6 @@ def encode_categories(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every movie id of the log with its genres. Encoding these is far cheaper than encoding ratings."""
-    rated = read_table(spark, data_dir, "ratings").select("movie_id").distinct()
-    return rated.join(read_table(spark, data_dir, "movies").drop("title"), "movie_id", "left")
+    """Every movie of the log with its `count` and genres, stored. They are far cheaper to encode than ratings."""
+    rated = read_table(spark, data_dir, "ratings").groupBy("movie_id").count()
+    return materialize(rated.join(read_table(spark, data_dir, "movies").drop("title"), "movie_id", "left"))

@@ -39,7 +39,8 @@ def check_holdout(ratings: DataFrame, sets: DataFrame) -> None:
     """Raise unless `sets` has exactly the rows of `ratings` and the hold-out has no id of its own."""
 
     def contents(rows: DataFrame) -> tuple:
-        return rows.agg(F.count("*"), F.sum(F.hash(*RATING_COLUMNS))).first()
+        # Sixteen bits of each row's hash keep the checksum of 10^14 rows from overflowing.
+        return rows.agg(F.count("*"), F.sum(F.shiftright(F.hash(*RATING_COLUMNS), 16))).first()
 
     unseen = cold_values(sets, F.col("split") == "holdout", ["user_id", "movie_id"])
     before, after, (users, movies) = run_together(

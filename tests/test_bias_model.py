@@ -8,9 +8,10 @@ from halfstar.models.cascade import DEFAULT_STAGES, Stage, tune
 from halfstar.models.converged import fit_converged
 from halfstar.models.evaluation import prediction_error
 from halfstar.models.resampling import ResampleScores, Trials
+from halfstar.operators.enrich import enrich
 from halfstar.plans import scoring, scoring_sql, tuning
 from halfstar.sources.published import read_published
-from halfstar.sources.tables import RATING_SCHEMA, read_rated, small_table
+from halfstar.sources.tables import RATING_SCHEMA, read_rated, read_table, small_table
 from tests.comparing import assert_same_rows, frame, run_sql
 from tests.expectations import rmse
 
@@ -88,6 +89,18 @@ def test_stages_may_come_in_another_order(spark, small_dir):
     assert (rows.rating - rows.prediction).groupby(rows.genres, dropna=False).mean().abs().max() < 1e-9
 
 
+def test_rows_may_bring_some_catalogue_factors_but_the_rest_need_the_movies(spark, awkward_dir):
+    ratings, movies = read_rated(spark, awkward_dir), read_table(spark, awkward_dir, "movies")
+    stages = [Stage(factor, (1.0,)) for factor in ("movie_id", "release_year", "years_since")]
+    model = tune(ratings, None, movies, stages).model
+    dated = enrich(ratings, movies, "release_year")
+    assert_same_rows(model.predict(dated, movies).drop("release_year"), model.predict(ratings, movies))
+    with pytest.raises(ValueError, match="movies are needed"):
+        model.predict(dated)
+    with pytest.raises(ValueError, match="movies are needed"):
+        tune(ratings, None, stages=stages)
+
+
 def test_another_run_scores_with_the_saved_model(spark, small_dir, output_dir):
     stages = frame(tuning.fit_bias_model(spark, small_dir, output_dir)).sort_values("stage")
     curves = frame(read_published(spark, f"{output_dir}/tuning_curves")).sort_values("stage")
