@@ -7,6 +7,7 @@ most of their ratings in common. Conjugate directions (Hestenes and Stiefel, 195
 
 import logging
 import math
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from halfstar.models.bias import BiasModel, Effect
 from halfstar.models.cascade import MOVIE_SHRINKAGE, USER_SHRINKAGE
 from halfstar.models.moments import centred_moments, shrunken_effect, stack
-from halfstar.operators.joins import HotKeys, lookup
+from halfstar.operators.joins import RepeatedLookup
 from halfstar.sources.scratch import materialize, materialize_with
 
 logger = logging.getLogger(__name__)
@@ -30,14 +31,24 @@ def fit_converged(
     """Minimise the squared error plus `lam` times each side's squared effects, with mu fixed.
 
     The user effects returned are exactly the best for the movie effects returned, and refitting
-    the movies against them would `move` none by more than `tolerance`.
+    the movies against them would move none by more than `tolerance`.
     """
     rows = stack(ratings.select("user_id", "movie_id", "rating"))
     moments, mu = centred_moments(rows, "movie_id")
-    sides, residual = _Sides(rows, movie_lam, user_lam), F.col("residual") - mu
-    effect, move, direction, weight = F.col("effect"), F.col("move"), F.col("direction"), F.col("n") + movie_lam
-
-    movies = moments.select("movie_id", "n", shrunken_effect(movie_lam).alias("effect"))
+    start = moments.select("movie_id", "n", shrunken_effect(movie_lam).alias("effect"))
+    residual, weight = F.col("residual") - mu, F.col("n") + movie_lam
+    with closing(_Sides(rows, movie_lam, user_lam)) as sides:
+        movies = _search(sides, start, residual, weight, tolerance, max_iterations)
+        users = sides.fit_users(movies, F.col("effect"), residual)
+    levels = movies.select("movie_id", "n", (weight * F.col("effect")).alias("sums"), "effect")
+    return BiasModel(mu, (Effect("movie_id", movie_lam, levels), Effect("user_id", user_lam, users)))
+
+
+def _search(
+    sides: "_Sides", movies: DataFrame, residual: Column, weight: Column, tolerance: float, max_iterations: int
+) -> DataFrame:
+    """Improve the movies' `effect` until a refit would `move` none of them by more than `tolerance`."""
+    effect, move, direction = F.col("effect"), F.col("move"), F.col("direction")
     movies = materialize(sides.refit_movies(movies, effect, residual))
     movies = movies.withColumns({"move": F.col("refitted") - effect, "direction": F.lit(0.0)})
     last_size = math.inf
@@ -45,9 +56,7 @@ def fit_converged(
         largest_move, size = movies.agg(F.max(F.abs(move)), F.sum(weight * move * move)).first()
         logger.info("iteration %d: a refit would move a movie by up to %.2g", iteration, largest_move)
         if largest_move <= tolerance:
-            users = sides.fit_users(movies, effect, residual)
-            levels = movies.select("movie_id", "n", (weight * effect).alias("sums"), "effect")
-            return BiasModel(mu, (Effect("movie_id", movie_lam, levels), Effect("user_id", user_lam, users)))
+            return movies
 
         movies = movies.withColumn("direction", move + size / last_size * direction).drop("refitted")
         # Refitting is linear, so without the ratings it tells how much of `move` a unit step uses up.
@@ -63,8 +72,8 @@ class _Sides:
     """Fits the users or the movies to a `target` per rating, less what the other side explains."""
 
     def __init__(self, rows: DataFrame, movie_lam: float, user_lam: float):
-        self._rows, self._hot = rows, HotKeys(rows)
         self._lams = {"movie_id": movie_lam, "user_id": user_lam}
+        self._rows_by = {key: RepeatedLookup(rows, key) for key in self._lams}
 
     def fit_users(self, movies: DataFrame, movie_effect: Column, target: Column) -> DataFrame:
         """The stored `(user_id, n, sums, effect)`, from one pass."""
@@ -76,7 +85,11 @@ class _Sides:
         refitted = self._fit("movie_id", users, target).select("movie_id", F.col("effect").alias("refitted"))
         return movies.join(refitted, "movie_id")
 
+    def close(self) -> None:
+        for rows in self._rows_by.values():
+            rows.close()
+
     def _fit(self, factor: str, others: DataFrame, target: Column) -> DataFrame:
-        joined = lookup(self._rows, others.columns[0], others, hot=self._hot)
+        joined = self._rows_by[others.columns[0]].join(others)
         levels = joined.groupBy(factor).agg(F.count("*").alias("n"), F.sum(target - F.col("effect")).alias("sums"))
         return levels.withColumn("effect", shrunken_effect(self._lams[factor]))

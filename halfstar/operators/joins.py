@@ -101,6 +101,34 @@ def keep_matching(rows: DataFrame, key: str, table: DataFrame, hot: HotKeys | No
     return joined.where("_matched").drop("_matched")
 
 
+class RepeatedLookup:
+    """`lookup` for a loop that joins the same rows to a new table every time.
+
+    The first table that is too large to broadcast has the rows shuffled, sorted and cached. From
+    then on only the tables are shuffled. `close` frees the cache.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, hot: HotKeys | None = None):
+        self._rows, self._key, self._hot = rows, key, hot or HotKeys(rows)
+        self._placed: DataFrame | None = None
+
+    def join(self, table: DataFrame) -> DataFrame:
+        """All rows, with the columns of `table`."""
+        if fits_broadcast(table):
+            return lookup(self._rows, self._key, table)
+        keys = [self._key, "_salt"]
+        if self._placed is None:
+            salted = self._hot.salted(self._rows, self._key)
+            placed = salted.repartition(shuffle_partitions(salted.sparkSession), *keys)
+            self._placed = placed.sortWithinPartitions(*keys).persist()
+        return self._placed.join(self._hot.copied(table, self._key), keys, "left").drop("_salt")
+
+    def close(self) -> None:
+        """Free the cached rows, if any."""
+        if self._placed is not None:
+            self._placed.unpersist()
+
+
 def _left_join(rows: DataFrame, table: DataFrame, keys: list[str], match_nulls: bool) -> DataFrame:
     if not match_nulls:
         return rows.join(table, keys, "left")
