@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.enrich import catalogue, with_age
-from halfstar.operators.joins import HotKeys, lookup
+from halfstar.operators.joins import HotKeys, fits_broadcast, lookup
 from halfstar.sources.published import current_version, publish_together
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 
 # The factors a model can use, with their types. Ratings carry the first two themselves.
@@ -56,14 +57,17 @@ class BiasModel:
         }
         by_movie = [tables.pop("movie_id")] if "movie_id" in tables else []
         by_user = [tables.pop("user_id")] if "user_id" in tables else []
-        missing = [factor for factor in tables if factor not in rows.columns]
+        missing, of_unlisted = [factor for factor in tables if factor not in rows.columns], {}
         if missing:
             if movies is None:
                 raise ValueError(f"the movies are needed to derive {missing}")
-            by_movie.append(catalogue(movies, *missing).drop(*(set(rows.columns) - {"movie_id"})))
+            described = catalogue(movies, *missing).drop(*(set(rows.columns) - {"movie_id"}))
+            if "genres" in missing and not fits_broadcast(tables["genres"]):
+                described, of_unlisted = _genre_effect_per_movie(described, tables.pop("genres"))
+            by_movie.append(described)
 
         hot_ids = HotKeys(rows)
-        explained = lookup(rows, "movie_id", *by_movie, hot=hot_ids)
+        explained = lookup(rows, "movie_id", *by_movie, hot=hot_ids).withColumns(of_unlisted)
         if "years_since" in missing:
             explained = with_age(explained)
         hot_levels = HotKeys(explained)
@@ -125,3 +129,14 @@ class BiasModel:
     @property
     def _columns(self) -> list[str]:
         return [EFFECT_COLUMNS[effect.factor] for effect in self.effects]
+
+
+def _genre_effect_per_movie(described: DataFrame, effects: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """Give the movies their genre effect in place of `genres`, which spares the ratings a shuffle.
+
+    Also returns that column for after the join: an unlisted movie has the effect of null genres.
+    """
+    name = EFFECT_COLUMNS["genres"]
+    listed = lookup(described, "genres", effects, match_nulls=True).drop("genres").withColumn("_listed", F.lit(True))
+    of_null_genres = effects.where(F.isnull("genres")).select(name).scalar()
+    return materialize(listed), {name: F.when(F.col("_listed"), F.col(name)).otherwise(of_null_genres)}

@@ -23,39 +23,15 @@ PROFILED_GENRES = {"n_drama": "Drama", "n_comedy": "Comedy", "n_thriller": "Thri
 def profile_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the standard questions in one row: size, density, star and genre counts, and favourites."""
     ratings, movies = read_rated(spark, data_dir), read_table(spark, data_dir, "movies")
-    n_ratings = F.col("n_ratings")
-
-    def rows_where(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, n_ratings)))
-
-    def commonest(column: str) -> Column:
-        return F.min(F.when(F.isnotnull(column), F.struct(-n_ratings, column)))[column]
-
-    by_stars = rating_totals(ratings, "rating").agg(
-        F.struct(
-            *(rows_where(F.col("rating") == stars).alias(name) for name, stars in PROFILED_STARS.items()),
-            rows_where(is_whole_star("rating")).alias("n_whole"),
-            rows_where(~is_whole_star("rating")).alias("n_half"),
-            commonest("rating").alias("top_rating"),
-        )
-    )
-    by_title = merge_totals(
-        rating_totals(ratings, "movie_id").join(movies, "movie_id", "left"),
-        "title",
-        F.count("*").alias("n_movies"),
-        *(rows_where(has_genre("genres", genre)).alias(name) for name, genre in PROFILED_GENRES.items()),
-    )
-    totals = by_title.agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_ratings", "n_movies", *PROFILED_GENRES)),
-        commonest("title").alias("top_title"),
-    )
     users = ratings.agg(F.count_distinct("user_id"))
-    return totals.withColumns({"n_users": users.scalar(), "stars": by_stars.scalar()}).select(
+    stars = _star_profile(ratings).select(F.struct("*"))
+    answers = _title_profile(ratings, movies).withColumns({"n_users": users.scalar(), "stars": stars.scalar()})
+    return answers.select(
         "n_ratings",
         F.lit(len({*ratings.columns, *movies.columns})).alias("n_columns"),
         "n_movies",
         "n_users",
-        F.try_divide(n_ratings, F.col("n_users").cast("double") * F.col("n_movies")).alias("density"),
+        F.try_divide("n_ratings", F.col("n_users").cast("double") * F.col("n_movies")).alias("density"),
         *(f"stars.{name}" for name in (*PROFILED_STARS, "n_whole", "n_half")),
         *PROFILED_GENRES,
         "top_title",
@@ -136,6 +112,37 @@ def movie_mean_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.mean_histogram(_movie_totals(spark, data_dir), "n_movies")
 
 
+def _star_profile(ratings: DataFrame) -> DataFrame:
+    return rating_totals(ratings, "rating").agg(
+        *(_rows_where(F.col("rating") == stars).alias(name) for name, stars in PROFILED_STARS.items()),
+        _rows_where(is_whole_star("rating")).alias("n_whole"),
+        _rows_where(~is_whole_star("rating")).alias("n_half"),
+        _commonest("rating").alias("top_rating"),
+    )
+
+
+def _title_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    by_title = merge_totals(
+        rating_totals(ratings, "movie_id").join(movies, "movie_id", "left"),
+        "title",
+        F.count("*").alias("n_movies"),
+        *(_rows_where(has_genre("genres", genre)).alias(name) for name, genre in PROFILED_GENRES.items()),
+    )
+    return by_title.agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_ratings", "n_movies", *PROFILED_GENRES)),
+        _commonest("title").alias("top_title"),
+    )
+
+
+def _rows_where(condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col("n_ratings"))))
+
+
+def _commonest(column: str) -> Column:
+    """The non-null value with the most ratings, the least of several."""
+    return F.min(F.when(F.isnotnull(column), F.struct(-F.col("n_ratings"), column)))[column]
+
+
 def _user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_totals(read_rated(spark, data_dir), "user_id")
 

@@ -25,31 +25,14 @@ def audit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row may count under several findings. Repeats are the rows beyond the first.
     """
-    rows = labelled("dataset", {name: read_table(spark, data_dir, name) for name in RATING_TABLES})
-    variants = rows.groupBy("dataset", *RATING_COLUMNS).count()
-    pairs = variants.groupBy("dataset", "user_id", "movie_id").agg(
-        F.sum(F.col("count") - 1).alias("repeated_row"), (F.sum("count") - 1).alias("repeated_pair")
-    )
-
-    yearly = rows.groupBy("dataset", "movie_id", utc_year("rated_at").alias("year")).agg(
-        F.count("*").alias("n_rows"), F.count_if(F.isnull("rating")).alias("null_rating")
-    )
-    listed = catalogue(read_table(spark, data_dir, "movies"), "release_year").withColumn("listed", F.lit(True))
-    conditions = {
-        "null_time": F.isnull("year"),
-        "unlisted_movie": F.isnull("listed"),
-        "no_release_year": F.col("listed") & F.isnull("release_year"),
-        "rated_before_release": F.col("year") < F.col("release_year"),
-    }
-    dated = yearly.join(listed, "movie_id", "left").withColumns(
-        {finding: F.when(condition, F.col("n_rows")) for finding, condition in conditions.items()}
-    )
-
-    every_dataset = small_table(spark, [(name,) for name in RATING_TABLES], "dataset string")
-    counts = every_dataset.unionByName(pairs, allowMissingColumns=True).unionByName(dated, allowMissingColumns=True)
-    totals = counts.groupBy("dataset").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in (*FINDINGS, "n_rows")))
-    findings = totals.unpivot(["dataset", "n_rows"], list(FINDINGS), "finding", "n_found")
-    return findings.select("dataset", "finding", "n_found", "n_rows")
+    # The tables go by number until the end, which keeps their names out of the shuffles.
+    rows = labelled("table", dict(enumerate(read_table(spark, data_dir, name) for name in RATING_TABLES)))
+    counts = small_table(spark, [(number,) for number in range(len(RATING_TABLES))], "table int")
+    for part in (_repeats(rows), _faults(rows, read_table(spark, data_dir, "movies"))):
+        counts = counts.unionByName(part, allowMissingColumns=True)
+    totals = counts.groupBy("table").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in (*FINDINGS, "n_rows")))
+    findings = totals.unpivot(["table", "n_rows"], list(FINDINGS), "finding", "n_found")
+    return findings.select(F.get(F.lit(list(RATING_TABLES)), "table").alias("dataset"), "finding", "n_found", "n_rows")
 
 
 def shared_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +47,27 @@ def shared_titles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("mean_rating").alias("highest_mean"),
     )
     return titles.where(F.col("n_movies") > 1)
+
+
+def _repeats(rows: DataFrame) -> DataFrame:
+    """Both kinds of repeats, per table, user and movie."""
+    variants = rows.groupBy("table", *RATING_COLUMNS).count()
+    return variants.groupBy("table", "user_id", "movie_id").agg(
+        F.sum(F.col("count") - 1).alias("repeated_row"), (F.sum("count") - 1).alias("repeated_pair")
+    )
+
+
+def _faults(rows: DataFrame, movies: DataFrame) -> DataFrame:
+    """`n_rows` and all other findings, per table, movie and year."""
+    yearly = rows.groupBy("table", "movie_id", utc_year("rated_at").alias("year")).agg(
+        F.count("*").alias("n_rows"), F.count_if(F.isnull("rating")).alias("null_rating")
+    )
+    listed = catalogue(movies, "release_year").withColumn("listed", F.lit(True))
+    conditions = {
+        "null_time": F.isnull("year"),
+        "unlisted_movie": F.isnull("listed"),
+        "no_release_year": F.col("listed") & F.isnull("release_year"),
+        "rated_before_release": F.col("year") < F.col("release_year"),
+    }
+    found = {finding: F.when(condition, F.col("n_rows")) for finding, condition in conditions.items()}
+    return yearly.join(listed, "movie_id", "left").withColumns(found)
