@@ -25,7 +25,10 @@ def with_age(ratings: DataFrame) -> DataFrame:
 
 
 def enrich(ratings: DataFrame, movies: DataFrame, *columns: str, hot: HotKeys | None = None) -> DataFrame:
-    """Add the named `MOVIE_COLUMNS`, by default all, to every rating; null for unlisted movies."""
+    """Add the named `MOVIE_COLUMNS`, by default all, to every rating; null for unlisted movies.
+
+    `hot` is as for `lookup`.
+    """
     columns = columns or MOVIE_COLUMNS
     joined = lookup(ratings, "movie_id", catalogue(movies, *columns), hot=hot)
     return (with_age(joined) if "years_since" in columns else joined).select(*ratings.columns, *columns)

@@ -76,7 +76,8 @@ def lookup(
 
     A table within the broadcast threshold is broadcast. Larger ones share one shuffle of `rows`,
     in which the rows of each hot key are spread over several tasks and only the table rows of
-    those keys are copied. Pass `hot` to count the hot keys once for a chain or loop of lookups.
+    those keys are copied. Finding the hot keys takes a pass over `rows`; pass `hot` to find them in
+    a cheaper table, or only once for several lookups.
     """
     added = [column for table in tables for column in table.columns if column != key]
     joined, large = rows, []

@@ -11,6 +11,7 @@ from halfstar.models.moments import lambda_grid
 from halfstar.operators.splits import per_user_split
 from halfstar.plans import features, profiles, rankings
 from halfstar.sources.tables import read_rated
+from halfstar.streaming.feed import rating_feed
 from tests.comparing import assert_same_rows, plan_of
 
 
@@ -35,6 +36,11 @@ def test_a_ranking_per_group_is_cut_before_the_shuffle(spark, small_dir):
     assert re.search("WindowGroupLimit .* Partial", plan_of(rankings.top_movies_per_genre(spark, small_dir)))
 
 
+def test_the_feed_combines_copies_of_an_event_before_the_shuffle(spark, small_dir, capsys):
+    rating_feed(spark, small_dir).explain()
+    assert re.search(r"Exchange hashpartitioning\(event_id.*\n.*HashAggregate.*partial_min", capsys.readouterr().out)
+
+
 def test_a_finer_grid_takes_no_more_spark_jobs(spark, small_dir):
     def count_jobs(grid):
         group = uuid4().hex

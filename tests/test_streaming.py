@@ -74,6 +74,7 @@ def test_plain_files_are_picked_up_as_they_arrive(spark, tmp_path, output_dir):
     folder = tmp_path / "rating_files"
     folder.mkdir()
     assert jobs.stream_load_rating_files(spark, str(tmp_path), output_dir).isEmpty()
+    # The lines, one of them blank, are made up for the test.
     (folder / "monday.dat").write_text("1::2::3.5::40\n\n1::2::1::50\n")
     assert jobs.stream_load_rating_files(spark, str(tmp_path), output_dir).collect() == [("monday.dat", 2, 1, 4.5, 50)]
 
