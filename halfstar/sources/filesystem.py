@@ -7,13 +7,13 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     if not filesystem.exists(location):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
@@ -21,32 +21,33 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if one is there."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     filesystem.create(location, False).close()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     filesystem.mkdirs(location)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Move a file or folder to an unused path on the same file system."""
-    filesystem, location = _locate(spark, path)
-    if not filesystem.rename(location, _locate(spark, new_path)[1]):
+    filesystem, location = locate(spark, path)
+    if not filesystem.rename(location, locate(spark, new_path)[1]):
         raise OSError(f"could not move {path} to {new_path}")
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a new, uniquely named folder in `parent` that lasts as long as the application."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
     return path
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for `path`, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,10 +3,11 @@
 import tempfile
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from halfstar.sources.filesystem import make_temporary_folder
+from halfstar.sources.filesystem import locate, make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -18,6 +19,7 @@ PARQUET_OPTIONS = {
 }
 
 _application_folders: dict[tuple[str, str], str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,7 +60,17 @@ def materialize(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
     path = scratch_path(spark, "table")
     table.write.options(**PARQUET_OPTIONS).parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    written = spark.read.schema(table.schema).parquet(path)
+    _table_folders[written] = path
+    return written
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that `materialize` returned and that nothing will read again. Any other table is left alone."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            filesystem, location = locate(table.sparkSession, folder)
+            filesystem.delete(location, True)
 
 
 def materialize_with(table: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
