@@ -1,9 +1,10 @@
 """Removing lines that repeat across a corpus, exactly or nearly, by MinHash over character shingles.
 
-Signatures use one-permutation hashing with rotation (Shrivastava and Li, 2014): shingles are hashed
-once onto a ring, and each value of the signature is the first hash after a fixed point of the ring.
-Two lines agree in a value with the probability of their Jaccard similarity. Everything here is
-DataFrame operations, and only the lines that have a near match are ever shuffled as text.
+Signatures use one-permutation hashing (Li, Owen and Zhang, 2012): every shingle is hashed once, the
+hashes' range is cut into bins, and each value of the signature is the least hash of one bin, or of
+the nearest bin that has any. Two lines agree in a value with the probability of their Jaccard
+similarity. Everything here is DataFrame operations, and only lines that share a bucket with a
+different line are ever shuffled as text.
 """
 
 from dataclasses import dataclass
@@ -14,11 +15,15 @@ from pyspark.sql import functions as F
 from halfstar.llm.components import connected_components, with_root
 from halfstar.llm.spans import CHARACTER_BYTES, FIXED_WIDTH, let
 from halfstar.llm.sparse_joins import attach, matching
-from halfstar.operators.joins import HotKeys, keep_matching, lookup
+from halfstar.operators.joins import keep_matching, lookup
 from halfstar.operators.ranking import top_per_group
 from halfstar.sources.scratch import materialize, materialize_with, release
 from halfstar.sources.tables import small_table
 
+# Shingles whose hashes are compared in one row. Few rows make the aggregation cheap, and small ones let it be compiled.
+SHINGLES_PER_ROW = 16
+HASH_BITS = 24
+
 # How many lines of each bucket are compared with the rest in the first round, the second, and all later ones.
 PIVOTS_BY_ROUND = (1, 32, 1000)
 
@@ -62,21 +67,24 @@ def drop_repeated_lines(documents: DataFrame, likeness: Likeness = Likeness()) -
     return surviving.withColumn("text", _remaining_text(F.col(removed))).drop(removed)
 
 
-def with_buckets(lines: DataFrame, likeness: Likeness) -> DataFrame:
-    """Replace each `line` by a row for each `band` of its signature, with that band's hash as `bucket`."""
-    others, n_values = [name for name in lines.columns if name != "line"], likeness.n_bands * likeness.band_size
-    points = F.array(*(F.lit(-(2**63) + index * (2**64 // n_values)).cast("bigint") for index in range(n_values)))
-    hashes = let(F.encode("line", FIXED_WIDTH), lambda fixed_width: _shingle_hashes(fixed_width, likeness.shingle))
-    rings = lines.select(*others, F.sort_array(hashes).alias("ring"))
-    merged = rings.withColumn("merged", F.sort_array(F.concat("ring", points)))
+def signatures(lines: DataFrame, likeness: Likeness) -> DataFrame:
+    """For each `line_id` of a table that also has its `line`: `n_copies`, and `buckets`, a hash of each band."""
+    n_bytes, n_values = likeness.shingle * CHARACTER_BYTES, likeness.n_bands * likeness.band_size
+    encoded = lines.select("line_id", F.encode("line", FIXED_WIDTH).alias("bytes"))
+    last = F.greatest(F.length("bytes") - n_bytes + 1, F.lit(1))
+    starts = F.explode(F.sequence(F.lit(1), "last", F.lit(SHINGLES_PER_ROW * CHARACTER_BYTES)))
+    stretches = encoded.withColumn("last", last).withColumn("start", starts)
 
-    def value(index: Column) -> Column:
-        # A point's place among hashes and points, less the points up to it, is the number of hashes before it.
-        return F.col("ring")[(F.array_position("merged", points[index]) - 1 - index) % F.size("ring")]
+    def shingle_hash(number: int) -> Column:
+        start = F.least(F.col("start") + number * CHARACTER_BYTES, "last")
+        return F.shiftrightunsigned(F.xxhash64(F.substring("bytes", start, n_bytes)), 64 - HASH_BITS)
 
-    banded = merged.withColumn("band", F.explode(F.lit(list(range(likeness.n_bands)))))
-    values = [value(F.col("band") + offset) for offset in range(0, n_values, likeness.n_bands)]
-    return banded.select(*others, "band", F.xxhash64("band", *values).alias("bucket"))
+    hashes = {f"hash_{number}": shingle_hash(number) for number in range(SHINGLES_PER_ROW)}
+    bins = [index * 2**HASH_BITS // n_values for index in range(n_values)]
+    values = [F.expr(f"min(least({', '.join(f'{name} ^ {own}' for name in hashes)}))") for own in bins]
+    buckets = F.array(*(F.xxhash64(F.lit(band), *values[band :: likeness.n_bands]) for band in range(likeness.n_bands)))
+    n_copies = F.count_if(F.col("start") == 1)
+    return stretches.withColumns(hashes).groupBy("line_id").agg(n_copies.alias("n_copies"), buckets.alias("buckets"))
 
 
 def _lines() -> Column:
@@ -87,34 +95,30 @@ def _is_filled(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
-def _shingle_hashes(fixed_width: Column, shingle: int) -> Column:
-    n_bytes = shingle * CHARACTER_BYTES
-    starts = F.sequence(F.lit(1), F.greatest(F.length(fixed_width) - n_bytes + 1, F.lit(1)), F.lit(CHARACTER_BYTES))
-    return F.transform(starts, lambda start: F.xxhash64(F.substring(fixed_width, start, n_bytes)))
-
-
 def _with_removals(documents: DataFrame, likeness: Likeness) -> tuple[DataFrame, str]:
     """Add the ascending numbers of the lines to remove, null if there are none; also returns that column's name."""
     numbered = documents.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(_lines()).alias("number", "line"))
     lines = numbered.where(_is_filled(F.col("line"))).withColumn("line_id", F.xxhash64("line"))
-    signed = materialize(with_buckets(lines, likeness))
-    roots = _alike_components(lines, signed.select("line_id", "bucket"), likeness)
-
-    places = signed.where("band = 0").select("line_id", F.struct("doc_id", "number").alias("place"))
-    distinct = places.groupBy("line_id").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    in_component = roots.union(roots.select("root", "root").distinct()).toDF("line_id", "component")
-    repeated = distinct.join(in_component, "line_id", "left").where("n > 1 OR component IS NOT NULL")
-    repeated = materialize(repeated.select("line_id", F.coalesce("component", "line_id").alias("component"), "first"))
-    keepers = materialize(repeated.groupBy("component").agg(F.min("first").alias("keeper")))
-    kept, totals = materialize_with(lookup(repeated, "component", keepers).select("line_id", "keeper"), n=F.count("*"))
-    surplus = keep_matching(matching(places, "line_id", kept, totals["n"]), "line_id", kept).where("place != keeper")
+    signed = materialize(signatures(lines, likeness))
+    banded = signed.select("line_id", F.explode("buckets").alias("bucket"), F.col("line_id").alias("component"))
+    members, n_members = _in_mixed_buckets(banded)
+    suspects = signed.where("n_copies > 1").select("line_id").union(members.select("line_id"))
+    suspects, totals = materialize_with(suspects, n=F.count("*"))
+    places = materialize(matching(lines, "line_id", suspects, totals["n"]))
+    release(signed, suspects)
+
+    roots = _alike_components(members, n_members, places, likeness)
+    placed = places.select("line_id", F.struct("doc_id", "number").alias("place"))
+    placed = materialize(with_root(placed, "line_id", roots, "component"))
+    keepers = materialize(placed.groupBy("component").agg(F.min("place").alias("keeper")))
+    surplus = lookup(placed, "component", keepers).where("place != keeper")
     removals = surplus.groupBy("place.doc_id").agg(F.sort_array(F.collect_set("place.number")))
     result = attach(documents, F.col("doc_id"), removals)
-    release(signed, roots, repeated, keepers, kept)
+    release(places, roots, placed, keepers)
     return result
 
 
-def _alike_components(lines: DataFrame, banded: DataFrame, likeness: Likeness) -> DataFrame:
+def _alike_components(members: DataFrame, n_members: int, lines: DataFrame, likeness: Likeness) -> DataFrame:
     """The components that all verified pairs within buckets would give, without forming all those pairs.
 
     Each round compares a few pivots of every bucket with its lines in other components, and then
@@ -122,13 +126,13 @@ def _alike_components(lines: DataFrame, banded: DataFrame, likeness: Likeness) -
     of near copies, however large, costs about one comparison per line.
     """
     roots = small_table(lines.sparkSession, [], "node bigint, root bigint")
-    members, n_members = _in_mixed_buckets(banded.withColumn("component", F.col("line_id")))
     wanted = matching(lines.select("line_id", "line"), "line_id", members, n_members)
     texts, pivot_counts = materialize(wanted.distinct()), iter(PIVOTS_BY_ROUND)
     while n_members:
         paired = _with_pivots(members, next(pivot_counts, PIVOTS_BY_ROUND[-1]))
-        links, totals = materialize_with(_verified(paired, texts, likeness), n=F.count("*"))
-        earlier = members, paired, links
+        pairs = materialize(paired.select("line_id", F.explode("others").alias("other_id")).distinct())
+        links, totals = materialize_with(_verified(pairs, texts, likeness), n=F.count("*"))
+        earlier = members, paired, pairs, links
         if totals["n"]:
             earlier, roots = (*earlier, roots), connected_components(links.union(roots))
         rest = paired.where("NOT is_pivot").select("line_id", "bucket")
@@ -174,8 +178,7 @@ def _verified(paired: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
         n_both, n_sum = F.size(F.array_intersect(sets[0], sets[1])), F.size(sets[0]) + F.size(sets[1])
         return let(n_both, lambda shared: shared / (n_sum - shared))
 
-    pairs = materialize(paired.select("line_id", F.explode("others").alias("other_id")).distinct())
-    both = lookup(lookup(pairs, "line_id", texts), "other_id", texts.toDF("other_id", "other"), hot=HotKeys(pairs))
+    both = lookup(lookup(pairs, "line_id", texts), "other_id", texts.toDF("other_id", "other"))
     alike = let(F.array(shingles("line"), shingles("other")), similarity) >= likeness.threshold
     return both.where(alike).select("line_id", "other_id")
 
