@@ -12,21 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.components import connected_components, with_root
+from halfstar.llm.components import with_root
+from halfstar.llm.line_components import LineLinker
 from halfstar.llm.spans import CHARACTER_BYTES, FIXED_WIDTH, let
 from halfstar.llm.sparse_joins import attach, matching
 from halfstar.operators.joins import keep_matching, lookup
-from halfstar.operators.ranking import top_per_group
 from halfstar.sources.scratch import materialize, materialize_with, release
-from halfstar.sources.tables import small_table
 
 # Shingles whose hashes are compared in one row. Few rows make the aggregation cheap, and small ones let it be compiled.
 SHINGLES_PER_ROW = 16
 HASH_BITS = 24
 
-# How many lines of each bucket are compared with the rest in the first round, the second, and all later ones.
-PIVOTS_BY_ROUND = (1, 32, 1000)
-
 
 @dataclass(frozen=True)
 class Likeness:
@@ -47,8 +43,8 @@ def dedup_lines(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFr
 
     Lines end at line feeds. Equal lines and lines that are alike form components, and only the first
     line of each stays: that of the smallest `doc_id`, and the earliest there. Blank lines always
-    stay, and a line shorter than a shingle is alike only to its copies. Lines are told apart by a
-    64-bit hash, while similarities are those of the shingles themselves, however long the line.
+    stay, and a line shorter than a shingle is alike only to its copies. Lines and shingles are told
+    apart by 64-bit hashes, and similarities are taken over all shingles, however long the line.
 
     A null text has no lines and stays null. A row without an id stays as it is and removes nothing.
     Repeated rows count as one document and each get its result. Other columns are ignored.
@@ -100,87 +96,32 @@ def _with_removals(documents: DataFrame, likeness: Likeness) -> tuple[DataFrame,
     numbered = documents.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(_lines()).alias("number", "line"))
     lines = numbered.where(_is_filled(F.col("line"))).withColumn("line_id", F.xxhash64("line"))
     signed = materialize(signatures(lines, likeness))
-    banded = signed.select("line_id", F.explode("buckets").alias("bucket"), F.col("line_id").alias("component"))
-    members, n_members = _in_mixed_buckets(banded)
+    members, n_members = _sharing_a_bucket(signed.select("line_id", "n_copies", F.explode("buckets").alias("bucket")))
     suspects = signed.where("n_copies > 1").select("line_id").union(members.select("line_id"))
     suspects, totals = materialize_with(suspects, n=F.count("*"))
     places = materialize(matching(lines, "line_id", suspects, totals["n"]))
     release(signed, suspects)
 
-    roots = _alike_components(members, n_members, places, likeness)
+    texts = matching(places.select("line_id", "line"), "line_id", members, n_members).distinct()
+    texts, totals = materialize_with(texts, n=F.count("*"))
+    roots = LineLinker(texts, totals["n"], likeness.shingle, likeness.threshold).components(members)
     placed = places.select("line_id", F.struct("doc_id", "number").alias("place"))
     placed = materialize(with_root(placed, "line_id", roots, "component"))
     keepers = materialize(placed.groupBy("component").agg(F.min("place").alias("keeper")))
     surplus = lookup(placed, "component", keepers).where("place != keeper")
     removals = surplus.groupBy("place.doc_id").agg(F.sort_array(F.collect_set("place.number")))
     result = attach(documents, F.col("doc_id"), removals)
-    release(places, roots, placed, keepers)
+    release(members, places, texts, roots, placed, keepers)
     return result
 
 
-def _alike_components(members: DataFrame, n_members: int, lines: DataFrame, likeness: Likeness) -> DataFrame:
-    """The components that all verified pairs within buckets would give, without forming all those pairs.
-
-    Each round compares a few pivots of every bucket with its lines in other components, and then
-    takes the pivots out. A bucket is done when what is left of it lies in one component, so a bucket
-    of near copies, however large, costs about one comparison per line.
-    """
-    roots = small_table(lines.sparkSession, [], "node bigint, root bigint")
-    wanted = matching(lines.select("line_id", "line"), "line_id", members, n_members)
-    texts, pivot_counts = materialize(wanted.distinct()), iter(PIVOTS_BY_ROUND)
-    while n_members:
-        paired = _with_pivots(members, next(pivot_counts, PIVOTS_BY_ROUND[-1]))
-        pairs = materialize(paired.select("line_id", F.explode("others").alias("other_id")).distinct())
-        links, totals = materialize_with(_verified(pairs, texts, likeness), n=F.count("*"))
-        earlier = members, paired, pairs, links
-        if totals["n"]:
-            earlier, roots = (*earlier, roots), connected_components(links.union(roots))
-        rest = paired.where("NOT is_pivot").select("line_id", "bucket")
-        members, n_members = _in_mixed_buckets(with_root(rest, "line_id", roots, "component"))
-        release(*earlier)
-    release(members, texts)
-    return roots
-
-
-def _in_mixed_buckets(members: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct rows of the buckets that hold more than one component, and their number."""
-    extremes = members.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("is_mixed"))
-    mixed, totals = materialize_with(extremes.where("is_mixed").select("bucket"), n=F.count("*"))
-    if not totals["n"]:
-        release(mixed)
-        return members.limit(0), 0
-    likely = materialize(matching(members, "bucket", mixed, totals["n"]).distinct())
-    stored, totals = materialize_with(keep_matching(likely, "bucket", mixed), n=F.count("*"))
-    release(mixed, likely)
-    return stored, totals["n"]
-
-
-def _with_pivots(members: DataFrame, n_pivots: int) -> DataFrame:
-    """Store with each member whether it is a pivot of its bucket, and the pivots that it must be compared with."""
-    firsts = top_per_group(members, "bucket", ["line_id"], n_pivots)
-    pivots = materialize(firsts.groupBy("bucket").agg(F.collect_list(F.struct("line_id", "component")).alias("pivots")))
-    others = F.filter("pivots", lambda own: (own["line_id"] < F.col("line_id")) & (own["component"] != F.col("component")))
-    is_pivot = F.array_contains("pivots.line_id", F.col("line_id"))
-    joined = lookup(members, "bucket", pivots)
-    paired = materialize(joined.select("line_id", "bucket", is_pivot.alias("is_pivot"), others["line_id"].alias("others")))
-    release(pivots)
-    return paired
-
-
-def _verified(paired: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs whose exact Jaccard similarity reaches the threshold."""
-
-    def shingles(line: str) -> Column:
-        every = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{likeness.shingle}}}))."), 1)
-        return F.when(F.length(line) < likeness.shingle, F.array(line)).otherwise(F.array_distinct(every))
-
-    def similarity(sets: Column) -> Column:
-        n_both, n_sum = F.size(F.array_intersect(sets[0], sets[1])), F.size(sets[0]) + F.size(sets[1])
-        return let(n_both, lambda shared: shared / (n_sum - shared))
-
-    both = lookup(lookup(pairs, "line_id", texts), "other_id", texts.toDF("other_id", "other"))
-    alike = let(F.array(shingles("line"), shingles("other")), similarity) >= likeness.threshold
-    return both.where(alike).select("line_id", "other_id")
+def _sharing_a_bucket(banded: DataFrame) -> tuple[DataFrame, int]:
+    """The stored rows of all buckets with several lines, and their number."""
+    shared, totals = materialize_with(banded.groupBy("bucket").count().where("count > 1").drop("count"), n=F.count("*"))
+    likely = materialize(matching(banded, "bucket", shared, totals["n"]))
+    members, totals = materialize_with(keep_matching(likely, "bucket", shared), n=F.count("*"))
+    release(shared, likely)
+    return members, totals["n"]
 
 
 def _remaining_text(removed: Column) -> Column:
