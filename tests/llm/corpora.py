@@ -21,6 +21,12 @@ def prose(generator: random.Random, n_words: int) -> str:
     return " ".join("".join(generator.choices("bcdfghjklmnpqrstvwzaeiouéß", k=generator.randint(2, 8))) for _ in range(n_words))
 
 
+def junk(generator: random.Random, n_words: int) -> str:
+    """Prose that is deliberately spoiled by symbols, by shouting or by stuttering."""
+    words = prose(generator, n_words).split()
+    return generator.choice(["$$$ ".join(words), "!! ".join(words).upper(), " ".join(words[:1] * n_words)])
+
+
 def table(spark, rows, schema: str = "doc_id bigint, text string") -> DataFrame:
     """`rows` over several partitions, with an extra column for each of `CLASHING_NAMES`."""
     spread = small_table(spark, rows, schema).coalesce(3)
