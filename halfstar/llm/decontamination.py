@@ -70,7 +70,8 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overl
 
 
 def _n_hit(hits: Column) -> Column:
-    return F.aggregate(hits["spans"], F.lit(0).cast("bigint"), lambda n, span: n + span["end_word"] - span["first_word"])
+    sizes = F.transform(hits["spans"], lambda span: span["end_word"] - span["first_word"])
+    return F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size)
 
 
 def _is_contaminated(hits: Column, overlap: Overlap) -> Column:
@@ -122,7 +123,8 @@ def _search_shard(texts: pa.Array, earlier: pa.Array, phrases: tuple, window: in
     low, high = index.search(symbols, starts, lengths)
     occurs = low < high
     # Equal windows have equal rows, and are located once however many items share them.
-    (low, n_rows, lengths), phrase_of = np.unique(np.stack([low, high - low, lengths])[:, occurs], axis=1, return_inverse=True)
+    found = np.stack([low, high - low, lengths])[:, occurs]
+    (low, n_rows, lengths), phrase_of = np.unique(found, axis=1, return_inverse=True)
     places, phrase = index.locate(ranges(low, n_rows)), np.repeat(np.arange(len(low)), n_rows)
     text = np.searchsorted(words.firsts + np.arange(len(words.firsts)), places, "right") - 1
 
@@ -154,7 +156,9 @@ def _merged_spans(words: Words, starts: np.ndarray, ends: np.ndarray, earlier: p
     opens[1:] = (starts[1:] > ends[:-1]) | (text[1:] != text[:-1])
     text, starts, ends = text[opens], starts[opens], ends[np.roll(opens, -1)]
     fields = (*words.character_spans(starts, ends), starts - words.firsts[text], ends - words.firsts[text])
-    spans = pa.StructArray.from_arrays([own.astype(np.int32) for own in fields], ["start", "end", "first_word", "end_word"])
+    spans = pa.StructArray.from_arrays(
+        [own.astype(np.int32) for own in fields], ["start", "end", "first_word", "end_word"]
+    )
     return _per_text(text, spans, len(earlier))
 
 

@@ -24,7 +24,7 @@ from halfstar.operators.ranking import number_rows
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize, release
 
-NODE_ARRAYS = {"centres": "bigint", "sizes": "bigint", "radii": "double", "first_children": "bigint", "n_children": "bigint"}
+NODE_ARRAYS = dict(centres="bigint", sizes="bigint", radii="double", first_children="bigint", n_children="bigint")
 TREE_TYPE = "struct<points:binary,ids:array<bigint>,weights:array<bigint>,{}>".format(
     ",".join(f"{name}:array<{kind}>" for name, kind in NODE_ARRAYS.items())
 )
@@ -82,7 +82,9 @@ def _trees(distinct: DataFrame, block_size: int) -> DataFrame:
     numbered, _ = number_rows(distinct.drop("digest"), ["space", *direction, "first_id"], "number", start=0)
 
     space_type = distinct.schema["space"].dataType.simpleString()
-    schema = StructType.fromDDL(f"space {space_type}, block bigint, centre array<double>, radius double, tree {TREE_TYPE}")
+    schema = StructType.fromDDL(
+        f"space {space_type}, block bigint, centre array<double>, radius double, tree {TREE_TYPE}"
+    )
     arrow_schema = to_arrow_schema(schema)
 
     def build(block: pa.Table) -> pa.Table:
@@ -105,7 +107,7 @@ def _tree_pairs(trees: DataFrame, threshold: float) -> DataFrame:
     """The `left` and `right` tree of every pair in one space whose roots are near enough to hold a link."""
     ours, theirs = (trees.select("space", F.struct("block", "centre", "radius").alias(side)) for side in ("a", "b"))
     reach = F.col("a.radius") + F.col("b.radius") + float(chord(threshold) + SLACK)
-    near = ours.join(theirs, "space").where((F.col("a.block") <= F.col("b.block")) & (_distance("a.centre", "b.centre") <= reach))
+    near = ours.join(theirs, "space").where("a.block <= b.block").where(_distance("a.centre", "b.centre") <= reach)
     pairs = materialize(near.select(F.col("a.block").alias("left_block"), F.col("b.block").alias("right_block")))
     for side in ("left", "right"):
         pairs = lookup(pairs, f"{side}_block", trees.select("block", "tree").toDF(f"{side}_block", side))

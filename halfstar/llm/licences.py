@@ -92,7 +92,8 @@ class _Scanner:
             for chain in self._chains(matches, self._sizes[template])
         )
         owners, starts, ends = np.array([found[:3] for found in covering], np.int64).reshape(-1, 3).T
-        places = np.transpose(words.character_spans(words.firsts[owners] + starts, words.firsts[owners] + ends)).tolist()
+        origins = words.firsts[owners]
+        places = np.transpose(words.character_spans(origins + starts, origins + ends)).tolist()
         results = [(n_words, []) for n_words in words.counts.tolist()]
         for place, (text, start, end, template, coverage) in zip(places, covering, strict=True):
             results[text][1].append((*place, start, end, template, self._labels[template], coverage))
@@ -111,7 +112,8 @@ class _Scanner:
                 if size >= self._needed[template]:
                     text = int(np.searchsorted(origins, read[n_read - 1], "right")) - 1
                     end = int(read[n_read - 1] + 1 - origins[text])
-                    longest[text, template][end - size, template_end - size] = Chain(end - size, end, template_end, size)
+                    match = Chain(end - size, end, template_end, size)
+                    longest[text, template][match.start, template_end - size] = match
         return {key: sorted(own.values()) for key, own in longest.items()}
 
     def _chains(self, matches: list[Chain], template_size: int) -> Iterator[Chain]:

@@ -17,7 +17,7 @@ from halfstar.operators.ranking import top_per_group
 from halfstar.session import tasks_for
 from halfstar.sources.scratch import materialize, materialize_with, release
 
-# In one round this many of the lines that share a shingle are compared with the others. The rest follow in later rounds.
+# In one round this many of the lines that share a shingle are compared with the others. The rest follow later.
 PIVOTS_PER_ROUND = 1_000
 
 LINES_PER_TASK = 20_000
@@ -81,7 +81,7 @@ class LineLinker:
         line = Window.partitionBy("line_id")
         n_left = F.row_number().over(line.orderBy(F.desc_nulls_last("count"), "shingle"))
         ranked = counted.withColumns({"size": F.count("*").over(line), "n_left": n_left})
-        rarest = ranked.where(F.col("count").isNotNull() & (F.col("n_left") + ROUNDING >= F.col("size") * self._threshold))
+        rarest = ranked.dropna().where(F.col("n_left") + ROUNDING >= F.col("size") * self._threshold)
         prefixes = self._stored(rarest.drop("count").join(lines.drop("line"), "line_id"))
         release(lines, uses, counts)
         return prefixes
@@ -93,7 +93,7 @@ class LineLinker:
         n_needed = (F.col("size") + F.col("other.size")) * self._threshold / (1 + self._threshold)
         has_room = F.least("n_left", "other.n_left") + ROUNDING >= n_needed
         met = hot.salted(entries, "shingle").join(theirs, ["shingle", "_salt"])
-        possible = met.where(has_room & F.expr("component != other.component AND arrays_overlap(buckets, other.buckets)"))
+        possible = met.where(has_room).where("component != other.component AND arrays_overlap(buckets, other.buckets)")
         return possible.select("line_id", F.col("other.line_id").alias("other_id"))
 
     def _united(self, pairs: DataFrame, roots: DataFrame | None = None) -> DataFrame:

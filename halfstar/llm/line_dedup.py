@@ -56,7 +56,7 @@ def dedup_lines(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFr
 
 
 def drop_repeated_lines(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """`documents` with the texts of `dedup_lines` and all other columns unchanged, less those that this leaves blank."""
+    """`documents` with the texts of `dedup_lines` and other columns unchanged, less those that this leaves blank."""
     marked, removed = _with_removals(documents, likeness)
     n_filled = F.size(F.filter(_lines(), _is_filled))
     surviving = marked.where(F.col(removed).isNull() | (F.size(removed) < n_filled))

@@ -101,7 +101,8 @@ def _ticket(recipe: Recipe) -> Column:
 def _schedule(documents: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
     """The queues, and a row for each turn that a document gets within the budget."""
     queues, budget = _queues(documents, recipe)
-    passes = queues.where("size > 0 AND target > 0").withColumn("epoch", F.explode(F.lit(list(range(recipe.max_passes)))))
+    epochs = F.explode(F.lit(list(range(recipe.max_passes))))
+    passes = queues.where("size > 0 AND target > 0").withColumn("epoch", epochs)
     finish = (F.col("epoch") * F.col("source_size") + F.col("words_so_far")) / F.col("target")
     turns = passes.select(finish.alias("finish"), "ticket", "epoch", "words", "size", "source_size", "target")
     placed = _with_position(turns, ["finish", "ticket", "epoch"])

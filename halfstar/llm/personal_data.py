@@ -90,7 +90,7 @@ def _is_valid(kind: str, value: Column) -> Column:
     if kind == "ip":
         return F.forall(F.split(value, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
     if kind == "card":
-        return let(_digits(value), lambda own: F.when(F.length(own).between(16, 19), _passes_luhn(own)).otherwise(False))
+        return F.when(F.length(_digits(value)).between(16, 19), _passes_luhn(_digits(value))).otherwise(False)
     return F.length(_digits(value)).between(8, 15) if kind == "phone" else F.lit(True)
 
 
@@ -120,7 +120,9 @@ def _terms(text: Column) -> Column:
 
 def _mentions(texts: DataFrame, row_key: Column, reach: int) -> DataFrame:
     """A row per mention of an `entity`: the `terms` near it, and `row_key` and `place` to tell it from others."""
-    found = texts.select(row_key.alias("row_key"), "text", F.explode(F.array(find_entities(F.col("text")))).alias("all"))
+    # As the output of a generator, the search is not repeated for the filter below.
+    entities = F.explode(F.array(find_entities(F.col("text"))))
+    found = texts.select(row_key.alias("row_key"), "text", entities.alias("all"))
     margin = F.lit(" " * (reach + 1))
     padded = F.encode(F.concat(margin, _blanked(F.col("text"), F.col("all")), margin), FIXED_WIDTH)
 
@@ -129,7 +131,8 @@ def _mentions(texts: DataFrame, row_key: Column, reach: int) -> DataFrame:
         whole_words = F.regexp_replace(around, rf"\A{TERM}|(?<!{LETTER}){TERM}\z", "")
         value = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(F.lower(span["value"]))
         terms = F.array_distinct(_terms(whole_words))
-        return F.struct(F.xxhash64(span["kind"], value).alias("entity"), span["start"].alias("place"), terms.alias("terms"))
+        entity = F.xxhash64(span["kind"], value)
+        return F.struct(entity.alias("entity"), span["start"].alias("place"), terms.alias("terms"))
 
     described = let(padded, lambda fixed_width: F.transform("all", lambda span: describe(fixed_width, span)))
     return found.where(F.size("all") > 0).select("row_key", F.inline(described))
@@ -139,11 +142,15 @@ def _supported_pairs(mentions: DataFrame, policy: Policy) -> DataFrame:
     """A stored row per document, entity and term near it, for the entities that enough documents mention."""
     places = mentions.groupBy("row_key", "entity", "place", "terms").agg(F.count("*").alias("n_rows"))
     terms = F.array_distinct(F.flatten(F.collect_list("terms")))
-    holders = materialize(places.groupBy("row_key", "entity").agg(F.max("n_rows").alias("n_rows"), terms.alias("terms")))
+    holders = materialize(
+        places.groupBy("row_key", "entity").agg(F.max("n_rows").alias("n_rows"), terms.alias("terms"))
+    )
     counts = holders.groupBy("entity").agg(F.sum("n_rows").alias("n_entity"))
     common = materialize(counts.where(F.col("n_entity") >= policy.min_documents))
     pairs = keep_matching(holders, "entity", common).withColumn("term", F.explode("terms"))
-    stored = materialize(pairs.select("row_key", F.xxhash64("entity", "term").alias("pair"), "term", "n_rows", "n_entity"))
+    stored = materialize(
+        pairs.select("row_key", F.xxhash64("entity", "term").alias("pair"), "term", "n_rows", "n_entity")
+    )
     release(holders, common)
     return stored
 
@@ -162,7 +169,7 @@ def _disclosures(texts: DataFrame, pairs: DataFrame, policy: Policy) -> DataFram
 
 def _term_spans(text: Column, entities: Column, treatment: Column) -> Column:
     terms = matches(_blanked(text, entities), TERM, GENERALISED, treatment.isNotNull())
-    judged = F.transform(terms, lambda span: span.withField("kind", F.try_element_at(treatment, F.lower(span["value"]))))
+    judged = F.transform(terms, lambda term: term.withField("kind", treatment[F.lower(term["value"])]))
 
     def of_kind(spans: Column, kind: str) -> Column:
         return F.filter(spans, lambda span: span["kind"] == kind)

@@ -59,9 +59,10 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document lie in 13-word runs of the benchmark, and a digest of the items they are from."""
+    """How many words of every document lie in 13-word runs of the benchmark, and a digest of the items' ids."""
     found = find_contamination(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
-    items = F.size("items").cast("bigint").alias("n_items"), F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256")
+    digest = F.sha2(F.concat_ws(",", "items"), 256)
+    items = F.size("items").cast("bigint").alias("n_items"), digest.alias("items_sha256")
     return found.select("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
@@ -114,7 +115,8 @@ def _span_report(scanned: DataFrame, base_kinds: Iterable[str]) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.concat_ws(",", texts)
 
     counts = [F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds]
     digest = F.sha2(listed(of_kinds(*base_kinds)), 256)

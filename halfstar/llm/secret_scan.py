@@ -51,7 +51,9 @@ FORMAT_RULES = (
 DEFAULT_RULES = GENERIC_RULES + FORMAT_RULES
 
 
-def scan_secrets(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, index: DataFrame | None = None) -> DataFrame:
+def scan_secrets(
+    documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, index: DataFrame | None = None
+) -> DataFrame:
     """One row per row of `documents`: `doc_id`, the `spans` of its secrets, and its `text` with each as `[KIND]`.
 
     A span has `start`, `end`, `kind` and `value`. Spans are ordered by start and then as the rules
@@ -68,7 +70,8 @@ def scan_secrets(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, in
         raise ValueError("give at least one rule, and each its own kind")
     texts, wanted = documents.select("doc_id", "text"), {}
     if queries:
-        texts, kinds = attach(texts, F.col("doc_id"), candidates(build_index(texts) if index is None else index, queries))
+        postings = build_index(texts) if index is None else index
+        texts, kinds = attach(texts, F.col("doc_id"), candidates(postings, queries))
         wanted = {kind: F.array_contains(kinds, kind) | F.col("doc_id").isNull() for kind in queries}
     found = F.concat(*(rule.find(F.col("text"), wanted.get(rule.kind)) for rule in rules))
     scanned = texts.select("doc_id", "text", F.array_sort(found, lambda a, b: a["start"] - b["start"]).alias("spans"))

@@ -25,7 +25,9 @@ def running_sums(numbers: Column) -> Column:
         reach = F.pow(2, power).cast("int")
         return F.transform(sums, lambda total, index: total + F.coalesce(F.get(sums, index - reach), F.lit(0)))
 
-    return let(numbers, lambda own: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(own) + 1))), own, add_earlier))
+    return let(
+        numbers, lambda own: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(own) + 1))), own, add_earlier)
+    )
 
 
 def matches(text: Column, pattern: str, kind: str, wanted: Column | None = None) -> Column:

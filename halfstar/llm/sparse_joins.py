@@ -26,7 +26,8 @@ class KeyFilter:
         word, bits = self._probe(key)
         their_word, their_bits = unused_name(rows, "word"), unused_name(rows, "bits")
         probed = rows.join(F.broadcast(self._words.toDF(their_word, their_bits)), word == F.col(their_word), "left")
-        return probed.where(F.col(their_bits).bitwiseAND(bits).eqNullSafe(bits) == possible).drop(their_word, their_bits)
+        has_bits = F.col(their_bits).bitwiseAND(bits).eqNullSafe(bits)
+        return probed.where(has_bits == possible).drop(their_word, their_bits)
 
     def _probe(self, key: Column) -> tuple[Column, Column]:
         mixed, bits = F.xxhash64(key), F.lit(0).cast("bigint")

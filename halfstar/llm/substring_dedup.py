@@ -45,7 +45,9 @@ def dedup_substrings(documents: DataFrame, window: int = 20, exchange: Exchange
     spans = F.coalesce(found, F.array().cast(SPANS_TYPE))
     split = marked.select("doc_id", _words().alias("words"), spans.alias("spans"))
     gaps = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.size("words"))
-    kept = F.flatten(F.zip_with(*gaps, lambda start, end: F.slice("words", start + 1, F.greatest(end - start, F.lit(0)))))
+    kept = F.flatten(
+        F.zip_with(*gaps, lambda start, end: F.slice("words", start + 1, F.greatest(end - start, F.lit(0))))
+    )
     return split.withColumn("kept", kept).select(
         "doc_id",
         F.size("words").cast("bigint").alias("n_words"),
@@ -95,7 +97,8 @@ def _with_digests(spans: DataFrame, texts: DataFrame) -> DataFrame:
         return span.withField("digest", F.unhex(F.sha2(passage, 256)))
 
     joined = matching(texts, "doc_id", wanted, totals["n"]).join(wanted, "doc_id")
-    return joined.select(F.inline(let(_words(), lambda words: F.transform("spans", lambda span: digested(words, span)))))
+    digests = let(_words(), lambda words: F.transform("spans", lambda span: digested(words, span)))
+    return joined.select(F.inline(digests))
 
 
 def _verified(paths: DataFrame, texts: DataFrame) -> DataFrame:

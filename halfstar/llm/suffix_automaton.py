@@ -40,7 +40,7 @@ class SuffixAutomaton:
                     yield end, length, state
 
     def occurrences(self, state: int, length: int, shortest: int) -> dict[tuple[int, int], int]:
-        """How many of a stretch's last symbols stand before each `(sequence, end)`, where that is `shortest` or more."""
+        """How many of a stretch's last symbols stand before each `(sequence, end)`, if `shortest` or more."""
         found: dict[tuple[int, int], int] = {}
         while state != ROOT and length >= shortest:
             for place in self._ends[state]:

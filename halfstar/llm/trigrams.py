@@ -52,7 +52,7 @@ def build_index(documents: DataFrame) -> DataFrame:
     Spark pushes the query's trigrams down to the scan. Null ids and null texts have no postings.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), F.lower("text").cast("binary").alias("bytes"))
-    places = texts.select("*", F.explode(F.sequence(F.lit(1), F.greatest(F.length("bytes") - 2, F.lit(1)))).alias("place"))
+    places = texts.withColumn("place", F.explode(F.sequence(F.lit(1), F.greatest(F.length("bytes") - 2, F.lit(1)))))
     keys = _code(F.substring("bytes", F.col("place"), 3)).alias("trigram"), F.shiftright("doc_id", 6).alias("block")
     members = F.bit_or(single_bit(F.col("doc_id").bitwiseAND(63)))
     return places.where("doc_id IS NOT NULL").groupBy(*keys).agg(members.alias("members"))

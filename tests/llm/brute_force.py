@@ -53,7 +53,9 @@ def entities(text):
         ("card", r"[0-9]([ -]?[0-9])+", lambda value: 16 <= len(digits(value)) <= 19 and luhn(digits(value))),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
     ]
-    return [(kind, *m.span()) for kind, pattern, valid in kinds for m in re.finditer(pattern, text or "") if valid(m[0])]
+    return [
+        (kind, *m.span()) for kind, pattern, valid in kinds for m in re.finditer(pattern, text or "") if valid(m[0])
+    ]
 
 
 def words_without_repeats(texts: dict, window):

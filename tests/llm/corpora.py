@@ -18,7 +18,9 @@ ODD_TEXTS = [None, "", " \t\n\n ", "x", "﻿École 😀 naïve café İstanbul\
 
 def prose(generator: random.Random, n_words: int) -> str:
     """Words from a vocabulary that is large enough for no phrase to repeat by chance."""
-    return " ".join("".join(generator.choices("bcdfghjklmnpqrstvwzaeiouéß", k=generator.randint(2, 8))) for _ in range(n_words))
+    return " ".join(
+        "".join(generator.choices("bcdfghjklmnpqrstvwzaeiouéß", k=generator.randint(2, 8))) for _ in range(n_words)
+    )
 
 
 def junk(generator: random.Random, n_words: int) -> str:

@@ -24,10 +24,13 @@ def test_unseen_junk_is_told_from_prose_and_odd_rows_get_a_score(spark):
     texts = [(junk if number % 3 == 0 else prose)(chance, chance.randrange(40, 400)) for number in range(300)]
     rows = with_odd_rows([*texts, prose(chance, 50_000)])
     labels = [(doc_id, int(number % 3 > 0)) for number, (doc_id, _) in enumerate(rows[:150])]
-    model = QualityModel.fit(table(spark, rows), table(spark, [*labels, labels[1], (None, 1), (rows[200][0], None)], LABELS))
+    model = QualityModel.fit(
+        table(spark, rows), table(spark, [*labels, labels[1], (None, 1), (rows[200][0], None)], LABELS)
+    )
     scored = score_quality(table(spark, rows), model).collect()
     predicted = {row["doc_id"]: row["predicted"] for row in scored}
-    assert [predicted[doc_id] for doc_id, _ in rows[150:301]] == [int(number % 3 > 0) for number in range(150, 300)] + [1]
+    expected = [int(number % 3 > 0) for number in range(150, 300)]
+    assert [predicted[doc_id] for doc_id, _ in rows[150:301]] == [*expected, 1]
     assert len(scored) == len(rows) and all(0 <= row["score"] <= 1 for row in scored)
 
 

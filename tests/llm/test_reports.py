@@ -80,7 +80,9 @@ def test_no_line_remains_twice_and_every_lost_line_has_a_likeness(report, texts)
 
 def test_near_duplicates(report, texts):
     prints = {doc_id: brute_force.simhash(text) for doc_id, text in texts.items()}
-    roots = brute_force.components(prints, [(a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 4])
+    roots = brute_force.components(
+        prints, [(a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 4]
+    )
     assert report(reports.near_duplicate_report) == {own: (own, f"{prints[own]:016x}", roots[own]) for own in prints}
 
 
@@ -114,7 +116,9 @@ def test_contamination(report, texts, medium_dir):
 
 def test_every_source_comes_near_its_target(report, texts):
     rows = report(reports.source_mix_report)
-    assert {own: row["size"] for own, row in rows.items()} == {own: len(brute_force.plain_words(texts[own])) for own in texts}
+    assert {own: row["size"] for own, row in rows.items()} == {
+        own: len(brute_force.plain_words(texts[own])) for own in texts
+    }
     targets = {row["source"]: row["target"] for row in rows.values()}
     assert sum(targets.values()) == pytest.approx(sum(row["size"] for row in rows.values()))
     for source, target in targets.items():
@@ -123,12 +127,18 @@ def test_every_source_comes_near_its_target(report, texts):
 
 
 def test_licence_phrases(report, texts):
-    phrases = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
+    phrases = {
+        ("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"
+    }
     rows = report(reports.licence_report)
     assert rows.keys() == texts.keys() and any(row["labels"] != row["base_labels"] for row in rows.values())
     for doc_id, row in rows.items():
         words = brute_force.folded_words(texts[doc_id])
-        found = [(at, phrases[run]) for n in (2, 3) for at, run in enumerate(brute_force.runs(words, n)) if run in phrases]
+        found = [
+            (at, phrases[run]) for n in (2, 3) for at, run in enumerate(brute_force.runs(words, n)) if run in phrases
+        ]
         starts, labels = [at for at, _ in found], sorted({label for _, label in found})
-        assert row[1:6] == (len(words), len(found), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        assert row[1:6] == (
+            len(words), len(found), min(starts, default=None), max(starts, default=None), ",".join(labels)
+        )
         assert set(labels) <= set(row["labels"].split(",")) and (row["score"] > 0) == bool(row["labels"])

@@ -37,9 +37,10 @@ def satisfies(query, text):
     return (all if query.needs_all else any)(satisfies(part, text) for part in query.parts)
 
 
+SHAPES = ["{}{}", "(?:{}|{})", "(?:{})?{}", "(?:{}){{2,}}{}", "({})*{}"]
 PATTERNS = st.recursive(
     st.sampled_from(["a", "B", "abc", "cab", "[ab]", "[^a]", ".", "é", r"\b", r"\w", "(?=a)", "(?!b)"]),
-    lambda inner: st.builds(str.format, st.sampled_from(["{}{}", "(?:{}|{})", "(?:{})?{}", "(?:{}){{2,}}{}", "({})*{}"]), inner, inner),
+    lambda inner: st.builds(str.format, st.sampled_from(SHAPES), inner, inner),
     max_leaves=6,
 )
 
@@ -67,7 +68,9 @@ def test_the_index_chooses_the_texts_that_a_rule_is_run_on(spark):
 
 
 def test_secrets_equal_the_plain_matches_on_odd_rows(spark, no_broadcast, only_built_in_functions):
-    pieces = ["Token", "api_KEY", "paſſwd", "secret", " ", "=", ":", '"', "abc123", "0f" * 8, "AKIA", "QRST5678", "😀", "\n"]
+    pieces = [
+        "Token", "api_KEY", "paſſwd", "secret", " ", "=", ":", '"', "abc123", "0f" * 8, "AKIA", "QRST5678", "😀", "\n"
+    ]
     rows = with_odd_rows(["é token = '" + "ab" * 20, "😀 secret=12345678 " * 5_000, "f" * 300_000, *jumble(pieces, 1)])
     expected = in_order((doc_id, brute_force.generic_secrets(text)) for doc_id, text in rows)
     assert found_spans(scan_secrets(table(spark, rows), GENERIC_RULES), {"assign", "access", "hex"}) == expected
@@ -88,8 +91,12 @@ def test_credentials_of_known_formats_are_redacted(spark):
 
 
 def test_entities_equal_the_plain_matches_on_odd_rows(spark, only_built_in_functions):
-    pieces = ["a", "_", "@", "b.org", ".", "+", "1", "25", "300", "10.0.", " ", "-", "(", "4111 1111 1111 1111", "é", "0000"]
-    long_texts = ["7" * 5_000, "1 " * 100_000, "x@y" + ".z" * 50_000, " ".join(f"m{at}@b.org says" for at in range(3_000))]
+    pieces = [
+        "a", "_", "@", "b.org", ".", "+", "1", "25", "300", "10.0.", " ", "-", "(", "4111 1111 1111 1111", "é", "0000"
+    ]
+    long_texts = [
+        "7" * 5_000, "1 " * 100_000, "x@y" + ".z" * 50_000, " ".join(f"m{at}@b.org says" for at in range(3_000))
+    ]
     rows = with_odd_rows(["😀 a@b.c_d@e.f 0000000000001.2.3.4", *long_texts, *jumble(pieces, 2, 400)])
     expected = in_order((doc_id, brute_force.entities(text)) for doc_id, text in rows)
     assert found_spans(sanitise(table(spark, rows)), ENTITY_PATTERNS) == expected
@@ -99,7 +106,8 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark, no_br
     # Among 1,000 documents the address has a prior of 1%. "Quillfeather" never occurs without it, which
     # discloses all of it. "Brookhollow" does so twice in twelve: log(10/12 / 0.01) / log(100) = 0.96.
     exposing = [f"Write to Quillfeather of Brookhollow at q@example.org, note {at}" for at in range(10)]
-    others = ["Brookhollow is a place"] * 2 + ["Rarelyseen has r@example.org"] + ["Write a note to one of us at home"] * 987
+    others = ["Brookhollow is a place"] * 2 + ["Rarelyseen has r@example.org"]
+    others += ["Write a note to one of us at home"] * 987
     texts = dict(sanitise(table(spark, enumerate(exposing + others))).select("doc_id", "text").collect())
     assert [texts[at] for at in range(10)] == [f"Write to  of [NAME] at [EMAIL], note {at}" for at in range(10)]
     assert [texts[at] for at in range(10, 1_000)] == [text.replace("r@example.org", "[EMAIL]") for text in others]
