@@ -33,7 +33,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     remaining = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return remaining
-    return remaining.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return remaining.withColumn("n_chars", F.coalesce(length, "n_chars"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
