@@ -3,7 +3,7 @@
 Every run of k words is an edge, from the node of its first k - 1 words to that of its last, and a
 document is a walk. An edge's traversals are brought together by its hash, and each one but the
 earliest is paired with an earlier one. There are as many traversals as words, so they are shuffled
-in compressed packets, at about 7 bytes each.
+in compressed packets, at about 6 bytes each. The pairs then travel to their documents likewise.
 
 Repeats are paired wherever they first meet, and only the earliest travels on. An edge that a third
 of all documents share therefore reaches its last bucket once per sender, not once per document.
@@ -18,11 +18,13 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from halfstar.llm.words import VERBATIM, Words, bounded_slices, ranges, run_hashes
+from halfstar.llm.words import MULTIPLIER, VERBATIM, Words, bounded_slices, ranges, run_hashes
 from halfstar.session import shuffle_partitions
 
-PACKET_SCHEMA = "bucket bigint, salt bigint, is_paired boolean, n_rows bigint, packet binary"
+PACKET_FIELDS = dict(bucket=pa.int64(), salt=pa.int64(), is_paired=pa.bool_(), n_rows=pa.int64(), packet=pa.binary())
+PACKET_SCHEMA = from_arrow_schema(pa.schema(PACKET_FIELDS))
 PAIR_COLUMNS = ("doc_id", "start", "source_id", "source_start")
 
 
@@ -41,7 +43,10 @@ class Exchange:
 
 
 def paired_traversals(texts: DataFrame, k: int, exchange: Exchange) -> DataFrame:
-    """A row for each edge at `doc_id` and `start` whose hash also occurs earlier, at `source_id` and `source_start`."""
+    """A row for each edge at `doc_id` and `start` whose hash also occurs earlier, at `source_id` and `source_start`.
+
+    All rows of a document come from one task, which can merge them before any further shuffle.
+    """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_tasks = shuffle_partitions(texts.sparkSession)
     n_buckets = max(math.ceil(n_bytes / exchange.bucket_bytes), 2 * n_tasks)
@@ -52,22 +57,23 @@ def paired_traversals(texts: DataFrame, k: int, exchange: Exchange) -> DataFrame
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for own in bounded_slices(batch["text"], exchange.bucket_bytes // 2):
-                yield _packets(_traversals(batch[own], k, n_hashes), 0, fan_out, n_hops - 1)
+                yield _packets(*_pair_up(_traversals(batch[own], k, n_hashes)), 0, fan_out, n_hops - 1)
 
     def forwarding(hops_left: int):
         def forward(packets: pa.Table) -> pa.Table:
-            unpaired, bucket = _unpacked(packets, is_paired=False), packets["bucket"][0].as_py()
-            onward = pa.table(_packets(unpaired, bucket, fan_out, hops_left))
-            return pa.concat_tables([onward, packets.filter(packets["is_paired"]).cast(onward.schema)])
+            earliest, pairs = _pair_up(_unpacked(packets, is_paired=False))
+            pairs = np.hstack([pairs, _unpacked(packets, is_paired=True)])
+            if hops_left:
+                return pa.table(_packets(earliest, pairs, packets["bucket"][0].as_py(), fan_out, hops_left - 1))
+            return pa.table(_packets(earliest[:, :0], pairs, 0, fan_out, n_hops - 1))
 
         return forward
 
     def receive(packets: pa.Table) -> pa.Table:
-        _, pairs = _pair_up(_unpacked(packets, is_paired=False))
-        return pa.table(list(np.hstack([pairs, _unpacked(packets, is_paired=True)])), list(PAIR_COLUMNS))
+        return pa.table(list(_unpacked(packets, is_paired=True)), list(PAIR_COLUMNS))
 
-    packets = texts.mapInArrow(send, PACKET_SCHEMA)
-    for hops_left in reversed(range(n_hops - 1)):
+    packets, to_edges = texts.mapInArrow(send, PACKET_SCHEMA), range(n_hops - 1, -1, -1)
+    for hops_left in [*to_edges, *to_edges[:-1]]:
         packets = packets.groupBy("bucket", "salt").applyInArrow(forwarding(hops_left), PACKET_SCHEMA)
     return packets.groupBy("bucket", "salt").applyInArrow(receive, ", ".join(f"{name} bigint" for name in PAIR_COLUMNS))
 
@@ -81,7 +87,8 @@ def _traversals(batch: pa.RecordBatch, k: int, n_hashes: np.uint64) -> np.ndarra
     n_edges = np.maximum(words.counts - k + 1, 0)
     firsts = ranges(words.firsts[:-1], n_edges)
     starts = firsts - np.repeat(words.firsts[:-1], n_edges)
-    return np.stack([(hashes[firsts] % n_hashes).view(np.int64), np.repeat(batch["doc_id"].to_numpy(), n_edges), starts])
+    doc_ids = np.repeat(batch["doc_id"].to_numpy(), n_edges)
+    return np.stack([(hashes[firsts] % n_hashes).view(np.int64), doc_ids, starts])
 
 
 def _pair_up(traversals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,22 +105,22 @@ def _pair_up(traversals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(traversals, later, axis=1), pairs.compress((pairs[:2] != pairs[2:]).any(axis=0), axis=1)
 
 
-def _packets(traversals: np.ndarray, bucket: int, fan_out: int, hops_left: int) -> pa.RecordBatch:
-    """Pair what can be paired here, and divide the rest by the next digit of its hashes, which is then left off."""
-    earliest, pairs = _pair_up(traversals)
-    earliest[0], digits = np.divmod(earliest[0], fan_out)
-    by_digit = earliest.take(np.argsort(digits.astype(np.min_scalar_type(fan_out)), kind="stable"), axis=1)
-    parts = np.split(by_digit, np.cumsum(np.bincount(digits, minlength=fan_out))[:-1], axis=1)
+def _packets(traversals: np.ndarray, pairs: np.ndarray, bucket: int, fan_out: int, hops_left: int) -> pa.RecordBatch:
+    """Divide traversals by their hash's next digit, which is then left off, and pairs by one of their document's."""
+    rest, hash_digits = np.divmod(traversals[0], fan_out)
+    document_digits = (pairs[0].view(np.uint64) * MULTIPLIER >> 24) // fan_out**hops_left % fan_out
     rows = []
-    for is_paired, own_parts in ((False, parts), (True, np.array_split(pairs, fan_out, axis=1))):
-        for digit, part in enumerate(own_parts):
+    kinds = (False, np.vstack([rest, traversals[1:]]), hash_digits), (True, pairs, document_digits)
+    for is_paired, columns, digits in kinds:
+        digits = digits.astype(np.min_scalar_type(fan_out))
+        by_digit = columns.take(np.argsort(digits, kind="stable"), axis=1)
+        for digit, part in enumerate(np.split(by_digit, np.cumsum(np.bincount(digits)), axis=1)):
             if part.size:
-                # A bucket on the way holds the traversals of many last ones, and is salted to as many tasks.
+                # A bucket on the way holds the rows of many last ones, and is salted to as many tasks.
                 packet = _pack(part)
                 salt = xxhash.xxh32_intdigest(packet) % fan_out**hops_left
                 rows.append((bucket * fan_out + digit, salt, is_paired, part.shape[1], packet))
-    kinds = {"bucket": pa.int64(), "salt": pa.int64(), "is_paired": pa.bool_(), "n_rows": pa.int64(), "packet": pa.binary()}
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(kinds)))
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(PACKET_FIELDS)))
 
 
 def _pack(columns: np.ndarray) -> bytes:
