@@ -3,11 +3,13 @@
 import hashlib
 import zlib
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from halfstar.llm import reports
-from tests.comparing import assert_plan_scales
+from halfstar.llm import reports, reports_sql
+from tests.comparing import assert_plan_scales, assert_same_rows
 from tests.llm import brute_force
 
 
@@ -59,6 +61,21 @@ def test_span_reports_count_and_digest_the_plain_matches(report, texts, job, fin
         assert bool(row["spans"]) == bool(spans)
 
 
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        (reports.repeated_passage_report, reports_sql.REPEATED_PASSAGES_SQL),
+        (reports.contamination_report, reports_sql.CONTAMINATION_SQL),
+    ],
+    ids=["passages", "contamination"],
+)
+def test_a_report_agrees_with_its_statement(spark, small_dir, job, statement):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.register(name, pq.read_table(f"{small_dir}/{name}.parquet"))
+        assert_same_rows(job(spark, small_dir), pa.table(connection.sql(statement)))
+
+
 def test_repeated_passages(report, texts):
     expected = {}
     for doc_id, kept in brute_force.words_without_repeats(texts, 20).items():
