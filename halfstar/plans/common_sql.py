@@ -20,13 +20,13 @@ def rated(table: str = "ratings") -> str:
     return f"(SELECT * FROM {table} WHERE rating IS NOT NULL)"
 
 
-def enriched(rows: str) -> str:
+def enriched(rows: str, movies: str = "movies") -> str:
     """Rating rows with title, genres, release year and age."""
     age = f"year({utc_time()}) - release_year"
     return f"""(
         SELECT r.*, title, genres, release_year,
                CAST(CASE WHEN {age} < 0 THEN 0 ELSE {age} END AS INTEGER) AS years_since
-        FROM {rows} r LEFT JOIN (SELECT *, {release_year()} AS release_year FROM movies) USING (movie_id))"""
+        FROM {rows} r LEFT JOIN (SELECT *, {release_year()} AS release_year FROM {movies}) USING (movie_id))"""
 
 
 def rmse(error: str) -> str:

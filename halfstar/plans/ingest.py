@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.operators.enrich import enrich
 from halfstar.operators.unions import labelled
@@ -11,9 +12,11 @@ from halfstar.session import run_together
 from halfstar.sources.csv_snapshot import read_snapshot, write_snapshot
 from halfstar.sources.delimited import MOVIE_LINE, RATING_LINE, parse_movies
 from halfstar.sources.published import is_published, publish, read_published
-from halfstar.sources.scratch import output_folder
-from halfstar.sources.tables import read_table
-from halfstar.sources.text_files import delivered_files, read_lines
+from halfstar.sources.scratch import materialize, output_folder, release
+from halfstar.sources.tables import RATING_COLUMNS, read_table
+from halfstar.sources.text_files import delivered_lines, numbered_lines
+
+LAST_SECOND = 2**31 - 1
 
 
 def load_rating_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -22,7 +25,7 @@ def load_rating_files(spark: SparkSession, data_dir: str, output_dir: str | None
     Nothing is trimmed or repaired, and repeated lines stay. Writes `ratings` and `rating_quarantine`.
     """
     output = output_folder(spark, output_dir)
-    lines = read_lines(spark, delivered_files(spark, data_dir, "rating"))
+    lines = delivered_lines(spark, data_dir, "rating")
     ratings, _ = run_together(
         spark,
         partial(publish, RATING_LINE.accepted(lines), f"{output}/ratings"),
@@ -37,7 +40,7 @@ def load_movie_files(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes `movies` and `movie_quarantine`.
     """
     output = output_folder(spark, output_dir)
-    lines = read_lines(spark, delivered_files(spark, data_dir, "movie"))
+    lines = delivered_lines(spark, data_dir, "movie")
     movies, _ = run_together(
         spark,
         partial(publish, parse_movies(lines), f"{output}/movies"),
@@ -48,7 +51,7 @@ def load_movie_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def cast_rating_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salvage what is readable of every delivered rating line; each bad field alone becomes null."""
-    return RATING_LINE.cast_leniently(read_table(spark, data_dir, "rating_lines"), "line_id")
+    return RATING_LINE.cast_leniently(numbered_lines(spark, data_dir, "rating"), "line_id")
 
 
 def quarantine_rating_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,7 +59,7 @@ def quarantine_rating_lines(spark: SparkSession, data_dir: str, output_dir: str
 
     Writes `rejected_rating_lines`.
     """
-    rejected = RATING_LINE.rejected(read_table(spark, data_dir, "rating_lines"))
+    rejected = RATING_LINE.rejected(numbered_lines(spark, data_dir, "rating"))
     return publish(rejected, f"{output_folder(spark, output_dir)}/rejected_rating_lines")
 
 
@@ -93,8 +96,37 @@ def upsert_movies(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Keeps `current_movies`, which the first run starts from `movies`, and writes `rejected_movie_lines`.
     """
+    return _merge_catalogue(data_dir, numbered_lines(spark, data_dir, "movie"), output_folder(spark, output_dir))
+
+
+def ingest_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take in a whole delivery: merge its catalogue, and type, judge and enrich every one of its rating lines.
+
+    No line is dropped. An unreadable field is null, and `reason` says why an invalid line is so. A
+    time outside the 32-bit range gives no age. Keeps `current_movies` as `upsert_movies` does, and
+    writes `ingested_ratings`, `rating_quarantine` and `rejected_movie_lines`, which a rerun replaces.
+    """
     output = output_folder(spark, output_dir)
-    lines = read_table(spark, data_dir, "movie_lines")
+    lines, movie_lines = run_together(
+        spark, *(partial(delivered_lines, spark, data_dir, own) for own in ("rating", "movie"))
+    )
+    typed = RATING_LINE.cast_leniently(RATING_LINE.with_reason(lines), "file_name", "reason")
+    rows, movies, _ = run_together(
+        spark,
+        partial(materialize, typed.select("file_name", *RATING_COLUMNS, "reason")),
+        partial(_merge_catalogue, data_dir, movie_lines, output),
+        partial(publish, RATING_LINE.rejected(lines), f"{output}/rating_quarantine"),
+    )
+    time = F.col("rated_at")
+    dated = rows.withColumns({"rated_at": F.when(time.between(0, LAST_SECOND), time), "as_delivered": time})
+    enriched = enrich(dated, movies).withColumn("rated_at", F.col("as_delivered")).drop("as_delivered")
+    written = publish(enriched, f"{output}/ingested_ratings")
+    release(rows)
+    return written
+
+
+def _merge_catalogue(data_dir: str, lines: DataFrame, output: str) -> DataFrame:
+    spark = lines.sparkSession
     stored, _ = run_together(
         spark,
         partial(_stored_table, read_table(spark, data_dir, "movies"), f"{output}/current_movies"),

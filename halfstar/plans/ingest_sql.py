@@ -60,3 +60,15 @@ SELECT d.*, CASE WHEN m.movie_id IS NULL THEN 'inserted'
 FROM delivered d LEFT JOIN movies m ON d.movie_id = m.movie_id
 UNION ALL SELECT *, 'kept' FROM movies ANTI JOIN delivered USING (movie_id)
 """
+
+_TYPED_LINES = f"""(
+    SELECT file_name, user_id, movie_id, rating, rated_at AS as_delivered, reason,
+           CASE WHEN rated_at BETWEEN 0 AND 2147483647 THEN rated_at END AS rated_at
+    FROM rating_lines JOIN ({CAST_RATING_FIELDS_SQL}) USING (line_id)
+    LEFT JOIN (SELECT line_id, reason FROM ({REJECTED_RATING_LINES_SQL})) USING (line_id))"""
+
+INGESTED_RATINGS_SQL = f"""
+WITH typed AS MATERIALIZED {_TYPED_LINES}, merged AS MATERIALIZED ({MERGED_MOVIES_SQL})
+SELECT file_name, user_id, movie_id, rating, as_delivered AS rated_at, reason, title, genres, release_year, years_since
+FROM {enriched("typed", "merged")}
+"""

@@ -44,6 +44,10 @@ class LineFormat:
         reason = self._reason(F.col("parts"))
         return _cut(lines.where(~self._is_valid())).select(*lines.columns, reason.alias("reason"))
 
+    def with_reason(self, lines: DataFrame) -> DataFrame:
+        """Every line, with the `reason` of `rejected`, which is null for a valid one."""
+        return lines.withColumn("reason", F.when(~self._is_valid(), self._reason(_parts())))
+
     def cast_leniently(self, lines: DataFrame, *keep: str) -> DataFrame:
         """Every line with `n_fields` and its fields, unpadded; unreadable ones become null."""
         values = []

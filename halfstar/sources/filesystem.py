@@ -1,5 +1,6 @@
 """The few folder operations that DataFrames lack, on any file system Spark can reach."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,25 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def hidden_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The files beneath a folder that Spark's readers pass over for their names. Hidden folders are not entered."""
+    filesystem, location = locate(spark, path)
+    for status in filesystem.listStatus(location):
+        child = status.getPath().toString()
+        name = child.rpartition("/")[2]
+        is_hidden = name.startswith(".") or (name.startswith("_") and "=" not in name)
+        if status.isDirectory():
+            yield from () if is_hidden else hidden_files(spark, child)
+        elif is_hidden:
+            yield child
+
+
+def copy_file(spark: SparkSession, path: str, new_path: str) -> None:
+    """Copy a file to an unused path, which may be on another file system."""
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    utilities.copy(*locate(spark, path), *locate(spark, new_path), False, False, spark._jsc.hadoopConfiguration())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if one is there."""
     filesystem, location = locate(spark, path)

@@ -1,33 +1,57 @@
 """Deliveries of UTF-8 text files, read as `(file_name, raw_line)` rows.
 
-A delivered file is either a plain file or, so that no one task has to write a large file, a
-folder `file=<name>` of parts.
+A delivered file is either a plain file or, so that no one task has to write a large file, a folder
+of parts. That folder spells the file's name in hexadecimal, over as many levels as the name needs:
+`name0=x6162/name1=x`.
 """
 
+import math
+import re
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from halfstar.sources.filesystem import child_names, exists, make_folder, rename
+from halfstar.operators.ranking import number_rows
+from halfstar.sources.filesystem import child_names, copy_file, exists, hidden_files, make_folder, rename
 from halfstar.sources.scratch import materialize, scratch_path
 from halfstar.sources.tables import read_table
 
-PARTS_COLUMN = "file"
+DIGITS_PER_LEVEL = 200
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# Files that tools leave beside the data.
+MARKER_FILE = re.compile(r"/(_SUCCESS|_COMPLETE|\.DS_Store|\.[^/]*\.crc)\Z")
 
-def delivered_files(spark: SparkSession, data_dir: str, kind: str) -> str:
-    """Where the `rating` or the `movie` lines of a delivery are.
+# By default a stream ignores any file that is dated over a week before the newest it has seen.
+ANY_FILE_AGE = "36500d"
 
-    That is the folder `<kind>_files` or the file `<kind>s.dat`. If neither exists, the table
-    `<kind>_lines` is unpacked into a folder.
+
+def delivered_lines(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """The lines of a delivery's `rating` or `movie` files, whatever their names.
+
+    They are in the folder `<kind>_files` or the file `<kind>s.dat`. If neither exists, the table
+    `<kind>_lines` is unpacked into files. Spark cannot read a file whose name starts with a dot or an
+    underscore, so such a file is first copied to the shared folder.
     """
+    unpacked = scratch_path(spark, f"{kind}-files")
     for path in _text_paths(data_dir, kind):
         if exists(spark, path):
-            return path
-    return lay_out_files(read_table(spark, data_dir, f"{kind}_lines"), scratch_path(spark, f"{kind}-files"))
+            make_folder(spark, unpacked)
+            for number, hidden in enumerate(_hidden_data_files(spark, path)):
+                copy_file(spark, hidden, f"{unpacked}/{_parts_folder(hidden.rpartition('/')[2])}/part-{number}")
+            return read_lines(spark, [path, unpacked])
+    return read_lines(spark, lay_out_files(read_table(spark, data_dir, f"{kind}_lines"), unpacked))
+
+
+def numbered_lines(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """The table `<kind>_lines`, or else the `delivered_lines` with a `line_id` that counts from 1, file by file."""
+    if exists(spark, f"{data_dir}/{kind}_lines.parquet"):
+        return read_table(spark, data_dir, f"{kind}_lines")
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = delivered_lines(spark, data_dir, kind).withColumn("place", place)
+    return number_rows(lines, ["file_name", "place"], "line_id")[0].select("line_id", "file_name", "raw_line")
 
 
 def arriving_files(spark: SparkSession, data_dir: str, kind: str, inbox: str) -> str:
@@ -35,9 +59,14 @@ def arriving_files(spark: SparkSession, data_dir: str, kind: str, inbox: str) ->
 
     That is `<kind>_files` if it exists. Otherwise the table `<kind>_lines` is unpacked into `inbox`.
     Only the files that are not there yet are added, all at once.
+
+    A file whose name starts with a dot or an underscore may be an upload that has not ended. A stream
+    would read it only once, so it is refused by name, and nothing is loaded until it is renamed.
     """
     folder = f"{data_dir}/{kind}_files"
     if exists(spark, folder):
+        if hidden := _hidden_data_files(spark, folder):
+            raise ValueError(f"rename these files to start with neither a dot nor an underscore: {', '.join(hidden)}")
         return folder
     lines = read_table(spark, data_dir, f"{kind}_lines")
     make_folder(spark, inbox)
@@ -63,38 +92,58 @@ def lay_out_files(lines: DataFrame, folder: str) -> str:
     """Unpack a table of `(file_name, raw_line)` into text files in a new `folder`; returns it."""
     line = F.col("raw_line")
     marked = line.startswith(BYTE_ORDER_MARK)
-    named = lines.select(F.url_encode("file_name").alias(PARTS_COLUMN), line)
-    seen = Observation()
-    by_file = named.hint("rebalance", PARTS_COLUMN).observe(seen, F.bool_or(marked).alias("any_marked"))
-    by_file.where(~marked).write.partitionBy(PARTS_COLUMN).text(folder)
+    digits = F.hex(F.col("file_name").cast("binary"))
+    n_levels = math.ceil((lines.agg(F.max(F.length(digits))).first()[0] or 1) / DIGITS_PER_LEVEL)
+    levels = {
+        f"name{level}": F.concat(F.lit("x"), F.substring(digits, level * DIGITS_PER_LEVEL + 1, DIGITS_PER_LEVEL))
+        for level in range(n_levels)
+    }
+    named, seen = lines.withColumns(levels).select(*levels, line), Observation()
+    by_file = named.hint("rebalance", *levels).observe(seen, F.bool_or(marked).alias("any_marked"))
+    by_file.where(~marked).write.partitionBy(*levels).text(folder)
     if seen.get["any_marked"]:
         # Readers swallow one mark at the start of a file. A line that starts with a mark of its
         # own gets a part to itself and a spare mark, so that it is read back unchanged.
         guarded = named.where(marked).withColumn("raw_line", F.concat(F.lit(BYTE_ORDER_MARK), line))
         writer = guarded.write.mode("append").option("maxRecordsPerFile", 1)
-        writer.partitionBy(PARTS_COLUMN).text(folder)
+        writer.partitionBy(*levels).text(folder)
     return folder
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the file, folder or glob at `path`."""
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Every line of the files, folders or globs at `path`."""
     return _lines(spark.read, path)
 
 
+def file_stream(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
+    """A reader that takes each arriving file once, however old the time that it bears."""
+    return spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=ANY_FILE_AGE)
+
+
 def stream_lines(spark: SparkSession, folder: str, max_batch_bytes: int) -> DataFrame:
     """The lines of the files in `folder` as they arrive, each file once."""
-    return _lines(spark.readStream.option("maxBytesPerTrigger", max_batch_bytes), folder)
+    return _lines(file_stream(spark, max_batch_bytes), folder)
 
 
 def _text_paths(data_dir: str, kind: str) -> tuple[str, str]:
     return f"{data_dir}/{kind}_files", f"{data_dir}/{kind}s.dat"
 
 
+def _hidden_data_files(spark: SparkSession, path: str) -> list[str]:
+    return sorted(own for own in hidden_files(spark, path) if not MARKER_FILE.search(own))
+
+
+def _parts_folder(name: str) -> str:
+    digits = name.encode().hex().upper()
+    starts = range(0, len(digits), DIGITS_PER_LEVEL)
+    return "/".join(f"name{level}=x{digits[start : start + DIGITS_PER_LEVEL]}" for level, start in enumerate(starts))
+
+
 def _list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
 
 
-def _lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def _lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
     text = reader.schema("raw_line string").option("recursiveFileLookup", True).text(path)
     return text.select(_delivered_name().alias("file_name"), "raw_line")
 
@@ -102,7 +151,6 @@ def _lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
 def _delivered_name() -> Column:
     path = F.col("_metadata.file_path")
     parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    # A parts folder's name is escaped three times: by `lay_out_files`, as a partition, as a URI.
-    of_parts = F.url_decode(F.url_decode(F.url_decode(F.substring_index(parent, "=", -1))))
+    levels = F.regexp_extract_all(F.substring_index(path, "/name0", -1), F.lit("=x([0-9A-F]*)/"), 1)
     of_file = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    return F.when(parent.startswith(f"{PARTS_COLUMN}="), of_parts).otherwise(of_file)
+    return F.when(parent.like("name%=x%"), F.unhex(F.concat_ws("", levels)).cast("string")).otherwise(of_file)

@@ -1,17 +1,22 @@
 """Reading the rating feed as a stream, and running a stream from where it last stopped."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.sources.tables import EVENT_SCHEMA, RATING_COLUMNS
+from halfstar.sources.text_files import file_stream
 
 MAX_BATCH_BYTES = 8 * 2**30
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A stream copies the session's settings as it starts, so only one at a time may borrow them.
+_starting = Lock()
+
 
 def rating_feed(spark: SparkSession, data_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The events of `rating_events` that have a rating, each once.
@@ -20,7 +25,7 @@ def rating_feed(spark: SparkSession, data_dir: str, max_batch_bytes: int = MAX_B
     remembered. An aggregation does that in place of `dropDuplicates`, which in a stream sends all
     copies of an event to one task. An event is new as long as only one batch has touched it.
     """
-    reader = spark.readStream.schema(EVENT_SCHEMA).option("maxBytesPerTrigger", max_batch_bytes)
+    reader = file_stream(spark, max_batch_bytes).schema(EVENT_SCHEMA)
     # Written as a glob, the path may be a single file as well as a folder.
     events = reader.parquet(f"{data_dir}/{{rating_events.parquet}}").where(F.isnotnull("rating"))
     stamped = events.withColumn("batch_time", F.current_timestamp())
@@ -36,12 +41,13 @@ def catch_up(stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, i
     """
     settings = stream.sparkSession.conf
     writer = stream.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
-    chosen = STATE_STORE_SETTING in settings.getAll
-    if not chosen:
-        settings.set(STATE_STORE_SETTING, DISK_STATE_STORE)
-    try:
-        query = writer.trigger(availableNow=True).start()
-    finally:
+    with _starting:
+        chosen = STATE_STORE_SETTING in settings.getAll
         if not chosen:
-            settings.unset(STATE_STORE_SETTING)
+            settings.set(STATE_STORE_SETTING, DISK_STATE_STORE)
+        try:
+            query = writer.trigger(availableNow=True).start()
+        finally:
+            if not chosen:
+                settings.unset(STATE_STORE_SETTING)
     query.awaitTermination()

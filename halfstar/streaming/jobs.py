@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_date, week_start
-from halfstar.models.bias import BiasModel
+from halfstar.models.bias import BiasModel, Effect
 from halfstar.models.cascade import MOVIE_SHRINKAGE, fit_baseline
+from halfstar.models.moments import shrunken_effect
 from halfstar.operators.enrich import enrich
 from halfstar.operators.ranking import top_per_group
 from halfstar.session import run_together
 from halfstar.sources.delimited import RATING_LINE
 from halfstar.sources.published import is_published
-from halfstar.sources.scratch import output_folder
+from halfstar.sources.scratch import materialize_with, output_folder
 from halfstar.sources.tables import RATING_SCHEMA, read_rated, read_table
 from halfstar.sources.text_files import arriving_files, stream_lines
 from halfstar.streaming.feed import MAX_BATCH_BYTES, catch_up, rating_feed
@@ -90,20 +91,27 @@ def stream_movie_effects(
 ) -> DataFrame:
     """Keep the shrunken movie effects equal to a fit on the stored log and all events so far.
 
-    The model is saved in `movie_effects` as each movie's count and sum, because every event moves
-    the overall mean and with it all effects. Only the first run reads the log.
+    `movie_effects` keeps each movie's count and sum, because every event moves the overall mean and
+    with it all effects. Only the first run reads the log. Each run saves the effects as they then
+    stand as `streamed_model`, which the scoring jobs can load.
     """
 
     def contributions(ratings: DataFrame, n_new: int) -> DataFrame:
         return ratings.selectExpr("movie_id", "1 AS n_ratings", f"{n_new} AS n_new", "rating AS rating_sum")
 
     schema = "movie_id bigint, n_ratings bigint, n_new bigint, rating_sum double"
-    table = RunningTable(spark, f"{output_folder(spark, output_dir)}/movie_effects", schema, _sums_by("movie_id"))
+    output = output_folder(spark, output_dir)
+    table = RunningTable(spark, f"{output}/movie_effects", schema, _sums_by("movie_id"))
     table.start_from(lambda: contributions(read_rated(spark, data_dir), 0))
     totals = _follow(contributions(rating_feed(spark, data_dir, max_batch_bytes), 1), table)
-    mu = totals.agg(F.sum("rating_sum") / F.sum("n_ratings")).scalar()
-    effect = (F.col("rating_sum") - F.col("n_ratings") * mu) / (F.col("n_ratings") + MOVIE_SHRINKAGE)
-    return totals.select("movie_id", "n_ratings", "n_new", effect.alias("effect"))
+    totals, found = materialize_with(totals, mu=F.sum("rating_sum") / F.sum("n_ratings"))
+    sums = F.col("rating_sum") - F.col("n_ratings") * found["mu"]
+    levels = totals.withColumns({"n": F.col("n_ratings"), "sums": sums})
+    levels = levels.withColumn("effect", shrunken_effect(MOVIE_SHRINKAGE))
+    if found["mu"] is not None:
+        effect = Effect("movie_id", MOVIE_SHRINKAGE, levels.select("movie_id", "n", "sums", "effect"))
+        BiasModel(found["mu"], (effect,)).save(f"{output}/streamed_model")
+    return levels.select("movie_id", "n_ratings", "n_new", "effect")
 
 
 def stream_daily_rmse(

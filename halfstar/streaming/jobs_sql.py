@@ -19,11 +19,13 @@ SELECT user_id, movie_id, rating, rated_at, event_id, count(*) OVER (PARTITION B
 FROM {_EVENTS} QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, event_id DESC) = 1
 """
 
+_ALL_RATINGS = f"({rated()} UNION ALL BY NAME {_EVENTS})"
+CURRENT_MU = f"(SELECT avg(rating) FROM {_ALL_RATINGS})"
+
 CURRENT_MOVIE_EFFECTS_SQL = f"""
-WITH all_ratings AS ({rated()} UNION ALL BY NAME {_EVENTS})
 SELECT movie_id, count(*) AS n_ratings, count(event_id) AS n_new,
-       sum(rating - (SELECT avg(rating) FROM all_ratings)) / (count(*) + 1.5) AS effect
-FROM all_ratings GROUP BY movie_id
+       sum(rating - {CURRENT_MU}) / (count(*) + 1.5) AS effect
+FROM {_ALL_RATINGS} GROUP BY movie_id
 """
 
 DAILY_RMSE_SQL = f"""

@@ -1,62 +1,87 @@
 """A table that a stream adds to exactly once per micro-batch, without rewriting it each time."""
 
-import re
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.sources.filesystem import child_names
 from halfstar.sources.published import current_version, is_published, publish
 from halfstar.sources.tables import small_table
 
-PART_NAME = re.compile(r"(before|batch)-(\d+)")
-
 
 @dataclass(frozen=True)
 class RunningTable:
-    """Batch n is published as `batch-n`, so a batch that is run again replaces itself.
+    """Batches are numbered from 0, and each is published as a part, so one that is run again replaces itself.
+
+    Every `fan_in` parts of one size are rolled up into a part of the next. A read therefore opens
+    fewer than `fan_in` parts of each size, and a row is rewritten only once for each size.
 
-    With `merge`, the rows are partial results per key, and reading combines them. Every
-    `compact_every` batches the combined table is published as `before-n`, after which readers
-    skip all older parts. Without `merge`, the table is simply all of its batches.
+    With `merge`, the rows are partial results per key, and reading combines them. Without it, the
+    table is simply all of its batches.
     """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    compact_every: int = 20
+    fan_in: int = 10
 
     def start_from(self, read_rows: Callable[[], DataFrame]) -> None:
         """Give the table its content before the first batch. A started table does not read it again."""
-        if not is_published(self.spark, self._part("before", 0)):
-            self._publish(read_rows(), "before", 0)
+        if not is_published(self.spark, self._start):
+            publish(self._merged(read_rows()), self._start)
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add the rows of one micro-batch, and return them as written."""
-        written = self._publish(rows, "batch", batch_id)
-        if self.merge and (batch_id + 1) % self.compact_every == 0:
-            publish(self.read(), self._part("before", batch_id + 1))
+        end, size = batch_id + 1, self.fan_in
+        written = publish(self._merged(rows), self._part(batch_id, end))
+        while end % size == 0:
+            publish(self._read(self._cover(end - size, end, size // self.fan_in)), self._part(end - size, end))
+            size *= self.fan_in
         return written
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        matches = filter(None, map(PART_NAME.fullmatch, child_names(self.spark, self.path)))
-        folders = []
-        for number, is_batch in sorted(((int(match[2]), match[1] == "batch") for match in matches), reverse=True):
-            part = self._part("batch" if is_batch else "before", number)
-            if is_published(self.spark, part):
-                folders.append(current_version(self.spark, part))
-                if not is_batch:
-                    break
-        if not folders:
+        n_batches, size = self._count_batches(), 1
+        while size * self.fan_in <= n_batches:
+            size *= self.fan_in
+        start = [self._start] if is_published(self.spark, self._start) else []
+        return self._read(start + self._cover(0, n_batches, size))
+
+    def _count_batches(self) -> int:
+        """Found by doubling and halving, because the folder's listing grows with every batch."""
+
+        def is_missing(batch_id: int) -> bool:
+            return not is_published(self.spark, self._part(batch_id, batch_id + 1))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=is_missing)
+
+    def _cover(self, first: int, end: int, size: int) -> list[str]:
+        """The fewest published parts, of up to `size` batches, that hold those from `first` up to `end`."""
+        parts = []
+        for start in range(first, end, size):
+            if size == 1 or is_published(self.spark, self._part(start, start + size)):
+                parts.append(self._part(start, start + size))
+            else:
+                parts += self._cover(start, min(start + size, end), size // self.fan_in)
+        return parts
+
+    def _read(self, parts: list[str]) -> DataFrame:
+        if not parts:
             return small_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        return self.merge(rows) if self.merge and len(folders) > 1 else rows
+        rows = self.spark.read.schema(self.schema).parquet(*(current_version(self.spark, part) for part in parts))
+        return self._merged(rows) if len(parts) > 1 else rows
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows) if self.merge else rows
 
-    def _publish(self, rows: DataFrame, kind: str, number: int) -> DataFrame:
-        return publish(self.merge(rows) if self.merge else rows, self._part(kind, number))
+    @property
+    def _start(self) -> str:
+        return f"{self.path}/start"
 
-    def _part(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}-{number:09d}"
+    def _part(self, first: int, end: int) -> str:
+        return f"{self.path}/batches-{first:09d}-{end - 1:09d}"

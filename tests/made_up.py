@@ -1,6 +1,8 @@
 """Small tables that are made up for the tests, including deliberately corrupted lines."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -105,6 +107,11 @@ def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
     pq.write_table(pa.table(columns), path)
 
 
+def backdate(path: Path, days: int = 365) -> None:
+    """Give a file the time that it would bear if it were copied in from an archive."""
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
 def awkward_tables() -> dict[str, list[tuple]]:
     """All input tables, full of nulls, ties and odd text. One account and one row each make a third."""
     chance = random.Random(0)

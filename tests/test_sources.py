@@ -8,8 +8,9 @@ from halfstar.operators.upsert import merge_ratings
 from halfstar.plans import ingest
 from halfstar.sources.csv_snapshot import read_snapshot, write_snapshot
 from halfstar.sources.delimited import RATING_LINE
+from halfstar.sources.filesystem import exists
 from halfstar.sources.published import is_published, publish, publish_together, read_published
-from halfstar.sources.scratch import materialize, shared_folder
+from halfstar.sources.scratch import materialize, release, shared_folder
 from halfstar.sources.tables import read_table, small_table
 from halfstar.sources.text_files import lay_out_files, read_lines
 from tests import made_up
@@ -55,6 +56,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(9)).inputFiles())
 
 
+def test_only_intermediate_tables_can_be_released(spark, output_dir):
+    own, published = materialize(spark.range(9)), publish(spark.range(9), output_dir)
+    files = [table.inputFiles()[0] for table in (own, published)]
+    release(own.select("id"), published)
+    assert all(exists(spark, path) for path in files)
+    release(own)
+    assert [exists(spark, path) for path in files] == [False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -90,6 +100,45 @@ def test_a_folder_of_plain_files_is_loaded_directly(spark, tmp_path, output_dir)
     assert tuple(rejected.first()) == ("a b+c.dat", "broken", "field_count")
 
 
+def test_files_are_loaded_whatever_their_names_and_markers_are_not(spark, tmp_path, output_dir):
+    names = ["a.dat", "_b.dat", ".c.dat", "_d=1.dat", "january/_" + "я" * 110]
+    for name in [*names, "_SUCCESS", ".gone.dat.crc", "_temporary/e.dat"]:
+        path = tmp_path / "rating_files" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        # The broken line is made up for the test.
+        path.write_text("1::2::3.5::4\nbroken\n")
+    assert ingest.load_rating_files(spark, str(tmp_path), output_dir).count() == len(names)
+    rejected = read_published(spark, f"{output_dir}/rating_quarantine").collect()
+    assert {row["file_name"] for row in rejected} == {name.rpartition("/")[2] for name in names}
+
+
+def test_the_lenient_jobs_read_plain_files_as_they_read_line_tables(spark, awkward_dir, tmp_path):
+    tables = made_up.awkward_tables()
+    data_dir = made_up.write_tables(tmp_path, movies=tables["movies"])
+    for kind in ("rating", "movie"):
+        (tmp_path / f"{kind}s.dat").write_text("".join(f"{line}\n" for *_, line in tables[f"{kind}_lines"]), "utf-8")
+    for job in (
+        ingest.cast_rating_fields, ingest.quarantine_rating_lines, ingest.upsert_movies, ingest.ingest_delivery
+    ):
+        expected = job(spark, awkward_dir).drop("file_name")
+        if "line_id" in expected.columns:
+            expected = expected.withColumn("line_id", expected["line_id"] + 1)
+        assert_same_rows(job(spark, data_dir).drop("file_name"), expected)
+
+
+def test_ingesting_a_delivery_again_adds_no_row_and_changes_no_movie(spark, awkward_dir, output_dir):
+    first, second = (ingest.ingest_delivery(spark, awkward_dir, output_dir) for _ in range(2))
+    assert_same_rows(second, first)
+    assert_same_rows(read_published(spark, f"{output_dir}/ingested_ratings"), first)
+    movies = read_published(spark, f"{output_dir}/current_movies")
+    assert_same_rows(
+        movies.where("outcome = 'kept'").drop("outcome"), ingest.upsert_movies(spark, awkward_dir).drop("outcome")
+    )
+    quarantined = read_published(spark, f"{output_dir}/rating_quarantine").drop("raw_line")
+    assert_same_rows(quarantined, first.select("file_name", "reason").dropna())
+    assert read_published(spark, f"{output_dir}/rejected_movie_lines").count() == 5
+
+
 def test_loading_twice_accounts_for_every_line_once(spark, awkward_dir, output_dir):
     for _ in range(2):
         ingest.load_rating_files(spark, awkward_dir, output_dir)

@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.sources import published
 from halfstar.streaming import jobs, jobs_sql
 from halfstar.streaming.feed import STATE_STORE_SETTING
 from halfstar.streaming.running_table import RunningTable
@@ -32,7 +33,7 @@ def crash_after_writing(monkeypatch, run):
 
 
 @pytest.mark.parametrize("job", FEED_JOBS, ids=lambda job: job.__name__)
-def test_order_batches_and_a_crash_do_not_change_the_result(spark, awkward_dir, tmp_path, output_dir, monkeypatch, job):
+def test_order_old_files_and_a_crash_leave_the_result_alone(spark, awkward_dir, tmp_path, output_dir, monkeypatch, job):
     tables = made_up.awkward_tables()
     events = random.Random(1).sample(tables["rating_events"], len(tables["rating_events"]))
     data_dir = made_up.write_tables(tmp_path, ratings=tables["ratings"], movies=tables["movies"])
@@ -49,6 +50,7 @@ def test_order_batches_and_a_crash_do_not_change_the_result(spark, awkward_dir,
     made_up.write_tables(tmp_path, ratings=[])
     deliver(1)
     deliver(2)
+    made_up.backdate(tmp_path / "rating_events.parquet" / "2.parquet")
     crash_after_writing(monkeypatch, run)
     assert_same_rows(run(), run_sql(awkward_dir, FEED_JOBS[job]))
     assert STATE_STORE_SETTING not in spark.conf.getAll
@@ -77,15 +79,43 @@ def test_plain_files_are_picked_up_as_they_arrive(spark, tmp_path, output_dir):
     # The lines, one of them blank, are made up for the test.
     (folder / "monday.dat").write_text("1::2::3.5::40\n\n1::2::1::50\n")
     assert jobs.stream_load_rating_files(spark, str(tmp_path), output_dir).collect() == [("monday.dat", 2, 1, 4.5, 50)]
+    (folder / "backfill.dat").write_text("1::3::2::7\n")
+    made_up.backdate(folder / "backfill.dat")
+    ledger = jobs.stream_load_rating_files(spark, str(tmp_path), output_dir)
+    assert sorted(ledger.collect()) == [("backfill.dat", 1, 0, 2.0, 7), ("monday.dat", 2, 1, 4.5, 50)]
+
+    (folder / "_b.dat").write_text("1::3::2::7\n")
+    with pytest.raises(ValueError, match="/_b.dat"):
+        jobs.stream_load_rating_files(spark, str(tmp_path), output_dir)
+
+
+def test_long_names_in_other_scripts_come_back_unchanged_in_the_ledger(spark, tmp_path, output_dir):
+    names = ["a", "я" * 100, "я" * 100 + "/評" * 90]
+    data_dir = made_up.write_tables(tmp_path, rating_lines=[(at, name, "1::2::3::4") for at, name in enumerate(names)])
+    for _ in range(2):
+        ledger = jobs.stream_load_rating_files(spark, data_dir, output_dir)
+        assert sorted(ledger.select("file_name", "n_loaded").collect()) == [(name, 1) for name in names]
 
 
 def test_a_running_table_is_compacted_without_counting_a_repeated_batch_twice(spark, output_dir):
     def add_up(rows):
         return rows.agg(F.sum("id").alias("id"))
 
-    table = RunningTable(spark, output_dir, "id bigint", add_up, compact_every=2)
+    table = RunningTable(spark, output_dir, "id bigint", add_up, fan_in=2)
     table.start_from(lambda: spark.range(1_000, 1_001))
     for batch_id in (0, 1, 1, 2, 3, 3, 4):
         table.add(spark.range(batch_id + 1), batch_id)
         assert table.read().first()["id"] == 1_000 + sum(sum(range(done + 1)) for done in range(batch_id + 1))
-    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"before-000000004", "batch-000000004"}
+    parts = {path.split("/")[-3] for path in table.read().inputFiles()}
+    assert parts == {"start", "batches-000000000-000000003", "batches-000000004-000000004"}
+
+
+def test_reading_over_a_hundred_batches_visits_few_folders(spark, output_dir, monkeypatch):
+    table, visited = RunningTable(spark, output_dir, "id bigint"), set()
+    for batch_id in range(102):
+        table.add(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    child_names = published.child_names
+    monkeypatch.setattr(published, "child_names", lambda session, path: visited.add(path) or child_names(session, path))
+    rows = table.read()
+    assert_same_rows(rows, spark.range(102))
+    assert len({path.split("/")[-3] for path in rows.inputFiles()}) == 3 and len(visited) < 20
