@@ -6,6 +6,7 @@ counts that in a single pass, for all folds at once, and the iteration runs on t
 whose number depends on the knots and not on the rows.
 """
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -193,6 +194,8 @@ def _backfit(knots: dict[str, np.ndarray], tallies: _Tallies, span: float) -> Ad
             interval_means[p] = np.interp(centres[p], at, heights[p])
         if np.abs(interval_means - before).max() < TOLERANCE:
             break
+    else:
+        warnings.warn(f"the additive model has not settled after {MAX_SWEEPS} sweeps", RuntimeWarning)
     return AdditiveModel(float(intercept), tuple(map(Curve, knots, knots.values(), heights)))
 
 

@@ -16,7 +16,7 @@ from halfstar.models.bias import BiasModel, Effect
 from halfstar.models.cascade import MOVIE_SHRINKAGE, USER_SHRINKAGE
 from halfstar.models.moments import centred_moments, shrunken_effect, stack
 from halfstar.operators.joins import RepeatedLookup
-from halfstar.sources.scratch import materialize, materialize_with
+from halfstar.sources.scratch import materialize, materialize_with, release
 
 logger = logging.getLogger(__name__)
 
@@ -49,8 +49,8 @@ def _search(
 ) -> DataFrame:
     """Improve the movies' `effect` until a refit would `move` none of them by more than `tolerance`."""
     effect, move, direction = F.col("effect"), F.col("move"), F.col("direction")
-    movies = materialize(sides.refit_movies(movies, effect, residual))
-    movies = movies.withColumns({"move": F.col("refitted") - effect, "direction": F.lit(0.0)})
+    stored, _ = sides.refit_movies(movies, effect, residual, F.count("*"))
+    movies = stored.withColumns({"move": F.col("refitted") - effect, "direction": F.lit(0.0)})
     last_size = math.inf
     for iteration in range(max_iterations):
         largest_move, size = movies.agg(F.max(F.abs(move)), F.sum(weight * move * move)).first()
@@ -61,10 +61,11 @@ def _search(
         movies = movies.withColumn("direction", move + size / last_size * direction).drop("refitted")
         # Refitting is linear, so without the ratings it tells how much of `move` a unit step uses up.
         used_up = direction - F.col("refitted")
-        probed = sides.refit_movies(movies, direction, F.lit(0.0))
-        movies, found = materialize_with(probed, curvature=F.sum(weight * direction * used_up))
-        step, last_size = size / found["curvature"], size
-        movies = movies.withColumns({"effect": effect + step * direction, "move": move - step * used_up})
+        earlier = stored
+        stored, curvature = sides.refit_movies(movies, direction, F.lit(0.0), F.sum(weight * direction * used_up))
+        release(earlier)
+        step, last_size = size / curvature, size
+        movies = stored.withColumns({"effect": effect + step * direction, "move": move - step * used_up})
     raise RuntimeError(f"the effects have not settled after {max_iterations} iterations")
 
 
@@ -79,11 +80,16 @@ class _Sides:
         """The stored `(user_id, n, sums, effect)`, from one pass."""
         return materialize(self._fit("user_id", movies.select("movie_id", movie_effect.alias("effect")), target))
 
-    def refit_movies(self, movies: DataFrame, movie_effect: Column, target: Column) -> DataFrame:
-        """`movies` with their effect `refitted` against `fit_users`, from two passes."""
-        users = self.fit_users(movies, movie_effect, target).select("user_id", "effect")
-        refitted = self._fit("movie_id", users, target).select("movie_id", F.col("effect").alias("refitted"))
-        return movies.join(refitted, "movie_id")
+    def refit_movies(
+        self, movies: DataFrame, movie_effect: Column, target: Column, total: Column
+    ) -> tuple[DataFrame, float]:
+        """The stored `movies` with their effect `refitted` against `fit_users`, and their `total`, from two passes."""
+        users = self.fit_users(movies, movie_effect, target)
+        refitted = self._fit("movie_id", users.select("user_id", "effect"), target)
+        joined = movies.join(refitted.select("movie_id", F.col("effect").alias("refitted")), "movie_id")
+        stored, found = materialize_with(joined, total=total)
+        release(users)
+        return stored, found["total"]
 
     def close(self) -> None:
         for rows in self._rows_by.values():

@@ -7,6 +7,7 @@ itself, and the others are its bootstrap resamples.
 """
 
 import logging
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -29,9 +30,6 @@ logger = logging.getLogger(__name__)
 # Feature combinations with less than this share of the largest variance are numerical noise.
 MIN_VARIANCE_SHARE = 1e-6
 
-# The kernel's width is read off the distances between about this many random rows.
-WIDTH_PROBES = 500
-
 MODEL_SCHEMA = (
     "columns array<string>, means array<double>, scales array<double>,"
     " frequencies array<array<double>>, cost double, weights array<double>"
@@ -42,8 +40,8 @@ MODEL_SCHEMA = (
 class KernelSettings:
     """`gamma` is the kernel's `exp(-gamma * distance^2)` on standardised predictors.
 
-    By default it is estimated from the distances between rows. Fitting ends when no model's next
-    step promises to lower its mean loss by `tolerance`.
+    By default it is 2 over the mean squared distance between all rows. Fitting ends when no model's
+    next step promises to lower its mean loss by `tolerance`, or with a warning after `max_passes`.
     """
 
     epsilon: float = 0.1
@@ -155,20 +153,12 @@ def _prepare(rows: DataFrame, resampled: bool, settings: KernelSettings) -> tupl
         raise ValueError("there are no complete rows to fit on")
 
     scales = np.array([scale or 1.0 for scale in found["scales"]])
-    gamma = settings.gamma or _estimate_gamma(blocks, found["n_rows"], columns[1:], scales[1:])
+    # Each standardised predictor that varies adds exactly 2 to the mean squared distance.
+    gamma = settings.gamma or 1 / max(sum(bool(scale) for scale in found["scales"][1:]), 1)
     frequencies = np.sqrt(2 * gamma) * _stratified_normals(settings.n_frequencies, len(columns) - 1, settings.seed)
     return blocks, FeatureMap(columns, np.array(found["means"]), scales, frequencies)
 
 
-def _estimate_gamma(blocks: NumericBlocks, n_rows: int, predictors: Sequence[str], scales: np.ndarray) -> float:
-    """Midway between the inverse first and last decile of squared distances (Caputo et al., 2002)."""
-    share = WIDTH_PROBES / n_rows
-    probes = blocks.where(lambda block: block["ticket"].view(np.uint64) / 2.0**64 < share)
-    points = np.array(probes.select(*predictors).distinct().collect()).reshape(-1, len(predictors)) / scales
-    distances = np.square(points[:, None] - points).sum(axis=2)
-    return float(np.mean(1 / np.quantile(distances[distances > 0], [0.1, 0.9]))) if distances.any() else 1.0
-
-
 def _stratified_normals(count: int, n_axes: int, seed: int) -> np.ndarray:
     """Normal vectors whose sizes cover every axis evenly, which approximates a kernel better than free draws."""
     random = np.random.default_rng(seed)
@@ -221,6 +211,8 @@ def _minimise(
         observed = bend / np.maximum(_dot(variances * step, step), 1e-30)
         curvature = np.maximum(observed, curvature * np.where(improved, 0.5, 2.0))
         best = _Trial(*(np.where(improved, new, old) for new, old in zip(trial, best)))
+    else:
+        warnings.warn(f"the kernel regression has not settled after {settings.max_passes} passes", RuntimeWarning)
     return best.point @ axes.T, n_missed.ravel(), best.missed_squares[..., 0]
 
 

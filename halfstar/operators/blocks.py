@@ -24,7 +24,6 @@ class NumericBlocks:
     """
 
     def __init__(self, rows: DataFrame):
-        self._schema = rows.schema.toNullable()
         self._types = {name: NUMPY_TYPES[kind] for name, kind in rows.dtypes}
         self._table = materialize(rows.mapInArrow(_pack, ", ".join(f"`{name}` binary" for name in rows.columns)))
 
@@ -45,17 +44,6 @@ class NumericBlocks:
         sums = per_task.groupBy("slot").agg(F.sum("value").alias("value"))
         return sums.toArrow().sort_by("slot")["value"].to_numpy()
 
-    def where(self, condition: Callable[[Block], np.ndarray]) -> DataFrame:
-        """The rows that `condition` marks, as an ordinary table."""
-        types = self._types
-
-        def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _unpack(batches, types):
-                if (marked := condition(block)).any():
-                    yield pa.record_batch(block).filter(marked)
-
-        return self._table.mapInArrow(select, self._schema)
-
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:

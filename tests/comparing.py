@@ -7,8 +7,10 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.sources.filesystem import child_names
+from halfstar.sources.scratch import scratch_path
 from halfstar.sources.tables import TABLE_SCHEMAS
 
 
@@ -31,6 +33,11 @@ def frame(table: DataFrame) -> pd.DataFrame:
     return table.toArrow().to_pandas()
 
 
+def scratch_tables(spark: SparkSession) -> set[str]:
+    """The intermediate tables that are in the session's shared folder now."""
+    return set(child_names(spark, scratch_path(spark, "any").rpartition("/")[0]))
+
+
 def plan_of(table: DataFrame) -> str:
     """The physical plan, as `explain` prints it."""
     return table._jdf.queryExecution().simpleString()
