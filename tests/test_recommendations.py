@@ -8,13 +8,14 @@ import pytest
 from halfstar.models.cascade import fit_baseline
 from halfstar.models.factors import FactorModel, FactorSettings, fit_factors
 from halfstar.models.recommend import recommend
+from halfstar.operators import co_ratings
 from halfstar.operators.co_ratings import co_rating_sums
 from halfstar.operators.set_similarity import overlapping_users
 from halfstar.plans import recommendations
 from halfstar.plans.recommendations_sql import RECOMMENDED_MOVIES_SQL, SIMILAR_USERS_SQL
 from halfstar.sources.tables import RATING_COLUMNS, read_rated, read_table, small_table
 from tests import made_up
-from tests.comparing import assert_same_rows, frame, run_sql
+from tests.comparing import assert_same_rows, frame, run_sql, scratch_tables
 from tests.expectations import baseline, rmse
 
 PAIR_SUMS_SQL = """
@@ -60,6 +61,21 @@ def test_pair_sums_are_exact_however_accounts_and_movies_are_divided(spark, gian
     assert_same_rows(pairs, run_sql(giants_dir, PAIR_SUMS_SQL.format(min_common)))
 
 
+def test_the_work_of_each_of_twenty_giant_accounts_is_spread_over_many_tasks(spark, monkeypatch):
+    meet_lists, meetings = co_ratings.meet_lists, []
+    monkeypatch.setattr(co_ratings, "meet_lists", lambda *given: meetings.append(meet_lists(*given)) or meetings[0])
+    wide = spark.newSession()
+    settings = {
+        "shuffle.partitions": 32, "autoBroadcastJoinThreshold": -1, "adaptive.coalescePartitions.enabled": False
+    }
+    for name, value in settings.items():
+        wide.conf.set(f"spark.sql.{name}", value)
+    values = wide.range(20 * 150).selectExpr("id % 20 AS user_id", "id div 20 AS movie_id", "1D AS value")
+    assert co_rating_sums(values, 10, 40_000).groupBy("n_common").count().collect() == [(20, 150 * 149 // 2)]
+    tasks = frame(meetings[0].selectExpr("user_id", "spark_partition_id() AS task")).groupby("user_id").task.nunique()
+    assert len(tasks) == 20 and tasks.min() > co_ratings.MIN_STRIPES
+
+
 def test_a_log_without_popular_movies_has_no_pairs(spark, tmp_path):
     data_dir = made_up.write_tables(tmp_path, ratings=[(1, 1, 3.0, 0), (1, 2, 4.0, 0), (2, 1, None, 0)])
     assert recommendations.similar_movies(spark, data_dir).isEmpty()
@@ -114,11 +130,21 @@ def test_saved_vectors_give_the_predictions_and_beat_the_baseline(spark, small_d
     np.testing.assert_allclose(known.prediction, known.baseline + dot_products)
 
 
-def test_an_id_fitted_in_parts_gets_one_useful_vector(spark):
+def test_a_giant_account_gets_the_exact_ridge_solution_like_any_other(spark, no_broadcast):
     chance = np.random.default_rng(5)
-    matrix = chance.normal(size=(60, 2)) @ chance.normal(size=(2, 150))
-    cells = [(made_up.HUGE_ID + user, movie, value) for (user, movie), value in pd.DataFrame(matrix).stack().items()]
+    matrix = pd.DataFrame(chance.normal(size=(60, 2)) @ chance.normal(size=(2, 6_000)))
+    matrix.iloc[1:, 150:] = np.nan
+    cells = [(made_up.HUGE_ID + user, movie, value) for (user, movie), value in matrix.stack().dropna().items()]
     residuals = small_table(spark, cells, "user_id bigint, movie_id bigint, residual double")
-    model = fit_factors(residuals, FactorSettings(rank=2, penalty=0.01, max_ratings=30))
+    before = scratch_tables(spark)
+    model = fit_factors(residuals, FactorSettings(rank=2, penalty=0.01))
+    assert len(scratch_tables(spark) - before) == 2
     rows = frame(model.correct(residuals))
-    assert len(rows) == matrix.size and rmse(rows.residual - rows.correction) < 0.1 * matrix.std()
+    assert len(rows) == len(cells) and rmse(rows.residual - rows.correction) < 0.1 * rows.residual.std()
+
+    users, movies = (np.stack(frame(side).sort_values(side.columns[0]).vector) for side in (model.users, model.movies))
+    for user in (0, 1):
+        own = matrix.iloc[user].dropna()
+        rated = movies[own.index]
+        exact = np.linalg.solve(rated.T @ rated + 0.01 * len(own) * np.eye(2), rated.T @ own)
+        np.testing.assert_allclose(users[user], exact)
