@@ -5,6 +5,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,7 @@ from halfstar.plans import (
     features,
     ingest,
     learners,
+    lifecycle,
     profiles,
     quality,
     rankings,
@@ -47,6 +49,7 @@ JOB_MODULES = (
     baselines,
     tuning,
     scoring,
+    lifecycle,
     learners,
     clusters,
     recommendations,
@@ -54,10 +57,10 @@ JOB_MODULES = (
 )
 
 
-def available_jobs() -> dict[str, Job]:
+def available_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """Every public function of the job modules that makes a table from a session and a folder."""
     jobs = {}
-    for module in JOB_MODULES:
+    for module in modules:
         for name, member in vars(module).items():
             if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_"):
                 signature = inspect.signature(member)
@@ -66,9 +69,9 @@ def available_jobs() -> dict[str, Job]:
     return jobs
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job. Its result is published as `results/<job>` in the output folder, or else shown."""
-    jobs = available_jobs()
+    jobs = available_jobs(modules)
     parser = _parser(jobs)
     options = parser.parse_args(arguments)
     job = jobs[options.job]

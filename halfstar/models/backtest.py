@@ -4,7 +4,7 @@ A random split lets a model see the future of the very users and movies it is sc
 service it sees only the past, and meets many of them for the first time.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import utc_year
 from halfstar.functions.literals import double_array, long_array
 from halfstar.models.cascade import MOVIE_SHRINKAGE, USER_SHRINKAGE
-from halfstar.models.moments import level_moments, shrunken_effect, withheld_error
+from halfstar.models.moments import merge_moments, shrunken_effect, subtract_effect, withheld_error
 from halfstar.operators.joins import lookup
 from halfstar.operators.summaries import rating_totals
 from halfstar.sources.scratch import materialize
@@ -23,16 +23,16 @@ def backtest(ratings: DataFrame, movie_lam: float = MOVIE_SHRINKAGE, user_lam: f
 
     `n_new_movie` and `n_new_user` count the year's ratings whose movie or user had none before, and
     `rmse_mean` is the error of the earlier years' plain mean. All years are fitted in the same
-    two passes. Ratings without a time are left out.
+    two passes, and only totals are repeated for the later years. Ratings without a time are left out.
     """
     dated = ratings.select("user_id", "movie_id", "rating", utc_year("rated_at").alias("rated_in")).dropna()
     means = _earlier_means(dated)
-    by_movie = materialize(level_moments(_replayed(dated, means), "movie_id", "year"))
+    by_movie = materialize(_replayed(dated, "movie_id", means, lambda year: F.col("rating")))
 
     history = F.map_from_entries(F.collect_list(F.struct("year", shrunken_effect(movie_lam))))
     histories = materialize(by_movie.groupBy("movie_id").agg(history.alias("history")))
-    replayed = _replayed(lookup(dated, "movie_id", histories), means)
-    by_user = level_moments(replayed.withColumn("residual", F.expr("residual - history[year]")), "user_id", "year")
+    joined = lookup(dated, "movie_id", histories)
+    by_user = _replayed(joined, "user_id", means, lambda year: F.col("rating") - F.try_element_at("history", year))
 
     of_mean = withheld_error(by_movie, F.lit(0.0), F.sum("n").alias("n_train"), _n_new("movie"), by=["year"])
     of_model = withheld_error(by_user, shrunken_effect(user_lam), _n_new("user"), by=["year"])
@@ -50,12 +50,27 @@ def _earlier_means(dated: DataFrame) -> dict[int, float]:
     return means
 
 
-def _replayed(dated: DataFrame, means: Mapping[int, float]) -> DataFrame:
-    """Every rating as `held` in its own `year`, and as a training row of each later one."""
-    years = long_array(means).cast("array<int>")
-    repeated = dated.select("*", F.posexplode(years).alias("position", "year")).where("rated_in <= year")
-    residual = F.col("rating") - double_array(means.values())[F.col("position")]
-    return repeated.withColumns({"held": F.expr("rated_in = year"), "residual": residual})
+def _replayed(dated: DataFrame, key: str, means: Mapping[int, float], value: Callable[[Column], Column]) -> DataFrame:
+    """Per `key` and `year`, the moments of `value(year)` less that year's mean. Its own ratings are withheld."""
+    own = value(F.col("rated_in"))
+    totals = dated.groupBy(key, "rated_in").agg(
+        F.count("*").alias("count"),
+        F.sum(own * own).alias("squares"),
+        F.array(*(F.sum(value(F.lit(year))) for year in means)).cast("array<double>").alias("sum_by_year"),
+    )
+    years = F.posexplode(long_array(means).cast("array<int>")).alias("position", "year")
+    repeated = totals.select("*", years).where("rated_in <= year").withColumn("held", F.expr("rated_in = year"))
+    moments = repeated.selectExpr(
+        key,
+        "year",
+        "position",
+        "if(held, 0, count) AS n",
+        "if(held, 0, sum_by_year[position]) AS sums",
+        "if(held, count, 0) AS held_n",
+        "if(held, sum_by_year[position], 0) AS held_sums",
+        "if(held, squares, 0) AS held_squares",
+    )
+    return merge_moments(subtract_effect(moments, double_array(means.values())[F.col("position")]), key, "year")
 
 
 def _n_new(side: str) -> Column:

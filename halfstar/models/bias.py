@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.enrich import catalogue, with_age
 from halfstar.operators.joins import HotKeys, fits_broadcast, lookup
+from halfstar.operators.unions import labelled
 from halfstar.sources.published import current_version, publish_together
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
@@ -108,6 +109,14 @@ class BiasModel:
         residual = F.avg(F.col("rating") - F.col("prediction")).alias("residual")
         return self.predict(ratings, movies).groupBy("user_id", "movie_id").agg(residual)
 
+    def all_levels(self) -> DataFrame:
+        """The levels of all effects in one table: `factor`, `level` as text, `n`, `sums` and `effect`."""
+        tables = {
+            own.factor: own.levels.select(F.col(own.factor).cast("string").alias("level"), "n", "sums", "effect")
+            for own in self.effects
+        }
+        return labelled("factor", tables)
+
     def save(self, path: str) -> None:
         """Publish mu, the lambdas and all level tables as one version."""
         spark = self.effects[0].levels.sparkSession

@@ -7,7 +7,7 @@ passes depends neither on the size of the grids nor on the number of catalogue f
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -112,6 +112,11 @@ class TunedStage:
         seen = self.moments.where("n > 0")
         return Effect(self.factor, lam, seen.select(self.factor, "n", "sums", shrunken_effect(lam).alias("effect")))
 
+    @property
+    def effect_alone(self) -> Effect:
+        """An id factor's unshrunken effect against the overall mean, as if there were no earlier stage."""
+        return replace(self, moments=self.moments.withColumn("sums", F.col("centred_sums"))).effect_at(0.0)
+
 
 @dataclass(frozen=True)
 class Cascade:
@@ -176,10 +181,10 @@ def tune(
 
     rows = stack(*(table.select(*RATING_COLUMNS) for table in (training, validation) if table is not None))
     moments, mu = centred_moments(rows, by_id[0].factor)
-    tuned = [TunedStage(by_id[0].factor, by_id[0].grid, moments)]
-    rows = rows.withColumn("residual", F.col("residual") - mu)
+    tuned = [TunedStage(by_id[0].factor, by_id[0].grid, moments.withColumn("centred_sums", F.col("sums")))]
+    rows = rows.withColumns(dict.fromkeys(["residual", "centred"], F.col("residual") - mu))
     for stage in by_id[1:]:
-        moments = level_moments(_residuals(rows, tuned), stage.factor)
+        moments = level_moments(_residuals(rows, tuned), stage.factor, centred_sums="sum(if(held, 0, centred))")
         tuned.append(TunedStage(stage.factor, stage.grid, materialize(moments)))
     if by_catalogue:
         cells = _cells(rows, tuned, movies, [stage.factor for stage in by_catalogue])
@@ -194,6 +199,15 @@ def fit_baseline(
     return tune(training, None, stages=(Stage("movie_id", (movie_lam,)), Stage("user_id", (user_lam,)))).model
 
 
+def refit(model: BiasModel, training: DataFrame, movies: DataFrame | None = None) -> BiasModel:
+    """The factors of `model`, in its order and at its shrinkages, fitted on other ratings.
+
+    A level whose count a negative shrinkage cancels gets the effect 0.
+    """
+    fitted = tune(training, None, movies, [Stage(effect.factor, (effect.lam,)) for effect in model.effects]).model
+    return BiasModel(fitted.mu, tuple(replace(own, levels=own.levels.fillna(0.0, "effect")) for own in fitted.effects))
+
+
 def _effects(stage: TunedStage) -> DataFrame:
     return stage.effect.levels.select(stage.factor, "effect")
 

@@ -62,16 +62,27 @@ def calibration(scored: DataFrame) -> DataFrame:
     )
 
 
-def leaderboard(
-    cascade: Cascade, training: DataFrame, validation: DataFrame, holdout: DataFrame, movies: DataFrame
-) -> DataFrame:
+def model_error(model: BiasModel, ratings: DataFrame, movies: DataFrame, *by: str) -> DataFrame:
+    """Per group: `n_scored`, `n_unseen` rows with a level that is new to `model`, its `rmse`, and that of its mean."""
+    return (
+        model.predict(ratings.where(F.isnotnull("rating")), movies)
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("n_scored"),
+            F.count_if(F.col("n_unseen") > 0).alias("n_unseen"),
+            rmse("rating", F.col("prediction")).alias("rmse"),
+            rmse("rating", F.lit(model.mu)).alias("baseline_rmse"),
+        )
+    )
+
+
+def leaderboard(cascade: Cascade, validation: DataFrame, holdout: DataFrame, movies: DataFrame) -> DataFrame:
     """`(step, model, n_scored, rmse)` from the plain mean up to `cascade` on the hold-out.
 
-    Four of the six errors come from the moments that tuning has already stored.
+    All six models and four of their errors come from the moments that tuning has already stored.
     """
     by_movie, by_user, last = cascade.stages[0], cascade.stages[1], cascade.stages[-1]
-    user_alone = fit_independent_effects(training, "user_id")
-    independent = BiasModel(cascade.mu, (by_movie.effect_at(0.0), *user_alone.effects))
+    independent = BiasModel(cascade.mu, (by_movie.effect_alone, by_user.effect_alone))
     errors = {
         "mean": withheld_error(by_movie.moments, F.lit(0.0)),
         "movie": plain_mean_error(by_movie.moments).drop("n_dropped"),

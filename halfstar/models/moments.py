@@ -51,9 +51,9 @@ def stack(training: DataFrame, withheld: DataFrame | None = None) -> DataFrame:
     return rows.where(F.isnotnull("rating")).withColumnRenamed("rating", "residual")
 
 
-def level_moments(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """The moments of every level in `stack`ed rows. Null is a level."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"{moment} AS {name}") for name, moment in MOMENTS.items()))
+def level_moments(rows: DataFrame, *keys: Column | str, **further: str) -> DataFrame:
+    """The moments of every level in `stack`ed rows, and any `further` aggregates. Null is a level."""
+    return rows.groupBy(*keys).agg(*(F.expr(f"{moment} AS {name}") for name, moment in (MOMENTS | further).items()))
 
 
 def merge_moments(moments: DataFrame, *keys: Column | str) -> DataFrame:

@@ -14,7 +14,7 @@ from halfstar.plans.tuning import tuned_cascade
 from halfstar.session import run_together
 from halfstar.sources.published import publish_together
 from halfstar.sources.scratch import materialize, output_folder
-from halfstar.sources.tables import RATING_TABLES, read_rated, read_table
+from halfstar.sources.tables import WITHHELD_TABLES, read_rated, read_table
 
 AGE_TREND_SPAN = 65
 
@@ -81,7 +81,7 @@ def _descriptive_sections(spark: SparkSession, data_dir: str) -> dict[str, Secti
 def _model_sections(spark: SparkSession, data_dir: str) -> dict[str, Section]:
     movies = read_table(spark, data_dir, "movies")
     cascade = tuned_cascade(spark, data_dir)
-    errors = leaderboard(cascade, *(read_rated(spark, data_dir, name) for name in RATING_TABLES), movies)
+    errors = leaderboard(cascade, *(read_rated(spark, data_dir, name) for name in WITHHELD_TABLES), movies)
     titles = ("n_ratings", "mean_rating", "title", "rank")
     return {
         "tune_movie_effect": Section(cascade.stages[0].curve, "lam", "rmse"),

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.models.bias import BiasModel
 from halfstar.models.cascade import DEFAULT_STAGES, Cascade, Stage, tune
 from halfstar.models.converged import fit_converged
 from halfstar.models.resampling import Bootstrap, Folds, try_shrinkages
@@ -26,6 +27,11 @@ def tuned_cascade(spark: SparkSession, data_dir: str, last_factor: str = DEFAULT
     return _tune_stages(spark, data_dir, DEFAULT_STAGES[:count])
 
 
+def saved_or_tuned_model(spark: SparkSession, data_dir: str, model_path: str | None) -> BiasModel:
+    """The model saved at `model_path`, or without one the default model, tuned now."""
+    return tuned_cascade(spark, data_dir).model if model_path is None else BiasModel.load(spark, model_path)
+
+
 def tune_movie_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each shrinkage of the movie effect on the validation set, and mark the best."""
     return tuned_cascade(spark, data_dir, "movie_id").stages[-1].curve
@@ -76,13 +82,9 @@ def search_shrinkages(spark: SparkSession, data_dir: str, output_dir: str | None
     return cascade.curves()
 
 
-def shrunken_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the count, residual sum and effect of every level of the tuned model."""
-    tables = {
-        effect.factor: effect.levels.select(F.col(effect.factor).cast("string").alias("level"), "n", "sums", "effect")
-        for effect in tuned_cascade(spark, data_dir).model.effects
-    }
-    return labelled("factor", tables)
+def shrunken_effects(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
+    """Export the count, residual sum and effect of every level of a saved model, or else of one tuned now."""
+    return saved_or_tuned_model(spark, data_dir, model_path).all_levels()
 
 
 def converged_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,8 @@ SHRUNKEN_EFFECTS_SQL = f"WITH {cascade()}" + " UNION ALL ".join(
     for i, (factor, *_) in enumerate(STAGES, start=1)
 )
 
-_WIDE_STAGES = tuple((factor, "pow(2, idx / 2) / 4", 41) for factor, *_ in STAGES)
+WIDE_STAGES = tuple((factor, "pow(2, idx / 2) / 4", 41) for factor, *_ in STAGES)
 
-WIDE_SEARCH_CURVES_SQL = f"WITH {cascade(stages=_WIDE_STAGES)}" + " UNION ALL ".join(
+WIDE_SEARCH_CURVES_SQL = f"WITH {cascade(stages=WIDE_STAGES)}" + " UNION ALL ".join(
     f" SELECT {i} AS stage, '{factor}' AS factor, * FROM curve{i}" for i, (factor, *_) in enumerate(STAGES, start=1)
 )

@@ -13,8 +13,8 @@ from halfstar.operators.unions import labelled
 from halfstar.plans.ingest import load_movie_files, load_rating_files
 from halfstar.plans.tuning import tuned_cascade
 from halfstar.session import run_together
-from halfstar.sources.filesystem import exists, touch
-from halfstar.sources.published import current_version, is_published, new_version, publish, write_together
+from halfstar.sources.filesystem import exists, make_folder, rename, touch
+from halfstar.sources.published import current_version, is_published, new_version, publish
 from halfstar.sources.scratch import materialize, output_folder
 from halfstar.sources.tables import RATING_COLUMNS, RATING_SCHEMA, read_table
 from halfstar.sources.text_files import delivery_fingerprint
@@ -104,17 +104,23 @@ def _model_tables(spark: SparkSession, data_dir: str, output: str) -> str:
     path, receipt = f"{output}/model_tables", f"_{delivery_fingerprint(spark, data_dir)}"
     if not (is_published(spark, path) and exists(spark, f"{current_version(spark, path)}/{receipt}")):
         ratings, movies = _load(spark, data_dir, output)
-        sets, hot = _three_way_split(ratings), HotKeys(ratings)
-        tables = {"movies.parquet": movies}
-        for split, name in TABLE_OF_SPLIT.items():
-            rows = sets.where(F.col("split") == split).drop("split")
-            tables[f"{name}.parquet"] = enrich(rows, movies, "release_year", "years_since", hot=hot)
+        sets = enrich(_three_way_split(ratings), movies, "release_year", "years_since", hot=HotKeys(ratings))
         with new_version(spark, path) as folder:
-            write_together(tables, folder)
+            run_together(
+                spark, partial(_write_by_split, sets, folder), partial(movies.write.parquet, f"{folder}/movies.parquet")
+            )
             touch(spark, f"{folder}/{receipt}")
     return current_version(spark, path)
 
 
+def _write_by_split(sets: DataFrame, folder: str) -> None:
+    """Write all sets in one pass, and then give each one's folder the name of its table."""
+    sets.write.parquet(f"{folder}/_sets", partitionBy="split")
+    for split, name in TABLE_OF_SPLIT.items():
+        make_folder(sets.sparkSession, f"{folder}/_sets/split={split}")
+        rename(sets.sparkSession, f"{folder}/_sets/split={split}", f"{folder}/{name}.parquet")
+
+
 def _three_way_split(ratings: DataFrame) -> DataFrame:
     first = materialize(holdout_split(ratings).select(*RATING_COLUMNS, "split"))
     holdout = first.where(F.col("split") == "holdout").withColumn("user_drawn", F.lit(False))

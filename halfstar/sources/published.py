@@ -35,9 +35,11 @@ def is_published(spark: SparkSession, path: str) -> bool:
 
 
 def current_version(spark: SparkSession, path: str) -> str:
-    """The folder of the newest complete version."""
+    """The folder of the newest complete version. `path` may also name one version, to keep to that."""
     for folder in _complete_versions(spark, path):
         return folder
+    if exists(spark, f"{path}/{COMPLETE_MARKER}"):
+        return path
     raise FileNotFoundError(f"nothing has been published at {path}")
 
 

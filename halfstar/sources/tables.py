@@ -9,7 +9,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
-RATING_TABLES = ("ratings", "validation_ratings", "holdout_ratings")
+WITHHELD_TABLES = ("validation_ratings", "holdout_ratings")
+RATING_TABLES = ("ratings", *WITHHELD_TABLES)
 
 RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
 MOVIE_SCHEMA = "movie_id bigint, title string, genres string"
