@@ -66,6 +66,11 @@ def release(*tables: DataFrame) -> None:
             filesystem.delete(location, True)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark drop the shuffle files of finished steps now, instead of at its next half-hourly clean-up."""
+    spark._jvm.System.gc()
+
+
 def materialize_with(table: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate whole-table aggregates in the same pass.
 
