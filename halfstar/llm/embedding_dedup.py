@@ -29,6 +29,9 @@ TREE_TYPE = "struct<points:binary,ids:array<bigint>,weights:array<bigint>,{}>".f
     ",".join(f"{name}:array<{kind}>" for name, kind in NODE_ARRAYS.items())
 )
 
+# Roots meet in square tiles of this side, so that a label with a third of all vectors is not paired in one task.
+ROOTS_PER_TILE = 256
+
 
 @dataclass(frozen=True)
 class Nearness:
@@ -57,7 +60,7 @@ def group_near_embeddings(embeddings: DataFrame, nearness: Nearness = Nearness()
     distinct = materialize(rows.groupBy("digest", "space", "vector").agg(*copies))
 
     trees = materialize(_trees(distinct, nearness.block_size))
-    found = materialize(_descend(_tree_pairs(trees, nearness.threshold), nearness.threshold))
+    found = materialize(_descend(_tree_pairs(trees, nearness), nearness.threshold))
     roots = connected_components(found.select("first_id", "root"))
     degrees = found.groupBy("first_id").agg(F.sum("n_links").alias("n_others"))
     linked = with_root(distinct, "first_id", roots, "component_id").join(degrees, "first_id", "left")
@@ -103,11 +106,17 @@ def _trees(distinct: DataFrame, block_size: int) -> DataFrame:
     return spread.groupBy("space", "part").applyInArrow(build, schema)
 
 
-def _tree_pairs(trees: DataFrame, threshold: float) -> DataFrame:
+def _tree_pairs(trees: DataFrame, nearness: Nearness) -> DataFrame:
     """The `left` and `right` tree of every pair in one space whose roots are near enough to hold a link."""
-    ours, theirs = (trees.select("space", F.struct("block", "centre", "radius").alias(side)) for side in ("a", "b"))
-    reach = F.col("a.radius") + F.col("b.radius") + float(chord(threshold) + SLACK)
-    near = ours.join(theirs, "space").where("a.block <= b.block").where(_distance("a.centre", "b.centre") <= reach)
+    stripe = F.floor(F.col("block") / (nearness.block_size * ROOTS_PER_TILE))
+    roots = trees.select("space", stripe.alias("stripe"), F.struct("block", "centre", "radius").alias("root"))
+    extents = roots.groupBy("space").agg(F.min("stripe").alias("first"), F.max("stripe").alias("last"))
+    roots = roots.join(extents, "space")
+    ours = roots.selectExpr("space", "stripe AS low", "explode(sequence(stripe, last)) AS high", "root AS a")
+    theirs = roots.selectExpr("space", "explode(sequence(first, stripe)) AS low", "stripe AS high", "root AS b")
+    reach = F.col("a.radius") + F.col("b.radius") + float(chord(nearness.threshold) + SLACK)
+    met = ours.join(theirs, ["space", "low", "high"]).where("a.block <= b.block")
+    near = met.where(_distance("a.centre", "b.centre") <= reach)
     pairs = materialize(near.select(F.col("a.block").alias("left_block"), F.col("b.block").alias("right_block")))
     for side in ("left", "right"):
         pairs = lookup(pairs, f"{side}_block", trees.select("block", "tree").toDF(f"{side}_block", side))

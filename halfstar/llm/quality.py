@@ -9,14 +9,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.text_statistics import STATISTICS, statistics_of
 from halfstar.llm.words import bounded_slices
+from halfstar.sources.published import publish, read_published
+from halfstar.sources.tables import small_table
 
 ACCEPTED_FROM = 0.7
 
+MODEL_SCHEMA = "quality int, mean array<double>, factor array<array<double>>, log_prior double"
+
 
 @dataclass(frozen=True)
 class Shrinkage:
@@ -85,6 +89,17 @@ class QualityModel:
             factors.append(np.linalg.cholesky((1 - shrinkage.spherical) * blended + shrinkage.spherical * sphere))
         return cls(*map(Gaussian, means, factors, log_priors))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the model, Cholesky factors included, as a table of one row per class."""
+        rows = [(quality, own.mean, list(own.factor), own.log_prior) for quality, own in enumerate(vars(self).values())]
+        publish(small_table(spark, rows, MODEL_SCHEMA), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model last saved at `path`."""
+        rows = sorted(read_published(spark, path).collect())
+        return cls(*(Gaussian(np.array(mean), np.array(factor), log_prior) for _, mean, factor, log_prior in rows))
+
     def probabilities(self, statistics: np.ndarray) -> np.ndarray:
         """The probability of the good class for each row of statistics."""
         return (1 + np.tanh((self.good.log_density(statistics) - self.poor.log_density(statistics)) / 2)) / 2

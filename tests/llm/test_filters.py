@@ -19,7 +19,7 @@ from tests.llm.corpora import ODD_TEXTS, in_order, junk, prose, rows_of, table,
 LABELS, ITEMS = "doc_id bigint, quality int", "item_id bigint, text string"
 
 
-def test_unseen_junk_is_told_from_prose_and_odd_rows_get_a_score(spark):
+def test_unseen_junk_is_told_from_prose_and_odd_rows_get_a_score(spark, output_dir):
     chance = random.Random(1)
     texts = [(junk if number % 3 == 0 else prose)(chance, chance.randrange(40, 400)) for number in range(300)]
     rows = with_odd_rows([*texts, prose(chance, 50_000)])
@@ -27,7 +27,8 @@ def test_unseen_junk_is_told_from_prose_and_odd_rows_get_a_score(spark):
     model = QualityModel.fit(
         table(spark, rows), table(spark, [*labels, labels[1], (None, 1), (rows[200][0], None)], LABELS)
     )
-    scored = score_quality(table(spark, rows), model).collect()
+    model.save(spark, output_dir)
+    scored = score_quality(table(spark, rows), QualityModel.load(spark, output_dir)).collect()
     predicted = {row["doc_id"]: row["predicted"] for row in scored}
     expected = [int(number % 3 > 0) for number in range(150, 300)]
     assert [predicted[doc_id] for doc_id, _ in rows[150:301]] == [*expected, 1]
