@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import fits_broadcast
+from halfstar.session import tasks_for
 from halfstar.sources.scratch import materialize, materialize_with
 
 KEYS_PER_WORD = 4
@@ -12,6 +13,9 @@ PROBES = 4
 # A filter never has more 64-bit words than this. With more keys it lets more rows through to the exact join.
 MAX_FILTER_WORDS = 2**21
 
+# With more keys than this it would let most rows through, so all go to the join without being filtered.
+MAX_FILTERED_KEYS = 24 * MAX_FILTER_WORDS
+
 
 class KeyFilter:
     """A blocked Bloom filter kept as a table, which is small enough to broadcast whatever the number of keys."""
@@ -19,7 +23,8 @@ class KeyFilter:
     def __init__(self, table: DataFrame, key: str, n_keys: int):
         self._n_words = min(n_keys // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
         word, bits = self._probe(F.col(key))
-        self._words = materialize(table.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).coalesce(8))
+        words = table.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+        self._words = materialize(words.coalesce(tasks_for(table.sparkSession, n_keys, MAX_FILTER_WORDS)))
 
     def where(self, rows: DataFrame, key: Column, possible: bool = True) -> DataFrame:
         """The rows whose `key` may be in the filter, or else those whose key is certainly not."""
@@ -56,10 +61,10 @@ def unused_name(table: DataFrame, name: str) -> str:
 
 
 def matching(rows: DataFrame, key: str, table: DataFrame, n_keys: int) -> DataFrame:
-    """`rows` without most of those whose `key` is not in the stored `table`. An exact join must follow."""
+    """The `rows` whose `key` is in the stored `table`, and as few others as can be had without a shuffle."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.select(key)), key, "left_semi")
-    return KeyFilter(table, key, n_keys).where(rows, F.col(key))
+    return KeyFilter(table, key, n_keys).where(rows, F.col(key)) if n_keys <= MAX_FILTERED_KEYS else rows
 
 
 def attach(rows: DataFrame, key: Column, findings: DataFrame) -> tuple[DataFrame, str]:
@@ -70,8 +75,8 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame) -> tuple[DataFrame
     their_key, name = unused_name(rows, "finding_key"), unused_name(rows, "finding")
     findings, totals = materialize_with(findings.toDF(their_key, name).hint("rebalance"), n=F.count("*"))
     key = key.cast(findings.schema[their_key].dataType)
-    if fits_broadcast(findings):
-        return rows.join(F.broadcast(findings), key == F.col(their_key), "left").drop(their_key), name
+    if fits_broadcast(findings) or totals["n"] > MAX_FILTERED_KEYS:
+        return rows.join(findings, key == F.col(their_key), "left").drop(their_key), name
     known = KeyFilter(findings, their_key, totals["n"])
     joined = known.where(rows, key).join(findings, key == F.col(their_key), "left").drop(their_key)
     return joined.union(known.where(rows, key, possible=False).withColumn(name, F.lit(None))), name
