@@ -11,9 +11,8 @@ from halfstar.llm.decontamination import drop_contaminated
 from halfstar.llm.line_dedup import drop_repeated_lines
 from halfstar.llm.mixing import mix
 from halfstar.llm.quality import QualityModel, drop_low_quality
-from halfstar.llm.reports import training_labels
 from halfstar.llm.simhash import drop_near_duplicates
-from halfstar.llm.tables import read_corpus_table
+from halfstar.llm.tables import read_corpus_table, training_labels
 from halfstar.sources.scratch import materialize, release
 
 

@@ -16,7 +16,7 @@ from halfstar.llm.quality import QualityModel, score_quality
 from halfstar.llm.secret_scan import GENERIC_RULES, scan_secrets
 from halfstar.llm.simhash import group_near_duplicates
 from halfstar.llm.substring_dedup import dedup_substrings
-from halfstar.llm.tables import read_corpus_table
+from halfstar.llm.tables import is_held_out, read_corpus_table, training_labels
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score. The labels of the quarter that is `held_out` are not learned from."""
     documents = read_corpus_table(spark, data_dir, "documents")
     model = QualityModel.fit(documents, training_labels(spark, data_dir))
-    return score_quality(documents, model).select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+    return score_quality(documents, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,15 +101,6 @@ def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels of all documents but a quarter, chosen by id, on which a classifier can be judged."""
-    return read_corpus_table(spark, data_dir, "labels").where(~_is_held_out())
-
-
-def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-
-
 def _span_report(scanned: DataFrame, base_kinds: Iterable[str]) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

@@ -26,6 +26,9 @@ from halfstar.sources.scratch import materialize, materialize_with, release
 
 LEAF_SIZE = 256
 
+# About how many shards a fingerprint reaches in a small corpus, where they are made small enough to occupy all tasks.
+SHARDS_REACHED = 16
+
 
 @dataclass(frozen=True)
 class Closeness:
@@ -116,7 +119,7 @@ def _shards(distinct: DataFrame, n_distinct: int, closeness: Closeness) -> DataF
     """A stored row for each `fingerprint` and each `shard` that it reaches in any tree."""
     drawn = distinct.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(closeness.sample_size)
     sample = drawn.toArrow()["fingerprint"].to_numpy().view(np.uint64)
-    shard_size = min(closeness.shard_size, n_distinct / shuffle_partitions(distinct.sparkSession) * 16)
+    shard_size = min(closeness.shard_size, n_distinct / shuffle_partitions(distinct.sparkSession) * SHARDS_REACHED)
     leaf_size = max(math.ceil(len(sample) * shard_size / max(n_distinct, 1)), 8)
     trees = [VantageTree(sample, metrics, leaf_size) for metrics in forest_metrics(closeness.max_distance)]
 

@@ -1,8 +1,19 @@
 """The Parquet tables of a text corpus."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of files, with the schema that it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def is_held_out() -> Column:
+    """Whether a row's `doc_id` is among the quarter whose labels are kept for judging a classifier."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())

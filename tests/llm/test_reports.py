@@ -2,12 +2,14 @@
 
 import hashlib
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from halfstar.cli import available_jobs
 from halfstar.llm import reports, reports_sql
 from tests.comparing import assert_plan_scales, assert_same_rows
 from tests.llm import brute_force
@@ -30,8 +32,10 @@ def texts(medium_dir):
     return dict(read(medium_dir, "documents", "doc_id", "text"))
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def report(spark, medium_dir):
+    """The rows of any report by id. All are started ahead, since one alone keeps few cores busy."""
+
     def by_id(job):
         result = job(spark, medium_dir)
         assert_plan_scales(result)
@@ -39,7 +43,9 @@ def report(spark, medium_dir):
         assert len({row[0] for row in rows}) == len(rows)
         return {row[0]: row for row in rows}
 
-    return by_id
+    with ThreadPoolExecutor(4) as pool:
+        started = {job: pool.submit(by_id, job) for job in available_jobs([reports]).values()}
+        yield lambda job: started[job].result()
 
 
 @pytest.mark.parametrize(
