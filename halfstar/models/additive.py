@@ -26,7 +26,7 @@ from halfstar.sources.tables import small_table
 
 SPAN = 0.5
 INTERVALS = 48
-MAX_SWEEPS = 200
+MAX_SWEEPS = 20_000
 TOLERANCE = 1e-6
 
 MODEL_SCHEMA = "position int, predictor string, intercept double, knots array<double>, heights array<double>"

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from halfstar.models.resampling import ResampleScores, Trials
 from halfstar.operators.blocks import Block, NumericBlocks
+from halfstar.operators.quantiles import rough_quantiles
 from halfstar.operators.sampling import bootstrap_weight_matrix, issue_tickets, with_tickets
 from halfstar.sources.published import publish, read_published
 from halfstar.sources.tables import small_table
@@ -40,7 +41,7 @@ MODEL_SCHEMA = (
 class KernelSettings:
     """`gamma` is the kernel's `exp(-gamma * distance^2)` on standardised predictors.
 
-    By default it is 2 over the mean squared distance between all rows. Fitting ends when no model's
+    By default it is estimated from the distances between the rows. Fitting ends when no model's
     next step promises to lower its mean loss by `tolerance`, or with a warning after `max_passes`.
     """
 
@@ -153,12 +154,24 @@ def _prepare(rows: DataFrame, resampled: bool, settings: KernelSettings) -> tupl
         raise ValueError("there are no complete rows to fit on")
 
     scales = np.array([scale or 1.0 for scale in found["scales"]])
-    # Each standardised predictor that varies adds exactly 2 to the mean squared distance.
-    gamma = settings.gamma or 1 / max(sum(bool(scale) for scale in found["scales"][1:]), 1)
+    gamma = settings.gamma or _estimate_gamma(rows.select(*columns[1:]), found["n_rows"], scales[1:], settings.seed)
     frequencies = np.sqrt(2 * gamma) * _stratified_normals(settings.n_frequencies, len(columns) - 1, settings.seed)
     return blocks, FeatureMap(columns, np.array(found["means"]), scales, frequencies)
 
 
+def _estimate_gamma(points: DataFrame, n_rows: int, scales: np.ndarray, seed: int) -> float:
+    """Midway between the inverse first and last decile of squared distances (Caputo et al., 2002).
+
+    All rows are hashed into half as many cells, and each cell gives the distance of two of its rows.
+    """
+    ticket = F.xxhash64(F.lit(seed), *points.columns)
+    values = [F.col(name) / scale for name, scale in zip(points.columns, scales.tolist())]
+    distance = sum((F.max_by(value, ticket) - F.min_by(value, ticket)) ** 2 for value in values)
+    cells = points.groupBy(F.pmod(ticket, max(n_rows // 2, 1))).agg(distance.alias("distance"))
+    deciles = rough_quantiles(cells.where("distance > 0"), ["distance"], [0.1, 0.9])
+    return float(np.mean(1 / deciles["distance"])) if deciles else 1.0
+
+
 def _stratified_normals(count: int, n_axes: int, seed: int) -> np.ndarray:
     """Normal vectors whose sizes cover every axis evenly, which approximates a kernel better than free draws."""
     random = np.random.default_rng(seed)
