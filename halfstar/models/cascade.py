@@ -28,10 +28,10 @@ from halfstar.models.moments import (
     subtract_effect,
 )
 from halfstar.operators.enrich import catalogue
-from halfstar.operators.joins import HotKeys, lookup
+from halfstar.operators.joins import HotKeys, lookup, unshuffled_if_small
 from halfstar.session import run_together
 from halfstar.sources.published import publish
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, release
 from halfstar.sources.tables import RATING_COLUMNS, small_table
 
 logger = logging.getLogger(__name__)
@@ -187,8 +187,9 @@ def tune(
         moments = level_moments(_residuals(rows, tuned), stage.factor, centred_sums="sum(if(held, 0, centred))")
         tuned.append(TunedStage(stage.factor, stage.grid, materialize(moments)))
     if by_catalogue:
-        cells = _cells(rows, tuned, movies, [stage.factor for stage in by_catalogue])
-        tuned += _tune_on_cells(materialize(cells), by_catalogue)
+        cells = materialize(_cells(rows, tuned, movies, [stage.factor for stage in by_catalogue]))
+        tuned += _tune_on_cells(unshuffled_if_small(cells), by_catalogue)
+        release(cells)
     return Cascade(mu, tuple(tuned))
 
 

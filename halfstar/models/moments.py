@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from halfstar.functions.literals import double_array
+from halfstar.operators.joins import unshuffled_if_small
 from halfstar.sources.scratch import materialize_with
 
 MOMENTS = {
@@ -109,7 +110,7 @@ def score_grid_by(moments: DataFrame, grid: Sequence[float], fit: str) -> dict[i
     Levels with equally many training rows are shrunk alike, so they are added up before the
     candidates multiply the work.
     """
-    by_count = moments.groupBy(fit, "n").agg(
+    by_count = unshuffled_if_small(moments).groupBy(fit, "n").agg(
         F.expr("count_if(n > 0) AS n_levels"),
         F.expr("sum(held_n) AS n_scored"),
         F.expr("sum(held_squares) AS squares"),

@@ -24,6 +24,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def unshuffled_if_small(table: DataFrame) -> DataFrame:
+    """A stored table that `fits_broadcast` as one partition, which Spark aggregates without any shuffle."""
+    return table.coalesce(1) if fits_broadcast(table) else table
+
+
 class HotKeys:
     """The values that hold too many of a table's rows for one task, counted on first use.
 

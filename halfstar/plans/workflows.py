@@ -15,7 +15,7 @@ from halfstar.plans.tuning import tuned_cascade
 from halfstar.session import run_together
 from halfstar.sources.filesystem import exists, make_folder, rename, touch
 from halfstar.sources.published import current_version, is_published, new_version, publish
-from halfstar.sources.scratch import materialize, output_folder
+from halfstar.sources.scratch import materialize, output_folder, scratch_scope
 from halfstar.sources.tables import RATING_COLUMNS, RATING_SCHEMA, read_table
 from halfstar.sources.text_files import delivery_fingerprint
 
@@ -30,9 +30,10 @@ def prepare_rating_sets(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     output = output_folder(spark, output_dir)
     ratings, movies = _load(spark, data_dir, output)
-    sets = enrich(holdout_split(ratings), movies, "title", "genres", hot=HotKeys(ratings))
-    ordered = sets.select(*RATING_COLUMNS, "title", "genres", "band", "drawn", "split")
-    return publish(ordered, f"{output}/rating_sets", partition_by="split", check=partial(check_holdout, ratings))
+    with scratch_scope():
+        sets = enrich(holdout_split(ratings), movies, "title", "genres", hot=HotKeys(ratings))
+        ordered = sets.select(*RATING_COLUMNS, "title", "genres", "band", "drawn", "split")
+        return publish(ordered, f"{output}/rating_sets", partition_by="split", check=partial(check_holdout, ratings))
 
 
 def check_holdout(ratings: DataFrame, sets: DataFrame) -> None:
@@ -104,8 +105,8 @@ def _model_tables(spark: SparkSession, data_dir: str, output: str) -> str:
     path, receipt = f"{output}/model_tables", f"_{delivery_fingerprint(spark, data_dir)}"
     if not (is_published(spark, path) and exists(spark, f"{current_version(spark, path)}/{receipt}")):
         ratings, movies = _load(spark, data_dir, output)
-        sets = enrich(_three_way_split(ratings), movies, "release_year", "years_since", hot=HotKeys(ratings))
-        with new_version(spark, path) as folder:
+        with new_version(spark, path) as folder, scratch_scope():
+            sets = enrich(_three_way_split(ratings), movies, "release_year", "years_since", hot=HotKeys(ratings))
             run_together(
                 spark, partial(_write_by_split, sets, folder), partial(movies.write.parquet, f"{folder}/movies.parquet")
             )

@@ -1,6 +1,9 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -20,6 +23,7 @@ PARQUET_OPTIONS = {
 
 _application_folders: dict[tuple[str, str], str] = {}
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_open_scope: ContextVar[list[DataFrame]] = ContextVar("tables of the innermost scratch scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,6 +59,7 @@ def materialize(table: DataFrame) -> DataFrame:
     table.write.options(**PARQUET_OPTIONS).parquet(path)
     written = spark.read.schema(table.schema).parquet(path)
     _table_folders[written] = path
+    _open_scope.get([]).append(written)
     return written
 
 
@@ -66,6 +71,18 @@ def release(*tables: DataFrame) -> None:
             filesystem.delete(location, True)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release every table that this thread materializes within the block, which must store its results otherwise."""
+    token = _open_scope.set([])
+    try:
+        yield
+    finally:
+        tables = _open_scope.get()
+        _open_scope.reset(token)
+        release(*tables)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Have Spark drop the shuffle files of finished steps now, instead of at its next half-hourly clean-up."""
     spark._jvm.System.gc()

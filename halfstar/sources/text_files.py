@@ -5,7 +5,6 @@ of parts. That folder spells the file's name in hexadecimal, over as many levels
 `name0=x6162/name1=x`.
 """
 
-import math
 import re
 from uuid import uuid4
 
@@ -90,23 +89,28 @@ def delivery_fingerprint(spark: SparkSession, data_dir: str) -> str:
 
 def lay_out_files(lines: DataFrame, folder: str) -> str:
     """Unpack a table of `(file_name, raw_line)` into text files in a new `folder`; returns it."""
-    line = F.col("raw_line")
-    marked = line.startswith(BYTE_ORDER_MARK)
-    digits = F.hex(F.col("file_name").cast("binary"))
-    n_levels = math.ceil((lines.agg(F.max(F.length(digits))).first()[0] or 1) / DIGITS_PER_LEVEL)
-    levels = {
-        f"name{level}": F.concat(F.lit("x"), F.substring(digits, level * DIGITS_PER_LEVEL + 1, DIGITS_PER_LEVEL))
-        for level in range(n_levels)
-    }
-    named, seen = lines.withColumns(levels).select(*levels, line), Observation()
-    by_file = named.hint("rebalance", *levels).observe(seen, F.bool_or(marked).alias("any_marked"))
-    by_file.where(~marked).write.partitionBy(*levels).text(folder)
+    line, digits = F.col("raw_line"), F.hex(F.col("file_name").cast("binary"))
+    is_marked, is_long = line.startswith(BYTE_ORDER_MARK), F.length(digits) > DIGITS_PER_LEVEL
+
+    def write(rows: DataFrame, n_digits: int, mode: str = "append", **options: int) -> None:
+        levels = {
+            f"name{level}": F.concat(F.lit("x"), F.substring(digits, start + 1, DIGITS_PER_LEVEL))
+            for level, start in enumerate(range(0, n_digits, DIGITS_PER_LEVEL))
+        }
+        writer = rows.withColumns(levels).select(*levels, line).write.partitionBy(*levels)
+        writer.mode(mode).options(**options).text(folder)
+
+    by_file, seen = lines.select("file_name", line).hint("rebalance", "file_name"), Observation()
+    observed = by_file.observe(seen, F.bool_or(is_marked).alias("any_marked"), F.max(F.length(digits)).alias("longest"))
+    write(observed.where(~is_marked & ~is_long), DIGITS_PER_LEVEL, "error")
+    longest = seen.get["longest"] or 0
+    if longest > DIGITS_PER_LEVEL:
+        write(by_file.where(~is_marked & is_long), longest)
     if seen.get["any_marked"]:
         # Readers swallow one mark at the start of a file. A line that starts with a mark of its
         # own gets a part to itself and a spare mark, so that it is read back unchanged.
-        guarded = named.where(marked).withColumn("raw_line", F.concat(F.lit(BYTE_ORDER_MARK), line))
-        writer = guarded.write.mode("append").option("maxRecordsPerFile", 1)
-        writer.partitionBy(*levels).text(folder)
+        guarded = lines.where(is_marked).withColumn("raw_line", F.concat(F.lit(BYTE_ORDER_MARK), line))
+        write(guarded, longest, maxRecordsPerFile=1)
     return folder
 
 
