@@ -1,24 +1,28 @@
-"""The components that verifying every pair of lines in every bucket would give, without forming those pairs.
+"""The components that verifying all candidate pairs of every bucket would give, without forming those pairs.
 
 First each line is compared with its bucket's most frequent one, which settles a crowd of near
-copies at one comparison per line. A bucket that still spans several components may hold any number
-of lines that just miss each other, so it is narrowed by the prefix and position filters of Xiao,
-Wang, Lin and Yu (2008). These lose no pair: lines that are alike must share one of their rarest
-shingles. Only lines of different components are ever compared.
+copies at one comparison per line. What remains are the strays, outside their bucket's largest
+component, and a bucket may hold any number that just miss each other. Their partners are narrowed
+down without loss, because lines that are alike must share one of their rarest shingles, and early
+enough (Xiao, Wang, Lin and Yu, 2008). Lines of one component are never compared.
+
+Groups are counted by partial aggregation, and adaptive execution, which is on by default, splits the
+joins on a hot bucket, shingle or line over many tasks.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.components import connected_components, with_root
-from halfstar.llm.spans import CHARACTER_BYTES, FIXED_WIDTH, let
-from halfstar.operators.joins import HotKeys, keep_matching, lookup
+from halfstar.llm.components import connected_components
+from halfstar.llm.line_signatures import Likeness, shingle_hashes
 from halfstar.operators.ranking import top_per_group
 from halfstar.session import tasks_for
 from halfstar.sources.scratch import materialize, materialize_with, release
 
-# In one round this many of the lines that share a shingle are compared with the others. The rest follow later.
-PIVOTS_PER_ROUND = 1_000
+# In one pass this many of the lines that share a shingle are compared with the others. The rest follow later.
+PIVOTS_PER_PASS = 1_000
 
 LINES_PER_TASK = 20_000
 
@@ -27,98 +31,93 @@ ROUNDING = 1e-6
 
 
 class LineLinker:
-    """Links the lines of a stored table of `line_id` and `line` whose Jaccard similarity is `threshold` or more."""
+    """Links the lines of a stored table of `line_id` and `line` that are alike."""
 
-    def __init__(self, texts: DataFrame, n_texts: int, shingle: int, threshold: float):
-        self._texts, self._shingle, self._threshold = texts, shingle, threshold
+    def __init__(self, texts: DataFrame, n_texts: int, likeness: Likeness):
+        self._texts, self._likeness = texts, likeness
         self._n_tasks = tasks_for(texts.sparkSession, n_texts, LINES_PER_TASK)
 
     def components(self, members: DataFrame) -> DataFrame:
-        """The `connected_components` of the alike lines in a stored table of `bucket`, `line_id` and `n_copies`."""
-        leader = F.max(F.struct("n_copies", "line_id"))["line_id"].alias("other_id")
+        """The `connected_components` of the alike lines in a stored table of rows of `band_buckets`."""
+        leader = F.max(F.struct("n_copies", "line_id", "sketch")).alias("other")
         leaders = self._stored(members.groupBy("bucket").agg(leader))
-        followers = self._stored(lookup(members, "bucket", leaders).where("line_id != other_id"))
-        roots = self._united(followers)
-        unsettled, n_strays = self._in_mixed_groups(followers.select("line_id", "bucket"), "bucket", roots)
-        release(leaders, followers)
-        if n_strays:
-            roots = self._united_by_prefixes(self._prefixes(unsettled), roots)
-        release(unsettled)
+        followers = self._stored(members.join(leaders, "bucket").where("line_id != other.line_id"))
+        roots = self._united(self._candidates(followers))
+        unsettled, most_strays = self._with_strays(followers.select("line_id", "sketch", "bucket"), "bucket", roots)
+        prefixes = self._prefixes(unsettled) if most_strays else None
+        release(leaders, followers, unsettled)
+        while prefixes is not None:
+            pairs, prefixes = self._sharing_a_rare_shingle(prefixes, roots)
+            roots = self._united(pairs, roots)
         return roots
 
-    def _united_by_prefixes(self, prefixes: DataFrame, roots: DataFrame) -> DataFrame:
-        entries, n_strays = self._in_mixed_groups(prefixes, "shingle", roots)
-        while n_strays:
-            strays = top_per_group(entries.where("is_stray"), "shingle", ["line_id"], PIVOTS_PER_ROUND)
-            pivots, totals = materialize_with(strays.coalesce(self._n_tasks), n=F.count("*"))
-            roots = self._united(self._possible_pairs(entries, pivots), roots)
-            earlier, n_strays = entries, n_strays - totals["n"]
-            if n_strays:
-                rest = entries.join(pivots, ["shingle", "line_id"], "left_anti").select(prefixes.columns)
-                entries, n_strays = self._in_mixed_groups(rest, "shingle", roots)
-            release(earlier, pivots)
-        release(prefixes, entries)
-        return roots
-
-    def _in_mixed_groups(self, rows: DataFrame, group: str, roots: DataFrame) -> tuple[DataFrame, int]:
-        """The rows of the groups with more than one `component`, and how many are strays, outside their largest."""
-        placed = self._stored(with_root(rows, "line_id", roots, "component"))
+    def _with_strays(self, rows: DataFrame, group: str, roots: DataFrame) -> tuple[DataFrame, int]:
+        """The rows of the groups that have strays, with `component`, `is_stray` and `n_strays`, and its maximum."""
+        placed = self._stored(with_component(rows, roots))
         largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-        groups = placed.groupBy(group, "component").count().groupBy(group).agg(largest, F.count("*").alias("n"))
-        mixed = self._stored(groups.where("n > 1").drop("n"))
-        marked = keep_matching(placed, group, mixed).withColumn("is_stray", F.col("component") != F.col("largest"))
-        stored, totals = materialize_with(marked.drop("largest").coalesce(self._n_tasks), n=F.count_if("is_stray"))
+        n_strays = (F.sum("count") - F.max("count")).alias("n_strays")
+        sizes = placed.groupBy(group, "component").count()
+        mixed = self._stored(sizes.groupBy(group).agg(largest, n_strays).where("n_strays > 0"))
+        marked = placed.join(mixed, group).withColumn("is_stray", F.col("component") != F.col("largest"))
+        stored, totals = materialize_with(marked.drop("largest").coalesce(self._n_tasks), most=F.max("n_strays"))
         release(placed, mixed)
-        return stored, totals["n"]
+        return stored, totals["most"] or 0
 
     def _prefixes(self, members: DataFrame) -> DataFrame:
         """Each line's rarest shingles, with its `size`, its `buckets`, and `n_left`, its shingles from that one on."""
-        lines = members.groupBy("line_id").agg(F.collect_list("bucket").alias("buckets")).join(self._texts, "line_id")
-        lines = materialize(lines.repartition(self._n_tasks, "line_id"))
-        uses = materialize(lines.select("line_id", F.explode(F.array_distinct(self._hashes("line"))).alias("shingle")))
+        lines = members.groupBy("line_id", "sketch").agg(F.collect_list("bucket").alias("buckets"))
+        lines = self._stored(lines.join(self._texts, "line_id"))
+        sets = lines.select("line_id", F.array_distinct(shingle_hashes("line", self._likeness.shingle)).alias("all"))
+        # Without the outer form, Spark would hash every line once more to see that it has shingles.
+        uses = materialize(sets.select("line_id", F.size("all").alias("size"), F.explode_outer("all").alias("shingle")))
         counts = self._stored(uses.groupBy("shingle").count().where("count > 1"))
-        counted = lookup(uses, "shingle", counts, hot=HotKeys(counts, F.col("count")))
-        line = Window.partitionBy("line_id")
-        n_left = F.row_number().over(line.orderBy(F.desc_nulls_last("count"), "shingle"))
-        ranked = counted.withColumns({"size": F.count("*").over(line), "n_left": n_left})
-        rarest = ranked.dropna().where(F.col("n_left") + ROUNDING >= F.col("size") * self._threshold)
-        prefixes = self._stored(rarest.drop("count").join(lines.drop("line"), "line_id"))
+        n_left = F.row_number().over(Window.partitionBy("line_id").orderBy(F.desc("count"), "shingle"))
+        shared = uses.join(counts, "shingle").withColumn("n_left", n_left).drop("count")
+        rarest = shared.where(F.col("n_left") + ROUNDING >= F.col("size") * self._likeness.threshold)
+        prefixes = materialize(rarest.join(lines.drop("line"), "line_id"))
         release(lines, uses, counts)
         return prefixes
 
-    def _possible_pairs(self, entries: DataFrame, pivots: DataFrame) -> DataFrame:
-        """The pairs that share a bucket, and a shingle from which on both have enough left to be alike."""
-        hot, fields = HotKeys(entries), ["line_id", "component", "size", "n_left", "buckets"]
-        theirs = hot.copied(pivots.select("shingle", F.struct(*fields).alias("other")), "shingle")
-        n_needed = (F.col("size") + F.col("other.size")) * self._threshold / (1 + self._threshold)
+    def _sharing_a_rare_shingle(self, prefixes: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The possible pairs of one pass's pivots, and what is left of `prefixes` if further passes are needed."""
+        entries, most_strays = self._with_strays(prefixes, "shingle", roots)
+        pivots, rest, threshold = entries.where("is_stray"), None, self._likeness.threshold
+        if most_strays > PIVOTS_PER_PASS:
+            pivots = self._stored(top_per_group(pivots, "shingle", ["line_id"], PIVOTS_PER_PASS))
+            rest = self._stored(entries.join(pivots, ["shingle", "line_id"], "left_anti").select(prefixes.columns))
+        n_needed = (F.col("size") + F.col("other.size")) * threshold / (1 + threshold)
         has_room = F.least("n_left", "other.n_left") + ROUNDING >= n_needed
-        met = hot.salted(entries, "shingle").join(theirs, ["shingle", "_salt"])
-        possible = met.where(has_room).where("component != other.component AND arrays_overlap(buckets, other.buckets)")
-        return possible.select("line_id", F.col("other.line_id").alias("other_id"))
-
-    def _united(self, pairs: DataFrame, roots: DataFrame | None = None) -> DataFrame:
-        """The components that `roots` become when those pairs of `line_id` and `other_id` are linked that are alike."""
-        ids = F.least("line_id", "other_id").alias("line_id"), F.greatest("line_id", "other_id").alias("other_id")
-        pairs = materialize(pairs.select(*ids).repartition(self._n_tasks, "line_id", "other_id").distinct())
-        both = lookup(lookup(pairs, "line_id", self._texts), "other_id", self._texts.toDF("other_id", "other"))
-        spread = both.repartition(self._n_tasks, "line_id", "other_id")
-        hashed = spread.withColumns({side: self._hashes(side) for side in ("line", "other")})
-        similarity = F.size(F.array_intersect("line", "other")) / F.size(F.array_union("line", "other"))
-        judged = materialize(hashed.select("line_id", "other_id", (similarity >= self._threshold).alias("is_alike")))
-        links = judged.where("is_alike").drop("is_alike")
-        united = connected_components(links if roots is None else links.union(roots))
-        release(pairs, judged, *([] if roots is None else [roots]))
+        met = entries.join(pivots.select("shingle", F.struct(*entries.columns).alias("other")), "shingle")
+        apart = met.where("component != other.component AND (NOT is_stray OR line_id > other.line_id)")
+        pairs = self._stored(self._candidates(apart.where(has_room & F.arrays_overlap("buckets", "other.buckets"))))
+        release(prefixes, entries, pivots)
+        return pairs, rest
+
+    def _candidates(self, met: DataFrame) -> DataFrame:
+        ids = "line_id", "other.line_id"
+        likely = met.where(self._likeness.may_be_alike("sketch", "other.sketch"))
+        return likely.select(F.least(*ids).alias("line_id"), F.greatest(*ids).alias("other_id"))
+
+    def _united(self, pairs: DataFrame, *roots: DataFrame) -> DataFrame:
+        """The components once those of the `pairs` that are alike are linked too. Frees what it is given."""
+        judged = self._similarities(pairs)
+        links = judged.where(F.col("similarity") >= self._likeness.threshold).drop("similarity")
+        united = connected_components(reduce(DataFrame.union, roots, links))
+        release(judged, pairs, *roots)
         return united
 
-    def _hashes(self, line: str) -> Column:
-        n_bytes = self._shingle * CHARACTER_BYTES
-
-        def of_shingles(fixed_width: Column) -> Column:
-            last = F.greatest(F.length(fixed_width) - n_bytes + 1, F.lit(1))
-            starts = F.sequence(F.lit(1), last, F.lit(CHARACTER_BYTES))
-            return F.transform(starts, lambda start: F.xxhash64(F.substring(fixed_width, start, n_bytes)))
-
-        return let(F.encode(line, FIXED_WIDTH), of_shingles)
+    def _similarities(self, pairs: DataFrame) -> DataFrame:
+        """The stored Jaccard `similarity` of each distinct pair of `line_id` and `other_id`."""
+        both = pairs.distinct().join(self._texts, "line_id").join(self._texts.toDF("other_id", "other"), "other_id")
+        hashed = both.withColumns({side: shingle_hashes(side, self._likeness.shingle) for side in ("line", "other")})
+        similarity = F.size(F.array_intersect("line", "other")) / F.size(F.array_union("line", "other"))
+        return self._stored(hashed.select("line_id", "other_id", similarity.alias("similarity")))
 
     def _stored(self, table: DataFrame) -> DataFrame:
         return materialize(table.coalesce(self._n_tasks))
+
+
+def with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the `component` of each row's `line_id`, given the result of `LineLinker.components`."""
+    joined = rows.join(roots.toDF("line_id", "component"), "line_id", "left")
+    return joined.withColumn("component", F.coalesce("component", "line_id"))

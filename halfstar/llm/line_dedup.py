@@ -1,42 +1,21 @@
 """Removing lines that repeat across a corpus, exactly or nearly, by MinHash over character shingles.
 
-Signatures use one-permutation hashing (Li, Owen and Zhang, 2012): every shingle is hashed once, the
-hashes' range is cut into bins, and each value of the signature is the least hash of one bin, or of
-the nearest bin that has any. Two lines agree in a value with the probability of their Jaccard
-similarity. Everything here is DataFrame operations, and only lines that share a bucket with a
-different line are ever shuffled as text.
+`line_signatures` sorts the distinct lines into buckets, and `line_components` verifies and links those
+that share one. Everything is DataFrame operations, and only lines that share a bucket with a
+different line are shuffled as text.
 """
 
-from dataclasses import dataclass
+import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.components import with_root
-from halfstar.llm.line_components import LineLinker
-from halfstar.llm.spans import CHARACTER_BYTES, FIXED_WIDTH, let
+from halfstar.llm.line_components import LineLinker, with_component
+from halfstar.llm.line_signatures import Likeness, band_buckets
+from halfstar.llm.spans import let
 from halfstar.llm.sparse_joins import attach, matching
-from halfstar.operators.joins import keep_matching, lookup
 from halfstar.sources.scratch import materialize, materialize_with, release
 
-# Shingles whose hashes are compared in one row. Few rows make the aggregation cheap, and small ones let it be compiled.
-SHINGLES_PER_ROW = 16
-HASH_BITS = 24
-
-
-@dataclass(frozen=True)
-class Likeness:
-    """Lines are alike if their sets of `shingle` characters have a Jaccard similarity of `threshold` or more.
-
-    They are compared if all `band_size` values of one of `n_bands` agree. The defaults find 98% of
-    the pairs at the threshold, and 99.97% of those at 0.9.
-    """
-
-    threshold: float = 0.8
-    shingle: int = 8
-    n_bands: int = 8
-    band_size: int = 4
-
 
 def dedup_lines(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row per row of `documents`: `doc_id`, `n_lines`, `n_removed` and the remaining `text`.
@@ -50,83 +29,57 @@ def dedup_lines(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     Repeated rows count as one document and each get its result. Other columns are ignored.
     """
     marked, removed = _with_removals(documents.select("doc_id", "text"), likeness)
-    counts = {"n_lines": F.array_size(_lines()), "n_removed": F.array_size(removed)}
-    named = [F.coalesce(count, F.lit(0)).cast("bigint").alias(name) for name, count in counts.items()]
-    return marked.select("doc_id", *named, _remaining_text(F.col(removed)).alias("text"))
+
+    def report(lines: Column) -> Column:
+        counts = {"n_lines": F.array_size(lines), "n_removed": F.array_size(removed)}
+        named = [F.coalesce(count, F.lit(0)).cast("bigint").alias(name) for name, count in counts.items()]
+        return F.array(F.struct(*named, _remaining_text(lines, F.col(removed)).alias("text")))
+
+    return marked.select("doc_id", F.inline(let(_lines(), report)))
 
 
 def drop_repeated_lines(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """`documents` with the texts of `dedup_lines` and other columns unchanged, less those that this leaves blank."""
     marked, removed = _with_removals(documents, likeness)
-    n_filled = F.size(F.filter(_lines(), _is_filled))
-    surviving = marked.where(F.col(removed).isNull() | (F.size(removed) < n_filled))
-    return surviving.withColumn("text", _remaining_text(F.col(removed))).drop(removed)
-
-
-def signatures(lines: DataFrame, likeness: Likeness) -> DataFrame:
-    """For each `line_id` of a table that also has its `line`: `n_copies`, and `buckets`, a hash of each band."""
-    n_bytes, n_values = likeness.shingle * CHARACTER_BYTES, likeness.n_bands * likeness.band_size
-    encoded = lines.select("line_id", F.encode("line", FIXED_WIDTH).alias("bytes"))
-    last = F.greatest(F.length("bytes") - n_bytes + 1, F.lit(1))
-    starts = F.explode(F.sequence(F.lit(1), "last", F.lit(SHINGLES_PER_ROW * CHARACTER_BYTES)))
-    stretches = encoded.withColumn("last", last).withColumn("start", starts)
-
-    def shingle_hash(number: int) -> Column:
-        start = F.least(F.col("start") + number * CHARACTER_BYTES, "last")
-        return F.shiftrightunsigned(F.xxhash64(F.substring("bytes", start, n_bytes)), 64 - HASH_BITS)
-
-    hashes = {f"hash_{number}": shingle_hash(number) for number in range(SHINGLES_PER_ROW)}
-    bins = [index * 2**HASH_BITS // n_values for index in range(n_values)]
-    values = [F.expr(f"min(least({', '.join(f'{name} ^ {own}' for name in hashes)}))") for own in bins]
-    buckets = F.array(*(F.xxhash64(F.lit(band), *values[band :: likeness.n_bands]) for band in range(likeness.n_bands)))
-    n_copies = F.count_if(F.col("start") == 1)
-    return stretches.withColumns(hashes).groupBy("line_id").agg(n_copies.alias("n_copies"), buckets.alias("buckets"))
+    remaining = marked.withColumn("text", let(_lines(), lambda lines: _remaining_text(lines, F.col(removed))))
+    return remaining.where(F.col(removed).isNull() | _is_filled(F.col("text"))).drop(removed)
 
 
 def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _is_filled(line: Column) -> Column:
-    return line.rlike(r"\S")
+def _is_filled(text: Column) -> Column:
+    return F.ltrim(text, F.lit(string.whitespace)) != ""
 
 
 def _with_removals(documents: DataFrame, likeness: Likeness) -> tuple[DataFrame, str]:
     """Add the ascending numbers of the lines to remove, null if there are none; also returns that column's name."""
     numbered = documents.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(_lines()).alias("number", "line"))
     lines = numbered.where(_is_filled(F.col("line"))).withColumn("line_id", F.xxhash64("line"))
-    signed = materialize(signatures(lines, likeness))
-    members, n_members = _sharing_a_bucket(signed.select("line_id", "n_copies", F.explode("buckets").alias("bucket")))
-    suspects = signed.where("n_copies > 1").select("line_id").union(members.select("line_id"))
+    banded = materialize(band_buckets(lines, likeness))
+    shared, totals = materialize_with(banded.groupBy("bucket").count().where("count > 1").drop("count"), n=F.count("*"))
+    members, totals = materialize_with(matching(banded.drop("band"), "bucket", shared, totals["n"]), n=F.count("*"))
+    n_members = totals["n"]
+    suspects = banded.where("n_copies > 1 AND band = 0").select("line_id").union(members.select("line_id"))
     suspects, totals = materialize_with(suspects, n=F.count("*"))
     places = materialize(matching(lines, "line_id", suspects, totals["n"]))
-    release(signed, suspects)
+    release(banded, shared, suspects)
 
     texts = matching(places.select("line_id", "line"), "line_id", members, n_members).distinct()
     texts, totals = materialize_with(texts, n=F.count("*"))
-    roots = LineLinker(texts, totals["n"], likeness.shingle, likeness.threshold).components(members)
+    roots = LineLinker(texts, totals["n"], likeness).components(members)
     placed = places.select("line_id", F.struct("doc_id", "number").alias("place"))
-    placed = materialize(with_root(placed, "line_id", roots, "component"))
+    placed = materialize(with_component(placed, roots))
     keepers = materialize(placed.groupBy("component").agg(F.min("place").alias("keeper")))
-    surplus = lookup(placed, "component", keepers).where("place != keeper")
+    surplus = placed.join(keepers, "component").where("place != keeper")
     removals = surplus.groupBy("place.doc_id").agg(F.sort_array(F.collect_set("place.number")))
     result = attach(documents, F.col("doc_id"), removals)
     release(members, places, texts, roots, placed, keepers)
     return result
 
 
-def _sharing_a_bucket(banded: DataFrame) -> tuple[DataFrame, int]:
-    """The stored rows of all buckets with several lines, and their number."""
-    shared, totals = materialize_with(banded.groupBy("bucket").count().where("count > 1").drop("count"), n=F.count("*"))
-    likely = materialize(matching(banded, "bucket", shared, totals["n"]))
-    members, totals = materialize_with(keep_matching(likely, "bucket", shared), n=F.count("*"))
-    release(shared, likely)
-    return members, totals["n"]
-
-
-def _remaining_text(removed: Column) -> Column:
-    def between_removals(lines: Column) -> Column:
-        after, before = F.array_prepend(removed, -1), F.array_append(removed, F.size(lines))
-        return F.flatten(F.zip_with(after, before, lambda low, high: F.slice(lines, low + 2, high - low - 1)))
-
-    return F.when(removed.isNull(), F.col("text")).otherwise(F.array_join(let(_lines(), between_removals), "\n"))
+def _remaining_text(lines: Column, removed: Column) -> Column:
+    after, before = F.array_prepend(removed, -1), F.array_append(removed, F.size(lines))
+    between = F.zip_with(after, before, lambda low, high: F.slice(lines, low + 2, F.greatest(high - low - 1, F.lit(0))))
+    return F.when(removed.isNull(), F.col("text")).otherwise(F.concat_ws("\n", F.flatten(between)))

@@ -71,7 +71,7 @@ def words_without_repeats(texts: dict, window):
 
 
 def jaccard(left, right, shingle=8):
-    ours, theirs = (set(runs(line, shingle)) or {line} for line in (left, right))
+    ours, theirs = (set(runs(line.encode("utf-16-be"), 2 * shingle)[::2]) or {line} for line in (left, right))
     return len(ours & theirs) / len(ours | theirs)
 
 
