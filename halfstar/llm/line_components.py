@@ -19,7 +19,7 @@ from halfstar.llm.components import connected_components
 from halfstar.llm.line_signatures import Likeness, shingle_hashes
 from halfstar.operators.ranking import top_per_group
 from halfstar.session import tasks_for
-from halfstar.sources.scratch import materialize, materialize_with, release
+from halfstar.sources.scratch import materialize, materialize_with, release, release_shuffles
 
 # In one pass this many of the lines that share a shingle are compared with the others. The rest follow later.
 PIVOTS_PER_PASS = 1_000
@@ -47,6 +47,7 @@ class LineLinker:
         prefixes = self._prefixes(unsettled) if most_strays else None
         release(leaders, followers, unsettled)
         while prefixes is not None:
+            release_shuffles(members.sparkSession)
             pairs, prefixes = self._sharing_a_rare_shingle(prefixes, roots)
             roots = self._united(pairs, roots)
         return roots

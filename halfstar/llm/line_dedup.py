@@ -14,7 +14,7 @@ from halfstar.llm.line_components import LineLinker, with_component
 from halfstar.llm.line_signatures import Likeness, band_buckets
 from halfstar.llm.spans import let
 from halfstar.llm.sparse_joins import attach, matching
-from halfstar.sources.scratch import materialize, materialize_with, release
+from halfstar.sources.scratch import materialize, materialize_with, release, release_shuffles
 
 
 def dedup_lines(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -59,6 +59,7 @@ def _with_removals(documents: DataFrame, likeness: Likeness) -> tuple[DataFrame,
     lines = numbered.where(_is_filled(F.col("line"))).withColumn("line_id", F.xxhash64("line"))
     banded = materialize(band_buckets(lines, likeness))
     shared, totals = materialize_with(banded.groupBy("bucket").count().where("count > 1").drop("count"), n=F.count("*"))
+    release_shuffles(documents.sparkSession)
     members, totals = materialize_with(matching(banded.drop("band"), "bucket", shared, totals["n"]), n=F.count("*"))
     n_members = totals["n"]
     suspects = banded.where("n_copies > 1 AND band = 0").select("line_id").union(members.select("line_id"))
@@ -69,6 +70,7 @@ def _with_removals(documents: DataFrame, likeness: Likeness) -> tuple[DataFrame,
     texts = matching(places.select("line_id", "line"), "line_id", members, n_members).distinct()
     texts, totals = materialize_with(texts, n=F.count("*"))
     roots = LineLinker(texts, totals["n"], likeness).components(members)
+    release_shuffles(documents.sparkSession)
     placed = places.select("line_id", F.struct("doc_id", "number").alias("place"))
     placed = materialize(with_component(placed, roots))
     keepers = materialize(placed.groupBy("component").agg(F.min("place").alias("keeper")))
