@@ -33,6 +33,13 @@ def hidden_files(spark: SparkSession, path: str) -> Iterator[str]:
             yield child
 
 
+def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A file's bytes, and the millisecond of its last change."""
+    filesystem, location = locate(spark, path)
+    status = filesystem.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
+
+
 def copy_file(spark: SparkSession, path: str, new_path: str) -> None:
     """Copy a file to an unused path, which may be on another file system."""
     utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")

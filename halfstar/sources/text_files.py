@@ -5,6 +5,7 @@ of parts. That folder spells the file's name in hexadecimal, over as many levels
 `name0=x6162/name1=x`.
 """
 
+import hashlib
 import re
 from uuid import uuid4
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from halfstar.operators.ranking import number_rows
-from halfstar.sources.filesystem import child_names, copy_file, exists, hidden_files, make_folder, rename
+from halfstar.sources.filesystem import child_names, copy_file, exists, hidden_files, make_folder, rename, size_and_time
 from halfstar.sources.scratch import materialize, scratch_path
 from halfstar.sources.tables import read_table
 
@@ -82,9 +83,10 @@ def delivery_fingerprint(spark: SparkSession, data_dir: str) -> str:
     candidates = []
     for kind in ("rating", "movie"):
         candidates += [*_text_paths(data_dir, kind), f"{data_dir}/{kind}_lines.parquet"]
-    files = _list_files(spark, [path for path in candidates if exists(spark, path)])
-    digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    return f"delivery-{(digest or 0) % 2**64:016x}"
+    paths = [path for path in candidates if exists(spark, path)]
+    visible = _list_files(spark, paths).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    hidden = [(own, size_and_time(spark, own)) for path in paths for own in _hidden_data_files(spark, path)]
+    return f"delivery-{hashlib.sha256(repr((visible, hidden)).encode()).hexdigest()[:16]}"
 
 
 def lay_out_files(lines: DataFrame, folder: str) -> str:

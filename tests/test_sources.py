@@ -12,7 +12,7 @@ from halfstar.sources.filesystem import exists
 from halfstar.sources.published import is_published, publish, publish_together, read_published
 from halfstar.sources.scratch import materialize, release, shared_folder
 from halfstar.sources.tables import read_table, small_table
-from halfstar.sources.text_files import lay_out_files, read_lines
+from halfstar.sources.text_files import delivery_fingerprint, lay_out_files, read_lines
 from tests import made_up
 from tests.comparing import assert_same_rows
 
@@ -111,6 +111,10 @@ def test_files_are_loaded_whatever_their_names_and_markers_are_not(spark, tmp_pa
     rejected = read_published(spark, f"{output_dir}/rating_quarantine").collect()
     assert {row["file_name"] for row in rejected} == {name.rpartition("/")[2] for name in names}
 
+    before = delivery_fingerprint(spark, str(tmp_path))
+    (tmp_path / "rating_files" / "_b.dat").write_text("")
+    assert delivery_fingerprint(spark, str(tmp_path)) != before
+
 
 def test_the_lenient_jobs_read_plain_files_as_they_read_line_tables(spark, awkward_dir, tmp_path):
     tables = made_up.awkward_tables()
