@@ -44,10 +44,18 @@ class LineLinker:
         followers = self._stored(members.join(leaders, "bucket").where("line_id != other.line_id"))
         roots = self._united(self._candidates(followers))
         unsettled, most_strays = self._with_strays(followers.select("line_id", "sketch", "bucket"), "bucket", roots)
-        prefixes = self._prefixes(unsettled) if most_strays else None
-        release(leaders, followers, unsettled)
+        release(leaders, followers)
+        if most_strays:
+            roots = self._settled(unsettled, roots)
+        release(unsettled)
+        return roots
+
+    def _settled(self, unsettled: DataFrame, roots: DataFrame) -> DataFrame:
+        """`roots` once all links within the buckets that have strays are added."""
+        release_shuffles(roots.sparkSession)
+        prefixes = self._prefixes(unsettled)
         while prefixes is not None:
-            release_shuffles(members.sparkSession)
+            release_shuffles(roots.sparkSession)
             pairs, prefixes = self._sharing_a_rare_shingle(prefixes, roots)
             roots = self._united(pairs, roots)
         return roots
@@ -110,9 +118,12 @@ class LineLinker:
     def _similarities(self, pairs: DataFrame) -> DataFrame:
         """The stored Jaccard `similarity` of each distinct pair of `line_id` and `other_id`."""
         both = pairs.distinct().join(self._texts, "line_id").join(self._texts.toDF("other_id", "other"), "other_id")
-        hashed = both.withColumns({side: shingle_hashes(side, self._likeness.shingle) for side in ("line", "other")})
-        similarity = F.size(F.array_intersect("line", "other")) / F.size(F.array_union("line", "other"))
-        return self._stored(hashed.select("line_id", "other_id", similarity.alias("similarity")))
+        return self._stored(self._with_similarity(both).select("line_id", "other_id", "similarity"))
+
+    def _with_similarity(self, pairs: DataFrame) -> DataFrame:
+        hashed = pairs.withColumns({side: shingle_hashes(side, self._likeness.shingle) for side in ("line", "other")})
+        n_both, n_either = F.size(F.array_intersect("line", "other")), F.size(F.array_union("line", "other"))
+        return hashed.withColumn("similarity", n_both / n_either)
 
     def _stored(self, table: DataFrame) -> DataFrame:
         return materialize(table.coalesce(self._n_tasks))

@@ -1,23 +1,39 @@
 """Removing lines that repeat across a corpus, exactly or nearly, by MinHash over character shingles.
 
 `line_signatures` sorts the distinct lines into buckets, and `line_components` verifies and links those
-that share one. Everything is DataFrame operations, and only lines that share a bucket with a
-different line are shuffled as text.
+that share one. Only lines that share a bucket with a different line are shuffled as text.
+
+The `BUILT_IN` steps need no Python on the executors. The `VECTORISED` ones do, and take less time.
 """
 
 import string
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm import line_signatures, line_vectorised
 from halfstar.llm.line_components import LineLinker, with_component
-from halfstar.llm.line_signatures import Likeness, band_buckets
+from halfstar.llm.line_signatures import Likeness
 from halfstar.llm.spans import let
 from halfstar.llm.sparse_joins import attach, matching
 from halfstar.sources.scratch import materialize, materialize_with, release, release_shuffles
 
 
-def dedup_lines(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+class Steps(NamedTuple):
+    """One implementation of the steps that take most of the time."""
+
+    band_buckets: Callable[[DataFrame, Likeness], DataFrame]
+    shared_buckets: Callable[[DataFrame], DataFrame]
+    linker: type[LineLinker]
+
+
+BUILT_IN = Steps(line_signatures.band_buckets, line_signatures.shared_buckets, LineLinker)
+VECTORISED = Steps(line_vectorised.band_buckets, line_vectorised.shared_buckets, line_vectorised.VectorisedLinker)
+
+
+def dedup_lines(documents: DataFrame, likeness: Likeness = Likeness(), steps: Steps = BUILT_IN) -> DataFrame:
     """One row per row of `documents`: `doc_id`, `n_lines`, `n_removed` and the remaining `text`.
 
     Lines end at line feeds. Equal lines and lines that are alike form components, and only the first
@@ -28,7 +44,7 @@ def dedup_lines(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     A null text has no lines and stays null. A row without an id stays as it is and removes nothing.
     Repeated rows count as one document and each get its result. Other columns are ignored.
     """
-    marked, removed = _with_removals(documents.select("doc_id", "text"), likeness)
+    marked, removed = _with_removals(documents.select("doc_id", "text"), likeness, steps)
 
     def report(lines: Column) -> Column:
         counts = {"n_lines": F.array_size(lines), "n_removed": F.array_size(removed)}
@@ -38,9 +54,9 @@ def dedup_lines(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     return marked.select("doc_id", F.inline(let(_lines(), report)))
 
 
-def drop_repeated_lines(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, likeness: Likeness = Likeness(), steps: Steps = BUILT_IN) -> DataFrame:
     """`documents` with the texts of `dedup_lines` and other columns unchanged, less those that this leaves blank."""
-    marked, removed = _with_removals(documents, likeness)
+    marked, removed = _with_removals(documents, likeness, steps)
     remaining = marked.withColumn("text", let(_lines(), lambda lines: _remaining_text(lines, F.col(removed))))
     return remaining.where(F.col(removed).isNull() | _is_filled(F.col("text"))).drop(removed)
 
@@ -53,12 +69,12 @@ def _is_filled(text: Column) -> Column:
     return F.ltrim(text, F.lit(string.whitespace)) != ""
 
 
-def _with_removals(documents: DataFrame, likeness: Likeness) -> tuple[DataFrame, str]:
+def _with_removals(documents: DataFrame, likeness: Likeness, steps: Steps) -> tuple[DataFrame, str]:
     """Add the ascending numbers of the lines to remove, null if there are none; also returns that column's name."""
     numbered = documents.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(_lines()).alias("number", "line"))
     lines = numbered.where(_is_filled(F.col("line"))).withColumn("line_id", F.xxhash64("line"))
-    banded = materialize(band_buckets(lines, likeness))
-    shared, totals = materialize_with(banded.groupBy("bucket").count().where("count > 1").drop("count"), n=F.count("*"))
+    banded = materialize(steps.band_buckets(lines, likeness))
+    shared, totals = materialize_with(steps.shared_buckets(banded), n=F.count("*"))
     release_shuffles(documents.sparkSession)
     members, totals = materialize_with(matching(banded.drop("band"), "bucket", shared, totals["n"]), n=F.count("*"))
     n_members = totals["n"]
@@ -69,7 +85,7 @@ def _with_removals(documents: DataFrame, likeness: Likeness) -> tuple[DataFrame,
 
     texts = matching(places.select("line_id", "line"), "line_id", members, n_members).distinct()
     texts, totals = materialize_with(texts, n=F.count("*"))
-    roots = LineLinker(texts, totals["n"], likeness).components(members)
+    roots = steps.linker(texts, totals["n"], likeness).components(members)
     release_shuffles(documents.sparkSession)
     placed = places.select("line_id", F.struct("doc_id", "number").alias("place"))
     placed = materialize(with_component(placed, roots))

@@ -67,6 +67,11 @@ def band_buckets(lines: DataFrame, likeness: Likeness) -> DataFrame:
     return banded.select("line_id", "n_copies", "sketch", "band", F.xxhash64("band", *values).alias("bucket"))
 
 
+def shared_buckets(banded: DataFrame) -> DataFrame:
+    """Each `bucket` that several rows of `band_buckets` have."""
+    return banded.groupBy("bucket").count().where("count > 1").drop("count")
+
+
 def _minima(lines: DataFrame, shingle: int) -> DataFrame:
     """Per `line_id`: the `minima` of its bins, a bitmap of those that are `filled`, its `sketch` and `n_copies`."""
     encoded = lines.select("line_id", F.encode("line", ENCODING).alias("bytes"))

@@ -1,0 +1,167 @@
+"""The heavy steps of line deduplication in NumPy, where they cost far less than in built-in functions.
+
+The method is that of `line_signatures` and `line_components`. Shingles are hashed differently, so
+banding misses other pairs, though no more of them.
+"""
+
+import math
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from halfstar.llm.components import DisjointSets, connected_components
+from halfstar.llm.line_components import LineLinker
+from halfstar.llm.line_signatures import CHARACTER_BYTES, ENCODING, N_BINS, Likeness
+from halfstar.llm.words import MULTIPLIER, bounded_slices, mixed, offsets_of, ranges
+from halfstar.session import shuffle_partitions
+from halfstar.sources.scratch import materialize_with, release
+
+# So much text is hashed at once that its arrays stay in the processor's cache.
+CACHED_BYTES = 2**15
+
+BUCKETS_PER_GROUP = 2**21
+
+# A bucket within both limits is settled in one task. A larger one goes by its rarest shingles.
+TASK_LINES, TASK_BYTES = 2**11, 2**21
+SHINGLES_PER_PRODUCT = 2**12
+
+EMPTY_BIN = np.iinfo(np.uint64).max
+
+
+def band_buckets(lines: DataFrame, likeness: Likeness) -> DataFrame:
+    """As `line_signatures.band_buckets`."""
+
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = bounded_slices(batch["line"], CACHED_BYTES)
+            minima = np.concatenate([_minima(batch["line"][part], likeness.shingle) for part in parts])
+            sketches = np.bitwise_or.reduce((minima >> 8 & 3) << np.arange(0, 64, 2, np.uint64), axis=1)
+            for step in 2 ** np.arange(N_BINS.bit_length() - 1):
+                minima = np.where(minima == EMPTY_BIN, np.roll(minima, -step, axis=1), minima)
+            buckets = np.arange(likeness.n_bands, dtype=np.uint64)
+            for first in range(0, N_BINS - likeness.n_bands + 1, likeness.n_bands):
+                buckets = mixed(buckets + minima[:, first : first + likeness.n_bands])
+            listed = _lists(buckets.view(np.int64).ravel(), np.arange(len(batch) + 1) * likeness.n_bands)
+            yield pa.record_batch({"line_id": batch["line_id"], "sketch": sketches.view(np.int64), "buckets": listed})
+
+    signed = lines.select("line_id", "line").mapInArrow(sign, "line_id bigint, sketch bigint, buckets array<bigint>")
+    distinct = signed.groupBy(signed.columns).agg(F.count("*").alias("n_copies"))
+    return distinct.select("line_id", "n_copies", "sketch", F.posexplode("buckets").alias("band", "bucket"))
+
+
+def shared_buckets(banded: DataFrame) -> DataFrame:
+    """As `line_signatures.shared_buckets`. They are shuffled in lists, each at most twice from a batch."""
+    n_groups = max(math.ceil(banded.count() / BUCKETS_PER_GROUP), 2 * shuffle_partitions(banded.sparkSession))
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets, counts = np.unique(batch["bucket"].to_numpy(), return_counts=True)
+            buckets = np.repeat(buckets, np.minimum(counts, 2))
+            groups, sizes = np.unique(buckets // (2**64 // (n_groups + 1)), return_counts=True)
+            yield pa.record_batch({"group": groups, "buckets": _lists(buckets, offsets_of(sizes))})
+
+    def repeated(group: pa.Table) -> pa.Table:
+        buckets, counts = np.unique(group["buckets"].combine_chunks().flatten().to_numpy(), return_counts=True)
+        return pa.table({"bucket": buckets[counts > 1]})
+
+    dealt = banded.select("bucket").mapInArrow(deal, "group bigint, buckets array<bigint>")
+    return dealt.groupBy("group").applyInArrow(repeated, "bucket bigint")
+
+
+class VectorisedLinker(LineLinker):
+    """A `LineLinker` that takes the similarities within a bucket of bounded size from one matrix product."""
+
+    def _with_similarity(self, pairs: DataFrame) -> DataFrame:
+        shingle = self._likeness.shingle
+
+        @F.arrow_udf("double")
+        def similarities(both: pa.Array) -> pa.Array:
+            found = _jaccard_matrices(both.flatten(), np.arange(len(both) + 1) * 2, shingle)
+            return pa.array([matrix[0, 1] for matrix in found], pa.float64())
+
+        return pairs.withColumn("similarity", similarities(F.array("line", "other")))
+
+    def _settled(self, unsettled: DataFrame, roots: DataFrame) -> DataFrame:
+        lines = self._stored(unsettled.select("line_id", "sketch", "bucket").join(self._texts, "line_id"))
+        sizes = lines.groupBy("bucket").agg(F.count("*").alias("n"), F.sum(F.octet_length("line")).alias("length"))
+        large = sizes.where((F.col("n") > TASK_LINES) | (F.col("length") > TASK_BYTES)).select("bucket")
+        large, totals = materialize_with(large, n=F.count("*"))
+        n_bytes = lines.agg(F.sum(F.octet_length("line"))).first()[0]
+        n_groups = max(math.ceil(n_bytes / TASK_BYTES), 2 * shuffle_partitions(lines.sparkSession))
+        likeness = self._likeness
+
+        def link(group: pa.Table) -> pa.Table:
+            group = group.sort_by("bucket")
+            bounds = offsets_of(np.unique(group["bucket"].to_numpy(), return_counts=True)[1])
+            matrices = _jaccard_matrices(group["line"].combine_chunks(), bounds, likeness.shingle)
+            ids, sets = group["line_id"].to_numpy(), DisjointSets(len(group))
+            for first, matrix in zip(bounds, matrices):
+                members = first + np.arange(len(matrix))
+                sets.unite(members, members, matrix >= likeness.threshold)
+            return pa.table({"node": ids, "root": ids[sets.roots()]})
+
+        small = lines.join(large, "bucket", "left_anti").withColumn("group", F.pmod("bucket", n_groups))
+        links = small.groupBy("group").applyInArrow(link, "node bigint, root bigint")
+        united = connected_components(links.union(roots))
+        if totals["n"]:
+            united = super()._settled(unsettled.join(large, "bucket"), united)
+        release(lines, large, roots)
+        return united
+
+
+def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
+def _shingle_hashes(lines: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all lines' shingles, and the number of each one's line. A shorter line is one shingle."""
+    texts = lines.to_numpy(zero_copy_only=False)
+    encoded = [text.encode(ENCODING).ljust(shingle * CHARACTER_BYTES, b"\xff") for text in texts]
+    lengths = np.fromiter(map(len, encoded), np.int64) // CHARACTER_BYTES
+    characters = np.frombuffer(b"".join(encoded), ">u2").astype(np.uint64)
+    hashes = np.zeros(len(characters) - shingle + 1, np.uint64)
+    for offset in range(shingle):
+        hashes ^= characters[offset : offset + len(hashes)]
+        hashes *= MULTIPLIER
+    counts = lengths - shingle + 1
+    return mixed(hashes[ranges(offsets_of(lengths)[:-1], counts)]), np.repeat(np.arange(len(lines)), counts)
+
+
+def _minima(lines: pa.Array, shingle: int) -> np.ndarray:
+    hashes, owners = _shingle_hashes(lines, shingle)
+    minima = np.full(len(lines) * N_BINS, EMPTY_BIN, np.uint64)
+    np.minimum.at(minima, owners * N_BINS + (hashes & N_BINS - 1).view(np.int64), hashes)
+    return minima.reshape(-1, N_BINS)
+
+
+def _jaccard_matrices(lines: pa.Array, bounds: np.ndarray, shingle: int) -> Iterator[np.ndarray]:
+    """The similarities among the lines between every two consecutive `bounds`, at most `TASK_LINES` apart."""
+    sizes = offsets_of(pc.binary_length(lines).to_numpy())[bounds[:-1]]
+    cuts = np.flatnonzero(np.diff(sizes // CACHED_BYTES, prepend=-1))
+    for low, high in pairwise([*cuts, len(sizes)]):
+        own = bounds[low : high + 1] - bounds[low]
+        hashes, owners = _shingle_hashes(lines[bounds[low] : bounds[high]], shingle)
+        for (first, last), (start, end) in zip(pairwise(own), pairwise(np.searchsorted(owners, own))):
+            yield _jaccards(hashes[start:end].view(np.int64) & -TASK_LINES | owners[start:end] - first, last - first)
+
+
+def _jaccards(uses: np.ndarray, n_lines: int) -> np.ndarray:
+    """From the hashes of all shingles, with the number of their line in place of the lowest bits."""
+    uses.sort()
+    shingles, owners = np.divmod(uses[np.append(True, uses[1:] != uses[:-1])], TASK_LINES)
+    is_first = np.concatenate([[True], shingles[1:] != shingles[:-1], [True]])
+    is_shared = ~(is_first[:-1] & is_first[1:])
+    rows, columns = owners[is_shared], is_first[:-1][is_shared].cumsum() - 1
+    n_columns, n_both = columns.max(initial=-1) + 1, np.zeros((n_lines, n_lines))
+    for first in range(0, n_columns, SHINGLES_PER_PRODUCT):
+        own = slice(*columns.searchsorted([first, first + SHINGLES_PER_PRODUCT]))
+        holds = np.zeros((n_lines, min(n_columns - first, SHINGLES_PER_PRODUCT)), np.float32)
+        holds[rows[own], columns[own] - first] = 1
+        n_both += holds @ holds.T
+    sizes = np.bincount(owners)
+    return n_both / (sizes[:, None] + sizes - n_both)

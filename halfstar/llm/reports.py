@@ -9,7 +9,7 @@ from halfstar.llm.decontamination import find_contamination
 from halfstar.llm.embedding_dedup import group_near_embeddings
 from halfstar.llm.licence_templates import DEFAULT_TEMPLATES, KEY_PHRASES
 from halfstar.llm.licences import scan_licences
-from halfstar.llm.line_dedup import dedup_lines
+from halfstar.llm.line_dedup import VECTORISED, dedup_lines
 from halfstar.llm.mixing import mix_report
 from halfstar.llm.personal_data import ENTITY_PATTERNS, sanitise
 from halfstar.llm.quality import QualityModel, score_quality
@@ -37,7 +37,7 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones exactly or nearly, and how many it lost."""
-    return dedup_lines(read_corpus_table(spark, data_dir, "documents"))
+    return dedup_lines(read_corpus_table(spark, data_dir, "documents"), steps=VECTORISED)
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

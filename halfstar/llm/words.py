@@ -43,13 +43,14 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
 
 
-def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every run of `length` unsigned 64-bit values, built from those of two shorter runs at each step."""
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit values with their bits stirred, one to one."""
+    hashes = (hashes ^ hashes >> 29) * MULTIPLIER
+    return hashes ^ hashes >> 32
 
-    def mixed(hashes: np.ndarray) -> np.ndarray:
-        hashes = (hashes ^ hashes >> 29) * MULTIPLIER
-        return hashes ^ hashes >> 32
 
+def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of `length` unsigned 64-bit values, built from those of two shorter runs at each step."""
     covered = 1
     while step := min(covered, length - covered):
         values = mixed(mixed(values[:-step]) + values[step:])
