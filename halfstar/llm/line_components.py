@@ -118,7 +118,9 @@ class LineLinker:
     def _similarities(self, pairs: DataFrame) -> DataFrame:
         """The stored Jaccard `similarity` of each distinct pair of `line_id` and `other_id`."""
         both = pairs.distinct().join(self._texts, "line_id").join(self._texts.toDF("other_id", "other"), "other_id")
-        return self._stored(self._with_similarity(both).select("line_id", "other_id", "similarity"))
+        # Merged afterwards, each of a task's partitions would keep a buffer for Python until the task ends.
+        measured = self._with_similarity(both.coalesce(self._n_tasks))
+        return materialize(measured.select("line_id", "other_id", "similarity"))
 
     def _with_similarity(self, pairs: DataFrame) -> DataFrame:
         hashed = pairs.withColumns({side: shingle_hashes(side, self._likeness.shingle) for side in ("line", "other")})
