@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from halfstar.llm.components import DisjointSets, connected_components, with_root
 from halfstar.llm.cover_tree import SLACK, CoverTree, chord, close_pairs
+from halfstar.llm.ties import with_rank
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import number_rows
 from halfstar.session import shuffle_partitions
@@ -47,30 +48,35 @@ def group_near_embeddings(embeddings: DataFrame, nearness: Nearness = Nearness()
     Vectors are compared in double precision if their `label` and length are equal. A row links with
     nothing if its id, label or vector is null, or if the vector is empty, zero, or has a null or
     non-finite component. Copies of a vector link with each other. Repeated rows count as one vector
-    and each get its result. Other columns are ignored.
+    and each get its result. Different vectors or labels under one id each have their own links.
+    Other columns are ignored.
     """
+    given = embeddings.select(F.col("vec_id").cast("bigint"), "label", "embedding")
+    ranked, rank = with_rank(given, "vec_id", F.to_json(F.struct("label", "embedding")))
     vector = F.col("embedding").cast("array<double>")
     is_usable = F.forall(vector, lambda own: F.abs(own) < float("inf")) & F.exists(vector, lambda own: own != 0)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_usable)
+    usable = ranked.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_usable)
     space = F.struct("label", F.size(vector).alias("length")).alias("space")
-    rows = usable.select(F.col("vec_id").cast("bigint"), space, vector.alias("vector"))
+    rows = usable.select(rank, "vec_id", space, vector.alias("vector"))
     rows = rows.withColumn("digest", F.md5(F.to_json(F.struct("space", "vector"))))
-    rows = materialize(rows.dropDuplicates(["vec_id"]))
-    copies = F.min("vec_id").alias("first_id"), F.count("*").alias("weight")
+    rows = materialize(rows.dropDuplicates([rank]))
+    copies = F.min(rank).alias("first_id"), F.min("vec_id").alias("name"), F.count("*").alias("weight")
     distinct = materialize(rows.groupBy("digest", "space", "vector").agg(*copies))
 
-    trees = materialize(_trees(distinct, nearness.block_size))
+    trees = materialize(_trees(distinct.drop("digest", "name"), nearness.block_size))
     found = materialize(_descend(_tree_pairs(trees, nearness), nearness.threshold))
     roots = connected_components(found.select("first_id", "root"))
     degrees = found.groupBy("first_id").agg(F.sum("n_links").alias("n_others"))
-    linked = with_root(distinct, "first_id", roots, "component_id").join(degrees, "first_id", "left")
+    linked = with_root(distinct, "first_id", roots, "root").join(degrees, "first_id", "left")
     n_links = F.coalesce("n_others", F.lit(0)) + F.col("weight") - 1
-    by_digest = materialize(linked.select("digest", n_links.alias("n_links"), "component_id"))
-    results = materialize(lookup(rows.select("vec_id", "digest"), "digest", by_digest).drop("digest"))
-    release(rows, distinct, trees, found, roots, by_digest)
+    rooted = materialize(linked.select("digest", "first_id", "name", "root", n_links.alias("n_links")))
+    names = rooted.where("first_id = root").select("root", F.col("name").alias("component_id"))
+    by_digest = materialize(lookup(rooted.select("digest", "n_links", "root"), "root", names).drop("root"))
+    results = materialize(lookup(rows.select(rank, "digest"), "digest", by_digest).drop("digest"))
+    release(rows, distinct, trees, found, roots, rooted, by_digest)
 
     component = F.coalesce("component_id", "vec_id")
-    return lookup(embeddings.select(F.col("vec_id").cast("bigint")), "vec_id", results).select(
+    return lookup(ranked.select("vec_id", rank), rank, results).select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -82,7 +88,7 @@ def _trees(distinct: DataFrame, block_size: int) -> DataFrame:
     """A row per block: its `space`, its number, the `centre` and `radius` of its root, and its `tree`."""
     vector = F.col("vector")
     direction = [F.array_position(vector, F.array_max(vector)), F.array_position(vector, F.array_min(vector))]
-    numbered, _ = number_rows(distinct.drop("digest"), ["space", *direction, "first_id"], "number", start=0)
+    numbered, _ = number_rows(distinct, ["space", *direction, "first_id"], "number", start=0)
 
     space_type = distinct.schema["space"].dataType.simpleString()
     schema = StructType.fromDDL(

@@ -18,6 +18,7 @@ from halfstar.llm.line_components import LineLinker, with_component
 from halfstar.llm.line_signatures import Likeness
 from halfstar.llm.spans import let
 from halfstar.llm.sparse_joins import attach, matching
+from halfstar.llm.ties import with_rank
 from halfstar.sources.scratch import materialize, materialize_with, release, release_shuffles
 
 
@@ -42,7 +43,8 @@ def dedup_lines(documents: DataFrame, likeness: Likeness = Likeness(), steps: St
     apart by 64-bit hashes, and similarities are taken over all shingles, however long the line.
 
     A null text has no lines and stays null. A row without an id stays as it is and removes nothing.
-    Repeated rows count as one document and each get its result. Other columns are ignored.
+    Repeated rows count as one document and each get its result. Different texts under one id are
+    different documents, in the order of their hashes. Other columns are ignored.
     """
     marked, removed = _with_removals(documents.select("doc_id", "text"), likeness, steps)
 
@@ -71,7 +73,9 @@ def _is_filled(text: Column) -> Column:
 
 def _with_removals(documents: DataFrame, likeness: Likeness, steps: Steps) -> tuple[DataFrame, str]:
     """Add the ascending numbers of the lines to remove, null if there are none; also returns that column's name."""
-    numbered = documents.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(_lines()).alias("number", "line"))
+    ranked, rank = with_rank(documents)
+    texts = ranked.select(F.col(rank).alias("doc_id"), "text").where("doc_id IS NOT NULL")
+    numbered = texts.select("doc_id", F.posexplode(_lines()).alias("number", "line"))
     lines = numbered.where(_is_filled(F.col("line"))).withColumn("line_id", F.xxhash64("line"))
     banded = materialize(steps.band_buckets(lines, likeness))
     shared, totals = materialize_with(steps.shared_buckets(banded), n=F.count("*"))
@@ -93,9 +97,9 @@ def _with_removals(documents: DataFrame, likeness: Likeness, steps: Steps) -> tu
     keepers = materialize(placed.groupBy("component").agg(F.min("place").alias("keeper")))
     surplus = placed.join(keepers, "component").where("place != keeper")
     removals = surplus.groupBy("place.doc_id").agg(F.sort_array(F.collect_set("place.number")))
-    result = attach(documents, F.col("doc_id"), removals)
+    marked, removed = attach(ranked, F.col(rank), removals)
     release(members, places, texts, roots, placed, keepers)
-    return result
+    return marked.drop(rank), removed
 
 
 def _remaining_text(lines: Column, removed: Column) -> Column:

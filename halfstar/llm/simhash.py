@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.components import DisjointSets, connected_components, with_root
 from halfstar.llm.sparse_joins import attach
+from halfstar.llm.ties import with_rank
 from halfstar.llm.vantage_tree import VantageTree, forest_metrics
 from halfstar.llm.words import LOWER_CASE, Words, bounded_slices, offsets_of, ranges
 from halfstar.operators.joins import lookup
@@ -84,19 +85,22 @@ def group_fingerprints(prints: DataFrame, closeness: Closeness = Closeness()) ->
 def drop_near_duplicates(documents: DataFrame, closeness: Closeness = Closeness()) -> DataFrame:
     """One row of each component of `group_near_duplicates`, that of the smallest id, with all columns unchanged.
 
-    Of repeated rows one stays. Rows without an id all stay, since they cannot be told apart.
+    Of repeated rows one stays. Different texts under one id are different documents, in the order of
+    their hashes. Rows without an id all stay, since they cannot be told apart.
     """
-    grouped = group_near_duplicates(documents.where("doc_id IS NOT NULL"), closeness)
+    ranked, rank = with_rank(documents)
+    texts = ranked.select(F.col(rank).alias("doc_id"), "text").where("doc_id IS NOT NULL")
+    grouped = group_near_duplicates(texts, closeness)
     by_id = grouped.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n_rows"))
     stays = F.col("doc_id") == F.col("component_id")
     doubtful = by_id.where(~stays | (F.col("n_rows") > 1)).select("doc_id", stays.alias("stays"))
     doubtful, totals = materialize_with(doubtful, n_repeated=F.count_if("stays"))
-    marked, verdict = attach(documents, F.col("doc_id"), doubtful)
+    marked, verdict = attach(ranked, F.col(rank), doubtful)
     release(doubtful)
     kept = marked.where(F.col(verdict).isNull())
     if totals["n_repeated"]:
-        kept = kept.union(marked.where(F.col(verdict)).dropDuplicates(["doc_id"]))
-    return kept.drop(verdict)
+        kept = kept.union(marked.where(F.col(verdict)).dropDuplicates([rank]))
+    return kept.drop(rank, verdict)
 
 
 def _fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.kmer_edges import Exchange, paired_traversals
 from halfstar.llm.spans import let
 from halfstar.llm.sparse_joins import attach, matching, set_bits, single_bit
+from halfstar.llm.ties import with_rank
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize, materialize_with, release
 
@@ -30,16 +31,17 @@ def dedup_substrings(documents: DataFrame, window: int = 20, exchange: Exchange
 
     Null and empty texts have no words and give an empty text. Texts of any length are read whole. A
     row without an id keeps its words and removes none. Repeated rows count as one document and each
-    get its result. Other columns are ignored.
+    get its result. Different texts under one id are different documents, in the order of their
+    hashes. Other columns are ignored.
     """
-    rows = documents.select("doc_id", "text")
-    texts = rows.select(F.col("doc_id").cast("bigint"), "text").dropna()
+    rows, rank = with_rank(documents.select("doc_id", "text"))
+    texts = rows.select(F.col(rank).cast("bigint").alias("doc_id"), "text").dropna()
     paths = materialize(compact_paths(paired_traversals(texts, window, exchange), window))
     judged, totals = materialize_with(_verified(paths, texts), n_false=F.count_if(~F.col("is_true")))
     repeats = judged.where("is_true").select("doc_id", "start", "end")
     if totals["n_false"]:
         repeats = repeats.union(_repeats_by_words(judged.where("NOT is_true"), texts, window))
-    marked, found = attach(rows, F.col("doc_id"), _merged(repeats))
+    marked, found = attach(rows, F.col(rank), _merged(repeats))
     release(paths, judged)
 
     spans = F.coalesce(found, F.array().cast(SPANS_TYPE))
