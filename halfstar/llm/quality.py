@@ -12,9 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.llm.sparse_joins import matching
 from halfstar.llm.text_statistics import STATISTICS, statistics_of
 from halfstar.llm.words import bounded_slices
 from halfstar.sources.published import publish, read_published
+from halfstar.sources.scratch import materialize_with, scratch_scope
 from halfstar.sources.tables import small_table
 
 ACCEPTED_FROM = 0.7
@@ -46,6 +48,10 @@ class Gaussian:
         whitened = np.linalg.solve(self.factor, (statistics - self.mean).T)
         return self.log_prior - np.log(self.factor.diagonal()).sum() - (whitened**2).sum(axis=0) / 2
 
+    def posterior(self, other: "Gaussian", statistics: np.ndarray) -> np.ndarray:
+        """The probability for each row that it is of this class, if the only other one is `other`."""
+        return (1 + np.tanh((self.log_density(statistics) - other.log_density(statistics)) / 2)) / 2
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -62,15 +68,8 @@ class QualityModel:
         each time. Without examples of both classes there is nothing to tell apart: every text then
         scores the share of good examples, counting one more of each class.
         """
-        marks = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int")).distinct()
-        examples = documents.select("doc_id", text_statistics(F.col("text")).alias("x")).join(marks, "doc_id")
-        terms = F.array_prepend("x", 1.0)
-        products = F.flatten(F.transform("terms", lambda own: F.transform("terms", lambda other: own * other)))
-        cells = examples.withColumn("terms", terms).select("quality", F.posexplode(products).alias("cell", "product"))
-        moments = np.zeros((2, (len(STATISTICS) + 1) ** 2))
-        for quality, cell, total in cells.groupBy("quality", "cell").agg(F.sum("product")).collect():
-            moments[quality, cell] = total
-        return cls.from_moments(moments.reshape(2, len(STATISTICS) + 1, -1), shrinkage)
+        with scratch_scope():
+            return cls.from_moments(_moments(_examples(documents, labels)), shrinkage)
 
     @classmethod
     def from_moments(cls, moments: np.ndarray, shrinkage: Shrinkage = Shrinkage()) -> "QualityModel":
@@ -102,14 +101,15 @@ class QualityModel:
 
     def probabilities(self, statistics: np.ndarray) -> np.ndarray:
         """The probability of the good class for each row of statistics."""
-        return (1 + np.tanh((self.good.log_density(statistics) - self.poor.log_density(statistics)) / 2)) / 2
+        return self.good.posterior(self.poor, statistics)
 
     def score(self, text: Column) -> Column:
         """The probability that `text` is good. A null text is an empty one, and a long one is measured whole."""
+        poor, good = self.poor, self.good
 
         @F.arrow_udf("double")
         def scores(texts: pa.Array) -> pa.Array:
-            return pa.array(self.probabilities(_statistics(texts)))
+            return pa.array(good.posterior(poor, _statistics(texts)))
 
         return scores(text)
 
@@ -140,5 +140,24 @@ def drop_low_quality(documents: DataFrame, model: QualityModel, accepted_from: f
     return documents.where(model.score(F.col("text")) >= accepted_from)
 
 
+def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The statistics `x` and the `quality` of each labelled document. Few of the others are measured."""
+    doc_id = F.col("doc_id").cast("bigint")
+    marks = labels.where(F.col("quality").isin(0, 1)).select(doc_id, F.col("quality").cast("int")).distinct()
+    marks, totals = materialize_with(marks, n=F.count("*"))
+    labelled = matching(documents.select(doc_id, "text"), "doc_id", marks, totals["n"])
+    return labelled.select("doc_id", text_statistics(F.col("text")).alias("x")).join(marks, "doc_id")
+
+
+def _moments(examples: DataFrame) -> np.ndarray:
+    terms = F.array_prepend("x", 1.0)
+    products = F.flatten(F.transform("terms", lambda own: F.transform("terms", lambda other: own * other)))
+    cells = examples.withColumn("terms", terms).select("quality", F.posexplode(products).alias("cell", "product"))
+    moments = np.zeros((2, (len(STATISTICS) + 1) ** 2))
+    for quality, cell, total in cells.groupBy("quality", "cell").agg(F.sum("product")).collect():
+        moments[quality, cell] = total
+    return moments.reshape(2, len(STATISTICS) + 1, -1)
+
+
 def _statistics(texts: pa.Array) -> np.ndarray:
     return np.concatenate([statistics_of(texts[own]) for own in bounded_slices(texts)])

@@ -42,6 +42,16 @@ def test_without_both_classes_every_text_scores_the_prior(spark, labels, expecte
     assert [row["score"] for row in scored.collect()] == pytest.approx([expected] * 3)
 
 
+def test_a_fit_uses_every_labelled_text_and_no_other(spark, no_broadcast):
+    chance = random.Random(7)
+    texts = [(prose if number % 2 else junk)(chance, 50) for number in range(400)]
+    labels = table(spark, [(number, number % 2) for number in range(60)], "doc_id int, quality int")
+    model = QualityModel.fit(table(spark, list(enumerate(texts))), labels)
+    labelled = statistics_of(pa.array(texts[:60]))
+    assert model.poor.mean == pytest.approx(labelled[0::2].mean(axis=0))
+    assert model.good.mean == pytest.approx(labelled[1::2].mean(axis=0))
+
+
 def test_without_shrinkage_scores_are_those_of_bayes_rule():
     chance = np.random.default_rng(2)
     classes = [chance.normal(0, 2, (39, 3)), chance.normal(1, 1, (59, 3))]
