@@ -1,7 +1,5 @@
 """Union-find: over a table of links in Spark, and over the links that one task finds."""
 
-import math
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -23,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, totals = materialize_with(_between_roots(links.toDF("node", "root")), n=F.count("*"))
     n_links, forests = totals["n"], []
     while n_links:
-        forest = _compressed(links.groupBy("node").agg(F.min("root").alias("root")), n_links)
+        forest = tree_roots(links.groupBy("node").agg(F.min("root").alias("root")), n_links)
         forests.append((forest, n_links))
         earlier = links
         links, n_links = _stored(_between_roots(_renamed(_renamed(links, "node", forest), "root", forest)), n_links)
@@ -36,6 +34,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return roots
 
 
+def tree_roots(parents: DataFrame, n_rows: int) -> DataFrame:
+    """The stored `root` of each `node` of a forest, given as about `n_rows` rows of a node and its parent."""
+    stored, n_moved = _stored(parents.toDF("node", "root"), n_rows)
+    while n_moved:
+        earlier, forest = stored, stored.select("node", "root")
+        jumped = with_root(forest, "root", forest, "above")
+        stored, n_moved = _stored(jumped, n_rows, F.col("above") != F.col("root"), root="above")
+        release(earlier)
+    return stored
+
+
 def with_root(rows: DataFrame, node: str, roots: DataFrame, name: str) -> DataFrame:
     """Add the root of each row's `node` as `name`. A node that `roots` does not list is its own."""
     return lookup(rows, node, roots.toDF(node, name)).withColumn(name, F.coalesce(name, node))
@@ -50,19 +59,9 @@ def _between_roots(links: DataFrame) -> DataFrame:
     return links.where("node != root").select(*ends).distinct()
 
 
-def _compressed(parents: DataFrame, n_rows: int) -> DataFrame:
-    stored, n_moved = _stored(parents, n_rows)
-    while n_moved:
-        earlier, forest = stored, stored.select("node", "root")
-        jumped = with_root(forest, "root", forest, "above")
-        stored, n_moved = _stored(jumped, n_rows, F.col("above") != F.col("root"), root="above")
-        release(earlier)
-    return stored
-
-
 def _stored(pairs: DataFrame, n_rows: int, counted: Column | None = None, root: str = "root") -> tuple[DataFrame, int]:
     """Write up to about `n_rows` pairs with no more tasks than they are worth, and count all or some of them."""
-    sized = pairs.coalesce(math.ceil(n_rows / LINKS_PER_TASK))
+    sized = pairs.coalesce(n_rows // LINKS_PER_TASK + 1)
     observation = Observation()
     count = F.count("*") if counted is None else F.count_if(counted)
     stored = materialize(sized.observe(observation, count.alias("n")).select("node", F.col(root).alias("root")))

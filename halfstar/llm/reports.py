@@ -1,6 +1,8 @@
 """Jobs that apply one operator to a whole table, and report on every row by counts and digests instead of texts."""
 
+import os
 from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,14 @@ from halfstar.llm.personal_data import ENTITY_PATTERNS, sanitise
 from halfstar.llm.quality import QualityModel, score_quality
 from halfstar.llm.secret_scan import GENERIC_RULES, scan_secrets
 from halfstar.llm.simhash import group_near_duplicates
+from halfstar.llm.spelling import group_spellings, letter_runs
 from halfstar.llm.substring_dedup import dedup_substrings
 from halfstar.llm.tables import is_held_out, read_corpus_table, training_labels
+from halfstar.llm.token_alignment import SUMS, align_tokens, weigh_links
+from halfstar.llm.tokenising import read_tokenizer
+from halfstar.llm.toxicity import ToxicityModel, score_toxicity
+
+TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +63,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score. The labels of the quarter that is `held_out` are not learned from."""
     documents = read_corpus_table(spark, data_dir, "documents")
     model = QualityModel.fit(documents, training_labels(spark, data_dir))
-    return score_quality(documents, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+    return _score_report(score_quality(documents, model), "quality")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +109,36 @@ def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the documents, the commoner spelling one edit away, and the spelling at the end of that chain."""
+    return group_spellings(letter_runs(read_corpus_table(spark, data_dir, "documents")))
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score. The labels of the fifth that is `held_out` are not learned from."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = ToxicityModel.fit(documents, training_labels(spark, data_dir, "toxic"))
+    return _score_report(score_toxicity(documents, model), "toxic")
+
+
+def token_alignment_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How every document's tokens line up between two tokenizers, and how usual its links are in the corpus.
+
+    The tokenizers are the `TOKENIZER_FILES` in `tokenizer_dir`, by default the folder that the variable
+    `TOKENIZER_DIR` names. `groups_sha256` is the digest of the groups, and empty without tokens.
+    """
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    a, b = (read_tokenizer(folder / name) for name in TOKENIZER_FILES)
+    aligned = align_tokens(read_corpus_table(spark, data_dir, "documents"), a, b)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    weighed = weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", *SUMS, "groups_sha256")
+
+
+def _score_report(scored: DataFrame, label: str) -> DataFrame:
+    return scored.select("doc_id", is_held_out(label).alias("held_out"), "score", "predicted")
+
+
 def _span_report(scanned: DataFrame, base_kinds: Iterable[str]) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.joins import fits_broadcast
 from halfstar.session import tasks_for
-from halfstar.sources.scratch import materialize, materialize_with
+from halfstar.sources.scratch import materialize, materialize_with, release
 
 KEYS_PER_WORD = 4
 PROBES = 4
@@ -80,3 +80,12 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame) -> tuple[DataFrame
     known = KeyFilter(findings, their_key, totals["n"])
     joined = known.where(rows, key).join(findings, key == F.col(their_key), "left").drop(their_key)
     return joined.union(known.where(rows, key, possible=False).withColumn(name, F.lit(None))), name
+
+
+def distinct_texts(documents: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each distinct `text` once. Few are shuffled but those whose XXH64 hash `repeated` lists as a `digest`."""
+    repeated, totals = materialize_with(repeated.select("digest"), n=F.count("*"))
+    texts, known = documents.select("text"), KeyFilter(repeated, "digest", totals["n"])
+    merged = materialize(known.where(texts, F.xxhash64("text")).distinct())
+    release(repeated)
+    return known.where(texts, F.xxhash64("text"), possible=False).union(merged)

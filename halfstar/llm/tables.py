@@ -3,17 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# For each label, a divisor and the remainder that the CRC-32 of a held-out id leaves.
+HELD_OUT = {"quality": (4, 2), "toxic": (5, 0)}
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of files, with the schema that it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def is_held_out() -> Column:
-    """Whether a row's `doc_id` is among the quarter whose labels are kept for judging a classifier."""
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+def is_held_out(label: str) -> Column:
+    """Whether a row's `doc_id` is among those whose `label` is kept for judging a classifier."""
+    divisor, remainder = HELD_OUT[label]
+    return F.crc32(F.col("doc_id").cast("string")) % divisor == remainder
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that are not held out."""
-    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+def training_labels(spark: SparkSession, data_dir: str, label: str = "quality") -> DataFrame:
+    """The `doc_id` and `label` of the rows in which that is not held out."""
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out(label)).select("doc_id", label)

@@ -1,10 +1,15 @@
 """What the operators compute, worked out in the plainest way."""
 
+import os
 import re
 import string
-from itertools import combinations
+from collections import Counter, defaultdict
+from functools import cache
+from itertools import accumulate, combinations, product
 
 import numpy as np
+import sentencepiece
+import tokenizers
 import xxhash
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -130,3 +135,78 @@ def contamination(text, windows):
                 hit.update(range(start, start + length))
                 items |= owners[run]
     return len(words), len(hit), sorted(map(str, items - {None})), bool(hit) and 20 * len(hit) >= len(words)
+
+
+def latin_runs(text):
+    return [run.translate(LOWER) for run in re.findall("[A-Za-z\u00c0-\u00ff]+", text or "")]
+
+
+def single_edits(word, alphabet):
+    cuts = [(word[:at], word[at:]) for at in range(len(word) + 1)]
+    return {head + new + tail[n_lost:] for head, tail in cuts for new in ["", *alphabet] for n_lost in (0, 1)} - {word}
+
+
+def spelling_groups(words, min_length=5, min_count=3):
+    """Rows of word, form, root, count, number of near words, and the form's count."""
+    counts = {word: n for word, n in Counter(words).items() if word and len(word) >= min_length and n >= min_count}
+    alphabet, forms, n_near, rows = set("".join(counts)), {}, {}, []
+    for word, n in counts.items():
+        near = sorted(single_edits(word, alphabet) & counts.keys(), key=lambda other: (-counts[other], other))
+        forms[word], n_near[word] = near[0] if near and counts[near[0]] >= 2 * n else None, len(near)
+    for word, form in forms.items():
+        root = word
+        while forms[root]:
+            root = forms[root]
+        rows.append((word, form, root, counts[word], n_near[word], counts.get(form)))
+    return rows
+
+
+@cache
+def _tokenizers():
+    folder = os.environ["TOKENIZER_DIR"]
+    a = tokenizers.Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    a.encode_special_tokens = True
+    plain = [code for code in range(256) if chr(code) in tokenizers.pre_tokenizers.ByteLevel.alphabet()]
+    symbols = sorted(tokenizers.pre_tokenizers.ByteLevel.alphabet())
+    byte_of = dict(zip(symbols, plain + sorted(set(range(256)) - set(plain))))
+    return a, byte_of, sentencepiece.SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
+
+
+def token_groups(text):
+    """The ids of A and of B in each group of a whole text."""
+    a, byte_of, b = _tokenizers()
+
+    def piece_bytes(piece):
+        is_byte = re.fullmatch("<0x[0-9A-F]{2}>", piece)
+        return bytes([int(piece[1:5], 16)]) if is_byte else piece.replace("\u2581", " ").encode()
+
+    encoded, b_ids = a.encode(f" {text}", add_special_tokens=False), b.encode(text or "")
+    sides = [bytes(map(byte_of.get, own)) for own in encoded.tokens], list(map(piece_bytes, b.id_to_piece(b_ids)))
+    if not text or any(b"".join(side) != f" {text}".encode() for side in sides):
+        return []
+    ends = [list(accumulate(map(len, side))) for side in sides]
+    cuts = set(ends[0]) & set(ends[1])
+    groups = [([], []) for _ in cuts]
+    for side, ids in enumerate((encoded.ids, b_ids)):
+        number = 0
+        for token, end in zip(ids, ends[side]):
+            groups[number][side].append(token)
+            number += end in cuts
+    return groups
+
+
+def token_alignments(texts):
+    """For each text its numbers of A tokens, B tokens, groups, links and best links, its sum of counts, its groups."""
+    grouped, linked, highest, rows = list(map(token_groups, texts)), [], defaultdict(int), []
+    for groups in grouped:
+        linked.append(Counter(pair for group in groups for pair in product(*group)))
+    counts = Counter(pair for links in linked for pair in links)
+    for (a_id, _), n in counts.items():
+        highest[a_id] = max(highest[a_id], n)
+    for groups, links in zip(grouped, linked):
+        n_tokens = [sum(len(group[side]) for group in groups) for side in (0, 1)]
+        n_best = sum(n for pair, n in links.items() if counts[pair] == highest[pair[0]])
+        count_sum = sum(n * counts[pair] for pair, n in links.items())
+        spelt = ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
+        rows.append((*n_tokens, len(groups), links.total(), n_best, count_sum, spelt))
+    return rows

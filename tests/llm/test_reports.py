@@ -165,3 +165,29 @@ def test_licence_phrases(report, texts):
             len(words), len(found), min(starts, default=None), max(starts, default=None), ",".join(labels)
         )
         assert set(labels) <= set(row["labels"].split(",")) and (row["score"] > 0) == bool(row["labels"])
+
+
+def test_spellings(report, texts):
+    expected = brute_force.spelling_groups(word for text in texts.values() for word in brute_force.latin_runs(text))
+    assert report(reports.spelling_report) == {row[0]: row for row in expected}
+    assert any(form not in (None, root) for _, form, root, *_ in expected)
+
+
+def test_toxicity_is_predicted_for_held_out_documents(report, texts, medium_dir):
+    rows = report(reports.toxicity_report)
+    assert rows.keys() == texts.keys()
+    for doc_id, row in rows.items():
+        assert row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
+        assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5)
+    # Only about 40 texts in four languages are confirmed here, too few to learn every language's insults.
+    for label, least_share in ((0, 0.97), (1, 0.5)):
+        marked = [rows[doc_id] for doc_id, own in read(medium_dir, "labels", "doc_id", "toxic") if own == label]
+        right = [row["predicted"] == label for row in marked if row["held_out"]]
+        assert sum(right) >= least_share * len(right) > 0
+
+
+def test_token_alignments(report, texts):
+    expected = zip(texts, brute_force.token_alignments(texts.values()))
+    assert report(reports.token_alignment_report) == {
+        own: (own, *counts, groups and sha256(groups)) for own, (*counts, groups) in expected
+    }
