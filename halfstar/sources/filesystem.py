@@ -1,9 +1,12 @@
 """The few folder operations that DataFrames lack, on any file system Spark can reach."""
 
-from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# No path holds this.
+SEPARATOR = "\0"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -17,20 +20,22 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     filesystem, location = locate(spark, path)
     if not filesystem.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    children = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(location))
+    return sorted(child.rpartition("/")[2] for child in _texts(spark, children))
 
 
-def hidden_files(spark: SparkSession, path: str) -> Iterator[str]:
-    """The files beneath a folder that Spark's readers pass over for their names. Hidden folders are not entered."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the existing `path` is a folder."""
     filesystem, location = locate(spark, path)
-    for status in filesystem.listStatus(location):
-        child = status.getPath().toString()
-        name = child.rpartition("/")[2]
-        is_hidden = name.startswith(".") or (name.startswith("_") and "=" not in name)
-        if status.isDirectory():
-            yield from () if is_hidden else hidden_files(spark, child)
-        elif is_hidden:
-            yield child
+    return filesystem.getFileStatus(location).isDirectory()
+
+
+def listed_files(table: DataFrame, folder: str) -> set[str]:
+    """The files that Spark found for a `table` which reads `folder`, as paths from there."""
+    filesystem, location = locate(table.sparkSession, folder)
+    root = filesystem.makeQualified(location).toUri().getPath()
+    addresses = _texts(table.sparkSession, table._jdf.inputFiles())
+    return {unquote(urlsplit(address).path).removeprefix(root).lstrip("/") for address in addresses}
 
 
 def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
@@ -40,12 +45,6 @@ def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
     return status.getLen(), status.getModificationTime()
 
 
-def copy_file(spark: SparkSession, path: str, new_path: str) -> None:
-    """Copy a file to an unused path, which may be on another file system."""
-    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
-    utilities.copy(*locate(spark, path), *locate(spark, new_path), False, False, spark._jsc.hadoopConfiguration())
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if one is there."""
     filesystem, location = locate(spark, path)
@@ -78,3 +77,9 @@ def locate(spark: SparkSession, path: str):
     """Hadoop's file system for `path`, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _texts(spark: SparkSession, java_array) -> list[str]:
+    """The elements of a Java array as text. They come over in one call, where iterating takes one for each."""
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(java_array).mkString(SEPARATOR)
+    return joined.split(SEPARATOR) if joined else []

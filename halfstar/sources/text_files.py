@@ -6,48 +6,57 @@ of parts. That folder spells the file's name in hexadecimal, over as many levels
 """
 
 import hashlib
-import re
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from halfstar.operators.ranking import number_rows
-from halfstar.sources.filesystem import child_names, copy_file, exists, hidden_files, make_folder, rename, size_and_time
+from halfstar.sources.filesystem import child_names, exists, is_folder, make_folder, rename, size_and_time
+from halfstar.sources.plain_files import (
+    DIGITS_PER_LEVEL,
+    READER_OPTIONS,
+    file_name,
+    hidden_files,
+    list_files,
+    read_files,
+)
 from halfstar.sources.scratch import materialize, scratch_path
 from halfstar.sources.tables import read_table
 
-DIGITS_PER_LEVEL = 200
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# Files that tools leave beside the data.
-MARKER_FILE = re.compile(r"/(_SUCCESS|_COMPLETE|\.DS_Store|\.[^/]*\.crc)\Z")
-
 # By default a stream ignores any file that is dated over a week before the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
 
-def delivered_lines(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """The lines of a delivery's `rating` or `movie` files, whatever their names.
+def plain_delivery(spark: SparkSession, data_dir: str, kind: str) -> str | None:
+    """Where a delivery's plain `rating` or `movie` files are; nothing if it comes as a table of lines.
 
-    They are in the folder `<kind>_files` or the file `<kind>s.dat`. If neither exists, the table
-    `<kind>_lines` is unpacked into files. Spark cannot read a file whose name starts with a dot or an
-    underscore, so such a file is first copied to the shared folder.
+    Every job takes the first that exists of the table `<kind>_lines`, the folder `<kind>_files` and the
+    file `<kind>s.dat`.
     """
-    unpacked = scratch_path(spark, f"{kind}-files")
-    for path in _text_paths(data_dir, kind):
+    table, *plain = (f"{data_dir}/{kind}{ending}" for ending in ("_lines.parquet", "_files", "s.dat"))
+    if exists(spark, table):
+        return None
+    for path in plain:
         if exists(spark, path):
-            make_folder(spark, unpacked)
-            for number, hidden in enumerate(_hidden_data_files(spark, path)):
-                copy_file(spark, hidden, f"{unpacked}/{_parts_folder(hidden.rpartition('/')[2])}/part-{number}")
-            return read_lines(spark, [path, unpacked])
+            return path
+    raise FileNotFoundError(f"no {kind}s were delivered: there is none of {', '.join([table, *plain])}")
+
+
+def delivered_lines(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """The lines of a delivery's `rating` or `movie` files, whatever their names. A table is unpacked into files."""
+    if path := plain_delivery(spark, data_dir, kind):
+        return _lines(read_files(spark, path, "text"))
+    unpacked = scratch_path(spark, f"{kind}-files")
     return read_lines(spark, lay_out_files(read_table(spark, data_dir, f"{kind}_lines"), unpacked))
 
 
 def numbered_lines(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """The table `<kind>_lines`, or else the `delivered_lines` with a `line_id` that counts from 1, file by file."""
-    if exists(spark, f"{data_dir}/{kind}_lines.parquet"):
+    if not plain_delivery(spark, data_dir, kind):
         return read_table(spark, data_dir, f"{kind}_lines")
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     lines = delivered_lines(spark, data_dir, kind).withColumn("place", place)
@@ -57,21 +66,23 @@ def numbered_lines(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 def arriving_files(spark: SparkSession, data_dir: str, kind: str, inbox: str) -> str:
     """The folder in which a stream finds the `rating` or the `movie` files, also after a restart.
 
-    That is `<kind>_files` if it exists. Otherwise the table `<kind>_lines` is unpacked into `inbox`.
+    That is `<kind>_files`, unless the delivery is the table `<kind>_lines`, which is unpacked into `inbox`.
     Only the files that are not there yet are added, all at once.
 
-    A file whose name starts with a dot or an underscore may be an upload that has not ended. A stream
-    would read it only once, so it is refused by name, and nothing is loaded until it is renamed.
+    A file whose name starts with a dot or an underscore, or ends in `._COPYING_`, may be an upload that
+    has not ended. A stream would read it half and then again under its final name, so it is refused by
+    name, and nothing is loaded until it is renamed.
     """
-    folder = f"{data_dir}/{kind}_files"
-    if exists(spark, folder):
-        if hidden := _hidden_data_files(spark, folder):
-            raise ValueError(f"rename these files to start with neither a dot nor an underscore: {', '.join(hidden)}")
+    if folder := plain_delivery(spark, data_dir, kind):
+        if not is_folder(spark, folder):
+            raise ValueError(f"a stream watches a folder: move {folder} into {data_dir}/{kind}_files")
+        if hidden := hidden_files(spark, folder):
+            raise ValueError(f"rename these files, which look like unfinished uploads: {', '.join(hidden)}")
         return folder
     lines = read_table(spark, data_dir, f"{kind}_lines")
     make_folder(spark, inbox)
     if child_names(spark, inbox):
-        present = _list_files(spark, [inbox]).select(_delivered_name().alias("file_name")).distinct()
+        present = list_files(spark, inbox).select(file_name().alias("file_name")).distinct()
         lines = lines.join(materialize(present), "file_name", "left_anti")
     name = uuid4().hex
     rename(spark, lay_out_files(lines, f"{inbox}-{name}"), f"{inbox}/{name}")
@@ -80,12 +91,10 @@ def arriving_files(spark: SparkSession, data_dir: str, kind: str, inbox: str) ->
 
 def delivery_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """A name that changes whenever a rating or movie file of the delivery is added, removed or rewritten."""
-    candidates = []
-    for kind in ("rating", "movie"):
-        candidates += [*_text_paths(data_dir, kind), f"{data_dir}/{kind}_lines.parquet"]
-    paths = [path for path in candidates if exists(spark, path)]
-    visible = _list_files(spark, paths).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    hidden = [(own, size_and_time(spark, own)) for path in paths for own in _hidden_data_files(spark, path)]
+    kinds = "rating", "movie"
+    paths = [plain_delivery(spark, data_dir, kind) or f"{data_dir}/{kind}_lines.parquet" for kind in kinds]
+    visible = list_files(spark, paths).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    hidden = [(own, size_and_time(spark, own)) for path in paths for own in hidden_files(spark, path)]
     return f"delivery-{hashlib.sha256(repr((visible, hidden)).encode()).hexdigest()[:16]}"
 
 
@@ -118,7 +127,7 @@ def lay_out_files(lines: DataFrame, folder: str) -> str:
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every line of the files, folders or globs at `path`."""
-    return _lines(spark.read, path)
+    return _lines(spark.read.text(path, recursiveFileLookup=True))
 
 
 def file_stream(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
@@ -128,35 +137,8 @@ def file_stream(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
 
 def stream_lines(spark: SparkSession, folder: str, max_batch_bytes: int) -> DataFrame:
     """The lines of the files in `folder` as they arrive, each file once."""
-    return _lines(file_stream(spark, max_batch_bytes), folder)
-
-
-def _text_paths(data_dir: str, kind: str) -> tuple[str, str]:
-    return f"{data_dir}/{kind}_files", f"{data_dir}/{kind}s.dat"
-
-
-def _hidden_data_files(spark: SparkSession, path: str) -> list[str]:
-    return sorted(own for own in hidden_files(spark, path) if not MARKER_FILE.search(own))
-
-
-def _parts_folder(name: str) -> str:
-    digits = name.encode().hex().upper()
-    starts = range(0, len(digits), DIGITS_PER_LEVEL)
-    return "/".join(f"name{level}=x{digits[start : start + DIGITS_PER_LEVEL]}" for level, start in enumerate(starts))
-
-
-def _list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-
-
-def _lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
-    text = reader.schema("raw_line string").option("recursiveFileLookup", True).text(path)
-    return text.select(_delivered_name().alias("file_name"), "raw_line")
+    return _lines(file_stream(spark, max_batch_bytes).options(**READER_OPTIONS).text(folder))
 
 
-def _delivered_name() -> Column:
-    path = F.col("_metadata.file_path")
-    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    levels = F.regexp_extract_all(F.substring_index(path, "/name0", -1), F.lit("=x([0-9A-F]*)/"), 1)
-    of_file = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    return F.when(parent.like("name%=x%"), F.unhex(F.concat_ws("", levels)).cast("string")).otherwise(of_file)
+def _lines(text: DataFrame) -> DataFrame:
+    return text.select(file_name().alias("file_name"), F.col("value").alias("raw_line"))

@@ -111,6 +111,7 @@ def test_files_are_loaded_whatever_their_names_and_markers_are_not(spark, tmp_pa
     rejected = read_published(spark, f"{output_dir}/rating_quarantine").collect()
     assert {row["file_name"] for row in rejected} == {name.rpartition("/")[2] for name in names}
 
+    (tmp_path / "movies.dat").write_text("")
     before = delivery_fingerprint(spark, str(tmp_path))
     (tmp_path / "rating_files" / "_b.dat").write_text("")
     assert delivery_fingerprint(spark, str(tmp_path)) != before
