@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from halfstar.sources.filesystem import locate, make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 PARQUET_OPTIONS = {
     # Readers can only divide a file between its row groups, and the next pass is often the heavier one.
@@ -83,9 +84,17 @@ def scratch_scope() -> Iterator[None]:
         release(*tables)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark drop the shuffle files of finished steps now, instead of at its next half-hourly clean-up."""
-    spark._jvm.System.gc()
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops the shuffle files of the session's queries as each ends, not half an hour later."""
+    earlier = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        # Of two blocks that overlap in different threads, only the one that made the change undoes it.
+        if earlier != "true":
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
 
 
 def materialize_with(table: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

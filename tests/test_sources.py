@@ -1,5 +1,7 @@
 import random
+import time
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +12,13 @@ from halfstar.sources.csv_snapshot import read_snapshot, write_snapshot
 from halfstar.sources.delimited import RATING_LINE
 from halfstar.sources.filesystem import exists
 from halfstar.sources.published import is_published, publish, publish_together, read_published
-from halfstar.sources.scratch import materialize, release, shared_folder
+from halfstar.sources.scratch import (
+    SHUFFLE_CLEANUP_SETTING,
+    materialize,
+    prompt_shuffle_cleanup,
+    release,
+    shared_folder,
+)
 from halfstar.sources.tables import read_table, small_table
 from halfstar.sources.text_files import delivery_fingerprint, lay_out_files, read_lines
 from tests import made_up
@@ -65,6 +73,15 @@ def test_only_intermediate_tables_can_be_released(spark, output_dir):
     assert [exists(spark, path) for path in files] == [False, True]
 
 
+def test_shuffle_files_go_with_their_query_only_where_that_is_asked_for(spark):
+    folder = Path(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()[0])
+    before, setting = set(folder.glob("*/shuffle_*")), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    with prompt_shuffle_cleanup(spark):
+        assert len(materialize(spark.range(99).repartition(3)).collect()) == 99
+    time.sleep(1)
+    assert set(folder.glob("*/shuffle_*")) <= before and spark.conf.get(SHUFFLE_CLEANUP_SETTING) == setting
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
