@@ -1,66 +1,94 @@
 """The components that verifying all candidate pairs of every bucket would give, without forming those pairs.
 
-First each line is compared with its bucket's most frequent one, which settles a crowd of near
-copies at one comparison per line. What remains are the strays, outside their bucket's largest
-component, and a bucket may hold any number that just miss each other. Their partners are narrowed
-down without loss, because lines that are alike must share one of their rarest shingles, and early
-enough (Xiao, Wang, Lin and Yu, 2008). Lines of one component are never compared.
-
-Groups are counted by partial aggregation, and adaptive execution, which is on by default, splits the
-joins on a hot bucket, shingle or line over many tasks.
+1. Each line is compared with its bucket's leader, which settles a crowd of near copies at one
+   comparison per line. What remains are the strays, outside their bucket's largest component.
+2. A bounded number of strays meet the other lines of their bucket directly.
+3. But a bucket may hold any number that just miss each other. Their partners are narrowed down first,
+   because lines that are alike must share one of their rarest shingles (Xiao, Wang, Lin and Yu, 2008).
+
+No step loses a link, so which of them a bucket takes changes no result. Lines of one component are
+never compared, and most other pairs are ruled out by their parities (Sandes, Teodoro and Melo, 2020):
+every shingle of a line flips one of 1,024 bits, so two lines differ in at least as many shingles as bits.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.components import connected_components
 from halfstar.llm.line_signatures import Likeness, shingle_hashes
+from halfstar.llm.sparse_joins import matching, single_bit
+from halfstar.operators.joins import keep_matching, lookup
 from halfstar.operators.ranking import top_per_group
 from halfstar.session import tasks_for
-from halfstar.sources.scratch import materialize, materialize_with, release, release_shuffles
+from halfstar.sources.scratch import materialize, materialize_with, release
 
-# In one pass this many of the lines that share a shingle are compared with the others. The rest follow later.
+# A line meets at most this many strays for each of its buckets, or in one pass for each of its rare shingles.
 PIVOTS_PER_PASS = 1_000
 
+PARITY_WORDS = 16
 LINES_PER_TASK = 20_000
 
 # Keeps the filters from excluding a pair that lies exactly at the threshold.
 ROUNDING = 1e-6
 
 
+def bucket_members(banded: DataFrame) -> tuple[DataFrame, int]:
+    """Of stored `band_buckets`, the rows of buckets with several lines, and their number.
+
+    Each gets its bucket's most frequent line as `leader_id`.
+    """
+    shared = banded.groupBy("bucket").count().where("count > 1").drop("count")
+    shared, totals = materialize_with(shared, n=F.count("*"))
+    likely = materialize(matching(banded.drop("band"), "bucket", shared, totals["n"]))
+    leader = F.max(F.struct("n_copies", "line_id"))["line_id"].alias("leader_id")
+    leaders = materialize(likely.groupBy("bucket").agg(leader, F.count("*").alias("n")).where("n > 1").drop("n"))
+    members, totals = materialize_with(keep_matching(likely.drop("n_copies"), "bucket", leaders), n=F.count("*"))
+    release(shared, likely, leaders)
+    return members, totals["n"]
+
+
 class LineLinker:
     """Links the lines of a stored table of `line_id` and `line` that are alike."""
 
     def __init__(self, texts: DataFrame, n_texts: int, likeness: Likeness):
         self._texts, self._likeness = texts, likeness
         self._n_tasks = tasks_for(texts.sparkSession, n_texts, LINES_PER_TASK)
+        self._outlines = self._stored(self._outlined(texts))
 
     def components(self, members: DataFrame) -> DataFrame:
-        """The `connected_components` of the alike lines in a stored table of rows of `band_buckets`."""
-        leader = F.max(F.struct("n_copies", "line_id", "sketch")).alias("other")
-        leaders = self._stored(members.groupBy("bucket").agg(leader))
-        followers = self._stored(members.join(leaders, "bucket").where("line_id != other.line_id"))
-        release_shuffles(members.sparkSession)
-        roots = self._united(self._candidates(followers))
-        unsettled, most_strays = self._with_strays(followers.select("line_id", "sketch", "bucket"), "bucket", roots)
-        release(leaders, followers)
-        release_shuffles(members.sparkSession)
+        """The `connected_components` of the alike lines among `bucket_members`."""
+        followers = members.where("line_id != leader_id")
+        roots = self._united(followers.select("line_id", "leader_id"))
+        unsettled, most_strays = self._with_strays(followers.drop("leader_id"), "bucket", roots)
         if most_strays:
-            roots = self._settled(unsettled, roots)
-        release(unsettled)
-        return roots
-
-    def _settled(self, unsettled: DataFrame, roots: DataFrame) -> DataFrame:
-        """`roots` once all links within the buckets that have strays are added."""
-        prefixes = self._prefixes(unsettled)
+            entries = self._stored(unsettled.where(F.col("n_strays") <= PIVOTS_PER_PASS).join(self._outlines, "line_id"))
+            roots = self._united(self._meetings(entries, entries.where("is_stray"), "bucket", F.lit(True)), roots)
+            release(entries)
+        crowded = unsettled.where(F.col("n_strays") > PIVOTS_PER_PASS)
+        prefixes = self._prefixes(crowded) if most_strays > PIVOTS_PER_PASS else None
         while prefixes is not None:
-            release_shuffles(roots.sparkSession)
             pairs, prefixes = self._sharing_a_rare_shingle(prefixes, roots)
             roots = self._united(pairs, roots)
+        release(unsettled, self._outlines)
         return roots
 
+    def _shingles(self, line: str) -> Column:
+        return shingle_hashes(line, self._likeness.shingle)
+
+    def _uses(self, lines: DataFrame) -> DataFrame:
+        """A row for each `line_id` and each distinct `shingle` of it."""
+        # Without the outer form, Spark would hash every line once more to see that it has shingles.
+        return lines.select("line_id", F.explode_outer(F.array_distinct(self._shingles("line"))).alias("shingle"))
+
+    def _outlined(self, lines: DataFrame) -> DataFrame:
+        """Each line's `size` in distinct shingles, and the `parity` bits that they flip."""
+        place = F.col("shingle").bitwiseAND(64 * PARITY_WORDS - 1)
+        flips = self._uses(lines).withColumns({"word": F.shiftright(place, 6), "bit": single_bit(place.bitwiseAND(63))})
+        words = (F.expr(f"bit_xor(if(word = {word}, bit, 0L))") for word in range(PARITY_WORDS))
+        return flips.groupBy("line_id").agg(F.count("*").alias("size"), F.array(*words).alias("parity"))
+
     def _with_strays(self, rows: DataFrame, group: str, roots: DataFrame) -> tuple[DataFrame, int]:
         """The rows of the groups that have strays, with `component`, `is_stray` and `n_strays`, and its maximum."""
         placed = self._stored(with_component(rows, roots))
@@ -68,65 +96,66 @@ class LineLinker:
         n_strays = (F.sum("count") - F.max("count")).alias("n_strays")
         sizes = placed.groupBy(group, "component").count()
         mixed = self._stored(sizes.groupBy(group).agg(largest, n_strays).where("n_strays > 0"))
-        marked = placed.join(mixed, group).withColumn("is_stray", F.col("component") != F.col("largest"))
+        marked = keep_matching(placed, group, mixed).withColumn("is_stray", F.col("component") != F.col("largest"))
         stored, totals = materialize_with(marked.drop("largest").coalesce(self._n_tasks), most=F.max("n_strays"))
         release(placed, mixed)
         return stored, totals["most"] or 0
 
     def _prefixes(self, members: DataFrame) -> DataFrame:
-        """Each line's rarest shingles, with its `size`, its `buckets`, and `n_left`, its shingles from that one on."""
-        lines = members.groupBy("line_id", "sketch").agg(F.collect_list("bucket").alias("buckets"))
-        lines = self._stored(lines.join(self._texts, "line_id"))
-        sets = lines.select("line_id", F.array_distinct(shingle_hashes("line", self._likeness.shingle)).alias("all"))
-        # Without the outer form, Spark would hash every line once more to see that it has shingles.
-        uses = materialize(sets.select("line_id", F.size("all").alias("size"), F.explode_outer("all").alias("shingle")))
+        """Each line's rarest shingles, with its outline, its `buckets`, and `n_left`, its shingles from that one on."""
+        lines = members.groupBy("line_id").agg(F.collect_list("bucket").alias("buckets"))
+        lines = self._stored(lines.join(self._outlines, "line_id").join(self._texts, "line_id"))
+        uses = materialize(self._uses(lines))
         counts = self._stored(uses.groupBy("shingle").count().where("count > 1"))
         n_left = F.row_number().over(Window.partitionBy("line_id").orderBy(F.desc("count"), "shingle"))
-        shared = uses.join(counts, "shingle").withColumn("n_left", n_left).drop("count")
-        rarest = shared.where(F.col("n_left") + ROUNDING >= F.col("size") * self._likeness.threshold)
-        prefixes = materialize(rarest.join(lines.drop("line"), "line_id"))
+        shared = keep_matching(uses, "shingle", counts).withColumn("n_left", n_left).drop("count")
+        is_rare = F.col("n_left") + ROUNDING >= F.col("size") * self._likeness.threshold
+        prefixes = materialize(shared.join(lines.drop("line"), "line_id").where(is_rare))
         release(lines, uses, counts)
         return prefixes
 
     def _sharing_a_rare_shingle(self, prefixes: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The possible pairs of one pass's pivots, and what is left of `prefixes` if further passes are needed."""
         entries, most_strays = self._with_strays(prefixes, "shingle", roots)
-        pivots, rest, threshold = entries.where("is_stray"), None, self._likeness.threshold
+        pivots, rest = entries.where("is_stray"), None
         if most_strays > PIVOTS_PER_PASS:
             pivots = self._stored(top_per_group(pivots, "shingle", ["line_id"], PIVOTS_PER_PASS))
             rest = self._stored(entries.join(pivots, ["shingle", "line_id"], "left_anti").select(prefixes.columns))
-        n_needed = (F.col("size") + F.col("other.size")) * threshold / (1 + threshold)
-        has_room = F.least("n_left", "other.n_left") + ROUNDING >= n_needed
-        met = entries.join(pivots.select("shingle", F.struct(*entries.columns).alias("other")), "shingle")
-        apart = met.where("component != other.component AND (NOT is_stray OR line_id > other.line_id)")
-        pairs = self._stored(self._candidates(apart.where(has_room & F.arrays_overlap("buckets", "other.buckets"))))
+        has_room = self._suffices(F.least("n_left", "other_n_left")) & F.arrays_overlap("buckets", "other_buckets")
+        pairs = self._stored(self._meetings(entries, pivots, "shingle", has_room))
         release(prefixes, entries, pivots)
         return pairs, rest
 
-    def _candidates(self, met: DataFrame) -> DataFrame:
-        ids = "line_id", "other.line_id"
-        likely = met.where(self._likeness.may_be_alike("sketch", "other.sketch"))
-        return likely.select(F.least(*ids).alias("line_id"), F.greatest(*ids).alias("other_id"))
+    def _meetings(self, entries: DataFrame, pivots: DataFrame, group: str, is_possible: Column) -> DataFrame:
+        """The ids of each entry and pivot of a group that may be alike. Adaptive execution splits a hot group."""
+        others = pivots.withColumnsRenamed({name: f"other_{name}" for name in pivots.columns if name != group})
+        is_apart = F.expr("component != other_component AND (NOT is_stray OR line_id > other_line_id)")
+        n_differing = F.expr(" + ".join(f"bit_count(parity[{at}] ^ other_parity[{at}])" for at in range(PARITY_WORDS)))
+        most_shared = (F.col("size") + F.col("other_size") - n_differing) / 2
+        met = entries.join(others, group).where(is_apart & self._suffices(most_shared) & is_possible)
+        return met.select("line_id", "other_line_id")
+
+    def _suffices(self, n_shared: Column) -> Column:
+        """Whether lines of `size` and `other_size` shingles are alike if they share this many."""
+        threshold = self._likeness.threshold
+        return n_shared + ROUNDING >= (F.col("size") + F.col("other_size")) * (threshold / (1 + threshold))
 
     def _united(self, pairs: DataFrame, *roots: DataFrame) -> DataFrame:
         """The components once those of the `pairs` that are alike are linked too. Frees what it is given."""
-        judged = self._similarities(pairs)
-        links = judged.where(F.col("similarity") >= self._likeness.threshold).drop("similarity")
-        united = connected_components(reduce(DataFrame.union, roots, links))
+        judged = self._verdicts(pairs)
+        united = connected_components(reduce(DataFrame.union, roots, judged.where("is_alike").drop("is_alike")))
         release(judged, pairs, *roots)
         return united
 
-    def _similarities(self, pairs: DataFrame) -> DataFrame:
-        """The stored Jaccard `similarity` of each distinct pair of `line_id` and `other_id`."""
-        both = pairs.distinct().join(self._texts, "line_id").join(self._texts.toDF("other_id", "other"), "other_id")
-        # Merged afterwards, each of a task's partitions would keep a buffer for Python until the task ends.
-        measured = self._with_similarity(both.coalesce(self._n_tasks))
-        return materialize(measured.select("line_id", "other_id", "similarity"))
-
-    def _with_similarity(self, pairs: DataFrame) -> DataFrame:
-        hashed = pairs.withColumns({side: shingle_hashes(side, self._likeness.shingle) for side in ("line", "other")})
-        n_both, n_either = F.size(F.array_intersect("line", "other")), F.size(F.array_union("line", "other"))
-        return hashed.withColumn("similarity", n_both / n_either)
+    def _verdicts(self, pairs: DataFrame) -> DataFrame:
+        """For each distinct pair of ids, whether it `is_alike` by the exact Jaccard similarity of all its shingles."""
+        lines = self._texts.join(self._outlines.drop("parity"), "line_id")
+        ours = self._stored(pairs.toDF("line_id", "other_id").distinct().join(lines, "line_id"))
+        both = lookup(ours, "other_id", lines.toDF("other_id", "other_line", "other_size")).coalesce(self._n_tasks)
+        n_shared = F.size(F.array_intersect(self._shingles("line"), self._shingles("other_line")))
+        judged = materialize(both.select("line_id", "other_id", self._suffices(n_shared).alias("is_alike")))
+        release(ours)
+        return judged
 
     def _stored(self, table: DataFrame) -> DataFrame:
         return materialize(table.coalesce(self._n_tasks))

@@ -2,39 +2,23 @@
 
 `line_signatures` sorts the distinct lines into buckets, and `line_components` verifies and links those
 that share one. Only lines that share a bucket with a different line are shuffled as text.
-
-The `BUILT_IN` steps need no Python on the executors. The `VECTORISED` ones do, and take less time.
+Everything runs in built-in Spark functions.
 """
 
 import string
-from collections.abc import Callable
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm import line_signatures, line_vectorised
-from halfstar.llm.line_components import LineLinker, with_component
-from halfstar.llm.line_signatures import Likeness
+from halfstar.llm.line_components import LineLinker, bucket_members, with_component
+from halfstar.llm.line_signatures import Likeness, band_buckets
 from halfstar.llm.spans import let
 from halfstar.llm.sparse_joins import attach, matching
 from halfstar.llm.ties import with_rank
-from halfstar.sources.scratch import materialize, materialize_with, release, release_shuffles
-
-
-class Steps(NamedTuple):
-    """One implementation of the steps that take most of the time."""
-
-    band_buckets: Callable[[DataFrame, Likeness], DataFrame]
-    shared_buckets: Callable[[DataFrame], DataFrame]
-    linker: type[LineLinker]
+from halfstar.sources.scratch import materialize, materialize_with, prompt_shuffle_cleanup, release
 
 
-BUILT_IN = Steps(line_signatures.band_buckets, line_signatures.shared_buckets, LineLinker)
-VECTORISED = Steps(line_vectorised.band_buckets, line_vectorised.shared_buckets, line_vectorised.VectorisedLinker)
-
-
-def dedup_lines(documents: DataFrame, likeness: Likeness = Likeness(), steps: Steps = BUILT_IN) -> DataFrame:
+def dedup_lines(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row per row of `documents`: `doc_id`, `n_lines`, `n_removed` and the remaining `text`.
 
     Lines end at line feeds. Equal lines and lines that are alike form components, and only the first
@@ -44,9 +28,10 @@ def dedup_lines(documents: DataFrame, likeness: Likeness = Likeness(), steps: St
 
     A null text has no lines and stays null. A row without an id stays as it is and removes nothing.
     Repeated rows count as one document and each get its result. Different texts under one id are
-    different documents, in the order of their hashes. Other columns are ignored.
+    different documents, in the order of their hashes. Other columns are ignored, and an empty table
+    gives an empty one.
     """
-    marked, removed = _with_removals(documents.select("doc_id", "text"), likeness, steps)
+    marked, removed = _with_removals(documents.select("doc_id", "text"), likeness)
 
     def report(lines: Column) -> Column:
         counts = {"n_lines": F.array_size(lines), "n_removed": F.array_size(removed)}
@@ -56,9 +41,9 @@ def dedup_lines(documents: DataFrame, likeness: Likeness = Likeness(), steps: St
     return marked.select("doc_id", F.inline(let(_lines(), report)))
 
 
-def drop_repeated_lines(documents: DataFrame, likeness: Likeness = Likeness(), steps: Steps = BUILT_IN) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """`documents` with the texts of `dedup_lines` and other columns unchanged, less those that this leaves blank."""
-    marked, removed = _with_removals(documents, likeness, steps)
+    marked, removed = _with_removals(documents, likeness)
     remaining = marked.withColumn("text", let(_lines(), lambda lines: _remaining_text(lines, F.col(removed))))
     return remaining.where(F.col(removed).isNull() | _is_filled(F.col("text"))).drop(removed)
 
@@ -71,35 +56,45 @@ def _is_filled(text: Column) -> Column:
     return F.ltrim(text, F.lit(string.whitespace)) != ""
 
 
-def _with_removals(documents: DataFrame, likeness: Likeness, steps: Steps) -> tuple[DataFrame, str]:
+def _with_removals(documents: DataFrame, likeness: Likeness) -> tuple[DataFrame, str]:
     """Add the ascending numbers of the lines to remove, null if there are none; also returns that column's name."""
-    ranked, rank = with_rank(documents)
-    texts = ranked.select(F.col(rank).alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    numbered = texts.select("doc_id", F.posexplode(_lines()).alias("number", "line"))
-    lines = numbered.where(_is_filled(F.col("line"))).withColumn("line_id", F.xxhash64("line"))
-    banded = materialize(steps.band_buckets(lines, likeness))
-    shared, totals = materialize_with(steps.shared_buckets(banded), n=F.count("*"))
-    release_shuffles(documents.sparkSession)
-    members, totals = materialize_with(matching(banded.drop("band"), "bucket", shared, totals["n"]), n=F.count("*"))
-    n_members = totals["n"]
-    suspects = banded.where("n_copies > 1 AND band = 0").select("line_id").union(members.select("line_id"))
-    suspects, totals = materialize_with(suspects, n=F.count("*"))
-    places = materialize(matching(lines, "line_id", suspects, totals["n"]))
-    release(banded, shared, suspects)
-    release_shuffles(documents.sparkSession)
+    with prompt_shuffle_cleanup(documents.sparkSession):
+        ranked, rank = with_rank(documents)
+        texts = ranked.select(F.col(rank).alias("doc_id"), "text").where("doc_id IS NOT NULL")
+        numbered = texts.select("doc_id", F.posexplode(_lines()).alias("number", "line"))
+        lines = numbered.where(_is_filled(F.col("line"))).withColumn("line_id", F.xxhash64("line"))
+        places, roots = _suspects(lines, likeness)
+        marked, removed = attach(ranked, F.col(rank), _removals(places, roots))
+    release(places, roots)
+    return marked.drop(rank), removed
 
+
+def _suspects(lines: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
+    """The stored rows of the `lines` that may have copies or share a bucket, and the roots of their components."""
+    banded = materialize(band_buckets(lines, likeness))
+    members, n_members = bucket_members(banded)
+    ids = banded.where("n_copies > 1 AND band = 0").select("line_id").union(members.select("line_id"))
+    ids, totals = materialize_with(ids, n=F.count("*"))
+    places = materialize(matching(lines, "line_id", ids, totals["n"]))
+    release(banded, ids)
     texts = matching(places.select("line_id", "line"), "line_id", members, n_members).distinct()
     texts, totals = materialize_with(texts, n=F.count("*"))
-    roots = steps.linker(texts, totals["n"], likeness).components(members)
-    release_shuffles(documents.sparkSession)
-    placed = places.select("line_id", F.struct("doc_id", "number").alias("place"))
-    placed = materialize(with_component(placed, roots))
-    keepers = materialize(placed.groupBy("component").agg(F.min("place").alias("keeper")))
-    surplus = placed.join(keepers, "component").where("place != keeper")
-    removals = surplus.groupBy("place.doc_id").agg(F.sort_array(F.collect_set("place.number")))
-    marked, removed = attach(ranked, F.col(rank), removals)
-    release(members, places, texts, roots, placed, keepers)
-    return marked.drop(rank), removed
+    roots = LineLinker(texts, totals["n"], likeness).components(members)
+    release(members, texts)
+    return places, roots
+
+
+def _removals(places: DataFrame, roots: DataFrame) -> DataFrame:
+    """The `numbers` of each document's lines that are not the first of their component, if there are any.
+
+    A line's copies shrink to the first before any join, so a line that is in every document is no hot key.
+    """
+    firsts = places.groupBy("line_id").agg(F.min(F.struct("doc_id", "number")).alias("place"))
+    keepers = with_component(firsts, roots).groupBy("component").agg(F.min("place").alias("place"))
+    kept = keepers.select("place.doc_id", F.col("place.number").alias("kept"))
+    by_document = places.select("doc_id", "number").unionByName(kept, allowMissingColumns=True).groupBy("doc_id")
+    surplus = F.sort_array(F.array_except(F.collect_set("number"), F.collect_set("kept")))
+    return by_document.agg(surplus.alias("numbers")).where(F.size("numbers") > 0)
 
 
 def _remaining_text(lines: Column, removed: Column) -> Column:

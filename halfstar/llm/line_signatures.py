@@ -27,22 +27,14 @@ SHINGLES_PER_ROW = 16
 class Likeness:
     """Lines are alike if their sets of `shingle` characters have a Jaccard similarity of `threshold` or more.
 
-    They are compared if their signatures agree in all of one of `n_bands` equal bands, and pass
-    `may_be_alike`. The defaults find over 98% of the pairs that lie just above the threshold.
+    They are compared if their signatures agree in all of one of `n_bands` equal bands. The defaults
+    find over 98% of the pairs that lie just above the threshold.
     """
 
     threshold: float = 0.8
     shingle: int = 8
     n_bands: int = 8
 
-    def may_be_alike(self, sketch: str, other_sketch: str) -> Column:
-        """Whether two sketches differ in no more bins than those of alike lines, within four standard deviations."""
-        changed = F.col(sketch).bitwiseXOR(F.col(other_sketch))
-        n_differing = F.bit_count(changed.bitwiseOR(F.shiftrightunsigned(changed, 1)).bitwiseAND(2**64 // 3))
-        # A sketch has two bits of each bin, which hide one difference in four.
-        expected = N_BINS * (1 - self.threshold) * 3 / 4
-        return n_differing <= expected + 4 * expected**0.5
-
 
 def shingle_hashes(line: str, shingle: int) -> Column:
     """The 64-bit hashes of all shingles of a line. A shorter line is one shingle."""
@@ -55,7 +47,7 @@ def shingle_hashes(line: str, shingle: int) -> Column:
 
 
 def band_buckets(lines: DataFrame, likeness: Likeness) -> DataFrame:
-    """For each distinct `line_id` and `line`, a row per `band`: its hash as `bucket`, a `sketch` and `n_copies`."""
+    """For each distinct `line_id` and `line`, a row per `band`: its hash as `bucket`, and `n_copies`."""
 
     def value(own_bin: Column) -> Column:
         from_here = F.call_function("shiftrightunsigned", F.expr(f"filled | shiftleft(filled, {N_BINS})"), own_bin)
@@ -64,16 +56,11 @@ def band_buckets(lines: DataFrame, likeness: Likeness) -> DataFrame:
 
     banded = _minima(lines, likeness.shingle).withColumn("band", F.explode(F.lit(list(range(likeness.n_bands)))))
     values = [value(F.col("band") + number * likeness.n_bands) for number in range(N_BINS // likeness.n_bands)]
-    return banded.select("line_id", "n_copies", "sketch", "band", F.xxhash64("band", *values).alias("bucket"))
-
-
-def shared_buckets(banded: DataFrame) -> DataFrame:
-    """Each `bucket` that several rows of `band_buckets` have."""
-    return banded.groupBy("bucket").count().where("count > 1").drop("count")
+    return banded.select("line_id", "n_copies", "band", F.xxhash64("band", *values).alias("bucket"))
 
 
 def _minima(lines: DataFrame, shingle: int) -> DataFrame:
-    """Per `line_id`: the `minima` of its bins, a bitmap of those that are `filled`, its `sketch` and `n_copies`."""
+    """Per `line_id`: the `minima` of its bins, a bitmap of those that are `filled`, and `n_copies`."""
     encoded = lines.select("line_id", F.encode("line", ENCODING).alias("bytes"))
     starts = F.explode(F.sequence(F.lit(1), "last", F.lit(SHINGLES_PER_ROW * CHARACTER_BYTES)))
     stretches = encoded.withColumn("last", _last_start(F.col("bytes"), shingle)).withColumn("start", starts)
@@ -89,12 +76,10 @@ def _minima(lines: DataFrame, shingle: int) -> DataFrame:
         return f"min(if(bins & {1 << own_bin}L = 0, {2**HASH_BITS}, {least}))"
 
     minima = [minimum(own_bin) for own_bin in range(N_BINS)]
-    sketch = " | ".join(f"shiftleft({own} & 3, {2 * own_bin})" for own_bin, own in enumerate(minima))
     hashed = stretches.withColumns(hashes).withColumn("bins", bins)
     return hashed.groupBy("line_id").agg(
         F.expr(f"array({', '.join(minima)}) AS minima"),
         F.bit_or("bins").alias("filled"),
-        F.expr(f"{sketch} AS sketch"),
         F.count_if(F.col("start") == 1).alias("n_copies"),
     )
 

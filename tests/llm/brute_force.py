@@ -75,9 +75,23 @@ def words_without_repeats(texts: dict, window):
     return kept
 
 
-def jaccard(left, right, shingle=8):
-    ours, theirs = (set(runs(line.encode("utf-16-be"), 2 * shingle)[::2]) or {line} for line in (left, right))
-    return len(ours & theirs) / len(ours | theirs)
+@cache
+def shingles(line, length=8):
+    encoded = line.encode("utf-16-be")
+    return {encoded[start : start + 2 * length] for start in range(0, max(len(encoded) - 2 * length, 0) + 1, 2)}
+
+
+def jaccard(left, right):
+    n_shared = len(shingles(left) & shingles(right))
+    return n_shared / (len(shingles(left)) + len(shingles(right)) - n_shared)
+
+
+@cache
+def minhash_bands(line):
+    """Eight bands of four values. Each is the least hash of a bin, or of the next bin that has any."""
+    hashes = [xxhash.xxh64_intdigest(shingle, 42) >> 40 for shingle in shingles(line)]
+    values = [min((own - number * 2**19) % 2**24 for own in hashes) % 2**19 for number in range(32)]
+    return {(band, *values[band::8]) for band in range(8)}
 
 
 def texts_without_repeated_lines(texts: dict, is_linked):

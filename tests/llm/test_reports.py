@@ -2,7 +2,9 @@
 
 import hashlib
 import zlib
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from itertools import combinations
 
 import duckdb
 import pyarrow as pa
@@ -101,6 +103,21 @@ def test_no_line_remains_twice_and_every_lost_line_has_a_likeness(report, texts)
         assert any(brute_force.jaccard(lost, line) >= 0.8 for line in related)
 
 
+def test_nearly_all_lines_go_that_comparing_all_pairs_would_remove(report, texts):
+    lines = {line for text in texts.values() for line in (text or "").split("\n") if line.strip()}
+    uses, holders = Counter(shingle for line in lines for shingle in brute_force.shingles(line)), defaultdict(list)
+    # Lines that share four fifths of their shingles cannot differ in all of their rarest fifth and one more.
+    for line in lines:
+        own = sorted(brute_force.shingles(line), key=lambda shingle: (uses[shingle], shingle))
+        for shingle in own[: len(own) // 5 + 1]:
+            holders[shingle].append(line)
+    pairs = {pair for own in holders.values() for pair in combinations(own, 2)}
+    roots = brute_force.components(lines, (pair for pair in pairs if brute_force.jaccard(*pair) >= 0.8))
+    remaining = (row["text"] or "" for row in report(reports.repeated_line_report).values())
+    kept = [roots[line] for text in remaining for line in text.split("\n") if line.strip()]
+    assert set(kept) == set(roots.values()) and len(lines) - len(kept) >= 0.98 * (len(lines) - len(set(kept))) > 100
+
+
 def test_near_duplicates(report, texts):
     prints = {doc_id: brute_force.simhash(text) for doc_id, text in texts.items()}
     roots = brute_force.components(
