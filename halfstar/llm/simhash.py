@@ -1,13 +1,14 @@
 """Near-duplicate documents by SimHash (Charikar, 2002), linked exactly through vantage-point trees.
 
 Equal fingerprints are merged first. The tops of the trees deal the distinct ones into shards that
-overlap at their boundaries, and each task grows its shard's tree on down to leaves that it compares
-bit by bit.
+overlap at their boundaries. A shard that is still too large gets vantage points of its own in a further
+round. Each task then grows its shard's tree on down to leaves that it compares bit by bit.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 from halfstar.llm.components import DisjointSets, connected_components, with_root
 from halfstar.llm.sparse_joins import attach
 from halfstar.llm.ties import with_rank
-from halfstar.llm.vantage_tree import VantageTree, forest_metrics
+from halfstar.llm.vantage_tree import Metric, VantageTree, forest_metrics
 from halfstar.llm.words import LOWER_CASE, Words, bounded_slices, offsets_of, ranges
 from halfstar.operators.joins import lookup
+from halfstar.operators.ranking import top_per_group
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize, materialize_with, release
 
@@ -30,6 +32,9 @@ LEAF_SIZE = 256
 # About how many shards a fingerprint reaches in a small corpus, where they are made small enough to occupy all tasks.
 SHARDS_REACHED = 16
 
+# Every piece of a large shard fits the same further splits, on at most this many of the shard's fingerprints.
+SHARD_SAMPLE_SIZE = 512
+
 
 @dataclass(frozen=True)
 class Closeness:
@@ -64,7 +69,8 @@ def group_near_duplicates(documents: DataFrame, closeness: Closeness = Closeness
 
     Null and empty texts have fingerprint 0 and are linked like any other. Texts of any length are
     hashed whole. Repeated rows each get their result. A row without an id links others as usual, and
-    its `component_id` is null only if nothing in its component has one. Other columns are ignored.
+    its `component_id` is null only if nothing in its component has one. Other columns are ignored, and
+    an empty table gives an empty one.
     """
     prints = materialize(documents.select("doc_id", simhash(F.col("text"), closeness.shingle).alias("fingerprint")))
     return group_fingerprints(prints, closeness)
@@ -74,7 +80,7 @@ def group_fingerprints(prints: DataFrame, closeness: Closeness = Closeness()) ->
     """Add `component_id` to a stored table of `doc_id` and `fingerprint`."""
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     distinct, totals = materialize_with(distinct, n=F.count("*"))
-    roots = connected_components(_spanning_links(_shards(distinct, totals["n"], closeness), closeness))
+    roots = connected_components(_spanning_links(deal_tiles(distinct, totals["n"], closeness), closeness))
     rooted = materialize(with_root(distinct, "fingerprint", roots, "root"))
     names = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
     named = materialize(lookup(rooted, "root", names).select("fingerprint", "component_id"))
@@ -119,36 +125,88 @@ def _fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
     return fingerprints.view(np.int64)
 
 
-def _shards(distinct: DataFrame, n_distinct: int, closeness: Closeness) -> DataFrame:
-    """A stored row for each `fingerprint` and each `shard` that it reaches in any tree."""
+def deal_tiles(distinct: DataFrame, n_distinct: int, closeness: Closeness) -> DataFrame:
+    """Deal each `fingerprint` into tiles of a bounded size, so that every close pair shares one.
+
+    A `shard` of over twice the intended size is split again and again. Only one that vantage points
+    cannot divide, such as a crowd of near copies, is cut into pieces, with a tile for each `low` and `high` one.
+    """
+    shards, settled = _first_shards(distinct, n_distinct, closeness), []
+    while True:
+        sizes = shards.groupBy("shard").agg(F.ceil(F.count("*") / (2 * closeness.shard_size)).alias("n_pieces"))
+        large, totals = materialize_with(sizes.where("n_pieces > 1"), n=F.count("*"))
+        sized = lookup(shards, "shard", large).fillna(1, "n_pieces")
+        settled.append(sized.where("n_pieces = 1"))
+        if not totals["n"]:
+            break
+        split = _split_further(sized.where("n_pieces > 1"), closeness)
+        settled.append(split.where("n_pieces > 0"))
+        shards = split.where("n_pieces = 0").drop("n_pieces")
+    met = reduce(DataFrame.unionByName, settled).withColumn("other", _every_piece())
+    pieces = F.least(_own_piece(), "other").alias("low"), F.greatest(_own_piece(), "other").alias("high")
+    return met.select("shard", *pieces, "fingerprint")
+
+
+def _own_piece() -> Column:
+    return F.pmod(F.xxhash64("fingerprint"), "n_pieces")
+
+
+def _every_piece() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1))
+
+
+def _tree_top(sample: np.ndarray, metrics: tuple[Metric, ...], share: float) -> VantageTree:
+    """Splits that aim at leaves with `share` of the fingerprints, as far as the `sample` reaches."""
+    return VantageTree(sample.view(np.uint64), metrics, max(math.ceil(len(sample) * share), 8))
+
+
+def _routed(tree: VantageTree, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The leaves that at least one fingerprint reaches, and the fingerprint beside each."""
+    leaves, members = zip(*tree.route(prints.view(np.uint64)), strict=True)
+    return np.repeat(leaves, [len(own) for own in members]), prints[np.concatenate(members)]
+
+
+def _first_shards(distinct: DataFrame, n_distinct: int, closeness: Closeness) -> DataFrame:
+    """A stored row for each `fingerprint` and each `shard` that it reaches. A shard's remainder tells its tree."""
     drawn = distinct.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(closeness.sample_size)
-    sample = drawn.toArrow()["fingerprint"].to_numpy().view(np.uint64)
-    shard_size = min(closeness.shard_size, n_distinct / shuffle_partitions(distinct.sparkSession) * SHARDS_REACHED)
-    leaf_size = max(math.ceil(len(sample) * shard_size / max(n_distinct, 1)), 8)
-    trees = [VantageTree(sample, metrics, leaf_size) for metrics in forest_metrics(closeness.max_distance)]
+    sample = drawn.toArrow()["fingerprint"].to_numpy()
+    share = min(closeness.shard_size / max(n_distinct, 1), SHARDS_REACHED / shuffle_partitions(distinct.sparkSession))
+    trees = [_tree_top(sample, metrics, share) for metrics in forest_metrics(closeness.max_distance)]
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = batch["fingerprint"].to_numpy()
             for number, tree in enumerate(trees):
-                leaves, members = zip(*tree.route(prints.view(np.uint64)), strict=True)
-                shards = np.repeat(leaves, [len(own) for own in members]) * len(trees) + number
-                yield pa.record_batch({"shard": shards, "fingerprint": prints[np.concatenate(members)]})
+                leaves, prints = _routed(tree, batch["fingerprint"].to_numpy())
+                yield pa.record_batch({"shard": leaves * len(trees) + number, "fingerprint": prints})
 
     return materialize(distinct.select("fingerprint").mapInArrow(route, "shard bigint, fingerprint bigint"))
 
 
-def _spanning_links(shards: DataFrame, closeness: Closeness) -> DataFrame:
-    """Links that connect the same fingerprints as all close pairs do.
+def _split_further(large: DataFrame, closeness: Closeness) -> DataFrame:
+    """The stored rows of `large` in new shards, with 0 as `n_pieces`; or unchanged, where tiles take fewer rows."""
+    forest, n_drawn = forest_metrics(closeness.max_distance), min(closeness.sample_size, SHARD_SAMPLE_SIZE)
+    samples = materialize(top_per_group(large, "shard", [F.xxhash64("shard", "fingerprint")], n_drawn))
 
-    A shard of over twice the intended size, such as a crowd of near copies, is cut into pieces, and
-    every two pieces meet in a task of their own.
-    """
-    sizes = shards.groupBy("shard").agg(F.ceil(F.count("*") / (2 * closeness.shard_size)).alias("n_pieces"))
-    sized = lookup(shards, "shard", materialize(sizes.where("n_pieces > 1"))).fillna(1, "n_pieces")
-    pieces = F.pmod(F.xxhash64("fingerprint"), "n_pieces"), F.col("other")
-    met = sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
-    tiles = met.select("shard", F.least(*pieces).alias("low"), F.greatest(*pieces).alias("high"), "fingerprint")
+    def split(piece: pa.Table, drawn: pa.Table) -> pa.Table:
+        shard, n_pieces = (drawn[name][0].as_py() for name in ("shard", "n_pieces"))
+        sample = drawn.sort_by("rank")["fingerprint"].to_numpy()
+        tree = _tree_top(sample, forest[shard % len(forest)], 1 / (2 * n_pieces))
+        shares = np.bincount(_routed(tree, sample)[0]) / len(sample)
+        if not len(piece) or shares @ np.maximum(shares * n_pieces, 1) >= n_pieces:
+            return piece.select(["shard", "fingerprint", "n_pieces"])
+        leaves, prints = _routed(tree, piece["fingerprint"].to_numpy())
+        shards = ((xxhash.xxh64_intdigest(b"%d" % shard) >> 8) + leaves) * len(forest) + shard % len(forest)
+        return pa.table({"shard": shards, "fingerprint": prints, "n_pieces": np.zeros_like(shards)})
+
+    pieces = large.withColumn("piece", _own_piece()).groupBy("shard", "piece")
+    met = pieces.cogroup(samples.withColumn("piece", _every_piece()).groupBy("shard", "piece"))
+    stored = materialize(met.applyInArrow(split, "shard bigint, fingerprint bigint, n_pieces bigint"))
+    release(samples)
+    return stored
+
+
+def _spanning_links(tiles: DataFrame, closeness: Closeness) -> DataFrame:
+    """Links that connect the same fingerprints as all close pairs within the `tiles` do."""
     forest, max_distance = forest_metrics(closeness.max_distance), closeness.max_distance
 
     def link(tile: pa.Table) -> pa.Table:
@@ -163,5 +221,5 @@ def _spanning_links(shards: DataFrame, closeness: Closeness) -> DataFrame:
         roots = signed[sets.roots()]
         return pa.table({"fingerprint": signed, "root": roots}).filter(signed != roots)
 
-    spread = tiles.repartition(shuffle_partitions(shards.sparkSession), "shard", "low", "high")
+    spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), "shard", "low", "high")
     return spread.groupBy("shard", "low", "high").applyInArrow(link, "fingerprint bigint, root bigint")
