@@ -67,6 +67,15 @@ class CoverTree:
         """Which of `nodes` are not divided further."""
         return self.first_children[nodes] == nodes
 
+    def crown(self, max_nodes: int) -> np.ndarray:
+        """At most `max_nodes` upper nodes that cover all points. The widest gives way to its children while they fit."""
+        nodes = np.zeros(1, np.int64)
+        while True:
+            widest = nodes[self.radii[nodes].argmax(keepdims=True)]
+            if self.is_leaf(widest)[0] or len(nodes) + self.n_children[widest[0]] - 1 > max_nodes:
+                return nodes
+            nodes = np.concatenate([nodes[nodes != widest], self.children(widest)])
+
 
 def close_pairs(left: CoverTree, right: CoverTree, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
     """Points of each tree, and which of their pairs have a cosine of `threshold` or more. Each such pair comes once.

@@ -2,12 +2,12 @@
 
 Equal vectors are merged first. Each label's distinct vectors are ordered by direction and cut into
 blocks of a fixed size, however many the label has, and each block becomes one cover tree. Spark
-prunes the pairs of trees by their roots, and tasks descend the pairs that remain. Tight clusters
-prune well. Vectors that fill many dimensions evenly do not, and then the work within a label is
-quadratic, though spread over as many tasks.
+prunes the pairs of trees by their upper nodes. Those that remain are descended in square tiles, so
+that a tree travels once for a whole row of pairs. Tight clusters prune well. Vectors that fill many
+dimensions evenly do not, and then the work within a label is quadratic, though spread over many tasks.
 """
 
-from collections.abc import Iterable, Iterator
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,16 +23,23 @@ from halfstar.llm.ties import with_rank
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import number_rows
 from halfstar.session import shuffle_partitions
-from halfstar.sources.scratch import materialize, release
+from halfstar.sources.scratch import materialize, materialize_with, release
 
 NODE_ARRAYS = dict(centres="bigint", sizes="bigint", radii="double", first_children="bigint", n_children="bigint")
 TREE_TYPE = "struct<points:binary,ids:array<bigint>,weights:array<bigint>,{}>".format(
     ",".join(f"{name}:array<{kind}>" for name, kind in NODE_ARRAYS.items())
 )
+CROWN_TYPE = "array<struct<centre:array<double>,radius:double>>"
 
 # Roots meet in square tiles of this side, so that a label with a third of all vectors is not paired in one task.
 ROOTS_PER_TILE = 256
 
+# Spark compares this many upper nodes of each tree, since a block may end in another cluster than it began in.
+CROWN_NODES = 16
+
+# The trees along one side of a tile hold at most this much, unless a single one is larger.
+TILE_BYTES = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class Nearness:
@@ -49,7 +56,7 @@ def group_near_embeddings(embeddings: DataFrame, nearness: Nearness = Nearness()
     nothing if its id, label or vector is null, or if the vector is empty, zero, or has a null or
     non-finite component. Copies of a vector link with each other. Repeated rows count as one vector
     and each get its result. Different vectors or labels under one id each have their own links.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives an empty one.
     """
     given = embeddings.select(F.col("vec_id").cast("bigint"), "label", "embedding")
     ranked, rank = with_rank(given, "vec_id", F.to_json(F.struct("label", "embedding")))
@@ -64,7 +71,7 @@ def group_near_embeddings(embeddings: DataFrame, nearness: Nearness = Nearness()
     distinct = materialize(rows.groupBy("digest", "space", "vector").agg(*copies))
 
     trees = materialize(_trees(distinct.drop("digest", "name"), nearness.block_size))
-    found = materialize(_descend(_tree_pairs(trees, nearness), nearness.threshold))
+    found = materialize(_descend(_tiles(trees, nearness), nearness.threshold))
     roots = connected_components(found.select("first_id", "root"))
     degrees = found.groupBy("first_id").agg(F.sum("n_links").alias("n_others"))
     linked = with_root(distinct, "first_id", roots, "root").join(degrees, "first_id", "left")
@@ -85,15 +92,13 @@ def group_near_embeddings(embeddings: DataFrame, nearness: Nearness = Nearness()
 
 
 def _trees(distinct: DataFrame, block_size: int) -> DataFrame:
-    """A row per block: its `space`, its number, the `centre` and `radius` of its root, and its `tree`."""
+    """A row per block: its `space`, its number, its `tree`, and the centres and radii of that tree's `crown`."""
     vector = F.col("vector")
     direction = [F.array_position(vector, F.array_max(vector)), F.array_position(vector, F.array_min(vector))]
     numbered, _ = number_rows(distinct, ["space", *direction, "first_id"], "number", start=0)
 
     space_type = distinct.schema["space"].dataType.simpleString()
-    schema = StructType.fromDDL(
-        f"space {space_type}, block bigint, centre array<double>, radius double, tree {TREE_TYPE}"
-    )
+    schema = StructType.fromDDL(f"space {space_type}, block bigint, crown {CROWN_TYPE}, tree {TREE_TYPE}")
     arrow_schema = to_arrow_schema(schema)
 
     def build(block: pa.Table) -> pa.Table:
@@ -104,7 +109,8 @@ def _trees(distinct: DataFrame, block_size: int) -> DataFrame:
         tree, order = CoverTree.build(points / np.linalg.norm(points, axis=1, keepdims=True))
         fields = {"ids": block["first_id"].to_numpy()[order], "weights": block["weight"].to_numpy()[order]}
         packed = {"points": tree.points.tobytes(), **fields, **{name: getattr(tree, name) for name in NODE_ARRAYS}}
-        row = block["space"][0].as_py(), block["number"][0].as_py(), tree.points[0], tree.radii[0], packed
+        crown = [(tree.points[tree.centres[node]], tree.radii[node]) for node in tree.crown(CROWN_NODES)]
+        row = block["space"][0].as_py(), block["number"][0].as_py(), crown, packed
         return pa.table([[value] for value in row], schema=arrow_schema)
 
     blocks = numbered.withColumn("part", F.floor(F.col("number") / block_size))
@@ -113,40 +119,55 @@ def _trees(distinct: DataFrame, block_size: int) -> DataFrame:
 
 
 def _tree_pairs(trees: DataFrame, nearness: Nearness) -> DataFrame:
-    """The `left` and `right` tree of every pair in one space whose roots are near enough to hold a link."""
+    """The `block` and `partner` of every pair of trees in one `space` whose crowns are near enough to hold a link."""
     stripe = F.floor(F.col("block") / (nearness.block_size * ROOTS_PER_TILE))
-    roots = trees.select("space", stripe.alias("stripe"), F.struct("block", "centre", "radius").alias("root"))
+    roots = trees.select("space", stripe.alias("stripe"), F.struct("block", "crown").alias("root"))
     extents = roots.groupBy("space").agg(F.min("stripe").alias("first"), F.max("stripe").alias("last"))
     roots = roots.join(extents, "space")
     ours = roots.selectExpr("space", "stripe AS low", "explode(sequence(stripe, last)) AS high", "root AS a")
     theirs = roots.selectExpr("space", "explode(sequence(first, stripe)) AS low", "stripe AS high", "root AS b")
-    reach = F.col("a.radius") + F.col("b.radius") + float(chord(nearness.threshold) + SLACK)
-    met = ours.join(theirs, ["space", "low", "high"]).where("a.block <= b.block")
-    near = met.where(_distance("a.centre", "b.centre") <= reach)
-    pairs = materialize(near.select(F.col("a.block").alias("left_block"), F.col("b.block").alias("right_block")))
-    for side in ("left", "right"):
-        pairs = lookup(pairs, f"{side}_block", trees.select("block", "tree").toDF(f"{side}_block", side))
-    return pairs
+    met, reach = ours.join(theirs, ["space", "low", "high"]), float(chord(nearness.threshold) + SLACK)
+    is_near = F.exists("a.crown", lambda our: F.exists("b.crown", lambda their: _gap(our, their) <= reach))
+    near = met.where((F.col("a.block") <= F.col("b.block")) & is_near)
+    return near.selectExpr("space", "a.block AS block", "b.block AS partner")
+
 
+def _gap(node: Column, other: Column) -> Column:
+    squares = F.zip_with(node["centre"], other["centre"], lambda ours, theirs: (ours - theirs) * (ours - theirs))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return distance - node["radius"] - other["radius"]
 
-def _distance(left: str, right: str) -> Column:
-    squares = F.zip_with(left, right, lambda ours, theirs: (ours - theirs) ** 2)
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+
+def _tiles(trees: DataFrame, nearness: Nearness) -> DataFrame:
+    """Each `block` and its `tree` once for every `tile` that needs it, with the `partners` that it meets there.
+
+    Tiles are as wide as `TILE_BYTES` allows, while there are enough of them for all cores.
+    """
+    pairs, totals = materialize_with(_tree_pairs(trees, nearness), n=F.count("*"), length=F.max("space.length"))
+    n_fitting = TILE_BYTES // (8 * nearness.block_size * (totals["length"] or 1))
+    side = max(min(n_fitting, math.isqrt(totals["n"] // trees.sparkSession.sparkContext.defaultParallelism)), 1)
+    corner = (F.floor(F.col(own) / (side * nearness.block_size)) for own in ("block", "partner"))
+    tiled = pairs.withColumn("tile", F.xxhash64("space", *corner))
+    uses = tiled.withColumn("used", F.explode(F.array("block", "partner")))
+    partners = F.collect_set(F.when(F.col("used") == F.col("block"), F.col("partner"))).alias("partners")
+    return uses.groupBy("tile", F.col("used").alias("block")).agg(partners).join(trees.select("block", "tree"), "block")
 
 
-def _descend(pairs: DataFrame, threshold: float) -> DataFrame:
+def _descend(tiles: DataFrame, threshold: float) -> DataFrame:
     """For each pair of trees, each vector that has links there: `first_id`, their number, and its local `root`."""
 
-    def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for left, right in zip(batch["left"], batch["right"], strict=True):
-                yield _links_between(left, right, threshold)
+    def descend(tile: pa.Table) -> pa.Table:
+        blocks = tile["block"].to_pylist()
+        trees = dict(zip(blocks, map(_unpack, tile["tree"]), strict=True))
+        pairs = ((block, own) for block, partners in zip(blocks, tile["partners"].to_pylist()) for own in partners)
+        return pa.Table.from_batches([_links_between(trees[left], trees[right], threshold) for left, right in pairs])
 
-    return pairs.select("left", "right").mapInArrow(descend, "first_id bigint, n_links bigint, root bigint")
+    spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), "tile")
+    return spread.groupBy("tile").applyInArrow(descend, "first_id bigint, n_links bigint, root bigint")
 
 
-def _links_between(packed_left: pa.StructScalar, packed_right: pa.StructScalar, threshold: float) -> pa.RecordBatch:
-    (left, left_ids, left_weights), (right, right_ids, right_weights) = _unpack(packed_left), _unpack(packed_right)
+def _links_between(ours: tuple, theirs: tuple, threshold: float) -> pa.RecordBatch:
+    (left, left_ids, left_weights), (right, right_ids, right_weights) = ours, theirs
     is_same = left_ids[0] == right_ids[0]
     ids, offset = (left_ids, 0) if is_same else (np.concatenate([left_ids, right_ids]), len(left_ids))
     sets, n_links = DisjointSets(len(ids)), np.zeros(len(ids), np.int64)
