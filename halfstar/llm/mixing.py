@@ -3,7 +3,8 @@
 Every source is a queue that holds its documents in shuffled order, once for each pass allowed. A
 document's virtual finish time is the words of its queue up to its end, divided by the source's
 target. The mix is all queues sorted by that time and cut off at the budget, so every stretch of it
-has the sources in proportion.
+has the sources in proportion. The document in which a queue reaches its target ends there, so that
+even one that is longer than the whole target cannot hold its source up.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.literals import double_array, long_array
 from halfstar.llm.sparse_joins import unused_name
+from halfstar.operators.copies import repeat_rows
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import number_rows
 from halfstar.sources.scratch import materialize, release
@@ -24,6 +26,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Each source's queue is summed in 2 ** 12 separate stretches, so that no task holds a whole source.
 STRETCH_BITS = 12
 
+TURN_COLUMNS = ("size", "source_size", "target", "epoch", "position", "taken")
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -44,32 +48,38 @@ def mix_report(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
     Sizes count words between ASCII white space. A source's target is its weight's share of the
     budget, up to `max_passes` times its size; what lies beyond is shared among the others. Documents
-    are taken whole, so a source misses its target by about a document. The same rows give the same
-    mix however they are partitioned, and equal finish times are ordered by the shuffle.
+    of any length are taken whole, but for the one in which their source reaches its target. The same
+    rows give the same mix however they are partitioned, and equal finish times are ordered by the shuffle.
 
     Null and empty texts have size 0 and are not taken. Null is a source like any other, and ids may
-    be null. Repeated rows all count and are taken together. Other columns are ignored.
+    be null. Repeated rows all count and are taken together, and different texts under one id are
+    different documents. Other columns are ignored, and an empty table gives an empty one.
     """
     queues, turns = _schedule(documents, recipe)
-    counted = queues.join(turns.groupBy("ticket").agg(F.count("*").alias("n_passes")), "ticket", "left")
-    taken = F.coalesce("n_passes", F.lit(0)) * F.col("size")
-    every_row = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
-    return every_row.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+    counted = queues.join(turns.groupBy("ticket").agg(F.sum("taken").alias("taken")), "ticket", "left")
+    distinct = counted.fillna(0, "taken").select("doc_id", "source", "size", "source_size", "target", "taken", "n_rows")
+    return repeat_rows(distinct, "n_rows", "copy").drop("copy")
 
 
 def mix(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mix of `mix_report` itself: each row of `documents` once for every time that it is taken.
 
     It gains `epoch`, which counts its passes from 0, `position`, the words of the mix before it, and
-    `size`, `source_size`, `target` and `taken`, here the words of this one pass. These replace
-    columns of the same names. Sort by `position` for the order of training.
+    `size`, `source_size`, `target` and `taken`, here the words of this one pass. A text that is not taken
+    whole ends after that many. Sort by `position` for the order of training.
+
+    A column of `documents` that has one of these six names is kept, with `input_` before its name.
     """
     queues, turns = _schedule(documents, recipe)
     release(queues)
-    name, fields = unused_name(documents, "turn"), ["size", "source_size", "target", "epoch", "position"]
-    turn = F.col(name)
-    joined = documents.join(turns.select(F.struct("ticket", *fields).alias(name)), _ticket(recipe) == turn["ticket"])
-    return joined.withColumns({field: turn[field] for field in fields} | {"taken": turn["size"]}).drop(name)
+    for own in documents.columns:
+        if own.lower() in TURN_COLUMNS:
+            documents = documents.withColumnRenamed(own, unused_name(documents, f"input_{own.lower()}"))
+    name = unused_name(documents, "ticket")
+    named = turns.select(F.col("ticket").alias(name), *TURN_COLUMNS)
+    first_words = F.regexp_substr("text", F.format_string(r"(?:\s*+\S++){%d}+", "taken"))
+    text = F.when(F.col("taken") < F.col("size"), first_words).otherwise(F.col("text"))
+    return documents.join(named, _ticket(recipe) == F.col(name)).withColumn("text", text).drop(name)
 
 
 def source_targets(sizes: DataFrame, recipe: Recipe) -> tuple[DataFrame, float]:
@@ -103,8 +113,12 @@ def _schedule(documents: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFram
     queues, budget = _queues(documents, recipe)
     epochs = F.explode(F.lit(list(range(recipe.max_passes))))
     passes = queues.where("size > 0 AND target > 0").withColumn("epoch", epochs)
-    finish = (F.col("epoch") * F.col("source_size") + F.col("words_so_far")) / F.col("target")
-    turns = passes.select(finish.alias("finish"), "ticket", "epoch", "words", "size", "source_size", "target")
+    start = F.col("epoch") * F.col("source_size") + F.col("words_so_far") - F.col("words")
+    room = F.floor((F.col("target") - start) / F.col("n_rows"))
+    taken = F.when(room > 0, F.least(room, "size")).otherwise(F.col("size"))
+    sized = passes.withColumns({"start": start, "taken": taken, "words": taken * F.col("n_rows")})
+    finish = ((F.col("start") + F.col("words")) / F.col("target")).alias("finish")
+    turns = sized.select(finish, "ticket", "epoch", "words", "taken", "size", "source_size", "target")
     placed = _with_position(turns, ["finish", "ticket", "epoch"])
     return queues, placed.where(F.col("position") + F.col("words") / 2 <= budget)
 
