@@ -19,7 +19,8 @@ from halfstar.sources.scratch import materialize, release
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier, fitted on the labelled ones among them, accepts.
 
-    Only the text is scored, a null one as an empty one, so repeated rows stay or go together.
+    Only the text is scored, a null one as an empty one, so repeated rows stay or go together. Texts
+    of any length are measured whole, and different ones under one id each by itself.
     """
     return drop_low_quality(docs, QualityModel.fit(docs, training_labels(spark, sf_dir)))
 
@@ -27,19 +28,17 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep only the first of lines that are equal or alike, drop what that leaves blank, and recount `n_chars`.
 
-    Null and blank texts and rows without an id pass. Repeated rows are treated alike.
+    Null and blank texts and rows without an id pass. Repeated rows are treated alike, and different
+    texts under one id as different documents. Lines of any length are compared whole.
     """
-    remaining = drop_repeated_lines(docs)
-    if "n_chars" not in docs.columns:
-        return remaining
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return remaining.withColumn("n_chars", F.coalesce(length, "n_chars"))
+    return _recounted(drop_repeated_lines(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group whose SimHashes are linked.
 
     Null and empty texts form one group. Of repeated rows one stays, and rows without an id pass.
+    Different texts under one id are different documents, and texts of any length are hashed whole.
     """
     return drop_near_duplicates(docs)
 
@@ -48,6 +47,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop the documents of which a twentieth or more is passages of the benchmark, and leave the others as they are.
 
     Only the text is searched, so null and empty ones pass, and repeated rows stay or go together.
+    Texts of any length are searched whole, and different ones under one id each by itself.
     """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
@@ -56,8 +56,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as the sources' weights ask, with its `epoch` and its `position` in the mix.
 
     Null and empty texts are never taken, null is a source, and repeated rows are taken together.
+    Different texts under one id are different documents. Texts of any length are taken whole, but the
+    one in which a source reaches its target ends there. A column named `size`, `source_size`, `target`,
+    `epoch`, `position` or `taken` is kept with `input_` before its name.
     """
-    return mix(docs)
+    return _recounted(mix(docs))
+
+
+def _recounted(docs: DataFrame) -> DataFrame:
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
 
 
 STAGES = [
