@@ -48,7 +48,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Over
 
     Null and empty texts have no words, in both tables. Texts of any length are searched whole. An
     item without an id hits words but is not listed, and items that share an id are listed once.
-    Repeated documents each get their result, ids may be null, and other columns are ignored.
+    Repeated documents each get their result, ids may be null or shared, and other columns are ignored.
+    An empty table of documents gives an empty one, and an empty benchmark hits nothing.
     """
     marked, name = _with_hits(documents.select("doc_id", "text"), benchmark, overlap)
     hits = F.col(name)

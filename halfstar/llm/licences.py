@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -23,6 +23,9 @@ from halfstar.llm.words import ALPHANUMERIC, Words, bounded_slices
 SPAN_TYPE = "struct<start:int,end:int,first_word:bigint,end_word:bigint,template:int,label:string,coverage:double>"
 UNKNOWN = -1
 
+# A span of this many words is as likely a turn of phrase as a statement of the licence.
+DOUBTFUL_WORDS = 4
+
 
 @dataclass(frozen=True)
 class Chaining:
@@ -54,11 +57,12 @@ def scan_licences(
     Words are runs of ASCII letters, digits and non-ASCII characters, and A-Z is lower-cased. A span
     has `start` and `end` in code points, `first_word` and `end_word`, the number and `label` of its
     `template`, and the `coverage` of that template. Spans are ordered by their words and then by
-    template, and those of different templates may overlap. `labels` are distinct and sorted, and
-    `score` is the best coverage.
+    template, and those of different templates may overlap. `labels` are distinct and sorted.
+    `score` is that of the best span: its coverage times `n / (n + DOUBTFUL_WORDS)`, for `n` words.
 
     Null and empty texts have no words, no labels and score 0. Texts of any length are read whole.
-    Repeated rows each get their result, ids may be null, and other columns are ignored.
+    Repeated rows each get their result, ids may be null or shared, other columns are ignored, and an
+    empty table gives an empty one.
     """
     scanner, schema = _Scanner(templates, chaining), StructType.fromDDL(f"n_words bigint, spans array<{SPAN_TYPE}>")
     arrow_type = to_arrow_type(schema)
@@ -68,8 +72,13 @@ def scan_licences(
         return pa.array([found for own in bounded_slices(texts) for found in scanner.scan(texts[own])], arrow_type)
 
     found = documents.select("doc_id", scan("text").alias("found")).select("doc_id", "found.*")
-    labels, score = F.sort_array(F.array_distinct("spans.label")), F.coalesce(F.array_max("spans.coverage"), F.lit(0.0))
-    return found.withColumns({"labels": labels, "score": score})
+    score = F.coalesce(F.array_max(F.transform("spans", _span_score)), F.lit(0.0))
+    return found.withColumns({"labels": F.sort_array(F.array_distinct("spans.label")), "score": score})
+
+
+def _span_score(span: Column) -> Column:
+    n_words = span["end_word"] - span["first_word"]
+    return span["coverage"] * n_words / (n_words + DOUBTFUL_WORDS)
 
 
 class _Scanner:

@@ -7,6 +7,7 @@ a share of the entity's information content:
     disclosure = log(P(entity | term) / P(entity)) / -log P(entity)
 
 It is 0 for a term that says nothing about the entity and 1 for a term that never occurs without it.
+All probabilities are shares of the corpus's distinct texts.
 """
 
 from dataclasses import dataclass
@@ -15,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.spans import FIXED_WIDTH, characters, let, matches, replace_spans
-from halfstar.llm.sparse_joins import attach, matching
-from halfstar.operators.joins import keep_matching, lookup
+from halfstar.llm.sparse_joins import attach, distinct_texts, matching
+from halfstar.operators.joins import keep_matching
 from halfstar.sources.scratch import materialize, materialize_with, release
 
 # The look-behinds and possessive repeats change no match. They keep the search linear in the text.
@@ -37,8 +38,8 @@ TERM = f"{LETTER}++"
 class Policy:
     """When a term counts as giving an entity away.
 
-    A term occurs with an entity in a document if it lies within `reach` characters of a mention.
-    Fewer than `min_documents` such documents are no evidence.
+    A term is suspect if it lies within `reach` characters of a mention of the entity in at least
+    `min_documents` different texts. Its disclosure then decides, for which it counts anywhere in a text.
     """
 
     generalise_from: float = 0.9
@@ -56,24 +57,24 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """One row per row of `documents`: `doc_id`, the `spans` to protect, and the sanitised `text`.
 
     A span has `start`, `end`, `kind` and `value`; they are ordered as `KINDS` and then by start.
-    Entities become `[KIND]`. Where a term occurs with an entity that it discloses, it is treated
+    Entities become `[KIND]`. Where a term stands near an entity that it discloses, it is treated
     throughout that document: an `identifier` is removed, and a `hint` is generalised to `[NAME]` if
     capitalised and else to `[TERM]`. A document without entities is never changed.
 
-    All counts are taken over all rows, repeated ones included, and ids play no part in them, so they
-    may be null. Null and empty texts have no spans and stay as they are. Texts of any length are
-    searched whole. Columns other than `doc_id` and `text` are ignored.
+    All counts are taken over all distinct texts, so copies are no evidence, and ids may be null or
+    shared. Null and empty texts have no spans and stay as they are. Texts of any length are searched
+    whole. Columns other than `doc_id` and `text` are ignored, and an empty table gives an empty one.
     """
     texts, row_key = documents.select("doc_id", "text"), F.xxhash64("doc_id", "text")
     mentions = materialize(_mentions(texts, row_key, policy.reach))
-    pairs = _supported_pairs(mentions, policy)
-    risky = materialize(_disclosures(texts, pairs, policy).where(F.col("disclosure") >= policy.generalise_from))
+    holders, pairs = _common_entities(mentions, policy)
+    risky = _disclosing_pairs(texts, holders, pairs, policy)
     exposed = keep_matching(pairs.select("row_key", "pair", "term"), "pair", risky)
     worst = exposed.groupBy("row_key", "term").agg(F.max("disclosure").alias("disclosure"))
     kind = F.when(F.col("disclosure") >= policy.remove_from, REMOVED).otherwise(GENERALISED)
     findings = worst.groupBy("row_key").agg(F.map_from_entries(F.collect_list(F.struct("term", kind))))
     marked, treatment = attach(texts, row_key, findings)
-    release(mentions, pairs, risky)
+    release(mentions, holders, pairs, risky)
 
     found = marked.withColumn("entities", find_entities(F.col("text")))
     spans = F.concat("entities", _term_spans(F.col("text"), F.col("entities"), F.col(treatment)))
@@ -114,12 +115,12 @@ def _blanked(text: Column, entities: Column) -> Column:
     return F.aggregate(F.lit(list(ENTITY_PATTERNS)), text, blank)
 
 
-def _terms(text: Column) -> Column:
+def _terms(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
 
 
 def _mentions(texts: DataFrame, row_key: Column, reach: int) -> DataFrame:
-    """A row per mention of an `entity`: the `terms` near it, and `row_key` and `place` to tell it from others."""
+    """A row per mention of an `entity`: the `terms` near it, its `row_key`, and the `digest` of its text."""
     # As the output of a generator, the search is not repeated for the filter below.
     entities = F.explode(F.array(find_entities(F.col("text"))))
     found = texts.select(row_key.alias("row_key"), "text", entities.alias("all"))
@@ -132,39 +133,57 @@ def _mentions(texts: DataFrame, row_key: Column, reach: int) -> DataFrame:
         value = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(F.lower(span["value"]))
         terms = F.array_distinct(_terms(whole_words))
         entity = F.xxhash64(span["kind"], value)
-        return F.struct(entity.alias("entity"), span["start"].alias("place"), terms.alias("terms"))
+        return F.struct(entity.alias("entity"), terms.alias("terms"))
 
     described = let(padded, lambda fixed_width: F.transform("all", lambda span: describe(fixed_width, span)))
-    return found.where(F.size("all") > 0).select("row_key", F.inline(described))
+    return found.where(F.size("all") > 0).select("row_key", _digest(), F.inline(described))
 
 
-def _supported_pairs(mentions: DataFrame, policy: Policy) -> DataFrame:
-    """A stored row per document, entity and term near it, for the entities that enough documents mention."""
-    places = mentions.groupBy("row_key", "entity", "place", "terms").agg(F.count("*").alias("n_rows"))
-    terms = F.array_distinct(F.flatten(F.collect_list("terms")))
-    holders = materialize(
-        places.groupBy("row_key", "entity").agg(F.max("n_rows").alias("n_rows"), terms.alias("terms"))
-    )
-    counts = holders.groupBy("entity").agg(F.sum("n_rows").alias("n_entity"))
+def _digest() -> Column:
+    return F.xxhash64("text").alias("digest")
+
+
+def _uses(texts: DataFrame) -> DataFrame:
+    return texts.select("digest", F.explode(F.array_distinct(_terms("text"))).alias("term"))
+
+
+def _common_entities(mentions: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """For the entities in enough texts, those texts' digests, and a row for each mention and `term` near it."""
+    counts = mentions.groupBy("entity").agg(F.count_distinct("digest").alias("n_entity"))
     common = materialize(counts.where(F.col("n_entity") >= policy.min_documents))
-    pairs = keep_matching(holders, "entity", common).withColumn("term", F.explode("terms"))
-    stored = materialize(
-        pairs.select("row_key", F.xxhash64("entity", "term").alias("pair"), "term", "n_rows", "n_entity")
-    )
-    release(holders, common)
+    supported = keep_matching(mentions, "entity", common)
+    near = supported.withColumn("term", F.explode("terms")).withColumn("pair", F.xxhash64("entity", "term"))
+    stored = materialize(supported.select("digest", "entity").distinct()), materialize(near.drop("terms"))
+    release(common)
     return stored
 
 
-def _disclosures(texts: DataFrame, pairs: DataFrame, policy: Policy) -> DataFrame:
-    """The `disclosure` of each `pair` of an entity and a term that occur together often enough."""
-    together = pairs.groupBy("pair", "term", "n_entity").agg(F.sum("n_rows").alias("n_both"))
-    together, totals = materialize_with(together.where(F.col("n_both") >= policy.min_documents), n=F.count("*"))
-    uses = texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    frequencies = matching(uses, "term", together, totals["n"]).groupBy("term").agg(F.count("*").alias("n_term"))
-    # One further document without the entity keeps its information content above zero.
-    prior = F.col("n_entity") / (texts.count() + 1)
-    disclosure = F.log(F.col("n_both") / F.greatest("n_term", "n_both") / prior) / -F.log(prior)
-    return lookup(together, "term", materialize(frequencies)).select("pair", disclosure.alias("disclosure"))
+def _disclosing_pairs(texts: DataFrame, holders: DataFrame, pairs: DataFrame, policy: Policy) -> DataFrame:
+    """The stored `disclosure` of each suspect `pair` of an entity and a term, if the policy calls for treating it.
+
+    Texts with both are counted only for the terms that are rare enough to disclose the entity at all.
+    """
+    support = pairs.groupBy("pair", "entity", "term", "n_entity").agg(F.count_distinct("digest").alias("n_near"))
+    suspects, of_suspects = materialize_with(support.where(F.col("n_near") >= policy.min_documents), n=F.count("*"))
+    census, of_corpus = materialize_with(texts.groupBy(_digest()).count(), n=F.count("*"))
+    corpus = distinct_texts(texts, census.where("count > 1")).select(_digest(), "text")
+    # One further text without the entity keeps its information content above zero.
+    prior = F.col("n_entity") / (of_corpus["n"] + 1)
+
+    def disclosing(counted: DataFrame, n_both: Column) -> DataFrame:
+        judged = counted.withColumn("disclosure", F.log(n_both / F.col("n_term") / prior) / -F.log(prior))
+        return judged.where(F.col("disclosure") >= policy.generalise_from)
+
+    uses = matching(_uses(corpus), "term", suspects, of_suspects["n"])
+    frequencies = materialize(uses.groupBy("term").agg(F.count("*").alias("n_term")))
+    at_most = disclosing(keep_matching(suspects, "term", frequencies), F.least("n_entity", "n_term"))
+    possible, of_possible = materialize_with(at_most, n=F.count("*"))
+    uses = matching(_uses(matching(corpus, "digest", holders, holders.count())), "term", possible, of_possible["n"])
+    together = uses.join(possible, "term").join(holders, ["digest", "entity"], "left_semi")
+    counted = together.groupBy("pair", "n_entity", "n_term").count()
+    risky = materialize(disclosing(counted, F.col("count")).select("pair", "disclosure"))
+    release(suspects, census, frequencies, possible)
+    return risky
 
 
 def _term_spans(text: Column, entities: Column, treatment: Column) -> Column:

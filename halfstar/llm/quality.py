@@ -65,7 +65,8 @@ class QualityModel:
         """Learn from every document whose `doc_id` has a `quality` of 0 or 1 in `labels`.
 
         Other labels and null ids are ignored. A repeated label counts once, and a repeated document
-        each time. Without examples of both classes there is nothing to tell apart: every text then
+        each time. Every text under an id is an example for every label of that id. Without examples of
+        both classes, as in an empty table, there is nothing to tell apart: every text then
         scores the share of good examples, counting one more of each class.
         """
         with scratch_scope():
@@ -129,7 +130,8 @@ def score_quality(documents: DataFrame, model: QualityModel, accepted_from: floa
     """One row per row of `documents`: `doc_id`, its `score`, and `predicted`, 1 if that is `accepted_from` or more.
 
     The score depends on the text alone, so ids may be null, repeated rows score alike, and other
-    columns are ignored. Null and empty texts are scored as texts without words.
+    columns are ignored. Null and empty texts are scored as texts without words, and an empty table
+    gives an empty one.
     """
     scored = documents.select("doc_id", model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= accepted_from).cast("int"))

@@ -63,7 +63,8 @@ def scan_secrets(
 
     Null and empty texts have no spans and stay as they are. Texts of any length are searched
     whole. A row without an id is not in the index, so every rule is run on it. Repeated rows each
-    get their result, and columns other than `doc_id` and `text` are ignored.
+    get their result, and so do different texts under one id. Columns other than `doc_id` and `text` are
+    ignored, and an empty table gives an empty one.
     """
     queries = {rule.kind: query for rule in rules if (query := derive_query(rule.pattern)) != ANY_TEXT}
     if len({rule.kind for rule in rules}) < len(rules) or not rules:

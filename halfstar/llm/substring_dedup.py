@@ -32,7 +32,7 @@ def dedup_substrings(documents: DataFrame, window: int = 20, exchange: Exchange
     Null and empty texts have no words and give an empty text. Texts of any length are read whole. A
     row without an id keeps its words and removes none. Repeated rows count as one document and each
     get its result. Different texts under one id are different documents, in the order of their
-    hashes. Other columns are ignored.
+    hashes. Other columns are ignored, and an empty table gives an empty one.
     """
     rows, rank = with_rank(documents.select("doc_id", "text"))
     texts = rows.select(F.col(rank).cast("bigint").alias("doc_id"), "text").dropna()

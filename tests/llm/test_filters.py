@@ -1,6 +1,7 @@
 """The quality classifier and benchmark decontamination. The junk and the benchmark items are made up for the tests."""
 
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,8 @@ from hypothesis import strategies as st
 from halfstar.llm.decontamination import Overlap, find_contamination
 from halfstar.llm.fm_index import FMIndex, suffix_array
 from halfstar.llm.quality import QualityModel, Shrinkage, score_quality
-from halfstar.llm.text_statistics import statistics_of
+from halfstar.llm.reports import quality_report
+from halfstar.llm.text_statistics import CHARACTER_KINDS, statistics_of
 from tests.comparing import plan_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, in_order, junk, prose, rows_of, table, with_odd_rows
@@ -65,6 +67,38 @@ def test_without_shrinkage_scores_are_those_of_bayes_rule():
     assert model.probabilities(points) == pytest.approx(joint[1] / sum(joint))
 
 
+def plain_statistics(text):
+    words, text = [word.encode() for word in brute_force.plain_words(text)], text or ""
+    triples, n_echoes = brute_force.runs(words, 3), sum(left == right for left, right in brute_force.runs(words, 2))
+    shares = [sum(map(text.count, kind)) / (len(text.encode()) + 61) for kind in CHARACTER_KINDS.values()]
+    counts = sum(len(word) <= 3 for word in words) + 3, n_echoes, len(triples) - len(set(triples))
+    shares += [count / (len(words) + 10) for count in counts]
+    return [*np.sqrt(shares), np.log((sum(map(len, words)) + 50) / (len(words) + 10))]
+
+
+def test_scores_are_those_of_a_plain_discriminant_that_never_sees_held_out_labels(spark, tmp_path):
+    chance = random.Random(3)
+    texts = [f"{prose(chance, 60)} {junk(chance, chance.randrange(8 + own % 2 * 20))}" for own in range(200)]
+    rows = [*enumerate(texts + ODD_TEXTS), (0, "Another text under that id, 2 times!")]
+    labels = [(own, 1 - own % 2) for own in range(205)] + [(0, 0)]
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, labels, LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+
+    points, joint = np.array([plain_statistics(text) for _, text in rows]), []
+    learned = {(own, label) for own, label in labels if zlib.crc32(b"%d" % own) % 4 != 2}
+    classes = [points[[(own, label) in learned for own, _ in rows]] for label in (0, 1)]
+    pooled = sum(len(own) * np.cov(own.T, ddof=0) for own in classes) / sum(map(len, classes)) + 1e-4 * np.eye(9)
+    for own in classes:
+        blended, offsets = 0.3 * np.cov(own.T, ddof=0) + 0.7 * pooled, points - own.mean(axis=0)
+        covariance = 0.95 * blended + 0.05 * np.mean(np.diag(blended) / np.diag(pooled)) * np.diag(np.diag(pooled))
+        distances = np.einsum("ij,jk,ik->i", offsets, np.linalg.inv(covariance), offsets)
+        joint.append(np.log(len(own) + 1) - (distances + np.linalg.slogdet(covariance)[1]) / 2)
+    expected = sorted(zip((own for own, _ in rows), np.exp(joint[1] - np.logaddexp(*joint))))
+    scored = quality_report(spark, str(tmp_path)).select("doc_id", "score")
+    assert {(0, 0), (0, 1)} <= learned
+    np.testing.assert_allclose(sorted(map(tuple, scored.collect())), expected, atol=1e-4)
+
+
 def test_a_text_has_the_same_statistics_in_any_batch():
     texts = ["a b c a b c a", "a a B!", *ODD_TEXTS, "b c a"]
     alone = [statistics_of(pa.array([text], pa.string()))[0] for text in texts]

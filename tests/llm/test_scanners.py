@@ -1,7 +1,11 @@
 """Secrets, personal data and licences. All credentials, addresses and numbers are made up for the tests."""
 
+import math
 import random
 import re
+from collections import Counter
+from functools import cache
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -72,6 +76,7 @@ def test_secrets_equal_the_plain_matches_on_odd_rows(spark, no_broadcast, only_b
         "Token", "api_KEY", "paſſwd", "secret", " ", "=", ":", '"', "abc123", "0f" * 8, "AKIA", "QRST5678", "😀", "\n"
     ]
     rows = with_odd_rows(["é token = '" + "ab" * 20, "😀 secret=12345678 " * 5_000, "f" * 300_000, *jumble(pieces, 1)])
+    rows += [(7, "passwd: madeUp123"), (7, "another text under that id")]
     expected = in_order((doc_id, brute_force.generic_secrets(text)) for doc_id, text in rows)
     assert found_spans(scan_secrets(table(spark, rows), GENERIC_RULES), {"assign", "access", "hex"}) == expected
 
@@ -103,16 +108,58 @@ def test_entities_equal_the_plain_matches_on_odd_rows(spark, only_built_in_funct
 
 
 def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark, no_broadcast):
-    # Among 1,000 documents the address has a prior of 1%. "Quillfeather" never occurs without it, which
+    # Among some 1,000 texts the address has a prior of 1%. "Quillfeather" never occurs without it, which
     # discloses all of it. "Brookhollow" does so twice in twelve: log(10/12 / 0.01) / log(100) = 0.96.
+    # The three copies of one text are no evidence against "Rarelyseen".
     exposing = [f"Write to Quillfeather of Brookhollow at q@example.org, note {at}" for at in range(10)]
-    others = ["Brookhollow is a place"] * 2 + ["Rarelyseen has r@example.org"]
-    others += ["Write a note to one of us at home"] * 987
+    others = ["Brookhollow is a place", "Brookhollow is far"] + ["Rarelyseen has r@example.org"] * 3
+    others += [f"Write a note to one of us at home, {at}" for at in range(985)]
     texts = dict(sanitise(table(spark, enumerate(exposing + others))).select("doc_id", "text").collect())
     assert [texts[at] for at in range(10)] == [f"Write to  of [NAME] at [EMAIL], note {at}" for at in range(10)]
     assert [texts[at] for at in range(10, 1_000)] == [text.replace("r@example.org", "[EMAIL]") for text in others]
 
 
+def plain_disclosing_spans(texts):
+    """For each distinct text, the spans of the terms that the default policy removes, then of those it generalises."""
+    terms, held, near, spans = {}, {}, {}, {}
+    for text in texts:
+        mentions = [(text[start:end].lower(), start, end) for _, start, end in brute_force.entities(text)]
+        words = [(match[0].lower(), *match.span()) for match in re.finditer(r"[^\W\d_]+", text)]
+        terms[text] = [own for own in words if not any(start <= own[1] < end for _, start, end in mentions)]
+        held[text] = {own[0] for own in mentions + words}
+        near[text] = {
+            (entity, term)
+            for (entity, start, end), (term, first, last) in product(mentions, terms[text])
+            if start - 120 <= first < last <= end + 120
+        }
+    support = Counter(pair for pairs in near.values() for pair in pairs)
+
+    def disclosure(entity, term):
+        n_entity, n_term, n_both = (sum(map(own.issubset, held.values())) for own in ({entity}, {term}, {entity, term}))
+        prior = n_entity / (len(held) + 1)
+        return math.log(n_both / n_term / prior) / -math.log(prior)
+
+    for text in held:
+        worst = dict(sorted((term, disclosure(own, term)) for own, term in near[text] if support[own, term] >= 3))
+        spans[text] = [("identifier", *span) for term, *span in terms[text] if worst.get(term, 0) >= 0.99]
+        spans[text] += [("hint", *span) for term, *span in terms[text] if 0.9 <= worst.get(term, 0) < 0.99]
+    return spans
+
+
+def test_disclosing_terms_equal_brute_force_among_planted_names(spark, only_built_in_functions):
+    chance, texts = random.Random(5), []
+    common, names = prose(chance, 150).split(), prose(chance, 14).title().split()
+    for _ in range(400):
+        words, person = chance.choices(common, k=chance.randrange(10, 70)), chance.randrange(60)
+        if person < len(names):
+            words += [names[person]] * chance.randrange(1, 3) + [f"p{person}@example.org"] * (chance.random() < 0.85)
+        texts.append(" ".join(chance.sample(words, len(words))))
+    rows, expected = list(enumerate(texts + texts[:80] * 2)), plain_disclosing_spans(texts)
+    assert {span[0] for spans in expected.values() for span in spans} == {"identifier", "hint"}
+    found = found_spans(sanitise(table(spark, rows)), {"identifier", "hint"})
+    assert found == in_order((doc_id, expected[text]) for doc_id, text in rows)
+
+
 @given(st.lists(st.lists(st.integers(0, 2), max_size=8), max_size=3), st.lists(st.integers(0, 3), max_size=12))
 def test_the_automaton_finds_every_common_stretch(sequences, text):
     automaton, expected = SuffixAutomaton(sequences), {}
@@ -136,7 +183,8 @@ def test_every_place_of_a_phrase_is_found_on_odd_rows(spark):
         words = brute_force.folded_words(texts[doc_id])
         expected = [(at, labels[run]) for at, run in enumerate(brute_force.runs(words, 2)) if run in labels]
         assert [(span["first_word"], span["label"]) for span in spans] == expected
-        assert (n_words, found_labels, score) == (len(words), sorted({label for _, label in expected}), bool(expected))
+        assert (n_words, found_labels) == (len(words), sorted({label for _, label in expected}))
+        assert score == pytest.approx(2 / (2 + 4) if expected else 0)
         for span in spans:
             assert labels[tuple(brute_force.folded_words(texts[doc_id][span["start"] : span["end"]]))] == span["label"]
 
@@ -152,3 +200,39 @@ def test_the_matches_of_an_edited_notice_are_chained_into_one_span(spark):
     assert [texts[0][span["start"] : span["end"]] for span in found["spans"]] == [edited, " ".join(grant)]
     assert [span["coverage"] for span in found["spans"]] == pytest.approx([1 - 5 / len(grant), 1])
     assert found["labels"] == ["mit"] and [row["labels"] for row in others] == [[], []]
+
+
+def plain_best_coverage(words, template):
+    """The most words of `template` that any chain of common stretches covers, by trying every successor."""
+    stretches = []
+    for start, place in product(range(len(words)), range(len(template))):
+        if not (start and place and words[start - 1] == template[place - 1]):
+            size = [*(ours == theirs for ours, theirs in zip(words[start:], template[place:])), False].index(False)
+            stretches += [(start + size, place + size, size)] * (size >= 4)
+
+    @cache
+    def gain_after(end, template_end):
+        gains = [0]
+        for later, template_later, size in stretches:
+            steps = later - end, template_later - template_end
+            if min(steps) > 0 and max(steps) - size <= 10:
+                gains.append(min(*steps, size) + gain_after(later, template_later))
+        return max(gains)
+
+    return max((size + gain_after(*ends) for *ends, size in stretches), default=0) / len(template)
+
+
+def test_chains_cover_as_much_as_the_best_possible_and_longer_evidence_scores_higher(spark):
+    chance, texts = random.Random(6), []
+    template = chance.choices("abcdef", k=60)
+    for _ in range(150):
+        words = list(template)
+        for place in chance.sample(range(60), chance.randrange(7)):
+            words[place : place + chance.randrange(5)] = chance.choices("abcdefg", k=chance.randrange(13))
+        texts.append(" ".join(words))
+    templates = [Template("long", " ".join(template)), Template("short", "cc by")]
+    *found, phrase = sorted(scan_licences(table(spark, enumerate([*texts, "cc by"])), templates).collect())
+    best = [plain_best_coverage(text.split(), template) for text in texts]
+    coverages = [max((span["coverage"] for span in row["spans"]), default=0) for row in found]
+    assert coverages == pytest.approx([own if own >= 0.7 else 0 for own in best]) and len(set(coverages)) > 10
+    assert all(0 < phrase["score"] < row["score"] < 1 for row in found if row["spans"])

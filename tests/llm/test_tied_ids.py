@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from halfstar.llm.decontamination import drop_contaminated
 from halfstar.llm.embedding_dedup import group_near_embeddings
 from halfstar.llm.line_dedup import drop_repeated_lines
 from halfstar.llm.simhash import drop_near_duplicates
@@ -45,6 +46,11 @@ def test_a_text_keeps_its_words_when_another_under_its_id_loses_a_passage(spark)
     assert rows_of(dedup_substrings(table(spark, rows)), "doc_id", "n_removed", "text") == in_order(expected)
 
 
+def test_a_clean_text_stays_when_another_under_its_id_is_contaminated(spark):
+    benchmark = table(spark, [(1, SHARED)], "item_id bigint, text string")
+    assert rows_of(drop_contaminated(table(spark, [(2, SHARED), (2, OWN)]), benchmark), "doc_id", "text") == [(2, OWN)]
+
+
 def test_one_document_of_each_group_stays_whatever_ids_the_groups_share(spark):
     rows = [(1, SHARED), (2, SHARED), (2, OWN), (2, OTHER), (2, OTHER.replace(" ", "\t")), (3, OWN), (None, OWN)]
     documents = table(spark, rows)
