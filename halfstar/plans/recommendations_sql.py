@@ -1,6 +1,6 @@
 """What the recommendation and similarity jobs return, in SQL that simply tries every combination."""
 
-from halfstar.plans.common_sql import MU, fixed_effects, rated
+from halfstar.plans.common_sql import MOVIE_GENRES, MU, cascade, fixed_effects, rated, scored
 
 RECOMMENDED_MOVIES_SQL = f"""
 WITH {fixed_effects()},
@@ -42,3 +42,61 @@ SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS n_common,
 FROM sets a JOIN sets b ON a.movie_id = b.movie_id AND a.user_id < b.user_id
 GROUP BY a.user_id, b.user_id, a.size, b.size HAVING jaccard >= 0.5
 """
+
+PERSONAL_LISTS_SQL = f"""
+WITH liked AS (SELECT DISTINCT user_id, movie_id FROM ratings WHERE rating >= 4),
+offers AS (
+    SELECT user_id, similar_id, sum(similarity) AS score, count(*) AS n_sources,
+           first(movie_id ORDER BY round(similarity, 9) DESC, movie_id) AS because_id
+    FROM liked JOIN ({SIMILAR_MOVIES_SQL}) USING (movie_id) GROUP BY user_id, similar_id)
+SELECT user_id,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, similar_id) AS INTEGER) AS rank,
+       similar_id AS movie_id, score, n_sources, because_id
+FROM offers o
+WHERE similar_id IN (SELECT m.movie_id FROM movies m)
+  AND NOT EXISTS (SELECT 1 FROM {rated()} r WHERE r.user_id = o.user_id AND r.movie_id = o.similar_id)
+QUALIFY rank <= 10
+"""
+
+
+def _with_tastes(table: str, lambdas: str) -> str:
+    return f"""(
+    SELECT user_id, movie_id, rating, rated_at, lam, bias, bias + avg(coalesce(sums / (n + lam), 0)) AS prediction
+    FROM (SELECT row_number() OVER () AS number, user_id, movie_id, rating, rated_at, prediction AS bias
+          FROM {scored(rated(table))})
+    LEFT JOIN {MOVIE_GENRES} USING (movie_id) LEFT JOIN tastes USING (user_id, genre) CROSS JOIN {lambdas}
+    GROUP BY number, user_id, movie_id, rating, rated_at, lam, bias)"""
+
+
+GENRE_TASTE_PREDICTIONS_SQL = f"""
+WITH {cascade()},
+tastes AS MATERIALIZED (
+    SELECT user_id, genre, count(*) AS n, sum(rating - prediction) AS sums
+    FROM {scored(rated())} JOIN {MOVIE_GENRES} USING (movie_id) GROUP BY ALL),
+lambdas AS (SELECT pow(2, exponent) AS lam FROM range(9) powers(exponent)),
+best AS (
+    SELECT lam FROM {_with_tastes("validation_ratings", "lambdas")}
+    GROUP BY lam ORDER BY favg(pow(rating - prediction, 2)), lam LIMIT 1)
+SELECT * FROM {_with_tastes("holdout_ratings", "best")}
+"""
+
+_LATEST_HOLDOUT = f"""(
+    SELECT * FROM {rated("holdout_ratings")}
+    QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC) = 1)"""
+
+RANKING_QUALITY_SQL = f"""
+WITH {cascade()},
+placed AS MATERIALIZED (
+    SELECT user_id, rating, round(prediction, 9) AS predicted,
+           row_number() OVER (PARTITION BY user_id ORDER BY round(prediction, 9) DESC, movie_id) AS place,
+           row_number() OVER (PARTITION BY user_id ORDER BY rating DESC) AS best_place
+    FROM {scored(_LATEST_HOLDOUT)}),
+pairs AS (
+    SELECT a.user_id, count(b.rating) AS n_pairs, count(*) FILTER (a.predicted > b.predicted) AS n_concordant,
+           count(*) FILTER (a.predicted = b.predicted) AS n_tied
+    FROM placed a LEFT JOIN placed b ON a.user_id = b.user_id AND a.rating > b.rating GROUP BY a.user_id)
+SELECT user_id, count(*) AS n_movies, n_pairs, n_concordant, n_tied,
+       CASE WHEN n_pairs > 0 THEN sum(rating / log2(place + 1)) FILTER (place <= 10)
+                                  / sum(rating / log2(best_place + 1)) FILTER (best_place <= 10) END AS ndcg
+FROM placed JOIN pairs USING (user_id) GROUP BY user_id, n_pairs, n_concordant, n_tied
+"""
