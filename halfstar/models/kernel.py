@@ -1,39 +1,36 @@
-"""Support-vector regression with a radial kernel, approximated by random Fourier features.
+"""Support-vector regression with a radial kernel, approximated by its values at a few landmarks.
 
-An exact kernel machine needs all pairs of rows. Random features (Rahimi and Recht, 2007) turn it
+An exact kernel machine needs all pairs of rows. Nystrom features (Williams and Seeger, 2001) turn it
 into a linear problem, whose epsilon-insensitive loss and gradient are sums that Spark takes over
-all rows. Every cost and every sample is fitted in the same few passes. Sample 0 is the table
-itself, and the others are its bootstrap resamples.
+all rows. Every cost and every sample is fitted in the same passes. Sample 0 is the table itself,
+and the others are its bootstrap resamples.
 """
 
-import logging
 import warnings
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
-from statistics import NormalDist
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.models.descent import Trial, dot, minimise
 from halfstar.models.resampling import ResampleScores, Trials
 from halfstar.operators.blocks import Block, NumericBlocks
 from halfstar.operators.quantiles import rough_quantiles
 from halfstar.operators.sampling import bootstrap_weight_matrix, issue_tickets, with_tickets
+from halfstar.session import run_together
 from halfstar.sources.published import publish, read_published
 from halfstar.sources.tables import small_table
 
-logger = logging.getLogger(__name__)
-
 # Feature combinations with less than this share of the largest variance are numerical noise.
 MIN_VARIANCE_SHARE = 1e-6
 
 MODEL_SCHEMA = (
-    "columns array<string>, means array<double>, scales array<double>,"
-    " frequencies array<array<double>>, cost double, weights array<double>"
+    "columns array<string>, means array<double>, scales array<double>, gamma double,"
+    " landmarks array<array<double>>, whitening array<array<double>>, cost double, weights array<double>"
 )
 
 
@@ -41,15 +38,19 @@ MODEL_SCHEMA = (
 class KernelSettings:
     """`gamma` is the kernel's `exp(-gamma * distance^2)` on standardised predictors.
 
-    By default it is estimated from the distances between the rows. Fitting ends when no model's
-    next step promises to lower its mean loss by `tolerance`, or with a warning after `max_passes`.
+    By default it is estimated from the distances between the rows. The fitted function is a sum of
+    kernels around `n_landmarks` distinct rows, drawn by their hashes, and all rows decide its weights.
+
+    A model's fit ends when its steps no longer lower its mean loss by `tolerance`. That takes a handful
+    of passes on ordinary tables, and can take a hundred where one row is repeated very often.
+    `max_passes` only guards against a fit without end, and reaching it gives a warning.
     """
 
     epsilon: float = 0.1
     gamma: float | None = None
-    n_frequencies: int = 48
+    n_landmarks: int = 96
     tolerance: float = 1e-4
-    max_passes: int = 30
+    max_passes: int = 1000
     seed: int = 888
 
 
@@ -60,18 +61,21 @@ class FeatureMap:
     columns: tuple[str, ...]
     means: np.ndarray
     scales: np.ndarray
-    frequencies: np.ndarray
+    gamma: float
+    landmarks: np.ndarray
+    whitening: np.ndarray
 
     @property
     def size(self) -> int:
-        """The number of features: a cosine and a sine per frequency, and a constant."""
-        return 2 * len(self.frequencies) + 1
+        """The number of features: one for each row of `whitening`, and a constant."""
+        return len(self.whitening) + 1
 
     def apply(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """A block's standardised labels and its features, with one column per row."""
+        """A block's standardised labels, and features whose dot product approximates the kernel; a column per row."""
         values = np.stack([block[name] for name in self.columns])
         standard = ((values - self.means[:, None]) / self.scales[:, None]).astype(np.float32)
-        return standard[:1], _waves(self.frequencies.astype(np.float32) @ standard[1:])
+        likeness = _kernel(self.gamma, self.landmarks.astype(np.float32), standard[1:])
+        return standard[:1], np.vstack([self.whitening.astype(np.float32) @ likeness, np.ones_like(standard[0])])
 
 
 @dataclass(frozen=True)
@@ -84,13 +88,15 @@ class KernelModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the unclipped `prediction` to rows whose predictors are not null."""
-        frequencies, weights = self.features.frequencies, self.weights
+        gamma, landmarks, intercept = self.features.gamma, self.features.landmarks, self.weights[-1]
+        heights = (self.weights[:-1, None] * self.features.whitening).sum(axis=0)
 
         @F.arrow_udf("double")
         def standard_prediction(*predictors: pa.Array) -> pa.Array:
             # Term by term instead of by matrix products, whose rounding varies with the batch.
-            angles = sum(np.outer(axis, values.to_numpy()) for axis, values in zip(frequencies.T, predictors))
-            return pa.array(sum(weight * wave for weight, wave in zip(weights, _waves(angles))))
+            axes = [values.to_numpy() for values in predictors]
+            distances = (sum((axis - place) ** 2 for axis, place in zip(axes, own)) for own in landmarks)
+            return pa.array(intercept + sum(height * np.exp(-gamma * own) for height, own in zip(heights, distances)))
 
         described = zip(self.features.columns, self.features.means.tolist(), self.features.scales.tolist())
         (_, label_mean, label_scale), *predictors = described
@@ -99,15 +105,15 @@ class KernelModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the model as a table of one row."""
-        features = self.features
-        row = (features.columns, features.means, features.scales, list(features.frequencies), self.cost, self.weights)
+        columns, means, scales, gamma, *matrices = astuple(self.features)
+        row = (columns, means, scales, gamma, *map(list, matrices), self.cost, self.weights)
         publish(small_table(spark, [row], MODEL_SCHEMA), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KernelModel":
         """The model last saved at `path`."""
-        columns, means, scales, frequencies, cost, weights = read_published(spark, path).first()
-        features = FeatureMap(tuple(columns), np.array(means), np.array(scales), np.array(frequencies))
+        columns, means, scales, gamma, *matrices, cost, weights = read_published(spark, path).first()
+        features = FeatureMap(tuple(columns), np.array(means), np.array(scales), gamma, *map(np.array, matrices))
         return cls(features, cost, np.array(weights))
 
 
@@ -153,10 +159,18 @@ def _prepare(rows: DataFrame, resampled: bool, settings: KernelSettings) -> tupl
     if not found["n_rows"]:
         raise ValueError("there are no complete rows to fit on")
 
-    scales = np.array([scale or 1.0 for scale in found["scales"]])
-    gamma = settings.gamma or _estimate_gamma(rows.select(*columns[1:]), found["n_rows"], scales[1:], settings.seed)
-    frequencies = np.sqrt(2 * gamma) * _stratified_normals(settings.n_frequencies, len(columns) - 1, settings.seed)
-    return blocks, FeatureMap(columns, np.array(found["means"]), scales, frequencies)
+    means, scales = np.array(found["means"]), np.array([scale or 1.0 for scale in found["scales"]])
+    points = rows.select(*columns[1:])
+    gamma, drawn = run_together(
+        rows.sparkSession,
+        lambda: settings.gamma or _estimate_gamma(points, found["n_rows"], scales[1:], settings.seed),
+        lambda: _draw_landmarks(points, found["n_rows"], settings),
+    )
+    landmarks = (drawn - means[1:]) / scales[1:]
+    variances, directions = np.linalg.eigh(_kernel(gamma, landmarks, landmarks.T))
+    kept = variances > MIN_VARIANCE_SHARE * variances[-1]
+    whitening = np.ascontiguousarray(directions.T[kept] / np.sqrt(variances[kept, None]))
+    return blocks, FeatureMap(columns, means, scales, gamma, landmarks, whitening)
 
 
 def _estimate_gamma(points: DataFrame, n_rows: int, scales: np.ndarray, seed: int) -> float:
@@ -172,20 +186,15 @@ def _estimate_gamma(points: DataFrame, n_rows: int, scales: np.ndarray, seed: in
     return float(np.mean(1 / deciles["distance"])) if deciles else 1.0
 
 
-def _stratified_normals(count: int, n_axes: int, seed: int) -> np.ndarray:
-    """Normal vectors whose sizes cover every axis evenly, which approximates a kernel better than free draws."""
-    random = np.random.default_rng(seed)
-    sizes = [[NormalDist().inv_cdf(0.5 + (index + 0.5) / (2 * count))] * n_axes for index in range(count)]
-    return random.permuted(sizes, axis=0) * random.choice([-1, 1], (count, n_axes))
-
-
-class _Trial(NamedTuple):
-    """A point for every model and what a pass measures there. All are indexed by sample and cost."""
-
-    point: np.ndarray
-    objective: np.ndarray
-    gradient: np.ndarray
-    missed_squares: np.ndarray
+def _draw_landmarks(points: DataFrame, n_rows: int, settings: KernelSettings) -> np.ndarray:
+    """The distinct rows with the lowest hashes. Only those below a cut-off are shuffled, which rises if too few are."""
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), *points.columns), 1) / 2.0**63
+    cut_off = 16 * settings.n_landmarks / n_rows
+    while True:
+        drawn = points.where(ticket <= cut_off).distinct().orderBy(ticket).take(settings.n_landmarks)
+        if len(drawn) == settings.n_landmarks or cut_off >= 1:
+            return np.array(drawn, np.float64)
+        cut_off *= 64
 
 
 def _minimise(
@@ -193,8 +202,8 @@ def _minimise(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Weights per sample and cost, each sample's missed rows, and the squared error on those.
 
-    It works along the principal axes of the features. There a Newton step is a division, once a
-    single curvature of the loss is known for each model, and that is estimated from its last step.
+    It works along the principal axes of the features, where the loss bends nearly in proportion to
+    their variances, and starts from the least-squares fits.
     """
     size = features.size
     gram, per_sample = np.split(blocks.total(partial(_block_moments, features, n_resamples)), [size * size])
@@ -202,31 +211,20 @@ def _minimise(
     n_drawn = np.maximum(n_drawn, 1)
     axes, variances = _principal_axes(gram.reshape(size, size))
     penalty = np.append(np.ones(len(variances) - 1), 0.0) / (costs[:, None] * n_drawn)
-
-    def evaluate(point: np.ndarray) -> _Trial:
-        sums = blocks.total(partial(_block_losses, features, point @ axes.T, settings.epsilon))
-        pull, loss, squares = np.split(sums.reshape(*point.shape[:2], size + 2), [size, size + 1], axis=2)
-        objective = loss / n_drawn + _dot(penalty * point, point) / 2
-        return _Trial(point, objective, penalty * point - pull @ axes / n_drawn, squares)
-
-    least_squares = label_sums @ axes / n_drawn / (variances + penalty)
-    best = evaluate(least_squares)
-    curvature = np.ones_like(best.objective)
-    for n_passes in range(1, settings.max_passes):
-        step = -best.gradient / (curvature * variances + penalty)
-        promised = np.max(-_dot(best.gradient, step)) / 2
-        logger.info("pass %d: the next step promises to lower the loss by %.2g", n_passes, promised)
-        if promised < settings.tolerance:
-            break
-        trial = evaluate(best.point + step)
-        improved = trial.objective <= best.objective
-        bend = _dot(trial.gradient - best.gradient - penalty * step, step)
-        observed = bend / np.maximum(_dot(variances * step, step), 1e-30)
-        curvature = np.maximum(observed, curvature * np.where(improved, 0.5, 2.0))
-        best = _Trial(*(np.where(improved, new, old) for new, old in zip(trial, best)))
-    else:
+    start = (label_sums @ axes / n_drawn / (variances + penalty)).reshape(-1, len(variances))
+    penalty = penalty.reshape(start.shape)
+
+    def evaluate(point: np.ndarray, models: np.ndarray) -> Trial:
+        samples, shrinking = models // len(costs), penalty[models] * point
+        sums = blocks.total(partial(_block_losses, features, point @ axes.T, samples, n_resamples, settings.epsilon))
+        pull, loss, squares = np.split(sums.reshape(len(point), size + 2), [size, size + 1], axis=1)
+        n_rows = n_drawn[samples, 0]
+        return Trial(point, loss / n_rows + dot(shrinking, point) / 2, shrinking - pull @ axes / n_rows, squares)
+
+    best, has_settled = minimise(evaluate, start, variances, penalty, settings.tolerance, settings.max_passes)
+    if not has_settled:
         warnings.warn(f"the kernel regression has not settled after {settings.max_passes} passes", RuntimeWarning)
-    return best.point @ axes.T, n_missed.ravel(), best.missed_squares[..., 0]
+    return (best.point @ axes.T).reshape(-1, len(costs), size), n_missed.ravel(), best.extras.reshape(-1, len(costs))
 
 
 def _principal_axes(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -238,14 +236,13 @@ def _principal_axes(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([centred, np.eye(len(gram))[-1]]), np.append(variances[kept], 1.0)
 
 
-def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.sum(left * right, axis=-1, keepdims=True)
-
-
-def _waves(angles: np.ndarray) -> np.ndarray:
-    """Features whose dot product approximates the kernel, and a constant; one column per row."""
-    waves = np.concatenate([np.cos(angles), np.sin(angles)]) * len(angles) ** -0.5
-    return np.concatenate([waves, np.ones_like(angles[:1])])
+def _kernel(gamma: float, landmarks: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Its value for each row of `landmarks` and each column of `points`."""
+    exponents = 2 * gamma * landmarks @ points
+    exponents -= gamma * dot(landmarks, landmarks)
+    exponents -= gamma * np.square(points).sum(axis=0)
+    # Values that are too small to matter would be subnormal numbers, on which processors are slow.
+    return np.exp(np.maximum(exponents, -40, out=exponents), out=exponents)
 
 
 def _draws(block: Block, n_resamples: int, n_rows: int) -> np.ndarray:
@@ -256,20 +253,19 @@ def _draws(block: Block, n_resamples: int, n_rows: int) -> np.ndarray:
 
 def _block_moments(features: FeatureMap, n_resamples: int, block: Block) -> np.ndarray:
     """The features' products, then per sample their products with the label and the rows drawn and missed."""
-    labels, waves = (part.astype(np.float64) for part in features.apply(block))
+    labels, values = (part.astype(np.float64) for part in features.apply(block))
     draws = _draws(block, n_resamples, labels.size)
-    per_sample = np.column_stack([(draws * labels) @ waves.T, draws.sum(axis=1), (draws == 0).sum(axis=1)])
-    return np.concatenate([(waves @ waves.T).ravel(), per_sample.ravel()])
+    per_sample = np.column_stack([(draws * labels) @ values.T, draws.sum(axis=1), (draws == 0).sum(axis=1)])
+    return np.concatenate([(values @ values.T).ravel(), per_sample.ravel()])
 
 
-def _block_losses(features: FeatureMap, weights: np.ndarray, epsilon: float, block: Block) -> np.ndarray:
-    """Per sample and cost: minus the loss gradient, the loss, and the squared error on missed rows."""
-    labels, waves = features.apply(block)
-    draws = _draws(block, len(weights) - 1, labels.size)
-    flat = weights.reshape(-1, features.size).astype(np.float32)
-    errors = (labels - flat @ waves).reshape(*weights.shape[:2], -1)
+def _block_losses(
+    features: FeatureMap, weights: np.ndarray, samples: np.ndarray, n_resamples: int, epsilon: float, block: Block
+) -> np.ndarray:
+    """For each model on its sample: minus the loss gradient, the loss, and the squared error on missed rows."""
+    labels, values = features.apply(block)
+    draws = _draws(block, n_resamples, labels.size)[samples]
+    errors = labels - weights.astype(np.float32) @ values
     excess = errors - np.clip(errors, -epsilon, epsilon)
-    pulls = (np.sign(excess) * draws[:, None, :]).reshape(len(flat), -1)
-    losses = np.abs(excess) @ draws[:, :, None]
-    squares = np.square(errors) @ (draws == 0).astype(np.float32)[:, :, None]
-    return np.column_stack([pulls @ waves.T, losses.ravel(), squares.ravel()])
+    pulls = np.sign(excess) * draws
+    return np.column_stack([pulls @ values.T, np.vecdot(pulls, excess), np.vecdot(errors * (draws == 0), errors)])

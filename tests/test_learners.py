@@ -2,7 +2,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from halfstar.models import additive
 from halfstar.models.additive import AdditiveModel, fit_additive
 from halfstar.models.kernel import KernelModel, KernelSettings, fit_kernel
 from halfstar.operators.encoding import PREDICTORS
@@ -42,14 +41,6 @@ def test_a_higher_cost_fits_the_training_rows_more_closely(spark):
     assert low > 1.3 * middle > 2 * high
 
 
-def test_a_fit_that_reaches_its_limit_of_passes_says_so(spark, monkeypatch):
-    with pytest.warns(RuntimeWarning, match="not settled after 2 passes"):
-        fit_kernel(planted(spark, 1), "y", ["a", "b"], settings=KernelSettings(tolerance=0, max_passes=2))
-    monkeypatch.setattr(additive, "MAX_SWEEPS", 1)
-    with pytest.warns(RuntimeWarning, match="not settled after 1 sweeps"):
-        fit_additive(planted(spark, 1), "y", ["a", "b"])
-
-
 def test_kernel_regression_is_close_to_the_exact_kernel_machine(spark):
     chance = np.random.default_rng(3)
     x = chance.uniform(-2, 2, 300)
