@@ -24,7 +24,7 @@ MIN_BEND = 1e-12
 
 
 class Trial(NamedTuple):
-    """A point for each model, and what a pass measures there. `extras` is whatever the caller wants of the last."""
+    """A point for each model, and what a pass measures there. `extras` are only carried along for the caller."""
 
     point: np.ndarray
     objective: np.ndarray
