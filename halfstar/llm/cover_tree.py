@@ -68,7 +68,7 @@ class CoverTree:
         return self.first_children[nodes] == nodes
 
     def crown(self, max_nodes: int) -> np.ndarray:
-        """At most `max_nodes` upper nodes that cover all points. The widest gives way to its children while they fit."""
+        """At most `max_nodes` nodes that cover all points. The widest gives way to its children while they fit."""
         nodes = np.zeros(1, np.int64)
         while True:
             widest = nodes[self.radii[nodes].argmax(keepdims=True)]

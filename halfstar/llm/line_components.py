@@ -62,12 +62,12 @@ class LineLinker:
         followers = members.where("line_id != leader_id")
         roots = self._united(followers.select("line_id", "leader_id"))
         unsettled, most_strays = self._with_strays(followers.drop("leader_id"), "bucket", roots)
+        is_crowded = F.col("n_strays") > PIVOTS_PER_PASS
         if most_strays:
-            entries = self._stored(unsettled.where(F.col("n_strays") <= PIVOTS_PER_PASS).join(self._outlines, "line_id"))
+            entries = self._stored(unsettled.where(~is_crowded).join(self._outlines, "line_id"))
             roots = self._united(self._meetings(entries, entries.where("is_stray"), "bucket", F.lit(True)), roots)
             release(entries)
-        crowded = unsettled.where(F.col("n_strays") > PIVOTS_PER_PASS)
-        prefixes = self._prefixes(crowded) if most_strays > PIVOTS_PER_PASS else None
+        prefixes = self._prefixes(unsettled.where(is_crowded)) if most_strays > PIVOTS_PER_PASS else None
         while prefixes is not None:
             pairs, prefixes = self._sharing_a_rare_shingle(prefixes, roots)
             roots = self._united(pairs, roots)
