@@ -1,11 +1,10 @@
-"""The repeated edges of a corpus's de Bruijn graph.
+"""Finding the edges of a corpus's de Bruijn graph that may be repeated, so that only those enter the graph.
 
-Every run of k words is an edge, from the node of its first k - 1 words to that of its last, and a
-document is a walk. An edge's traversals are brought together by its hash, and each one but the
-earliest is paired with an earlier one. There are as many traversals as words, so they are shuffled
-in compressed packets, at about 6 bytes each. The pairs then travel to their documents likewise.
+Every run of k words is an edge. Its traversals are brought together by a short hash. There are as many
+as words, so they are shuffled in compressed packets, at about 6 bytes each. The places of those that
+meet another then travel to their documents likewise.
 
-Repeats are paired wherever they first meet, and only the earliest travels on. An edge that a third
+Repeats are noted wherever they first meet, and only one of them travels on. An edge that a third
 of all documents share therefore reaches its last bucket once per sender, not once per document.
 """
 
@@ -23,9 +22,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from halfstar.llm.words import MULTIPLIER, VERBATIM, Words, bounded_slices, ranges, run_hashes
 from halfstar.session import shuffle_partitions
 
-PACKET_FIELDS = dict(bucket=pa.int64(), salt=pa.int64(), is_paired=pa.bool_(), n_rows=pa.int64(), packet=pa.binary())
+PACKET_FIELDS = dict(bucket=pa.int64(), salt=pa.int64(), is_repeat=pa.bool_(), n_rows=pa.int64(), packet=pa.binary())
 PACKET_SCHEMA = from_arrow_schema(pa.schema(PACKET_FIELDS))
-PAIR_COLUMNS = ("doc_id", "start", "source_id", "source_start")
 
 
 @dataclass(frozen=True)
@@ -34,19 +32,18 @@ class Exchange:
 
     A bucket gets those of about `bucket_bytes` of text. A sender divides its traversals at most
     `max_fan_out` ways, so more buckets than that are reached in several hops. Fewer `hash_bits` make
-    smaller packets, and more false pairs for the verification to undo.
+    smaller packets, and let more single edges into the graph. Its nodes have hashes of `node_bits`,
+    and fewer of those leave more false paths for the verification to undo.
     """
 
     bucket_bytes: int = 8 * 2**20
     max_fan_out: int = 512
     hash_bits: int = 40
+    node_bits: int = 64
 
 
-def paired_traversals(texts: DataFrame, k: int, exchange: Exchange) -> DataFrame:
-    """A row for each edge at `doc_id` and `start` whose hash also occurs earlier, at `source_id` and `source_start`.
-
-    All rows of a document come from one task, which can merge them before any further shuffle.
-    """
+def repeated_stretches(texts: DataFrame, k: int, exchange: Exchange) -> DataFrame:
+    """The longest stretches of edges whose hashes all occur twice: `doc_id`, and the words from `start` up to `end`."""
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_tasks = shuffle_partitions(texts.sparkSession)
     n_buckets = max(math.ceil(n_bytes / exchange.bucket_bytes), 2 * n_tasks)
@@ -57,25 +54,29 @@ def paired_traversals(texts: DataFrame, k: int, exchange: Exchange) -> DataFrame
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for own in bounded_slices(batch["text"], exchange.bucket_bytes // 2):
-                yield _packets(*_pair_up(_traversals(batch[own], k, n_hashes)), 0, fan_out, n_hops - 1)
+                yield _packets(*_sift(_traversals(batch[own], k, n_hashes)), 0, fan_out, n_hops - 1)
 
     def forwarding(hops_left: int):
         def forward(packets: pa.Table) -> pa.Table:
-            earliest, pairs = _pair_up(_unpacked(packets, is_paired=False))
-            pairs = np.hstack([pairs, _unpacked(packets, is_paired=True)])
+            distinct, places = _sift(_unpacked(packets, is_repeat=False))
+            places = np.hstack([places, _unpacked(packets, is_repeat=True)])
             if hops_left:
-                return pa.table(_packets(earliest, pairs, packets["bucket"][0].as_py(), fan_out, hops_left - 1))
-            return pa.table(_packets(earliest[:, :0], pairs, 0, fan_out, n_hops - 1))
+                return pa.table(_packets(distinct, places, packets["bucket"][0].as_py(), fan_out, hops_left - 1))
+            return pa.table(_packets(distinct[:, :0], places, 0, fan_out, n_hops - 1))
 
         return forward
 
     def receive(packets: pa.Table) -> pa.Table:
-        return pa.table(list(_unpacked(packets, is_paired=True)), list(PAIR_COLUMNS))
+        places = _unpacked(packets, is_repeat=True)
+        doc_ids, starts = places.take(np.lexsort(places[::-1]), axis=1)
+        opens = np.concatenate([[True], (doc_ids[1:] != doc_ids[:-1]) | (np.diff(starts) > 1)])
+        starts = starts.astype(np.int32)
+        return pa.table({"doc_id": doc_ids[opens], "start": starts[opens], "end": starts[np.roll(opens, -1)] + k})
 
     packets, to_edges = texts.mapInArrow(send, PACKET_SCHEMA), range(n_hops - 1, -1, -1)
     for hops_left in [*to_edges, *to_edges[:-1]]:
         packets = packets.groupBy("bucket", "salt").applyInArrow(forwarding(hops_left), PACKET_SCHEMA)
-    return packets.groupBy("bucket", "salt").applyInArrow(receive, ", ".join(f"{name} bigint" for name in PAIR_COLUMNS))
+    return packets.groupBy("bucket", "salt").applyInArrow(receive, "doc_id bigint, start int, end int")
 
 
 def _traversals(batch: pa.RecordBatch, k: int, n_hashes: np.uint64) -> np.ndarray:
@@ -91,27 +92,22 @@ def _traversals(batch: pa.RecordBatch, k: int, n_hashes: np.uint64) -> np.ndarra
     return np.stack([(hashes[firsts] % n_hashes).view(np.int64), doc_ids, starts])
 
 
-def _pair_up(traversals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The earliest traversal of each hash, and the coordinates of every other with those of the one before it."""
+def _sift(traversals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One traversal of each hash, and the documents and starts of all whose hash occurs more than once."""
     by_hash = np.argsort(traversals[0])
-    is_repeat = np.concatenate([[False], np.diff(traversals[0][by_hash]) == 0, [False]])[: len(by_hash) + 1]
-    repeated = by_hash[is_repeat[:-1] | is_repeat[1:]]
-    repeated = repeated[np.lexsort(traversals.take(repeated, axis=1)[::-1])]
-    follows = np.diff(traversals[0][repeated]) == 0
-    later, earlier = repeated[1:][follows], repeated[:-1][follows]
-    in_order = np.argsort(later)
-    pairs = np.vstack([traversals[1:].take(later[in_order], axis=1), traversals[1:].take(earlier[in_order], axis=1)])
-    # The copies of a repeated row are one document, not a repeat of it.
-    return np.delete(traversals, later, axis=1), pairs.compress((pairs[:2] != pairs[2:]).any(axis=0), axis=1)
-
-
-def _packets(traversals: np.ndarray, pairs: np.ndarray, bucket: int, fan_out: int, hops_left: int) -> pa.RecordBatch:
-    """Divide traversals by their hash's next digit, which is then left off, and pairs by one of their document's."""
+    follows = np.diff(traversals[0][by_hash]) == 0
+    further, is_repeat = by_hash[1:][follows], np.zeros(len(by_hash), bool)
+    is_repeat[further] = is_repeat[by_hash[:-1][follows]] = True
+    return np.delete(traversals, further, axis=1), traversals[1:].compress(is_repeat, axis=1)
+
+
+def _packets(traversals: np.ndarray, places: np.ndarray, bucket: int, fan_out: int, hops_left: int) -> pa.RecordBatch:
+    """Divide traversals by their hash's next digit, which is then left off, and places by one of their document's."""
     rest, hash_digits = np.divmod(traversals[0], fan_out)
-    document_digits = (pairs[0].view(np.uint64) * MULTIPLIER >> 24) // fan_out**hops_left % fan_out
+    document_digits = (places[0].view(np.uint64) * MULTIPLIER >> 24) // fan_out**hops_left % fan_out
     rows = []
-    kinds = (False, np.vstack([rest, traversals[1:]]), hash_digits), (True, pairs, document_digits)
-    for is_paired, columns, digits in kinds:
+    kinds = (False, np.vstack([rest, traversals[1:]]), hash_digits), (True, places, document_digits)
+    for is_repeat, columns, digits in kinds:
         digits = digits.astype(np.min_scalar_type(fan_out))
         by_digit = columns.take(np.argsort(digits, kind="stable"), axis=1)
         for digit, part in enumerate(np.split(by_digit, np.cumsum(np.bincount(digits)), axis=1)):
@@ -119,7 +115,7 @@ def _packets(traversals: np.ndarray, pairs: np.ndarray, bucket: int, fan_out: in
                 # A bucket on the way holds the rows of many last ones, and is salted to as many tasks.
                 packet = _pack(part)
                 salt = xxhash.xxh32_intdigest(packet) % fan_out**hops_left
-                rows.append((bucket * fan_out + digit, salt, is_paired, part.shape[1], packet))
+                rows.append((bucket * fan_out + digit, salt, is_repeat, part.shape[1], packet))
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(PACKET_FIELDS)))
 
 
@@ -130,9 +126,9 @@ def _pack(columns: np.ndarray) -> bytes:
     return pa.compress(changes.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1).tobytes(), "zstd", True)
 
 
-def _unpacked(packets: pa.Table, is_paired: bool) -> np.ndarray:
-    height = len(PAIR_COLUMNS) if is_paired else 3
-    wanted = packets.filter(packets["is_paired"].to_numpy() == is_paired)
+def _unpacked(packets: pa.Table, is_repeat: bool) -> np.ndarray:
+    height = 2 if is_repeat else 3
+    wanted = packets.filter(packets["is_repeat"].to_numpy() == is_repeat)
     parts = [np.empty((height, 0), np.int64)]
     for n_rows, packet in zip(wanted["n_rows"].to_pylist(), wanted["packet"], strict=True):
         planes = np.frombuffer(pa.decompress(packet.as_buffer(), 8 * height * n_rows, "zstd"), np.uint8)

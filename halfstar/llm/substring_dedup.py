@@ -1,25 +1,29 @@
 """Removing long passages that repeat earlier ones, by compacting the paths of the corpus's de Bruijn graph.
 
-1. `kmer_edges` pairs each traversal of a repeated edge with an earlier traversal, its source.
-2. While a walk and its source follow the same edges, the path does not branch between them. Joining
-   the edges at their common nodes leaves the branch nodes, and so each path as a single span.
-3. The words at a span's coordinates are compared with those at its source's. Edges are matched only
-   by a short hash, so the few spans that fail are judged again edge by edge, on their words.
+1. `de_bruijn` compacts the repeated runs of words into paths that do not branch. A passage is one path
+   however many documents have it, and its earliest traversal is its source.
+2. Every other traversal is a repeat. Those that follow each other at their source too form one long span.
+3. The words at a span's coordinates are compared with those at its source's. The graph knows only
+   hashes, so the few spans that fail are judged again edge by edge, on their words.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.kmer_edges import Exchange, paired_traversals
-from halfstar.llm.spans import let
-from halfstar.llm.sparse_joins import attach, matching, set_bits, single_bit
+from halfstar.llm.de_bruijn import CompactedGraph, compact_graph
+from halfstar.llm.kmer_edges import Exchange
+from halfstar.llm.passages import with_digests, words_of
+from halfstar.llm.sparse_joins import attach
 from halfstar.llm.ties import with_rank
-from halfstar.operators.joins import lookup
-from halfstar.sources.scratch import materialize, materialize_with, release
+from halfstar.operators.joins import HotKeys, lookup
+from halfstar.sources.scratch import materialize, materialize_with, prompt_shuffle_cleanup, release
 
-WORD = r"[^\x20\x09-\x0D]+"
 SPANS_TYPE = "array<struct<start:int,end:int>>"
 
+# Spans are verified in pieces that end at multiples of this many edges of their source. The different
+# pieces of one source are then bounded by a multiple of its length, however many documents copy from it.
+PIECE_EDGES = 256
+
 
 def dedup_substrings(documents: DataFrame, window: int = 20, exchange: Exchange = Exchange()) -> DataFrame:
     """One row per row of `documents`: `doc_id`, `n_words`, `n_removed`, the removed `spans` and the remaining `text`.
@@ -36,16 +40,15 @@ def dedup_substrings(documents: DataFrame, window: int = 20, exchange: Exchange
     """
     rows, rank = with_rank(documents.select("doc_id", "text"))
     texts = rows.select(F.col(rank).cast("bigint").alias("doc_id"), "text").dropna()
-    paths = materialize(compact_paths(paired_traversals(texts, window, exchange), window))
-    judged, totals = materialize_with(_verified(paths, texts), n_false=F.count_if(~F.col("is_true")))
-    repeats = judged.where("is_true").select("doc_id", "start", "end")
-    if totals["n_false"]:
-        repeats = repeats.union(_repeats_by_words(judged.where("NOT is_true"), texts, window))
-    marked, found = attach(rows, F.col(rank), _merged(repeats))
-    release(paths, judged)
+    with prompt_shuffle_cleanup(documents.sparkSession):
+        graph = compact_graph(texts, window, exchange)
+        pieces = materialize(_pieces(repeated_spans(graph, window), window))
+        release(graph.paths, graph.traversals)
+        marked, found = attach(rows, F.col(rank), _merged(_verified(pieces, texts, window)))
+        release(pieces)
 
     spans = F.coalesce(found, F.array().cast(SPANS_TYPE))
-    split = marked.select("doc_id", _words().alias("words"), spans.alias("spans"))
+    split = marked.select("doc_id", words_of("text").alias("words"), spans.alias("spans"))
     gaps = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.size("words"))
     kept = F.flatten(
         F.zip_with(*gaps, lambda start, end: F.slice("words", start + 1, F.greatest(end - start, F.lit(0))))
@@ -59,65 +62,57 @@ def dedup_substrings(documents: DataFrame, window: int = 20, exchange: Exchange
     )
 
 
-def compact_paths(pairs: DataFrame, window: int) -> DataFrame:
-    """The words from `start` up to `end` of each path that `doc_id` shares with `source_id`, `shift` words further on.
-
-    A walk's edges are kept 64 to a bitmap. Each bitmap is joined to the one whose last edge ends at its
-    first node. A node with an edge on only one side is a branch node, where a path opens or closes.
-    """
-    walk = ["doc_id", "source_id", "shift"]
-    edges = pairs.withColumns({"shift": F.col("source_start") - F.col("start"), "block": F.shiftright("start", 6)})
-    leaving = materialize(edges.groupBy(*walk, "block").agg(F.bit_or(single_bit(F.col("start") % 64)).alias("edges")))
-    arriving = leaving.where("edges < 0").select(*walk, (F.col("block") + 1).alias("block"), F.lit(1).alias("carried"))
-    joined = leaving.join(arriving, [*walk, "block"], "full").fillna(0, ["edges", "carried"])
-    branching = F.col("edges").bitwiseXOR(F.shiftleft("edges", 1).bitwiseOR(F.col("carried")))
-    node = (F.col("block") * 64 + F.col("bit")).cast("int")
-    nodes = joined.where(branching != 0).withColumn("bit", F.explode(set_bits(branching))).withColumn("start", node)
-    closing = F.lead("start").over(Window.partitionBy(*walk).orderBy("start"))
-    paths = nodes.withColumn("end", closing + window - 1).where(F.bit_get("edges", "bit") == 1)
-    return paths.select(*walk, "start", "end")
-
-
-def _words() -> Column:
-    return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), 0)
-
+def repeated_spans(graph: CompactedGraph, window: int) -> DataFrame:
+    """The words from `start` up to `end` that `doc_id` repeats from `source_id`, there `shift` words further on."""
+    hot = HotKeys(graph.paths, F.col("n_traversals"))
+    sourced = lookup(graph.traversals, "path", graph.paths.select("path", "source_id", "source_start"), hot=hot)
+    shifted = sourced.withColumn("shift", F.col("source_start") - F.col("start"))
+    repeats = shifted.where("source_id != doc_id OR shift != 0")
 
-def _both_sides(paths: DataFrame) -> DataFrame:
-    """Two rows per `path`: the `doc_id`, `start` and `end` of its own words, and those of its source."""
-    shifted = [(F.col(name) + F.col("shift")).cast("int").alias(name) for name in ("start", "end")]
-    sides = F.array(F.struct("doc_id", "start", "end"), F.struct(F.col("source_id").alias("doc_id"), *shifted))
-    return paths.select(F.struct("doc_id", "source_id", "shift", "start", "end").alias("path"), F.inline(sides))
+    # The number of edges that a document has skipped of one source stays the same along a span.
+    copy = ["doc_id", "source_id", "shift"]
+    n_taken = F.sum(F.col("end") - F.col("start") - window + 1).over(Window.partitionBy(*copy).orderBy("start"))
+    spans = repeats.withColumn("skipped", F.col("end") - n_taken).groupBy(*copy, "skipped")
+    return spans.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("skipped")
 
 
-def _with_digests(spans: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the `digest` of the words of each span. A document is shuffled and split once, however many spans it has."""
-    wanted = spans.groupBy("doc_id").agg(F.collect_list(F.struct(*spans.columns)).alias("spans"))
-    wanted, totals = materialize_with(wanted, n=F.count("*"))
+def _pieces(spans: DataFrame, window: int) -> DataFrame:
+    """The `doc_id`, `start` and `end` of each piece of the spans, and the same three of its `source`."""
+    shift = F.col("shift")
+    bounds = (F.floor((edge + shift) / PIECE_EDGES).cast("int") for edge in (F.col("start"), F.col("end") - window))
+    origin = F.col("block") * PIECE_EDGES - shift
+    start, end = F.greatest("start", origin), F.least("end", origin + PIECE_EDGES + window - 1)
+    source = F.struct(F.col("source_id").alias("doc_id"), (start + shift).alias("start"), (end + shift).alias("end"))
+    blocks = spans.withColumn("block", F.explode(F.sequence(*bounds)))
+    return blocks.select("doc_id", start.alias("start"), end.alias("end"), source.alias("source"))
 
-    def digested(words: Column, span: Column) -> Column:
-        passage = F.concat_ws(" ", F.slice(words, span["start"] + 1, span["end"] - span["start"]))
-        return span.withField("digest", F.unhex(F.sha2(passage, 256)))
 
-    joined = matching(texts, "doc_id", wanted, totals["n"]).join(wanted, "doc_id")
-    digests = let(_words(), lambda words: F.transform("spans", lambda span: digested(words, span)))
-    return joined.select(F.inline(digests))
+def _with_sources(pieces: DataFrame) -> DataFrame:
+    """The pieces, and each of their sources once as a piece of its own."""
+    return pieces.unionByName(pieces.select("source").distinct().select("source.*", "source"))
 
 
-def _verified(paths: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add `is_true`: whether a path's words are those of its source."""
-    digests = _with_digests(_both_sides(paths), texts).groupBy("path").agg(F.collect_set("digest").alias("digests"))
-    return digests.select("path.*", (F.size("digests") == 1).alias("is_true"))
+def _verified(pieces: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """The `doc_id`, `start` and `end` of what the pieces truly repeat."""
+    by_source = with_digests(_with_sources(pieces), texts).groupBy("source")
+    doubted = by_source.agg((F.min("digest") != F.max("digest")).alias("is_doubted")).where("is_doubted")
+    doubted, totals = materialize_with(doubted, n=F.count("*"))
+    if not totals["n"]:
+        return pieces.drop("source")
+    judged = materialize(lookup(pieces, "source", doubted))
+    confirmed = judged.where("is_doubted IS NULL").select("doc_id", "start", "end")
+    return confirmed.union(_repeats_by_words(judged.where("is_doubted").drop("is_doubted"), texts, window))
 
 
-def _repeats_by_words(false_paths: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """The edges on either side of the false paths whose words also occur earlier among them.
+def _repeats_by_words(doubted: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """The edges of the doubted pieces and of their sources whose words also occur earlier among them.
 
-    That finds every repeat that a false pair hid: following the sources back from it, a false pair
-    must be crossed again to reach its true predecessor, which is thus on one of these paths.
+    That misses no repeat. Equal words share a source, so their earlier occurrence is that source, or was
+    confirmed to equal it, or is doubted too.
     """
     start = F.explode(F.sequence("start", F.col("end") - window)).alias("start")
-    edges = _both_sides(false_paths).select("doc_id", start).distinct().withColumn("end", F.col("start") + window)
-    digests = materialize(_with_digests(edges, texts))
+    edges = _with_sources(doubted).select("doc_id", start).distinct().withColumn("end", F.col("start") + window)
+    digests = materialize(with_digests(edges, texts))
     firsts = materialize(digests.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first")))
     repeats = lookup(digests, "digest", firsts).where(F.struct("doc_id", "start") != F.col("first"))
     return repeats.select("doc_id", "start", "end")
