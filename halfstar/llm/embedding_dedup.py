@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from halfstar.llm.components import DisjointSets, connected_components, with_root
 from halfstar.llm.cover_tree import SLACK, CoverTree, chord, close_pairs
+from halfstar.llm.sparse_joins import matching
 from halfstar.llm.ties import with_rank
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import number_rows
@@ -64,13 +65,15 @@ def group_near_embeddings(embeddings: DataFrame, nearness: Nearness = Nearness()
     is_usable = F.forall(vector, lambda own: F.abs(own) < float("inf")) & F.exists(vector, lambda own: own != 0)
     usable = ranked.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_usable)
     space = F.struct("label", F.size(vector).alias("length")).alias("space")
-    rows = usable.select(rank, "vec_id", space, vector.alias("vector"))
-    rows = rows.withColumn("digest", F.md5(F.to_json(F.struct("space", "vector"))))
-    rows = materialize(rows.dropDuplicates([rank]))
+    direction = F.struct(*(F.array_position(vector, extreme(vector)) for extreme in (F.array_max, F.array_min)))
+    digest = F.unhex(F.md5(F.to_json(F.struct(space, vector))))
+    rows = usable.select(rank, "vec_id", space, direction.alias("direction"), digest.alias("digest"))
+    rows = materialize(rows.distinct())
     copies = F.min(rank).alias("first_id"), F.min("vec_id").alias("name"), F.count("*").alias("weight")
-    distinct = materialize(rows.groupBy("digest", "space", "vector").agg(*copies))
+    distinct = materialize(rows.groupBy("digest", "space", "direction").agg(*copies))
 
-    trees = materialize(_trees(distinct.drop("digest", "name"), nearness.block_size))
+    vectors = usable.select(F.col(rank).alias("first_id"), "embedding")
+    trees = materialize(_trees(distinct.drop("digest", "name"), vectors, nearness.block_size))
     found = materialize(_descend(_tiles(trees, nearness), nearness.threshold))
     roots = connected_components(found.select("first_id", "root"))
     degrees = found.groupBy("first_id").agg(F.sum("n_links").alias("n_others"))
@@ -91,11 +94,13 @@ def group_near_embeddings(embeddings: DataFrame, nearness: Nearness = Nearness()
     )
 
 
-def _trees(distinct: DataFrame, block_size: int) -> DataFrame:
-    """A row per block: its `space`, its number, its `tree`, and the centres and radii of that tree's `crown`."""
-    vector = F.col("vector")
-    direction = [F.array_position(vector, F.array_max(vector)), F.array_position(vector, F.array_min(vector))]
-    numbered, _ = number_rows(distinct, ["space", *direction, "first_id"], "number", start=0)
+def _trees(distinct: DataFrame, vectors: DataFrame, block_size: int) -> DataFrame:
+    """A row per block: its `space`, its number, its `tree`, and the centres and radii of that tree's `crown`.
+
+    Blocks are laid out without the `vectors`. One of each group of copies then meets its number and goes to its block.
+    """
+    numbered, n_distinct = number_rows(distinct, ["space", "direction", "first_id"], "number", start=0)
+    chosen = matching(vectors, "first_id", distinct, n_distinct).dropDuplicates(["first_id"])
 
     space_type = distinct.schema["space"].dataType.simpleString()
     schema = StructType.fromDDL(f"space {space_type}, block bigint, crown {CROWN_TYPE}, tree {TREE_TYPE}")
@@ -113,9 +118,10 @@ def _trees(distinct: DataFrame, block_size: int) -> DataFrame:
         row = block["space"][0].as_py(), block["number"][0].as_py(), crown, packed
         return pa.table([[value] for value in row], schema=arrow_schema)
 
-    blocks = numbered.withColumn("part", F.floor(F.col("number") / block_size))
+    blocks = chosen.join(numbered, "first_id").withColumn("part", F.floor(F.col("number") / block_size))
     spread = blocks.repartition(shuffle_partitions(distinct.sparkSession), "space", "part")
-    return spread.groupBy("space", "part").applyInArrow(build, schema)
+    widened = spread.withColumn("vector", F.col("embedding").cast("array<double>")).drop("embedding", "direction")
+    return widened.groupBy("space", "part").applyInArrow(build, schema)
 
 
 def _tree_pairs(trees: DataFrame, nearness: Nearness) -> DataFrame:
