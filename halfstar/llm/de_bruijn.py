@@ -15,13 +15,17 @@ traversals of the same words always lie at the same place of the same path.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.kmer_edges import Exchange, repeated_stretches
+from halfstar.llm.kmer_edges import Exchange, repeated_stretches, word_hashes
 from halfstar.llm.passages import read_passages
 from halfstar.llm.sparse_joins import matching
+from halfstar.llm.words import Words, binary_array, offsets_of, ranges, run_hashes
 from halfstar.operators.joins import keep_matching
 from halfstar.sources.scratch import materialize, materialize_with, release
 
@@ -41,8 +45,8 @@ class CompactedGraph:
 
 def compact_graph(texts: DataFrame, k: int, exchange: Exchange = Exchange()) -> CompactedGraph:
     """The graph of the repeated runs of `k` words in `texts`: a `doc_id` that names one `text`, and no nulls."""
-    stretches = repeated_stretches(texts, k, exchange)
-    walks = materialize(read_passages(stretches, texts, "nodes", lambda words: _nodes(words, k, exchange.node_bits)))
+    stretches, nodes = repeated_stretches(texts, k, exchange), partial(_nodes, k - 1, exchange.node_bits)
+    walks = materialize(read_passages(stretches, texts, "nodes", "array<bigint>", nodes))
     junctions = node_degrees(walks).where("n_in != 1 OR n_out != 1 OR is_terminal").select("node")
     junctions, totals = materialize_with(junctions, n=F.count("*"))
 
@@ -77,9 +81,13 @@ def node_degrees(walks: DataFrame) -> DataFrame:
     return visits.groupBy("node").agg(degree("before").alias("n_in"), degree("after").alias("n_out"), is_terminal)
 
 
-def _nodes(words: Column, k: int, n_bits: int) -> Column:
-    firsts = F.sequence(F.lit(1), F.size(words) - k + 2)
-    return F.transform(firsts, lambda first: F.shiftright(F.xxhash64(F.slice(words, first, k - 1)), 64 - n_bits))
+def _nodes(length: int, n_bits: int, words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """For each stretch, the hashes of all its runs of `length` words."""
+    sizes = ends - starts
+    values = word_hashes(binary_array(*words.spaced()).take(ranges(starts, sizes)))
+    hashes = run_hashes(values, length) if length else np.zeros(len(values) + 1, np.uint64)
+    nodes = hashes[ranges(offsets_of(sizes)[:-1], sizes - length + 1)].view(np.int64) >> 64 - n_bits
+    return pa.ListArray.from_arrays(offsets_of(sizes - length + 1), nodes)
 
 
 def _visits(walks: DataFrame) -> DataFrame:

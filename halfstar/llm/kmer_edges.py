@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from halfstar.llm.words import MULTIPLIER, VERBATIM, Words, bounded_slices, ranges, run_hashes
+from halfstar.llm.words import MULTIPLIER, VERBATIM, Words, binary_array, bounded_slices, ranges, run_hashes
 from halfstar.session import shuffle_partitions
 
 PACKET_FIELDS = dict(bucket=pa.int64(), salt=pa.int64(), is_repeat=pa.bool_(), n_rows=pa.int64(), packet=pa.binary())
@@ -79,12 +79,17 @@ def repeated_stretches(texts: DataFrame, k: int, exchange: Exchange) -> DataFram
     return packets.groupBy("bucket", "salt").applyInArrow(receive, "doc_id bigint, start int, end int")
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each word's bytes. Every different word is hashed once."""
+    coded = words.dictionary_encode()
+    vocabulary = coded.dictionary.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)[coded.indices.to_numpy()]
+
+
 def _traversals(batch: pa.RecordBatch, k: int, n_hashes: np.uint64) -> np.ndarray:
     """The hashes, documents and starts of all edges of some texts, as three rows."""
     words = Words.of(batch["text"], VERBATIM)
-    codes, vocabulary = words.coded()
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
-    hashes = run_hashes(word_hashes[codes], k)
+    hashes = run_hashes(word_hashes(binary_array(*words.spaced())), k)
     n_edges = np.maximum(words.counts - k + 1, 0)
     firsts = ranges(words.firsts[:-1], n_edges)
     starts = firsts - np.repeat(words.firsts[:-1], n_edges)

@@ -1,38 +1,75 @@
-"""Reading the words at given coordinates of a corpus: a `doc_id`, and from `start` up to `end`, counted from 0."""
+"""Reading and cutting the words at given coordinates: a `doc_id`, and from `start` up to `end`, counted from 0.
 
-from collections.abc import Callable
+Words lie between ASCII white space. A null text has none.
+"""
 
+import hashlib
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.spans import let
 from halfstar.llm.sparse_joins import matching
+from halfstar.llm.words import VERBATIM, Words, binary_array, bounded_slices, offsets_of, ranges
 from halfstar.sources.scratch import materialize_with
 
-WORD = r"[^\x20\x09-\x0D]+"
-
-
-def words_of(text: str) -> Column:
-    """The words between ASCII white space. A null text has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+# Gives one value for each passage, from the words of some texts and the passages' starts and ends among them.
+Reader = Callable[[Words, np.ndarray, np.ndarray], pa.Array]
 
 
-def read_passages(spans: DataFrame, texts: DataFrame, name: str, value: Callable[[Column], Column]) -> DataFrame:
-    """Add the `value` of each span's words as `name`, once for every row that `texts` has of its document.
+def read_passages(spans: DataFrame, texts: DataFrame, name: str, kind: str, reader: Reader) -> DataFrame:
+    """Add what `reader` makes of each span as `name`, once for every row that `texts` has of its document.
 
     A document is shuffled and split once, however many spans it has, and hardly ever if it has none.
     """
     wanted = spans.groupBy("doc_id").agg(F.collect_list(F.struct(*spans.columns)).alias("spans"))
     wanted, totals = materialize_with(wanted, n=F.count("*"))
 
-    def read(words: Column, span: Column) -> Column:
-        return span.withField(name, let(F.slice(words, span["start"] + 1, span["end"] - span["start"]), value))
+    @F.arrow_udf(f"array<{kind}>")
+    def read(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        parts = _located(texts, starts, ends)
+        return pa.concat_arrays([pa.ListArray.from_arrays(offsets_of(counts), reader(*own)) for counts, *own in parts])
 
     joined = matching(texts, "doc_id", wanted, totals["n"]).join(wanted, "doc_id")
-    passages = let(words_of("text"), lambda words: F.transform("spans", lambda span: read(words, span)))
-    return joined.select(F.inline(passages))
+    found = joined.select("spans", read("text", "spans.start", "spans.end").alias(name))
+    return found.select(F.inline_outer(F.arrays_zip("spans", name))).select("spans.*", name)
 
 
 def with_digests(spans: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the SHA-256 `digest` of each span's words."""
-    return read_passages(spans, texts, "digest", lambda words: F.unhex(F.sha2(F.concat_ws(" ", words), 256)))
+
+    def digests(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        data, offsets = words.spaced()
+        passages = map(slice, offsets[starts].tolist(), offsets[ends].tolist())
+        return pa.array([hashlib.sha256(data[passage]).digest() for passage in passages], pa.binary())
+
+    return read_passages(spans, texts, "digest", "binary", digests)
+
+
+def cut_passages(text: Column, spans: Column) -> Column:
+    """A struct of a text's `n_words`, the `n_kept` outside `spans`, and the `text` of those joined by one space."""
+
+    def remainders(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        is_kept = np.ones(len(words.starts), bool)
+        is_kept[ranges(starts, ends - starts)] = False
+        kept, firsts = binary_array(*words.spaced()).filter(is_kept), offsets_of(is_kept)[words.firsts]
+        joined = pc.binary_join(pa.LargeListArray.from_arrays(firsts, kept), pa.scalar(b"", pa.large_binary()))
+        texts = pc.binary_slice(joined, 0, -1).cast(pa.binary()).view(pa.string())
+        return pa.StructArray.from_arrays([words.counts, np.diff(firsts), texts], ["n_words", "n_kept", "text"])
+
+    @F.arrow_udf("struct<n_words:bigint,n_kept:bigint,text:string>")
+    def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        return pa.concat_arrays([remainders(*own) for _, *own in _located(texts, starts, ends)])
+
+    return cut(text, spans["start"], spans["end"])
+
+
+def _located(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> Iterator[tuple]:
+    """For each slice of a batch: how many spans its texts have, its words, and the spans' starts and ends in those."""
+    for own in bounded_slices(texts):
+        words, counts = Words.of(texts[own], VERBATIM), starts[own].value_lengths().to_numpy()
+        origins = np.repeat(words.firsts[:-1], counts)
+        yield counts, words, origins + starts[own].flatten().to_numpy(), origins + ends[own].flatten().to_numpy()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.de_bruijn import CompactedGraph, compact_graph
 from halfstar.llm.kmer_edges import Exchange
-from halfstar.llm.passages import with_digests, words_of
+from halfstar.llm.passages import cut_passages, with_digests
 from halfstar.llm.sparse_joins import attach
 from halfstar.llm.ties import with_rank
 from halfstar.operators.joins import HotKeys, lookup
@@ -48,18 +48,8 @@ def dedup_substrings(documents: DataFrame, window: int = 20, exchange: Exchange
         release(pieces)
 
     spans = F.coalesce(found, F.array().cast(SPANS_TYPE))
-    split = marked.select("doc_id", words_of("text").alias("words"), spans.alias("spans"))
-    gaps = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.size("words"))
-    kept = F.flatten(
-        F.zip_with(*gaps, lambda start, end: F.slice("words", start + 1, F.greatest(end - start, F.lit(0))))
-    )
-    return split.withColumn("kept", kept).select(
-        "doc_id",
-        F.size("words").cast("bigint").alias("n_words"),
-        (F.size("words") - F.size("kept")).cast("bigint").alias("n_removed"),
-        "spans",
-        F.concat_ws(" ", "kept").alias("text"),
-    )
+    cut = marked.select("doc_id", spans.alias("spans"), cut_passages(F.col("text"), spans).alias("rest"))
+    return cut.selectExpr("doc_id", "rest.n_words", "rest.n_words - rest.n_kept AS n_removed", "spans", "rest.text")
 
 
 def repeated_spans(graph: CompactedGraph, window: int) -> DataFrame:
