@@ -9,6 +9,7 @@
 No step loses a link, so which of them a bucket takes changes no result. Lines of one component are
 never compared, and most other pairs are ruled out by their parities (Sandes, Teodoro and Melo, 2020):
 every shingle of a line flips one of 1,024 bits, so two lines differ in at least as many shingles as bits.
+Parities are taken only of the lines in buckets with strays.
 """
 
 from functools import reduce
@@ -55,23 +56,29 @@ class LineLinker:
     def __init__(self, texts: DataFrame, n_texts: int, likeness: Likeness):
         self._texts, self._likeness = texts, likeness
         self._n_tasks = tasks_for(texts.sparkSession, n_texts, LINES_PER_TASK)
-        self._outlines = self._stored(self._outlined(texts))
 
     def components(self, members: DataFrame) -> DataFrame:
         """The `connected_components` of the alike lines among `bucket_members`."""
         followers = members.where("line_id != leader_id")
         roots = self._united(followers.select("line_id", "leader_id"))
         unsettled, most_strays = self._with_strays(followers.drop("leader_id"), "bucket", roots)
-        is_crowded = F.col("n_strays") > PIVOTS_PER_PASS
         if most_strays:
-            entries = self._stored(unsettled.where(~is_crowded).join(self._outlines, "line_id"))
-            roots = self._united(self._meetings(entries, entries.where("is_stray"), "bucket", F.lit(True)), roots)
-            release(entries)
-        prefixes = self._prefixes(unsettled.where(is_crowded)) if most_strays > PIVOTS_PER_PASS else None
+            roots = self._with_strays_linked(unsettled, most_strays, roots)
+        release(unsettled)
+        return roots
+
+    def _with_strays_linked(self, unsettled: DataFrame, most_strays: int, roots: DataFrame) -> DataFrame:
+        """The components once every stray has met the lines of its bucket that it may be alike to."""
+        lines = unsettled.select("line_id").distinct().join(self._texts, "line_id")
+        outlines = self._stored(self._outlined(lines))
+        is_crowded = F.col("n_strays") > PIVOTS_PER_PASS
+        entries = self._stored(unsettled.where(~is_crowded).join(outlines, "line_id"))
+        roots = self._united(self._meetings(entries, entries.where("is_stray"), "bucket", F.lit(True)), roots)
+        prefixes = self._prefixes(unsettled.where(is_crowded), outlines) if most_strays > PIVOTS_PER_PASS else None
+        release(entries, outlines)
         while prefixes is not None:
             pairs, prefixes = self._sharing_a_rare_shingle(prefixes, roots)
             roots = self._united(pairs, roots)
-        release(unsettled, self._outlines)
         return roots
 
     def _shingles(self, line: str) -> Column:
@@ -101,10 +108,10 @@ class LineLinker:
         release(placed, mixed)
         return stored, totals["most"] or 0
 
-    def _prefixes(self, members: DataFrame) -> DataFrame:
+    def _prefixes(self, members: DataFrame, outlines: DataFrame) -> DataFrame:
         """Each line's rarest shingles, with its outline, its `buckets`, and `n_left`, its shingles from that one on."""
         lines = members.groupBy("line_id").agg(F.collect_list("bucket").alias("buckets"))
-        lines = self._stored(lines.join(self._outlines, "line_id").join(self._texts, "line_id"))
+        lines = self._stored(lines.join(outlines, "line_id").join(self._texts, "line_id"))
         uses = materialize(self._uses(lines))
         counts = self._stored(uses.groupBy("shingle").count().where("count > 1"))
         n_left = F.row_number().over(Window.partitionBy("line_id").orderBy(F.desc("count"), "shingle"))
@@ -149,11 +156,15 @@ class LineLinker:
 
     def _verdicts(self, pairs: DataFrame) -> DataFrame:
         """For each distinct pair of ids, whether it `is_alike` by the exact Jaccard similarity of all its shingles."""
-        lines = self._texts.join(self._outlines.drop("parity"), "line_id")
-        ours = self._stored(pairs.toDF("line_id", "other_id").distinct().join(lines, "line_id"))
-        both = lookup(ours, "other_id", lines.toDF("other_id", "other_line", "other_size")).coalesce(self._n_tasks)
-        n_shared = F.size(F.array_intersect(self._shingles("line"), self._shingles("other_line")))
-        judged = materialize(both.select("line_id", "other_id", self._suffices(n_shared).alias("is_alike")))
+        ours = self._stored(pairs.toDF("line_id", "other_id").distinct().join(self._texts, "line_id"))
+        both = lookup(ours, "other_id", self._texts.toDF("other_id", "other_line")).coalesce(self._n_tasks)
+        hashed = both.withColumns({"ours": self._shingles("line"), "theirs": self._shingles("other_line")})
+        lists = {"size": "ours", "other_size": "theirs", "n_shared": F.array_intersect("ours", "theirs")}
+        counted = hashed.withColumns({name: F.size(shingles) for name, shingles in lists.items()})
+        # These sizes count repeated shingles too. Only if they are too large for a link does the union decide.
+        n_shared, n_all = F.col("n_shared"), F.size(F.array_union("ours", "theirs"))
+        is_alike = self._suffices(n_shared) | (n_shared + ROUNDING >= n_all * self._likeness.threshold)
+        judged = materialize(counted.select("line_id", "other_id", is_alike.alias("is_alike")))
         release(ours)
         return judged
 
