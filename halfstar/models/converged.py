@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from halfstar.models.bias import BiasModel, Effect
 from halfstar.models.cascade import MOVIE_SHRINKAGE, USER_SHRINKAGE
 from halfstar.models.moments import centred_moments, shrunken_effect, stack
-from halfstar.operators.joins import RepeatedLookup
+from halfstar.models.user_blocks import UserBlocks
+from halfstar.operators.joins import HotKeys, RepeatedLookup, fits_broadcast
 from halfstar.sources.scratch import materialize, materialize_with, release
 
 logger = logging.getLogger(__name__)
@@ -36,20 +37,19 @@ def fit_converged(
     rows = stack(ratings.select("user_id", "movie_id", "rating"))
     moments, mu = centred_moments(rows, "movie_id")
     start = moments.select("movie_id", "n", shrunken_effect(movie_lam).alias("effect"))
-    residual, weight = F.col("residual") - mu, F.col("n") + movie_lam
-    with closing(_Sides(rows, movie_lam, user_lam)) as sides:
-        movies = _search(sides, start, residual, weight, tolerance, max_iterations)
-        users = sides.fit_users(movies, F.col("effect"), residual)
+    centred = rows.select("user_id", "movie_id", (F.col("residual") - mu).alias("residual"))
+    weight = F.col("n") + movie_lam
+    with closing(_Sides(centred, start, movie_lam, user_lam)) as sides:
+        movies = _search(sides, start, weight, tolerance, max_iterations)
+        users = sides.fit_users(movies, F.col("effect"), 1.0)
     levels = movies.select("movie_id", "n", (weight * F.col("effect")).alias("sums"), "effect")
     return BiasModel(mu, (Effect("movie_id", movie_lam, levels), Effect("user_id", user_lam, users)))
 
 
-def _search(
-    sides: "_Sides", movies: DataFrame, residual: Column, weight: Column, tolerance: float, max_iterations: int
-) -> DataFrame:
+def _search(sides: "_Sides", movies: DataFrame, weight: Column, tolerance: float, max_iterations: int) -> DataFrame:
     """Improve the movies' `effect` until a refit would `move` none of them by more than `tolerance`."""
     effect, move, direction = F.col("effect"), F.col("move"), F.col("direction")
-    stored, _ = sides.refit_movies(movies, effect, residual, F.count("*"))
+    stored, _ = sides.refit_movies(movies, effect, 1.0, F.count("*"))
     movies = stored.withColumns({"move": F.col("refitted") - effect, "direction": F.lit(0.0)})
     last_size = math.inf
     for iteration in range(max_iterations):
@@ -62,7 +62,7 @@ def _search(
         # Refitting is linear, so without the ratings it tells how much of `move` a unit step uses up.
         used_up = direction - F.col("refitted")
         earlier = stored
-        stored, curvature = sides.refit_movies(movies, direction, F.lit(0.0), F.sum(weight * direction * used_up))
+        stored, curvature = sides.refit_movies(movies, direction, 0.0, F.sum(weight * direction * used_up))
         release(earlier)
         step, last_size = size / curvature, size
         movies = stored.withColumns({"effect": effect + step * direction, "move": move - step * used_up})
@@ -70,32 +70,57 @@ def _search(
 
 
 class _Sides:
-    """Fits the users or the movies to a `target` per rating, less what the other side explains."""
+    """Fits the users or the movies to a `share` of the residuals, less what the other side explains.
 
-    def __init__(self, rows: DataFrame, movie_lam: float, user_lam: float):
-        self._lams = {"movie_id": movie_lam, "user_id": user_lam}
-        self._rows_by = {key: RepeatedLookup(rows, key) for key in self._lams}
+    Beside a catalogue that is too large to broadcast, ordinary users are fitted in `UserBlocks`. Only
+    the few that are too large for a block are joined, with one row for each of their movies.
+    """
 
-    def fit_users(self, movies: DataFrame, movie_effect: Column, target: Column) -> DataFrame:
+    def __init__(self, rows: DataFrame, movies: DataFrame, movie_lam: float, user_lam: float):
+        self._lams, self._blocks = {"movie_id": movie_lam, "user_id": user_lam}, None
+        if fits_broadcast(movies) or not rows.where(F.isnull("user_id") | F.isnull("movie_id")).isEmpty():
+            pairs = rows.withColumn("n", F.lit(1))
+        else:
+            is_giant = F.col("user_id").isin(list(HotKeys(rows).sizes("user_id")))
+            self._blocks = UserBlocks(rows.where(~is_giant), movies.agg(F.sum("n")).first()[0], user_lam)
+            totals = F.count("*").alias("n"), F.sum("residual").alias("residual")
+            pairs = materialize(rows.where(is_giant).groupBy("user_id", "movie_id").agg(*totals))
+        self._pairs, self._by_movie = pairs, RepeatedLookup(pairs, "movie_id")
+        self._by_user = RepeatedLookup(pairs, "user_id")
+
+    def fit_users(self, movies: DataFrame, movie_effect: Column, share: float) -> DataFrame:
         """The stored `(user_id, n, sums, effect)`, from one pass."""
-        return materialize(self._fit("user_id", movies.select("movie_id", movie_effect.alias("effect")), target))
+        effects = movies.select("movie_id", movie_effect.alias("effect"))
+        users = _left_over(self._by_movie.join(effects), "user_id", share)
+        if self._blocks:
+            users = users.unionByName(self._blocks.user_sums(effects, share))
+        return materialize(users.withColumn("effect", shrunken_effect(self._lams["user_id"])))
 
     def refit_movies(
-        self, movies: DataFrame, movie_effect: Column, target: Column, total: Column
+        self, movies: DataFrame, movie_effect: Column, share: float, total: Column
     ) -> tuple[DataFrame, float]:
-        """The stored `movies` with their effect `refitted` against `fit_users`, and their `total`, from two passes."""
-        users = self.fit_users(movies, movie_effect, target)
-        refitted = self._fit("movie_id", users.select("user_id", "effect"), target)
-        joined = movies.join(refitted.select("movie_id", F.col("effect").alias("refitted")), "movie_id")
-        stored, found = materialize_with(joined, total=total)
+        """The stored `movies` with their effect `refitted` against the users' best, and their `total`."""
+        effects = movies.select("movie_id", movie_effect.alias("effect"))
+        users = _left_over(self._by_movie.join(effects), "user_id", share)
+        users = materialize(users.select("user_id", shrunken_effect(self._lams["user_id"]).alias("effect")))
+        paired = self._pairs.join(F.broadcast(users), "user_id") if self._blocks else self._by_user.join(users)
+        sums = _left_over(paired, "movie_id", share).drop("n")
+        if self._blocks:
+            both = sums.unionByName(self._blocks.movie_sums(effects, share))
+            sums = both.groupBy("movie_id").agg(F.sum("sums").alias("sums"))
+        joined = movies.join(sums, "movie_id").withColumn("refitted", shrunken_effect(self._lams["movie_id"]))
+        stored, found = materialize_with(joined.drop("sums"), total=total)
         release(users)
         return stored, found["total"]
 
     def close(self) -> None:
-        for rows in self._rows_by.values():
-            rows.close()
+        for kept in (self._by_movie, self._by_user, self._blocks):
+            if kept:
+                kept.close()
+        release(self._pairs)
+
 
-    def _fit(self, factor: str, others: DataFrame, target: Column) -> DataFrame:
-        joined = self._rows_by[others.columns[0]].join(others)
-        levels = joined.groupBy(factor).agg(F.count("*").alias("n"), F.sum(target - F.col("effect")).alias("sums"))
-        return levels.withColumn("effect", shrunken_effect(self._lams[factor]))
+def _left_over(pairs: DataFrame, factor: str, share: float) -> DataFrame:
+    """Per level of `factor`, its `n` ratings and the `sums` that the other side's `effect` leaves of them."""
+    left = share * F.col("residual") - F.col("n") * F.col("effect")
+    return pairs.groupBy(factor).agg(F.sum("n").alias("n"), F.sum(left).alias("sums"))
