@@ -3,10 +3,14 @@
 The movie and the user stage read the ratings once each. One more pass reduces them to cells of
 equal genres, release year and age, and the remaining stages read only those cells. The number of
 passes depends neither on the size of the grids nor on the number of catalogue factors.
+
+Once the movie effects are too large to broadcast, the ratings are shuffled twice in all: to their
+movies, and then to their users, where they stay for both the user stage and the cells.
 """
 
 import logging
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -28,7 +32,7 @@ from halfstar.models.moments import (
     subtract_effect,
 )
 from halfstar.operators.enrich import catalogue
-from halfstar.operators.joins import HotKeys, lookup, unshuffled_if_small
+from halfstar.operators.joins import HotKeys, RepeatedLookup, fits_broadcast, lookup, unshuffled_if_small
 from halfstar.session import run_together
 from halfstar.sources.published import publish
 from halfstar.sources.scratch import materialize, release
@@ -183,11 +187,15 @@ def tune(
     moments, mu = centred_moments(rows, by_id[0].factor)
     tuned = [TunedStage(by_id[0].factor, by_id[0].grid, moments.withColumn("centred_sums", F.col("sums")))]
     rows = rows.withColumns(dict.fromkeys(["residual", "centred"], F.col("residual") - mu))
-    for stage in by_id[1:]:
-        moments = level_moments(_residuals(rows, tuned), stage.factor, centred_sums="sum(if(held, 0, centred))")
-        tuned.append(TunedStage(stage.factor, stage.grid, materialize(moments)))
-    if by_catalogue:
-        cells = materialize(_cells(rows, tuned, movies, [stage.factor for stage in by_catalogue]))
+    factors = [stage.factor for stage in by_catalogue]
+    if factors and [stage.factor for stage in by_id] == list(ID_FACTORS) and not fits_broadcast(_effects(tuned[0])):
+        by_user, cells = _users_and_cells(rows, tuned[0], by_id[1], movies, factors)
+        tuned.append(by_user)
+    else:
+        for stage in by_id[1:]:
+            tuned.append(_id_stage(_residuals(rows, tuned), stage))
+        cells = materialize(_cells(rows, tuned, movies, factors)) if factors else None
+    if factors:
         tuned += _tune_on_cells(unshuffled_if_small(cells), by_catalogue)
         release(cells)
     return Cascade(mu, tuple(tuned))
@@ -217,13 +225,42 @@ def _less_effect(moments: DataFrame) -> DataFrame:
     return subtract_effect(moments, F.zeroifnull("effect")).drop("effect")
 
 
+def _hot_levels(stage: TunedStage) -> HotKeys:
+    return HotKeys(stage.moments, F.expr("n + held_n"))
+
+
+def _left_over(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("residual", F.col("residual") - F.zeroifnull("effect")).drop("effect")
+
+
 def _residuals(rows: DataFrame, stages: Sequence[TunedStage]) -> DataFrame:
     for stage in stages:
-        rows = lookup(rows, stage.factor, _effects(stage), hot=HotKeys(stage.moments, F.expr("n + held_n")))
-        rows = rows.withColumn("residual", F.col("residual") - F.zeroifnull("effect")).drop("effect")
+        rows = _left_over(lookup(rows, stage.factor, _effects(stage), hot=_hot_levels(stage)))
     return rows
 
 
+def _id_stage(rows: DataFrame, stage: Stage) -> TunedStage:
+    moments = level_moments(rows, stage.factor, centred_sums="sum(if(held, 0, centred))")
+    return TunedStage(stage.factor, stage.grid, materialize(moments))
+
+
+def _users_and_cells(
+    rows: DataFrame, by_movie: TunedStage, stage: Stage, movies: DataFrame, factors: Sequence[str]
+) -> tuple[TunedStage, DataFrame]:
+    """The user `stage` and the stored `_cells` after it. The ratings fetch all they need of their movie at once."""
+    yearly = rows.select("user_id", "movie_id", "held", "centred", utc_year("rated_at").alias("year"))
+    described = lookup(yearly, "movie_id", _effects(by_movie), catalogue(movies, *factors), hot=_hot_levels(by_movie))
+    if "years_since" in factors:
+        described = described.withColumn("years_since", years_since(F.col("year"), F.col("release_year")))
+    # A movie's effect repeats from row to row, so it compresses better than the residual that it leaves.
+    narrow = described.select("user_id", "held", "centred", F.zeroifnull("effect").alias("of_movie"), *factors)
+    residual = {"residual": F.col("centred") - F.col("of_movie")}
+    with closing(RepeatedLookup(narrow, "user_id", HotKeys(rows))) as users:
+        by_user = _id_stage(users.placed().withColumns(residual), stage)
+        left = _left_over(users.join(_effects(by_user)).withColumns(residual))
+        return by_user, materialize(level_moments(left, *factors))
+
+
 def _cells(rows: DataFrame, stages: Sequence[TunedStage], movies: DataFrame, factors: Sequence[str]) -> DataFrame:
     """The moments left by the id stages, per combination of the catalogue `factors`.
 

@@ -118,16 +118,19 @@ class RepeatedLookup:
         self._rows, self._key, self._hot = rows, key, hot or HotKeys(rows)
         self._placed: DataFrame | None = None
 
-    def join(self, table: DataFrame) -> DataFrame:
-        """All rows, with the columns of `table`."""
-        if fits_broadcast(table):
-            return lookup(self._rows, self._key, table)
-        keys = [self._key, "_salt"]
+    def placed(self) -> DataFrame:
+        """The cached rows with their `_salt`. Those of an ordinary key lie together, so they aggregate in place."""
         if self._placed is None:
-            salted = self._hot.salted(self._rows, self._key)
+            salted, keys = self._hot.salted(self._rows, self._key), [self._key, "_salt"]
             placed = salted.repartition(shuffle_partitions(salted.sparkSession), *keys)
             self._placed = placed.sortWithinPartitions(*keys).persist()
-        return self._placed.join(self._hot.copied(table, self._key), keys, "left").drop("_salt")
+        return self._placed
+
+    def join(self, table: DataFrame) -> DataFrame:
+        """All rows, with the columns of `table`."""
+        if fits_broadcast(table):
+            return lookup(self._rows if self._placed is None else self._placed.drop("_salt"), self._key, table)
+        return self.placed().join(self._hot.copied(table, self._key), [self._key, "_salt"], "left").drop("_salt")
 
     def close(self) -> None:
         """Free the cached rows, if any."""
