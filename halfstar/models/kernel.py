@@ -6,8 +6,9 @@ all rows. Every cost and every sample is fitted in the same passes. Sample 0 is
 and the others are its bootstrap resamples.
 """
 
+import math
 import warnings
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 
@@ -20,7 +21,7 @@ from halfstar.models.descent import Trial, dot, minimise
 from halfstar.models.resampling import ResampleScores, Trials
 from halfstar.operators.blocks import Block, NumericBlocks
 from halfstar.operators.quantiles import rough_quantiles
-from halfstar.operators.sampling import bootstrap_weight_matrix, issue_tickets, with_tickets
+from halfstar.operators.sampling import bootstrap_weight_matrix, with_tickets
 from halfstar.session import run_together
 from halfstar.sources.published import publish, read_published
 from halfstar.sources.tables import small_table
@@ -28,6 +29,9 @@ from halfstar.sources.tables import small_table
 # Feature combinations with less than this share of the largest variance are numerical noise.
 MIN_VARIANCE_SHARE = 1e-6
 
+# A task pairs up this many rows in memory when the kernel's width is estimated.
+ROWS_PER_TASK = 500_000
+
 MODEL_SCHEMA = (
     "columns array<string>, means array<double>, scales array<double>, gamma double,"
     " landmarks array<array<double>>, whitening array<array<double>>, cost double, weights array<double>"
@@ -135,7 +139,8 @@ def fit_kernel(
 ) -> KernelFits:
     """Fit every cost on all `rows`, which have no nulls, and on `n_resamples` bootstrap resamples.
 
-    A resample is scored, in the label's unit, on the rows that it missed.
+    A resample is scored, in the label's unit, on the rows that it missed. `rows` is read three times,
+    so it should be a stored table.
     """
     blocks, features = _prepare(rows.select(label, *predictors), n_resamples > 0, settings)
     weights, n_missed, squares = _minimise(blocks, features, np.array(costs), n_resamples, settings)
@@ -150,8 +155,8 @@ def _prepare(rows: DataFrame, resampled: bool, settings: KernelSettings) -> tupl
     """Pack the label and the predictors, and derive the features from what they look like."""
     columns = tuple(rows.columns)
     # Only resampling has to tell the copies of a row apart, which takes a shuffle.
-    ticketed = with_tickets(rows, settings.seed) if resampled else issue_tickets(rows, settings.seed)
-    numbers = ticketed.select(*(F.col(name).cast("double") for name in columns), "ticket")
+    doubles = [F.col(name).cast("double") for name in columns]
+    numbers = with_tickets(rows, settings.seed).select(*doubles, "ticket") if resampled else rows.select(doubles)
     seen = Observation()
     measures = [F.array(*map(F.avg, columns)).alias("means"), F.array(*map(F.stddev, columns)).alias("scales")]
     blocks = NumericBlocks(numbers.observe(seen, F.count("*").alias("n_rows"), *measures))
@@ -176,16 +181,25 @@ def _prepare(rows: DataFrame, resampled: bool, settings: KernelSettings) -> tupl
 def _estimate_gamma(points: DataFrame, n_rows: int, scales: np.ndarray, seed: int) -> float:
     """Midway between the inverse first and last decile of squared distances (Caputo et al., 2002).
 
-    All rows are hashed into half as many cells, and each cell gives the distance of two of its rows.
+    All rows are hashed into half as many cells, and each cell gives the distance of two of its rows. Those
+    hardly ever meet before the shuffle, so the rows travel as they are, and not as far wider partial results.
     """
     ticket = F.xxhash64(F.lit(seed), *points.columns)
     values = [F.col(name) / scale for name, scale in zip(points.columns, scales.tolist())]
     distance = sum((F.max_by(value, ticket) - F.min_by(value, ticket)) ** 2 for value in values)
-    cells = points.groupBy(F.pmod(ticket, max(n_rows // 2, 1))).agg(distance.alias("distance"))
+    cell, n_tasks = F.pmod(ticket, max(n_rows // 2, 1)), math.ceil(n_rows / ROWS_PER_TASK)
+    placed = points.mapInArrow(_distinct_per_batch, points.schema).repartition(n_tasks, cell)
+    cells = placed.groupBy(cell).agg(distance.alias("distance"))
     deciles = rough_quantiles(cells.where("distance > 0"), ["distance"], [0.1, 0.9])
     return float(np.mean(1 / deciles["distance"])) if deciles else 1.0
 
 
+def _distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct rows of each batch, so that the copies of one row cannot crowd a task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def _draw_landmarks(points: DataFrame, n_rows: int, settings: KernelSettings) -> np.ndarray:
     """The distinct rows with the lowest hashes. Only those below a cut-off are shuffled, which rises if too few are."""
     ticket = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), *points.columns), 1) / 2.0**63

@@ -20,7 +20,7 @@ from halfstar.operators.unions import labelled
 from halfstar.plans.tuning import tuned_cascade
 from halfstar.session import run_together
 from halfstar.sources.published import publish
-from halfstar.sources.scratch import materialize, output_folder
+from halfstar.sources.scratch import materialize, output_folder, release
 from halfstar.sources.tables import RATING_COLUMNS, read_rated, read_table
 
 KERNEL_COSTS = tuple(2.0**power / 4 for power in range(10))
@@ -28,7 +28,7 @@ KERNEL_COSTS = tuple(2.0**power / 4 for power in range(10))
 
 def kernel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the validation ratings by radial-kernel support-vector regression at cost 1."""
-    (model,) = fit_kernel(_complete_rows(spark, data_dir), "rating", PREDICTORS).models
+    (model,) = fit_kernel(materialize(_complete_rows(spark, data_dir)), "rating", PREDICTORS).models
     return model.predict(_complete_rows(spark, data_dir, "validation_ratings")).select(*RATING_COLUMNS, "prediction")
 
 
@@ -38,7 +38,9 @@ def tune_kernel_cost(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes each resample's `errors` and the refitted `model` under `kernel_regression`.
     """
     output = f"{output_folder(spark, output_dir)}/kernel_regression"
-    fits = fit_kernel(_complete_rows(spark, data_dir), "rating", PREDICTORS, KERNEL_COSTS, Bootstrap.count)
+    training = materialize(_complete_rows(spark, data_dir))
+    fits = fit_kernel(training, "rating", PREDICTORS, KERNEL_COSTS, Bootstrap.count)
+    release(training)
     model = fits.models[fits.trials.best]
     publish(fits.trials.errors(spark), f"{output}/errors")
     model.save(spark, f"{output}/model")
