@@ -4,11 +4,14 @@ An exact kernel machine needs all pairs of rows. Nystrom features (Williams and
 into a linear problem, whose epsilon-insensitive loss and gradient are sums that Spark takes over
 all rows. Every cost and every sample is fitted in the same passes. Sample 0 is the table itself,
 and the others are its bootstrap resamples.
+
+On a large table all those models lie close together. A row that is far from the kinks of the loss then
+pulls on them all alike, so it is added up once per sample, and only the others once per model.
 """
 
 import math
 import warnings
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 
@@ -32,6 +35,9 @@ MIN_VARIANCE_SHARE = 1e-6
 # A task pairs up this many rows in memory when the kernel's width is estimated.
 ROWS_PER_TASK = 500_000
 
+# Telling the rows near a kink from the others pays while models differ by less than this on a typical row.
+MAX_SCREENED_MARGIN = 0.4
+
 MODEL_SCHEMA = (
     "columns array<string>, means array<double>, scales array<double>, gamma double,"
     " landmarks array<array<double>>, whitening array<array<double>>, cost double, weights array<double>"
@@ -76,10 +82,25 @@ class FeatureMap:
 
     def apply(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """A block's standardised labels, and features whose dot product approximates the kernel; a column per row."""
+        labels, likeness = self.likeness(block)
+        return labels, np.vstack([self.whitening.astype(np.float32) @ likeness, np.ones_like(labels)])
+
+    def likeness(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """A block's standardised labels, and the kernel between each landmark and its rows."""
         values = np.stack([block[name] for name in self.columns])
         standard = ((values - self.means[:, None]) / self.scales[:, None]).astype(np.float32)
-        likeness = _kernel(self.gamma, self.landmarks.astype(np.float32), standard[1:])
-        return standard[:1], np.vstack([self.whitening.astype(np.float32) @ likeness, np.ones_like(standard[0])])
+        return standard[:1], _kernel(self.gamma, self.landmarks.astype(np.float32), standard[1:])
+
+    def combiner(self, weights: np.ndarray) -> Callable[[Block], tuple[np.ndarray, np.ndarray]]:
+        """Like `apply`, but giving `weights @ features`, with one matrix product instead of two."""
+        heights, intercepts = (weights[:, :-1] @ self.whitening).astype(np.float32), weights[:, -1:].astype(np.float32)
+
+        def combine(block: Block) -> tuple[np.ndarray, np.ndarray]:
+            labels, likeness = self.likeness(block)
+            values = heights @ likeness
+            return labels, np.add(values, intercepts, out=values)
+
+        return combine
 
 
 @dataclass(frozen=True)
@@ -226,19 +247,29 @@ def _minimise(
     axes, variances = _principal_axes(gram.reshape(size, size))
     penalty = np.append(np.ones(len(variances) - 1), 0.0) / (costs[:, None] * n_drawn)
     start = (label_sums @ axes / n_drawn / (variances + penalty)).reshape(-1, len(variances))
-    penalty = penalty.reshape(start.shape)
+    penalty, spreads = penalty.reshape(start.shape), np.sqrt(variances)
+    whiten = features.combiner((axes / spreads).T)
 
     def evaluate(point: np.ndarray, models: np.ndarray) -> Trial:
-        samples, shrinking = models // len(costs), penalty[models] * point
-        sums = blocks.total(partial(_block_losses, features, point @ axes.T, samples, n_resamples, settings.epsilon))
-        pull, loss, squares = np.split(sums.reshape(len(point), size + 2), [size, size + 1], axis=1)
+        samples, shrinking, scaled = models // len(costs), penalty[models] * point, point * spreads
+        sampling = (samples, n_resamples, settings.epsilon)
+        if len(point) > len(costs) and _radius(scaled) * math.sqrt(len(spreads)) < MAX_SCREENED_MARGIN:
+            sums = blocks.total(_screened_losses(whiten, scaled, *sampling)).reshape(len(point), -1)
+            pull, loss, squares = sums[:, :-1] * spreads, sums[:, -1:], np.full((len(point), 1), np.nan)
+        else:
+            sums = blocks.total(partial(_block_losses, features, point @ axes.T, *sampling))
+            pull, loss, squares = np.split(sums.reshape(len(point), size + 2), [size, size + 1], axis=1)
+            pull = pull @ axes
         n_rows = n_drawn[samples, 0]
-        return Trial(point, loss / n_rows + dot(shrinking, point) / 2, shrinking - pull @ axes / n_rows, squares)
+        return Trial(point, loss / n_rows + dot(shrinking, point) / 2, shrinking - pull / n_rows, squares)
 
     best, has_settled = minimise(evaluate, start, variances, penalty, settings.tolerance, settings.max_passes)
     if not has_settled:
         warnings.warn(f"the kernel regression has not settled after {settings.max_passes} passes", RuntimeWarning)
-    return (best.point @ axes.T).reshape(-1, len(costs), size), n_missed.ravel(), best.extras.reshape(-1, len(costs))
+    weights, squares = best.point @ axes.T, best.extras
+    if np.isnan(squares).any():
+        squares = blocks.total(partial(_block_squares, features.combiner(weights), n_resamples))
+    return weights.reshape(-1, len(costs), size), n_missed.ravel(), squares.reshape(-1, len(costs))
 
 
 def _principal_axes(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -283,3 +314,45 @@ def _block_losses(
     excess = errors - np.clip(errors, -epsilon, epsilon)
     pulls = np.sign(excess) * draws
     return np.column_stack([pulls @ values.T, np.vecdot(pulls, excess), np.vecdot(errors * (draws == 0), errors)])
+
+
+def _radius(weights: np.ndarray) -> float:
+    """How far the farthest model is from the mean of all."""
+    return float(np.linalg.norm(weights - weights.mean(axis=0), axis=1).max())
+
+
+def _screened_losses(
+    whiten: Callable, weights: np.ndarray, samples: np.ndarray, n_resamples: int, epsilon: float
+) -> Callable[[Block], np.ndarray]:
+    """What gives a block's pulls and losses as `_block_losses` does, for `weights` on the features of `whiten`.
+
+    No model differs from the mean model by more than their radius times the length of a row's features.
+    Farther than that from a kink, the row's loss is the same linear function for all (Portnoy and Koenker, 1997).
+    """
+    centre, radius = weights.mean(axis=0).astype(np.float32), _radius(weights)
+    shifts = (weights - centre).astype(np.float32)
+
+    def measure(block: Block) -> np.ndarray:
+        (labels,), values = whiten(block)
+        draws, errors = _draws(block, n_resamples, labels.size), labels - centre @ values
+        is_near = np.abs(np.abs(errors) - epsilon) <= radius * np.sqrt(np.einsum("ij,ij->j", values, values))
+
+        far_excess = (errors - np.clip(errors, -epsilon, epsilon)) * ~is_near
+        pull = ((draws * np.sign(far_excess)) @ values.T)[samples]
+        loss = (draws @ np.abs(far_excess))[samples] - np.vecdot(shifts, pull)
+
+        near_values = values[:, is_near]
+        near_errors = errors[is_near] - shifts @ near_values
+        excess = near_errors - np.clip(near_errors, -epsilon, epsilon)
+        pulls = np.sign(excess) * draws[:, is_near][samples]
+        return np.column_stack([pull + pulls @ near_values.T, loss + np.vecdot(pulls, excess)])
+
+    return measure
+
+
+def _block_squares(predict: Callable, n_resamples: int, block: Block) -> np.ndarray:
+    """For each sample and cost, the squared error on the rows that the sample missed."""
+    labels, errors = predict(block)
+    errors -= labels
+    missed = (_draws(block, n_resamples, labels.size) == 0).astype(np.float32)
+    return np.square(errors, out=errors).reshape(len(missed), -1, labels.size) @ missed[:, :, None]
