@@ -8,6 +8,7 @@ a few passes do. Repeated rows make deep kinks, whose directions only the rememb
 import logging
 from collections import deque
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,14 @@ class Trial(NamedTuple):
     extras: np.ndarray
 
 
+@dataclass
+class Memory:
+    """What a descent has learned about the second derivatives. That of a single model can serve many."""
+
+    steps: deque = field(default_factory=lambda: deque(maxlen=REMEMBERED_STEPS))
+    curvature: np.ndarray | float = 1.0
+
+
 def minimise(
     evaluate: Callable[[np.ndarray, np.ndarray], Trial],
     start: np.ndarray,
@@ -39,21 +48,27 @@ def minimise(
     penalty: np.ndarray,
     tolerance: float,
     max_passes: int,
+    memory: Memory | None = None,
 ) -> tuple[Trial, bool]:
     """The best trial of each model, from its row of `start`, and whether all of them have settled.
 
     `evaluate` takes points and the numbers of their models. The first guess at an objective's second
     derivatives is a multiple of `variances` plus its row of `penalty`. A model has settled when its
     recent steps and its next one gain less than `tolerance` together. It takes no part in later passes.
+
+    `memory` is kept up to date. If it has steps already, it and `start` come from a similar loss. Those
+    count as earlier passes, and no model settles before it has made a step of its own.
     """
-    moving = np.arange(len(start))
-    best, history = evaluate(start.copy(), moving), deque(maxlen=REMEMBERED_STEPS)
-    (curvature, stride), objectives = np.ones((2, len(start), 1)), []
+    moving, memory = np.arange(len(start)), memory or Memory()
+    best, history, n_earlier = evaluate(start.copy(), moving), memory.steps, len(memory.steps)
+    stride, objectives, is_borrowed = np.ones((len(start), 1)), [], np.full((len(start), 1), bool(history))
+    curvature = memory.curvature = memory.curvature * stride
     for n_passes in range(1, max_passes + 1):
         direction = -_solve(best.gradient, curvature * variances + penalty, history)
         objectives.append(best.objective)
-        recent_gain = objectives[-1 - int(n_passes * RECENT_SHARE)] - best.objective
-        moving = moving[(recent_gain - dot(best.gradient, direction) / 2)[moving, 0] >= tolerance]
+        n_recent = min(int((n_earlier + n_passes) * RECENT_SHARE), n_passes - 1)
+        recent_gain = objectives[-1 - n_recent] - best.objective
+        moving = moving[(is_borrowed | (recent_gain - dot(best.gradient, direction) / 2 >= tolerance))[moving, 0]]
         logger.info("pass %d: %d of %d models have not settled", n_passes, len(moving), len(start))
         if not len(moving) or n_passes == max_passes:
             break
@@ -65,9 +80,9 @@ def minimise(
         history.append((step, change, (bend > MIN_BEND) / np.maximum(bend, MIN_BEND)))
         observed = (bend - dot(penalty * step, step)) / np.maximum(dot(variances * step, step), MIN_BEND)
         # After the first, long step it may only fall: a short one across a kink says nothing about other directions.
-        curvature[moving] = np.clip(observed, curvature / 2, curvature if n_passes > 1 else None)[moving]
+        curvature[moving] = np.clip(observed, curvature / 2, curvature if len(history) > 1 else None)[moving]
         improved = trial.objective <= best.objective
-        stride = np.where(improved, 1, stride / 2)
+        stride, is_borrowed = np.where(improved, 1, stride / 2), is_borrowed & ~improved
         best = Trial(*(np.where(improved, new, old) for new, old in zip(trial, best, strict=True)))
     return best, not len(moving)
 

@@ -7,6 +7,8 @@ and the others are its bootstrap resamples.
 
 On a large table all those models lie close together. A row that is far from the kinks of the loss then
 pulls on them all alike, so it is added up once per sample, and only the others once per model.
+They also share the long way to where they lie. One pilot model goes it on a part of the rows, and
+every model is fitted on all of its rows from there.
 """
 
 import math
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.models.descent import Trial, dot, minimise
+from halfstar.models.descent import Memory, Trial, dot, minimise
 from halfstar.models.resampling import ResampleScores, Trials
 from halfstar.operators.blocks import Block, NumericBlocks
 from halfstar.operators.quantiles import rough_quantiles
@@ -38,6 +40,10 @@ ROWS_PER_TASK = 500_000
 # Telling the rows near a kink from the others pays while models differ by less than this on a typical row.
 MAX_SCREENED_MARGIN = 0.4
 
+# The fits on a large table start from one on at least this many rows: every 4th to 32nd, on average.
+PILOT_ROWS = 1_000_000
+MIN_PILOT_THINNING, MAX_PILOT_THINNING = 4, 32
+
 MODEL_SCHEMA = (
     "columns array<string>, means array<double>, scales array<double>, gamma double,"
     " landmarks array<array<double>>, whitening array<array<double>>, cost double, weights array<double>"
@@ -160,11 +166,11 @@ def fit_kernel(
 ) -> KernelFits:
     """Fit every cost on all `rows`, which have no nulls, and on `n_resamples` bootstrap resamples.
 
-    A resample is scored, in the label's unit, on the rows that it missed. `rows` is read three times,
+    A resample is scored, in the label's unit, on the rows that it missed. `rows` is read several times,
     so it should be a stored table.
     """
-    blocks, features = _prepare(rows.select(label, *predictors), n_resamples > 0, settings)
-    weights, n_missed, squares = _minimise(blocks, features, np.array(costs), n_resamples, settings)
+    blocks, pilot, features = _prepare(rows.select(label, *predictors), n_resamples > 0, settings)
+    weights, n_missed, squares = _minimise(blocks, features, np.array(costs), n_resamples, settings, pilot)
     models = tuple(KernelModel(features, float(cost), fitted) for cost, fitted in zip(costs, weights[0]))
     rmse = features.scales[0] * np.sqrt(squares / np.maximum(n_missed, 1)[:, None])
     scored = np.flatnonzero(n_missed).tolist()
@@ -172,9 +178,11 @@ def fit_kernel(
     return KernelFits(models, Trials("cost", costs, scores))
 
 
-def _prepare(rows: DataFrame, resampled: bool, settings: KernelSettings) -> tuple[NumericBlocks, FeatureMap]:
-    """Pack the label and the predictors, and derive the features from what they look like."""
-    columns = tuple(rows.columns)
+def _prepare(
+    rows: DataFrame, resampled: bool, settings: KernelSettings
+) -> tuple[NumericBlocks, NumericBlocks | None, FeatureMap]:
+    """Pack the label and the predictors, and those for a pilot. Derive the features from what they look like."""
+    spark, columns = rows.sparkSession, tuple(rows.columns)
     # Only resampling has to tell the copies of a row apart, which takes a shuffle.
     doubles = [F.col(name).cast("double") for name in columns]
     numbers = with_tickets(rows, settings.seed).select(*doubles, "ticket") if resampled else rows.select(doubles)
@@ -185,10 +193,14 @@ def _prepare(rows: DataFrame, resampled: bool, settings: KernelSettings) -> tupl
     if not found["n_rows"]:
         raise ValueError("there are no complete rows to fit on")
 
+    thinning = min(found["n_rows"] // PILOT_ROWS, MAX_PILOT_THINNING)
+    in_pilot = F.pmod(F.xxhash64(F.lit(settings.seed), *numbers.columns), F.lit(thinning)) == 0
+    thinned = numbers.where(in_pilot).select(*columns).repartition(spark.sparkContext.defaultParallelism)
     means, scales = np.array(found["means"]), np.array([scale or 1.0 for scale in found["scales"]])
     points = rows.select(*columns[1:])
-    gamma, drawn = run_together(
-        rows.sparkSession,
+    pilot, gamma, drawn = run_together(
+        spark,
+        lambda: NumericBlocks(thinned) if thinning >= MIN_PILOT_THINNING else None,
         lambda: settings.gamma or _estimate_gamma(points, found["n_rows"], scales[1:], settings.seed),
         lambda: _draw_landmarks(points, found["n_rows"], settings),
     )
@@ -196,7 +208,7 @@ def _prepare(rows: DataFrame, resampled: bool, settings: KernelSettings) -> tupl
     variances, directions = np.linalg.eigh(_kernel(gamma, landmarks, landmarks.T))
     kept = variances > MIN_VARIANCE_SHARE * variances[-1]
     whitening = np.ascontiguousarray(directions.T[kept] / np.sqrt(variances[kept, None]))
-    return blocks, FeatureMap(columns, means, scales, gamma, landmarks, whitening)
+    return blocks, pilot, FeatureMap(columns, means, scales, gamma, landmarks, whitening)
 
 
 def _estimate_gamma(points: DataFrame, n_rows: int, scales: np.ndarray, seed: int) -> float:
@@ -233,12 +245,17 @@ def _draw_landmarks(points: DataFrame, n_rows: int, settings: KernelSettings) ->
 
 
 def _minimise(
-    blocks: NumericBlocks, features: FeatureMap, costs: np.ndarray, n_resamples: int, settings: KernelSettings
+    blocks: NumericBlocks,
+    features: FeatureMap,
+    costs: np.ndarray,
+    n_resamples: int,
+    settings: KernelSettings,
+    pilot: NumericBlocks | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Weights per sample and cost, each sample's missed rows, and the squared error on those.
 
     It works along the principal axes of the features, where the loss bends nearly in proportion to
-    their variances, and starts from the least-squares fits.
+    their variances, and starts from the least-squares fits, or from a fit on the `pilot` rows.
     """
     size = features.size
     gram, per_sample = np.split(blocks.total(partial(_block_moments, features, n_resamples)), [size * size])
@@ -263,7 +280,12 @@ def _minimise(
         n_rows = n_drawn[samples, 0]
         return Trial(point, loss / n_rows + dot(shrinking, point) / 2, shrinking - pull / n_rows, squares)
 
-    best, has_settled = minimise(evaluate, start, variances, penalty, settings.tolerance, settings.max_passes)
+    memory, limits = Memory(), (settings.tolerance, settings.max_passes)
+    if pilot and (n_pilot := pilot.total(lambda block: np.array(len(block[features.columns[0]]))).sum()):
+        middle = [len(costs) // 2]
+        rehearse = partial(_pilot_trial, pilot, n_pilot, features, axes, penalty[middle], settings.epsilon)
+        start[:] = minimise(rehearse, start[middle], variances, penalty[middle], *limits, memory)[0].point
+    best, has_settled = minimise(evaluate, start, variances, penalty, *limits, memory)
     if not has_settled:
         warnings.warn(f"the kernel regression has not settled after {settings.max_passes} passes", RuntimeWarning)
     weights, squares = best.point @ axes.T, best.extras
@@ -272,6 +294,22 @@ def _minimise(
     return weights.reshape(-1, len(costs), size), n_missed.ravel(), squares.reshape(-1, len(costs))
 
 
+def _pilot_trial(
+    pilot: NumericBlocks,
+    n_rows: float,
+    features: FeatureMap,
+    axes: np.ndarray,
+    penalty: np.ndarray,
+    epsilon: float,
+    point: np.ndarray,
+    models: np.ndarray,
+) -> Trial:
+    """One model's objective on the whole table, as the `n_rows` of the pilot estimate it."""
+    sums = pilot.total(partial(_block_losses, features, point @ axes.T, models, 0, epsilon))[None] / n_rows
+    pull, loss, squares = np.split(sums, [features.size, features.size + 1], axis=1)
+    return Trial(point, loss + dot(penalty * point, point) / 2, penalty * point - pull @ axes, squares)
+
+
 def _principal_axes(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Uncorrelated, centred feature combinations and their variances. The last is the intercept."""
     means = gram[-1, :-1] / gram[-1, -1]
