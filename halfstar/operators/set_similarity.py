@@ -4,31 +4,49 @@ List every set from its rarest movie to its most popular. If two sets must share
 first quarter of those has three quarters of o still to come in both lists. So only the rare
 beginnings of the lists are joined, which keeps the hits that everyone has rated out of the join,
 and hardly any pair that shares so many rare movies fails the final count (Wang et al., 2012).
+
+The ratings go to their movies for their popularity and to their users to be listed. The beginnings go back
+to their movies to be paired, and the pairs to their users to be counted. All of them travel in parcels.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import HotKeys, keep_matching, lookup
-from halfstar.sources.scratch import materialize
-from halfstar.sources.tables import small_table
+from halfstar.operators.joins import lookup
+from halfstar.operators.parcels import PARCELS, Buckets, chunks, hashed, ids, opened, pack, packed
+from halfstar.sources.scratch import materialize, materialize_with, release
 
-# No task compares more than this many users of one movie with as many others, or checks more than
+# No cell compares more than this many users of one movie with as many others, and no task checks more than
 # this many movies of one candidate pair.
 TILE_SIZE = 2_000
 
+# A task compares this many pairs at once, and packs the matches when it has this many.
+PAIRS_PER_SLICE = 200_000
+MATCHES_PER_CHUNK = 3_000_000
+
+PAIR = ["user_a", "user_b", "size_a", "size_b"]
+
 
 def overlapping_users(
     ratings: DataFrame, min_jaccard: Fraction = Fraction(1, 2), min_size: int = 10, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """`(user_a, user_b, n_common, jaccard)` with `user_a < user_b`, for sets of `min_size` or more."""
-    sets = materialize(ratings.select("user_id", "movie_id").distinct())
-    hot = HotKeys(sets)
-    prefixes = materialize(_prefixes(sets, hot, min_jaccard, min_size))
-    candidates = materialize(_candidates(prefixes, min_jaccard, tile_size))
-    counted = _count_common(candidates, sets, hot, tile_size)
+    rows = ratings.select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint")).dropna(subset="user_id")
+    users = Buckets.of(rows, "user_id")
+    giants = dict(rows.where(F.col("user_id").isin(*users.hot)).distinct().groupBy("user_id").count().collect())
+    sets = users.gathered(_sets(rows, users)).persist()
+    try:
+        prefixes = materialize(_prefixes(sets, giants, min_jaccard, min_size))
+        candidates = _candidates(prefixes, min_jaccard, tile_size)
+        release(prefixes)
+        counted = _count_common(candidates, _sets_in(candidates, sets, users), tile_size)
+    finally:
+        sets.unpersist()
     n_either = F.col("size_a") + F.col("size_b") - F.col("n_common")
     return counted.where(F.col("n_common") * min_jaccard.denominator >= n_either * min_jaccard.numerator).select(
         F.least("user_a", "user_b").alias("user_a"),
@@ -38,72 +56,142 @@ def overlapping_users(
     )
 
 
-def _times(count: Column, share: Fraction) -> Column:
+def _times(count: np.ndarray, share: Fraction) -> np.ndarray:
     """ceil(count * share), exactly."""
-    return F.call_function("div", count * share.numerator + (share.denominator - 1), F.lit(share.denominator))
+    return (count * share.numerator + (share.denominator - 1)) // share.denominator
 
 
-def _overlap(size_a: Column, size_b: Column, min_jaccard: Fraction) -> tuple[Column, Column]:
+def _overlap(size_a: np.ndarray, size_b: np.ndarray, min_jaccard: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """The movies that sets of these sizes must share, as the early quarter and the rest."""
     needed = _times(size_a + size_b, min_jaccard / (1 + min_jaccard))
     early = _times(needed, Fraction(1, 4))
     return early, needed - early
 
 
-def _prefixes(sets: DataFrame, hot: HotKeys, min_jaccard: Fraction, min_size: int) -> DataFrame:
+def _distinct(rows: pa.Table) -> pa.Table:
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([])
+
+
+def _sets(rows: DataFrame, users: Buckets) -> DataFrame:
+    """The distinct `rows` with their movie's `popularity`, in parcels for `users`. Hot movies tie at the top."""
+    movies = Buckets.of(rows, "movie_id")
+
+    def to_movies(chunk: pa.Table) -> pa.Table:
+        chunk = _distinct(chunk)
+        return movies.deal(chunk, hashed(ids(chunk, "user_id")))
+
+    def to_users(bucket: pa.Table) -> Iterator[pa.Table]:
+        bucket = _distinct(bucket).sort_by("movie_id")
+        _, codes, counts = np.unique(ids(bucket, "movie_id"), return_inverse=True, return_counts=True)
+        popularity = np.where(movies.is_hot(bucket), np.iinfo(np.int32).max, counts[codes]).astype(np.int32)
+        yield users.deal(bucket.append_column("popularity", [popularity]), hashed(ids(bucket, "movie_id")))
+
+    return opened(movies.gathered(packed(rows, to_movies)), to_users, PARCELS)
+
+
+def _prefixes(sets: DataFrame, giants: dict[int, int], min_jaccard: Fraction, min_size: int) -> DataFrame:
     """The beginning of each list, with the set's `size` and the movies `left` from each one on."""
-    popularity = materialize(sets.groupBy("movie_id").count())
-    giants = hot.sizes("user_id")
-    ordinary = lookup(sets.where(~F.col("user_id").isin(list(giants))), "movie_id", popularity, hot=hot)
-    popular_first = Window.partitionBy("user_id").orderBy(F.desc("count"), "movie_id")
-    whole_set = popular_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    listed = ordinary.select(
-        "user_id",
-        "movie_id",
-        F.count("*").over(whole_set).alias("size"),
-        F.row_number().over(popular_first).alias("left"),
-    )
-    # A set too large to sort in one task takes part whole, which can only add candidates.
-    sizes = small_table(sets.sparkSession, giants.items(), "user_id bigint, size bigint")
-    entries = listed.unionByName(sets.join(F.broadcast(sizes), "user_id").withColumn("left", F.col("size")))
-    smallest_partner = F.greatest(_times(F.col("size"), min_jaccard), F.lit(min_size))
-    _, later = _overlap(F.col("size"), smallest_partner, min_jaccard)
-    return entries.where((F.col("size") >= min_size) & (F.col("left") > later))
+
+    def beginnings(bucket: pa.Table) -> Iterator[pa.Table]:
+        bucket = bucket.take(np.lexsort([ids(bucket, "movie_id"), -ids(bucket, "popularity"), ids(bucket, "user_id")]))
+        owners = ids(bucket, "user_id")
+        _, firsts, sizes = np.unique(owners, return_index=True, return_counts=True)
+        size, left = np.repeat(sizes, sizes), np.arange(1, len(owners) + 1) - np.repeat(firsts, sizes)
+        # A set too large to sort in one task takes part whole, which can only add candidates.
+        for giant, whole in giants.items():
+            own = slice(*(np.searchsorted(owners, giant, side) for side in ("left", "right")))
+            size[own] = left[own] = whole
+        _, later = _overlap(size, np.maximum(_times(size, min_jaccard), min_size), min_jaccard)
+        listed = pa.table({"user_id": owners, "movie_id": bucket["movie_id"], "size": size, "left": left})
+        yield listed.filter((size >= min_size) & (left > later)).drop_null()
+
+    return opened(sets, beginnings, "user_id bigint, movie_id bigint, size bigint, left bigint")
 
 
 def _candidates(prefixes: DataFrame, min_jaccard: Fraction, tile_size: int) -> DataFrame:
-    """The pairs, smaller set first, that share enough movies early in their lists."""
-    crowds = prefixes.groupBy("movie_id").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
-    entries = lookup(prefixes, "movie_id", materialize(crowds.where(F.col("n_tiles") > 1))).fillna(1, "n_tiles")
-
-    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.select(
-            "movie_id",
-            F.pmod(F.xxhash64("user_id"), "n_tiles").alias(f"tile_{own}"),
-            F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias(f"tile_{other}"),
-            F.col("user_id").alias(f"user_{own}"),
-            F.col("size").alias(f"size_{own}"),
-            F.col("left").alias(f"left_{own}"),
-        )
-
-    as_smaller = entries.where(F.col("left") > _overlap(F.col("size"), F.col("size"), min_jaccard)[1])
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    early, later = _overlap(size_a, size_b, min_jaccard)
-    matches = (
-        side(entries, "b", "a")
-        .join(side(as_smaller, "a", "b"), ["movie_id", "tile_a", "tile_b"])
-        .where((size_a < size_b) | ((size_a == size_b) & (F.col("user_a") < F.col("user_b"))))
-        .where(size_a * min_jaccard.denominator >= size_b * min_jaccard.numerator)
-        .where(F.least("left_a", "left_b") > later)
+    """The stored pairs, smaller set first, that share enough movies early in their lists."""
+    spark = prefixes.sparkSession
+    crowds = prefixes.groupBy("movie_id").count().withColumn("n_tiles", F.ceil(F.col("count") / tile_size))
+    crowded, found = materialize_with(crowds.where("n_tiles > 1"), n_copies=F.sum(F.expr("count * (n_tiles - 1)")))
+    tiled = lookup(prefixes, "movie_id", crowded.drop("count")).fillna(1, "n_tiles")
+    entries = tiled.select(
+        *prefixes.columns,
+        F.pmod(F.xxhash64("user_id"), "n_tiles").alias("tile"),
+        F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("other_tile"),
+    )
+    cells = Buckets.sized(spark, "movie_id", prefixes.count() + (found["n_copies"] or 0))
+
+    def to_cells(chunk: pa.Table) -> pa.Table:
+        return pack(chunk, hashed(ids(chunk, "movie_id") ^ hashed(_tile_pairs(chunk))) % cells.count)
+
+    def count_matches(bucket: pa.Table) -> Iterator[pa.Table]:
+        yield pa.table({"n": [sum(len(a) for a, _ in _matches(bucket, min_jaccard))]})
+
+    def to_users(bucket: pa.Table) -> Iterator[pa.Table]:
+        users, firsts, codes = np.unique(ids(bucket, "user_id"), return_index=True, return_inverse=True)
+        sizes = ids(bucket, "size")[firsts]
+        numbered = (codes[a] * len(users) + codes[b] for a, b in _matches(bucket, min_jaccard))
+        for chunk in chunks(numbered, MATCHES_PER_CHUNK):
+            numbers, counts = np.unique(np.concatenate(chunk), return_counts=True)
+            a, b = np.divmod(numbers, len(users))
+            yield pairs.deal(pa.table([users[a], users[b], sizes[a], sizes[b], counts], [*PAIR, "n"]))
+
+    def frequent(bucket: pa.Table) -> Iterator[pa.Table]:
+        totals = bucket.group_by(PAIR, use_threads=False).aggregate([("n", "sum")])
+        early, _ = _overlap(ids(totals, "size_a"), ids(totals, "size_b"), min_jaccard)
+        yield totals.filter(ids(totals, "n_sum") >= early).select(PAIR)
+
+    meetings = cells.gathered(packed(entries, to_cells)).persist()
+    try:
+        # The matches are counted before they are sent, so that their buckets are neither too full nor too many.
+        (n_matches,) = opened(meetings, count_matches, "n bigint").agg(F.sum("n")).first()
+        pairs = Buckets.sized(spark, "user_a", n_matches or 0)
+        matches = pairs.gathered(opened(meetings, to_users, PARCELS))
+        return materialize(opened(matches, frequent, ", ".join(f"{name} bigint" for name in PAIR)))
+    finally:
+        meetings.unpersist()
+
+
+def _tile_pairs(entries: pa.Table) -> np.ndarray:
+    """One number for an entry's two tiles, in either order. With the movie it names the entry's cell."""
+    own, other = ids(entries, "tile"), ids(entries, "other_tile")
+    return np.minimum(own, other) << 32 | np.maximum(own, other)
+
+
+def _matches(entries: pa.Table, min_jaccard: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of entries, smaller set first, that meet in a cell early enough in both lists; slice by slice."""
+    movie, tiles = ids(entries, "movie_id"), _tile_pairs(entries)
+    order = np.lexsort([ids(entries, "user_id"), ids(entries, "size"), tiles, movie])
+    size, left, tile, other_tile = (ids(entries, name)[order] for name in ("size", "left", "tile", "other_tile"))
+    cell = np.cumsum(np.append(False, (np.diff(movie[order]) != 0) | (np.diff(tiles[order]) != 0)))
+    # A cell is in order of size, so an entry's partners are those after it, up to the largest that it can match.
+    most_needed = (4 * left - 1) // 3
+    largest = np.minimum(
+        size * min_jaccard.denominator // min_jaccard.numerator,
+        most_needed * (min_jaccard.numerator + min_jaccard.denominator) // min_jaccard.numerator - size,
     )
-    return matches.groupBy("user_a", "user_b", "size_a", "size_b").count().where(F.col("count") >= early).drop("count")
+    span = size.max() + 1
+    ends = np.searchsorted(cell * span + size, cell * span + np.clip(largest, 0, span - 1), "right")
+    n_partners = np.maximum(ends - np.arange(len(size)) - 1, 0)
+    cuts = np.flatnonzero(np.diff(np.cumsum(n_partners) // PAIRS_PER_SLICE)) + 1
+    for own in np.split(np.arange(len(size)), cuts):
+        n = n_partners[own]
+        a, b = np.repeat(own, n), np.arange(n.sum()) + np.repeat(own + 1 - (np.cumsum(n) - n), n)
+        _, later = _overlap(size[a], size[b], min_jaccard)
+        meet = (np.minimum(left[a], left[b]) > later) & (other_tile[a] == tile[b])
+        yield order[a[meet]], order[b[meet]]
+
+
+def _sets_in(candidates: DataFrame, sets: DataFrame, users: Buckets) -> DataFrame:
+    """The stored sets of the users in `candidates`, with their `size`."""
+    members = F.array(*(F.struct(F.col(f"user_{s}").alias("user_id"), F.col(f"size_{s}").alias("size")) for s in "ab"))
+    involved = candidates.select(F.inline(members)).distinct()
+    schema = "user_id bigint, movie_id bigint, size bigint"
+    return materialize(users.joined(sets, involved, lambda rows: rows.drop_columns("popularity").drop_null(), schema))
 
 
-def _count_common(candidates: DataFrame, sets: DataFrame, hot: HotKeys, tile_size: int) -> DataFrame:
+def _count_common(candidates: DataFrame, theirs: DataFrame, tile_size: int) -> DataFrame:
     """Add `n_common` by looking every movie of the smaller set up in the larger."""
-    members = F.array(*(F.struct(F.col(f"user_{s}").alias("user_id"), F.col(f"size_{s}").alias("size")) for s in "ab"))
-    involved = materialize(candidates.select(F.inline(members)).distinct())
-    theirs = keep_matching(sets, "user_id", involved, hot)
     part = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("size") / tile_size))
     smaller = theirs.select(F.col("user_id").alias("user_a"), part.alias("part"), "movie_id")
     larger = theirs.select(F.col("user_id").alias("user_b"), "movie_id")
