@@ -1,12 +1,14 @@
 """Error reports on bias models."""
 
+from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.scores import MAX_STARS, MIN_STARS, rmse
-from halfstar.models.bias import BiasModel
+from halfstar.models.bias import BiasModel, explain_together
 from halfstar.models.cascade import MOVIE_SHRINKAGE, USER_SHRINKAGE, Cascade, Stage, tune
 from halfstar.models.moments import centred_moments, shrunken_effect, stack, withheld_error
 from halfstar.operators.joins import HotKeys, lookup
@@ -62,18 +64,25 @@ def calibration(scored: DataFrame) -> DataFrame:
     )
 
 
-def model_error(model: BiasModel, ratings: DataFrame, movies: DataFrame, *by: str) -> DataFrame:
-    """Per group: `n_scored`, `n_unseen` rows with a level that is new to `model`, its `rmse`, and that of its mean."""
-    return (
-        model.predict(ratings.where(F.isnotnull("rating")), movies)
-        .groupBy(*by)
-        .agg(
+def model_errors(models: Mapping[str, BiasModel], ratings: DataFrame, movies: DataFrame, *by: str) -> DataFrame:
+    """Per named `model` and group: `n_scored`, `n_unseen` rows with a new level, its `rmse`, and that of its mean.
+
+    All models are scored in one pass over the ratings.
+    """
+    apart = [replace(model, prefix=f"model_{number}_") for number, model in enumerate(models.values())]
+    errors = [
+        F.struct(
+            F.lit(name).alias("model"),
             F.count("*").alias("n_scored"),
-            F.count_if(F.col("n_unseen") > 0).alias("n_unseen"),
-            rmse("rating", F.col("prediction")).alias("rmse"),
+            F.count_if(model.n_unseen > 0).alias("n_unseen"),
+            rmse("rating", model.prediction).alias("rmse"),
             rmse("rating", F.lit(model.mu)).alias("baseline_rmse"),
         )
-    )
+        for name, model in zip(models, apart)
+    ]
+    explained = explain_together(apart, ratings.where(F.isnotnull("rating")), movies)
+    per_model = explained.groupBy(*by).agg(F.array(*errors).alias("_errors")).select(*by, F.inline("_errors"))
+    return per_model.select("model", *by, "n_scored", "n_unseen", "rmse", "baseline_rmse")
 
 
 def leaderboard(cascade: Cascade, validation: DataFrame, holdout: DataFrame, movies: DataFrame) -> DataFrame:
