@@ -1,9 +1,13 @@
 """Merging changes into stored tables. `outcome` tells what the merge did to each row."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import fits_broadcast
+from halfstar.operators.parcels import Buckets, hashed, ids, opened, packed
 
 PAIR = ["user_id", "movie_id"]
 
@@ -41,13 +45,29 @@ def merge_movies(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
 def _latest_per_pair(stored: DataFrame, events: DataFrame) -> DataFrame:
     def versions(rows: DataFrame, is_stored: bool) -> DataFrame:
-        version = F.struct("rated_at", "event_id", "rating", F.lit(is_stored).alias("is_stored"))
-        return rows.where(F.isnotnull("rating")).select(*PAIR, version.alias("version"))
+        origin = dict.fromkeys(["is_stored", "was_stored"], F.lit(is_stored))
+        return rows.where(F.isnotnull("rating")).select(*PAIR, "rating", "rated_at", "event_id").withColumns(origin)
 
-    pairs = versions(stored, True).unionByName(versions(events, False)).groupBy(PAIR)
-    merged = pairs.agg(F.max("version").alias("winner"), F.max("version.is_stored").alias("was_stored"))
-    outcome = _outcome(F.col("was_stored"), F.col("winner.is_stored"))
-    return merged.select(*PAIR, "winner.rating", "winner.rated_at", "winner.event_id", outcome)
+    both = versions(stored, True).unionByName(versions(events, False))
+    users = Buckets.of(both, "user_id")
+
+    def to_users(chunk: pa.Table) -> pa.Table:
+        winners = _winners(chunk)
+        return users.deal(winners, hashed(ids(winners, "movie_id")))
+
+    merged = opened(users.gathered(packed(both, to_users)), lambda rows: [_winners(rows)], both.schema.toNullable())
+    return merged.select(*PAIR, "rating", "rated_at", "event_id", _outcome(F.col("was_stored"), F.col("is_stored")))
+
+
+def _winners(versions: pa.Table) -> pa.Table:
+    """Each pair's last version, and whether any of its versions `was_stored`. NaN is the highest rating."""
+    ranked = versions.append_column("is_nan", pc.is_nan(versions["rating"]))
+    keys = [(name, "ascending") for name in (*PAIR, "rated_at", "event_id", "is_nan", "rating", "is_stored")]
+    versions = versions.take(pc.sort_indices(ranked, keys, null_placement="at_start"))
+    parts = [own for name in PAIR for own in (ids(versions, name), versions[name].is_null().to_numpy())]
+    lasts = np.flatnonzero(np.append(np.any([own[1:] != own[:-1] for own in parts], axis=0), True))
+    was_stored = np.logical_or.reduceat(versions["was_stored"].to_numpy(), np.append(0, lasts[:-1] + 1))
+    return versions.drop_columns("was_stored").take(lasts).append_column("was_stored", [was_stored])
 
 
 def _outcome(was_stored: Column, unchanged: Column) -> Column:
