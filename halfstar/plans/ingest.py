@@ -63,17 +63,19 @@ def quarantine_rating_lines(spark: SparkSession, data_dir: str, output_dir: str
     return publish(rejected, f"{output_folder(spark, output_dir)}/rejected_rating_lines")
 
 
-def csv_snapshot_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_snapshot_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, compression: str = "gzip"
+) -> DataFrame:
     """Save the enriched log and hold-out as CSV for later runs and other tools, and read them back.
 
-    Writes `snapshots/ratings` and `snapshots/holdout_ratings`.
+    Writes `snapshots/ratings` and `snapshots/holdout_ratings`, as `.csv.gz` files unless `compression` is `none`.
     """
     output = output_folder(spark, output_dir)
     movies = read_table(spark, data_dir, "movies")
 
     def round_trip(dataset: str) -> DataFrame:
         enriched = enrich(read_table(spark, data_dir, dataset), movies)
-        write_snapshot(enriched, f"{output}/snapshots/{dataset}")
+        write_snapshot(enriched, f"{output}/snapshots/{dataset}", compression)
         return read_snapshot(spark, f"{output}/snapshots/{dataset}", enriched.schema)
 
     datasets = ("ratings", "holdout_ratings")

@@ -21,10 +21,14 @@ DIALECT = {
 ROWS_PER_FILE = 1_000_000
 
 
-def write_snapshot(table: DataFrame, path: str) -> None:
-    """Publish `table` as CSV with a header. Null is an empty field, and empty text is `""`."""
+def write_snapshot(table: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Publish `table` as CSV with a header. Null is an empty field, and empty text is `""`.
+
+    CSV spells out a repeated text in every row, so the files are compressed unless `compression` is `none`.
+    """
     writer = table.write.options(
         **DIALECT,
+        compression=compression,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_FILE,
