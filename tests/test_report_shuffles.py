@@ -4,6 +4,7 @@ import pytest
 
 from halfstar.models import cascade
 from halfstar.plans.report import build_rating_report
+from halfstar.plans.scoring import model_leaderboard
 from halfstar.sources.scratch import materialize
 from tests.comparing import plan_of
 
@@ -19,3 +20,8 @@ def tuning_plans(no_broadcast, monkeypatch):
 def test_the_report_sends_its_ratings_in_parcels(spark, awkward_dir, tuning_plans):
     build_rating_report(spark, awkward_dir)
     assert "parcel#" in tuning_plans[0] and "_salt#" not in tuning_plans[0]
+
+
+def test_the_leaderboard_sends_its_ratings_in_parcels(spark, awkward_dir, tuning_plans):
+    model_leaderboard(spark, awkward_dir)
+    assert "parcel#" in tuning_plans[0] and "_salt#" not in tuning_plans[0]
