@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.enrich import catalogue, with_age
-from halfstar.operators.joins import HotKeys, fits_broadcast, lookup
+from halfstar.operators.joins import HotKeys, fits_broadcast, lookup, lookup_in_parcels
 from halfstar.operators.unions import labelled
 from halfstar.sources.published import current_version, publish_together
 from halfstar.sources.scratch import materialize
@@ -52,13 +53,16 @@ class BiasModel:
     effects: tuple[Effect, ...]
     prefix: str = ""
 
-    def explain(self, rows: DataFrame, movies: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
+    def explain(
+        self, rows: DataFrame, movies: DataFrame | None = None, carry: Sequence[str] = (), *, narrow: bool = False
+    ) -> DataFrame:
         """Add each factor's effect under its name in `EFFECT_COLUMNS`; null if the level is unseen.
 
         `rows` needs the two ids. Catalogue factors also need `movies`, and the age `rated_at`. The
-        catalogue columns named in `carry` are added as well, from the same join.
+        catalogue columns named in `carry` are added as well, from the same join. Rows that are
+        `narrow`, with only a few columns of numbers, are shuffled in parcels.
         """
-        return explain_together([self], rows, movies, carry)
+        return explain_together([self], rows, movies, carry, narrow=narrow)
 
     @property
     def prediction(self) -> Column:
@@ -70,13 +74,15 @@ class BiasModel:
         """How many levels of a row of `explain` the model has not seen."""
         return sum((F.isnull(column).cast("int") for column in self._columns), F.lit(0))
 
-    def predict(self, rows: DataFrame, movies: DataFrame | None = None, unseen: UnseenPolicy = "zero") -> DataFrame:
+    def predict(
+        self, rows: DataFrame, movies: DataFrame | None = None, unseen: UnseenPolicy = "zero", *, narrow: bool = False
+    ) -> DataFrame:
         """Add `prediction` and `n_unseen`.
 
         A row with an unseen level is scored without it (`zero`), left out (`drop`) or given a
-        null prediction (`null`).
+        null prediction (`null`). `narrow` is as for `explain`.
         """
-        scored = self.explain(rows, movies).select(
+        scored = self.explain(rows, movies, narrow=narrow).select(
             *rows.columns, self.prediction.alias("prediction"), self.n_unseen.alias("n_unseen")
         )
         all_seen = F.col("n_unseen") == 0
@@ -125,7 +131,12 @@ class BiasModel:
 
 
 def explain_together(
-    models: Sequence[BiasModel], rows: DataFrame, movies: DataFrame | None = None, carry: Sequence[str] = ()
+    models: Sequence[BiasModel],
+    rows: DataFrame,
+    movies: DataFrame | None = None,
+    carry: Sequence[str] = (),
+    *,
+    narrow: bool = False,
 ) -> DataFrame:
     """`explain` for models with different prefixes. The rows are shuffled no more often than for one."""
     tables: dict[str, list[DataFrame]] = {}
@@ -144,9 +155,8 @@ def explain_together(
         by_movie.append(described)
 
     # A user adds one column and a movie up to four, so the rows are narrower if they meet their users first.
-    hot_ids = HotKeys(rows)
-    explained = lookup(rows, "user_id", *by_user, hot=hot_ids)
-    explained = lookup(explained, "movie_id", *by_movie, hot=hot_ids).withColumns(of_unlisted)
+    by_id = partial(lookup_in_parcels, counted=rows) if narrow else partial(lookup, hot=HotKeys(rows))
+    explained = by_id(by_id(rows, "user_id", *by_user), "movie_id", *by_movie).withColumns(of_unlisted)
     if "years_since" in missing:
         explained = with_age(explained)
     hot_levels = HotKeys(explained)

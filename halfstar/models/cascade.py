@@ -4,8 +4,9 @@ The movie and the user stage read the ratings once each. One more pass reduces t
 equal genres, release year and age, and the remaining stages read only those cells. The number of
 passes depends neither on the size of the grids nor on the number of catalogue factors.
 
-Once the movie effects are too large to broadcast, the ratings are shuffled twice in all, in parcels: to
-their movies, and then to their users, where they stay for both the user stage and the cells.
+Once the log is long or the movie effects are too large to broadcast, the ratings are shuffled twice in all,
+in parcels: to their movies, and then to their users, where they stay for both the user stage and the cells.
+Every bucket of users has a share in most cells, so those shares are merged in parcels as well.
 """
 
 import logging
@@ -36,7 +37,19 @@ from halfstar.models.moments import (
 )
 from halfstar.operators.enrich import catalogue
 from halfstar.operators.joins import HotKeys, fits_broadcast, lookup, unshuffled_if_small
-from halfstar.operators.parcels import PARCELS, Buckets, hashed, ids, opened, packed, task_number
+from halfstar.operators.parcels import (
+    PARCELS,
+    Buckets,
+    hashed,
+    hashed_keys,
+    ids,
+    opened,
+    pack,
+    packed,
+    summed,
+    task_number,
+    worth_packing,
+)
 from halfstar.session import run_together
 from halfstar.sources.published import publish
 from halfstar.sources.scratch import materialize, release
@@ -192,7 +205,7 @@ def tune(
     tuned = [TunedStage(by_id[0].factor, by_id[0].grid, moments.withColumn("centred_sums", F.col("sums")))]
     rows = rows.withColumns(dict.fromkeys(["residual", "centred"], F.col("residual") - mu))
     factors = [stage.factor for stage in by_catalogue]
-    if factors and [stage.factor for stage in by_id] == list(ID_FACTORS) and not fits_broadcast(_effects(tuned[0])):
+    if factors and [stage.factor for stage in by_id] == list(ID_FACTORS) and _needs_parcels(tuned[0]):
         by_user, cells = _users_and_cells(rows, tuned[0], by_id[1], movies, factors)
         tuned.append(by_user)
     else:
@@ -225,6 +238,13 @@ def _effects(stage: TunedStage) -> DataFrame:
     return stage.effect.levels.select(stage.factor, "effect")
 
 
+def _needs_parcels(by_movie: TunedStage) -> bool:
+    """Small movie effects are not enough to do without: the users of a long log can outgrow a broadcast first."""
+    if not fits_broadcast(_effects(by_movie)):
+        return True
+    return worth_packing(unshuffled_if_small(by_movie.moments).agg(F.expr("sum(n + held_n)")).first()[0])
+
+
 def _less_effect(moments: DataFrame) -> DataFrame:
     return subtract_effect(moments, F.zeroifnull("effect")).drop("effect")
 
@@ -257,7 +277,8 @@ def _users_and_cells(
     narrow = rows.withColumns(dated).select("user_id", "movie_id", "held", "centred", *dated)
     described = _effects(by_movie).withColumnRenamed("effect", "of_movie").join(listed, "movie_id", "full")
     by_movies, by_users = Buckets.of(by_movie.moments, "movie_id", F.expr("n + held_n")), Buckets.of(rows, "user_id")
-    keys = [*listed.columns[1:], *dated]
+    of_movies = listed.columns[1:]
+    keys = [*of_movies, *dated]
     fields = {field.name: field for field in (*narrow.schema.toNullable(), *listed.schema.toNullable())}
 
     def to_movies(chunk: pa.Table) -> pa.Table:
@@ -270,8 +291,10 @@ def _users_and_cells(
     def user_moments(bucket: pa.Table) -> list[pa.Table]:
         return [bucket_moments(bucket, _less(bucket, "of_movie"), ["user_id"], centred_sums=bucket["centred"])]
 
-    def cell_moments(bucket: pa.Table) -> pa.Table:
-        return bucket_moments(bucket, _less(bucket, "of_movie", "effect"), keys)
+    def to_cells(bucket: pa.Table) -> pa.Table:
+        shares = bucket_moments(bucket, _less(bucket, "of_movie", "effect"), keys)
+        shares = shares.sort_by([(key, "ascending") for key in keys])
+        return pack(shares, hashed_keys(shares, of_movies) % by_users.count)
 
     at_movies = by_movies.gathered(packed(narrow, to_movies))
     at_users = by_users.gathered(by_movies.joined(at_movies, described, to_users, PARCELS)).persist()
@@ -279,7 +302,8 @@ def _users_and_cells(
         parts = opened(at_users, user_moments, moments_schema([fields["user_id"]], "centred_sums"))
         merged = parts.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
         by_user = TunedStage(stage.factor, stage.grid, materialize(merged))
-        cells = by_users.joined(at_users, _effects(by_user), cell_moments, moments_schema([fields[k] for k in keys]))
+        at_cells = by_users.gathered(by_users.joined(at_users, _effects(by_user), to_cells, PARCELS))
+        cells = opened(at_cells, lambda shares: [summed(shares, keys)], moments_schema([fields[key] for key in keys]))
         if dated:
             cells = cells.withColumn("years_since", years_since(F.col("year"), F.col("release_year")))
         return by_user, materialize(merge_moments(cells, *factors))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.scores import MAX_STARS, MIN_STARS, rmse
-from halfstar.models.bias import BiasModel, explain_together
+from halfstar.models.bias import CATALOGUE_FACTORS, BiasModel, explain_together
 from halfstar.models.cascade import MOVIE_SHRINKAGE, USER_SHRINKAGE, Cascade, Stage, tune
 from halfstar.models.moments import centred_moments, shrunken_effect, stack, withheld_error
 from halfstar.operators.joins import HotKeys, lookup
@@ -16,6 +16,7 @@ from halfstar.operators.summaries import top_titles_by_effect
 from halfstar.operators.unions import labelled
 from halfstar.session import run_together
 from halfstar.sources.scratch import materialize
+from halfstar.sources.tables import RATING_COLUMNS
 
 
 def prediction_error(scored: DataFrame, *extras: Column) -> DataFrame:
@@ -92,13 +93,15 @@ def leaderboard(cascade: Cascade, validation: DataFrame, holdout: DataFrame, mov
     """
     by_movie, by_user, last = cascade.stages[0], cascade.stages[1], cascade.stages[-1]
     independent = BiasModel(cascade.mu, (by_movie.effect_alone, by_user.effect_alone))
+    validation = validation.select("user_id", "movie_id", "rating")
+    holdout = holdout.select(*(name for name in holdout.columns if name in (*RATING_COLUMNS, *CATALOGUE_FACTORS)))
     errors = {
         "mean": withheld_error(by_movie.moments, F.lit(0.0)),
         "movie": plain_mean_error(by_movie.moments).drop("n_dropped"),
-        "movie_plus_user": prediction_error(independent.predict(validation)),
+        "movie_plus_user": prediction_error(independent.predict(validation, narrow=True)),
         "shrunken_movie_plus_user": withheld_error(by_user.moments, shrunken_effect(0)),
         "all_shrunken": withheld_error(last.moments, shrunken_effect(last.effect.lam)),
-        "final_holdout": prediction_error(cascade.model.predict(holdout, movies)),
+        "final_holdout": prediction_error(cascade.model.predict(holdout, movies, narrow=True)),
     }
     step = F.array_position(F.lit(list(errors)), F.col("model")).cast("int")
     return labelled("model", errors).select(step.alias("step"), "*")

@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from halfstar.functions.literals import double_array
 from halfstar.operators.joins import unshuffled_if_small
+from halfstar.operators.parcels import summed
 from halfstar.sources.scratch import materialize_with
 
 MOMENTS = {
@@ -66,9 +67,7 @@ def bucket_moments(rows: pa.Table, residual: np.ndarray, keys: Sequence[str], **
     withheld = np.where(held, residual, 0)
     terms = dict(zip(MOMENTS, (1 - held.astype(int), np.where(held, 0, residual), held * 1, withheld, withheld**2)))
     terms |= {name: np.where(held, 0, values.to_numpy()) for name, values in further.items()}
-    levels = pa.table({key: rows[key] for key in keys} | terms).group_by(keys, use_threads=False)
-    sums = levels.aggregate([(name, "sum") for name in terms])
-    return pa.table({key: sums[key] for key in keys} | {name: sums[f"{name}_sum"] for name in terms})
+    return summed(pa.table({key: rows[key] for key in keys} | terms), keys)
 
 
 def moments_schema(keys: Sequence[StructField], *further: str) -> StructType:

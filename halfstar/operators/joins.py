@@ -1,11 +1,14 @@
 """Joins from a rating-sized table to tables with one row per key, safe against hot keys."""
 
 import re
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, IntegralType, StructField, StructType
 
+from halfstar.operators.parcels import Buckets, hashed_keys, packed, task_number
 from halfstar.session import shuffle_partitions
 from halfstar.sources.tables import small_table
 
@@ -101,6 +104,27 @@ def lookup(
     return joined.select(*rows.columns, *added)
 
 
+def lookup_in_parcels(rows: DataFrame, key: str, *tables: DataFrame, counted: DataFrame) -> DataFrame:
+    """`lookup` by an id, for rows of a few numbers that travel in parcels to the tables too large to broadcast.
+
+    The buckets are sized on `counted`, which has the keys of `rows` and may be cheaper to read.
+    """
+    small = [table for table in tables if fits_broadcast(table)]
+    large = [table for table in tables if table not in small]
+    if not large:
+        return lookup(rows, key, *small)
+    table, buckets = reduce(lambda ours, theirs: ours.join(theirs, key, "full"), large), Buckets.of(counted, key)
+    stable = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    schema = StructType([*rows.schema, *table.drop(key).schema]).toNullable()
+
+    def deal(chunk: pa.Table) -> pa.Table:
+        return buckets.deal(chunk, hashed_keys(chunk, stable) + task_number())
+
+    joined = buckets.joined(buckets.gathered(packed(rows, deal)), table, lambda bucket: bucket, schema)
+    added = [column for table in tables for column in table.columns if column != key]
+    return lookup(joined, key, *small).select(*rows.columns, *added)
+
+
 def keep_matching(rows: DataFrame, key: str, table: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Like `lookup`, but drop the rows whose key is not in `table`."""
     joined = lookup(rows, key, table.withColumn("_matched", F.lit(True)), hot=hot)

@@ -6,7 +6,8 @@ of buckets grows with the rows, so that each fits the memory of the task that op
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,9 @@ SLICES_PER_BUCKET = 4
 # A task packs this many rows at a time. The more, the fuller its parcels.
 ROWS_PER_CHUNK = 1_000_000
 
+# Up to this many rows, plain shuffles are small and spare the start of Python workers.
+FEW_ROWS = 3_000_000
+
 PARCELS = "bucket int, parcel binary"
 
 
@@ -89,6 +93,11 @@ class Buckets:
         return gathered.groupBy("bucket").cogroup(copies.groupBy("bucket")).applyInArrow(join, schema)
 
 
+def worth_packing(n_rows: int) -> bool:
+    """Whether so many rows should travel in parcels, even if the tables that they meet could be broadcast."""
+    return n_rows > FEW_ROWS
+
+
 def packed(rows: DataFrame, deal: Callable[[pa.Table], pa.Table]) -> DataFrame:
     """The parcels that `deal` makes of `rows`, chunk by chunk."""
     chunk_size = ROWS_PER_CHUNK
@@ -138,6 +147,13 @@ def unpack(parcels: Iterable[pa.BinaryScalar]) -> pa.Table:
     return pa.concat_tables(file.read(use_threads=False) for file in files).combine_chunks()
 
 
+def summed(rows: pa.Table, keys: Sequence[str]) -> pa.Table:
+    """One row per combination of `keys`, with the sums of all other columns. Null is a key like any other."""
+    values = [name for name in rows.column_names if name not in keys]
+    sums = rows.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in values])
+    return pa.table({key: sums[key] for key in keys} | {name: sums[f"{name}_sum"] for name in values})
+
+
 def ids(rows: pa.Table, column: str) -> np.ndarray:
     """A column of whole numbers, with 0 for null."""
     return rows[column].cast(pa.int64()).fill_null(0).to_numpy()
@@ -150,11 +166,24 @@ def hashed(numbers: np.ndarray) -> np.ndarray:
     return (mixed >> np.uint64(33)).view(np.int64)
 
 
+def hashed_keys(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """One `hashed` number for the `keys` of each row, which may be whole numbers or text."""
+    mixed = np.zeros(len(rows), np.int64)
+    for key in keys:
+        mixed = hashed(mixed + (ids(rows, key) if pa.types.is_integer(rows[key].type) else _checksums(rows[key])))
+    return mixed
+
+
 def task_number() -> int:
     """The running task's partition. It tells identical rows apart, and stays the same when the task is run again."""
     return TaskContext.get().partitionId()
 
 
+def _checksums(texts: pa.ChunkedArray) -> np.ndarray:
+    coded = texts.cast(pa.binary()).fill_null(b"").combine_chunks().dictionary_encode()
+    return np.array([zlib.crc32(text) for text in coded.dictionary.to_pylist()], np.int64)[coded.indices.to_numpy()]
+
+
 def _encoded(rows: pa.Table) -> bytes:
     # The high bytes of whole numbers hardly vary, so they vanish once they lie together.
     whole = [field.name for field in rows.schema if pa.types.is_integer(field.type)]
