@@ -6,12 +6,14 @@ per movie before the catalogue is joined, and a hit movie is as cheap as any oth
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year, years_since
 from halfstar.functions.scores import best_first
 from halfstar.operators.enrich import catalogue
+from halfstar.operators.parcels import Buckets, packed, summed, worth_packing
 from halfstar.operators.ranking import top_rows
 from halfstar.sources.scratch import materialize_with
 
@@ -62,8 +64,12 @@ def popularity_curve(movie_totals: DataFrame) -> DataFrame:
 
 def mean_by_age(ratings: DataFrame, movies: DataFrame, min_count: int = MIN_AGE_GROUP) -> DataFrame:
     """Count and mean for every known `years_since` with more than `min_count` ratings."""
-    yearly = rating_totals(ratings, "movie_id", utc_year("rated_at").alias("year"))
-    dated = yearly.join(catalogue(movies, "release_year"), "movie_id")
+    rows = ratings.select("movie_id", utc_year("rated_at").alias("year"), "rating")
+    listed, n_rows = catalogue(movies, "release_year"), ratings.count()
+    if worth_packing(n_rows):
+        dated = _totals_by_years(rows, listed, Buckets.sized(rows.sparkSession, "movie_id", n_rows))
+    else:
+        dated = rating_totals(rows, "movie_id", "year").join(listed, "movie_id")
     ages = merge_totals(dated, years_since(F.col("year"), F.col("release_year")).alias("years_since"))
     common = ages.where(F.col("years_since").isNotNull() & (F.col("n_ratings") > min_count))
     return common.select("years_since", "n_ratings", "mean_rating")
@@ -107,6 +113,25 @@ def contingency_table(table: DataFrame, row: str, column: str, values: Sequence
     return lines.withColumn(column, F.explode("headings")).select(row, column, _count_of(column))
 
 
+def _totals_by_years(rows: DataFrame, listed: DataFrame, buckets: Buckets) -> DataFrame:
+    """Partial totals per `year` and `release_year`.
+
+    In a long log a task meets most movies only once or twice a year, so its totals are nearly as many
+    as its ratings. They travel in parcels, and are still added up first, which keeps a hit movie small.
+    """
+    counted = rows.withColumn("n_ratings", F.lit(1)).withColumnRenamed("rating", "rating_sum")
+
+    def to_movies(chunk: pa.Table) -> pa.Table:
+        yearly = summed(chunk, ["movie_id", "year"])
+        return buckets.deal(yearly.sort_by([("movie_id", "ascending"), ("year", "ascending")]))
+
+    def by_years(bucket: pa.Table) -> pa.Table:
+        return summed(bucket.drop_columns("movie_id"), ["year", "release_year"])
+
+    schema = "year int, release_year int, rating_sum double, n_ratings bigint"
+    return buckets.joined(buckets.gathered(packed(counted, to_movies)), listed, by_years, schema)
+
+
 def _with_mean(totals: DataFrame) -> DataFrame:
     return totals.withColumn("mean_rating", F.col("rating_sum") / F.col("n_ratings"))
 
